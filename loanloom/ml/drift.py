@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,8 @@ def population_stability(
     base = base.withColumn("copies", F.col(base_weight) if base_weight else F.lit(1))
     new = new.withColumn("copies", F.lit(1))
     copies = F.col("copies")
-    base_rows, *value_counts = base.agg(
-        total(copies), *(total(F.when(F.isnotnull(name), copies)) for name in numbers)
-    ).first()
-    bins = _decile_bins(base, dict(zip(numbers, value_counts)))
+    [(base_rows,)] = base.agg(total(copies)).collect()
+    bins = _decile_bins(base, numbers)
 
     features = [*numbers, *texts]
     sides = {True: base, False: new}
@@ -51,19 +49,16 @@ def population_stability(
     )
 
 
-def _decile_bins(base: DataFrame, value_counts: Mapping[str, int]) -> dict[str, Column]:
+def _decile_bins(base: DataFrame, numbers: Sequence[str]) -> dict[str, Column]:
     """For each number, an expression that counts the cuts lying strictly below its value."""
-    ranks = {
-        name: [-(-k * count // BINS) for k in range(1, BINS)] if count else []
-        for name, count in value_counts.items()
-    }
-    values = values_at_ranks(base, ranks, weight="copies")
+    rounded_up = [f"({k} * n + {BINS - 1}) div {BINS}" for k in range(1, BINS)]
+    cuts = values_at_ranks(base, numbers, rounded_up, weight="copies")
 
     def bin_of(name: str) -> Column:
-        below = (f" + int({quoted(name)} > {sql_double(values[name][rank])})" for rank in ranks[name])
+        below = (f" + int({quoted(name)} > {sql_double(cut)})" for cut in cuts.get(name, ()))
         return F.expr(f"if({quoted(name)} IS NULL, NULL, 0){''.join(below)}")
 
-    return {name: bin_of(name) for name in value_counts}
+    return {name: bin_of(name) for name in numbers}
 
 
 def _share(copies: Column, rows: int) -> Column:

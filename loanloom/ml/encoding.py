@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -39,7 +38,7 @@ class NumericFeature(NamedTuple):
 
 
 class TextFeature(NamedTuple):
-    """A text feature's number of categories, its fill value, and the categories if they are few."""
+    """A text feature's number of categories, its fill value, and its first categories in order."""
 
     name: str
     size: int = 0
@@ -72,8 +71,8 @@ def learn_numbers(df: DataFrame, columns: Sequence[str]) -> list[NumericFeature]
             (F.min("value") == F.max("value")).alias("constant"),
         )
     )
-    moments = {columns[row.place]: row for row in measured.collect()}
-    middle = medians(df, {name: row.known for name, row in moments.items()})
+    one_per_column, middle = run_concurrently(df.sparkSession, measured.collect, lambda: medians(df, columns))
+    moments = {columns[row.place]: row for row in one_per_column}
     return [_after_filling(name, moments.get(name), middle.get(name)) for name in columns]
 
 
@@ -120,36 +119,38 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     )
 
 
+def learn_texts(df: DataFrame, columns: Sequence[str]) -> tuple[list[TextFeature], DataFrame]:
+    """A bounded summary of each column, and their whole `vocabulary`, which stays a table."""
+    whole = materialize(vocabulary(category_counts(df, columns)), "vocabulary")
+    first_few = F.when(F.col("category_index") < INLINE_CATEGORIES, F.col("category"))
+    one_per_column = whole.groupBy("feature").agg(
+        F.count("*"),
+        F.max(F.when(F.col("is_fill_value"), F.col("category"))),
+        F.sort_array(F.collect_list(first_few)),
+    )
+    known = {row.feature: TextFeature(*row) for row in one_per_column.collect()}
+    return [known.get(name, TextFeature(name)) for name in columns], whole
+
+
 @dataclass(frozen=True)
 class Encoding:
     """What was learned from training rows. It applies to any other rows, streaming ones too."""
 
     numbers: Sequence[NumericFeature]
-    text_names: Sequence[str]
+    texts: Sequence[TextFeature]
     vocabulary: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame, exclude: Collection[str] = (CUSTOMER, LABEL)) -> Encoding:
         """Learn from every feature of `train`, which is read a few times and so is best stored."""
-        numeric, texts = feature_roles(train, exclude)
-        numbers, categories = run_concurrently(
+        numeric, categorical = feature_roles(train, exclude)
+        numbers, (texts, categories) = run_concurrently(
             train.sparkSession,
             lambda: learn_numbers(train, sorted(numeric)),
-            lambda: materialize(vocabulary(category_counts(train, texts)), "vocabulary"),
+            lambda: learn_texts(train, categorical),
         )
         return cls(numbers, texts, categories)
 
-    @cached_property
-    def texts(self) -> list[TextFeature]:
-        first_few = F.when(F.col("category_index") < INLINE_CATEGORIES, F.col("category"))
-        summary = self.vocabulary.groupBy("feature").agg(
-            F.count("*"),
-            F.max(F.when(F.col("is_fill_value"), F.col("category"))),
-            F.sort_array(F.collect_list(first_few)),
-        )
-        known = {row.feature: TextFeature(*row) for row in summary.collect()}
-        return [known.get(name, TextFeature(name)) for name in self.text_names]
-
     def impute_features(self, df: DataFrame) -> DataFrame:
         """Fill numbers with their median and text with its commonest category."""
         numbers = {
@@ -211,8 +212,9 @@ class Encoding:
         return self.index_categories(self.standardize(self.impute_features(df)))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """`encode` the feature columns, and add them as one vector."""
-        return self.one_hot(self.encode(df))
+        """Add the vector of encoded features, leaving the columns of `df` as they are."""
+        encoded = self.encode(df.withColumn("_original", F.struct("*")))
+        return self.one_hot(encoded).select("_original.*", VECTOR)
 
     def name_values(self, values: Sequence[float], as_column: str) -> DataFrame:
         """Pair one value per vector element, such as coefficients, with its `feature_name`."""
@@ -230,10 +232,11 @@ class Encoding:
 
     def save(self, folder: Location) -> None:
         self.vocabulary.write.parquet(f"{folder}/vocabulary", mode="overwrite")
-        (folder / "features.json").write_json({"numbers": self.numbers, "texts": self.text_names})
+        (folder / "features.json").write_json({"numbers": self.numbers, "texts": self.texts})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> Encoding:
         features = (folder / "features.json").read_json()
         numbers = [NumericFeature(*number) for number in features["numbers"]]
-        return cls(numbers, features["texts"], spark.read.parquet(f"{folder}/vocabulary"))
+        texts = [TextFeature(*text) for text in features["texts"]]
+        return cls(numbers, texts, spark.read.parquet(f"{folder}/vocabulary"))

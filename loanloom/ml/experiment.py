@@ -24,8 +24,6 @@ TUNED_LOGISTIC = "Tuned Logistic Regression"
 TUNED_TREE = "Tuned Decision Tree"
 FOREST = "Random Forest"
 
-_SEGMENT_LABELS = "segment_labels"
-
 
 def fit_on_all_rows(features: DataFrame) -> Scorer:
     """The class-balanced logistic model for scoring new applications, with nobody held out."""
@@ -63,11 +61,8 @@ class Experiment:
         rows = materialize(features.join(split.select(CUSTOMER, FOLD), CUSTOMER), "divided")
         is_training = F.isnotnull(FOLD)
         encoding = Encoding.fit(rows.where(is_training), exclude=(CUSTOMER, LABEL, FOLD))
-        labelled = spread(rows, CUSTOMER).withColumn(_SEGMENT_LABELS, F.struct(*SEGMENTS.values()))
-        encoded = materialize(
-            encoding.transform(labelled).select(CUSTOMER, LABEL, FOLD, f"{_SEGMENT_LABELS}.*", VECTOR),
-            "encoded",
-        )
+        kept = (CUSTOMER, LABEL, FOLD, *SEGMENTS.values(), VECTOR)
+        encoded = materialize(encoding.transform(spread(rows, CUSTOMER)).select(*kept), "encoded")
         training = TrainingRows.of(encoded.where(is_training))
         return cls(rows, split, encoding, training, encoded.where(~is_training).drop(FOLD))
 

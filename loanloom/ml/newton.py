@@ -1,7 +1,7 @@
 """Many ridge-penalized logistic regressions on the same rows, fitted together by Newton's method.
 
 Lending features are strongly collinear, so MLlib's L-BFGS needs hundreds of passes over the table for
-each fit. Newton's method needs about ten, and one pass serves every candidate and fold of a search.
+each fit. Newton's method needs six to ten, and one pass serves every candidate and fold of a search.
 Tasks sum the loss and its derivatives over their own rows, and those sums are added up on the cluster.
 Only one sum per problem comes back, whose size depends on the number of features alone.
 """
@@ -26,6 +26,11 @@ from loanloom.names import LABEL
 # A fit ends when the next step promises to lower its objective by less than this share.
 TOLERANCE = 1e-7
 
+# The loss of a badly predicted outlier is almost flat, and a plain Newton step would overshoot it.
+# A row's curvature is therefore at least this share of its error, a share that shrinks at every step.
+FIRST_DAMPING = 0.5
+DAMPING_DECAY = 0.3
+
 # No task adds up the sums of more tasks than this.
 FAN_IN = 64
 
@@ -61,13 +66,15 @@ class _Descent:
         self.problem = problem
         self.best = self.trial = np.array(problem.start, dtype=float)
         self.objective = math.inf
+        self.damping = FIRST_DAMPING
         self.finished = False
 
     def advance(self, sums: np.ndarray) -> None:
+        """Take a Newton step from the trial point, or back half way to the best if it was worse."""
         size = len(self.trial)
         ridge = np.append(np.full(size - 1, self.problem.penalty), 0.0)
         objective = sums[0] + ridge @ self.trial**2 / 2
-        if objective > self.objective * (1 + TOLERANCE):
+        if objective > self.objective:
             self.trial = (self.best + self.trial) / 2
             return
         gradient = sums[1 : size + 1] + ridge * self.trial
@@ -76,6 +83,7 @@ class _Descent:
         step = np.linalg.solve(hessian + np.triu(hessian, 1).T + np.diag(ridge), gradient)
         self.best, self.objective = self.trial, objective
         self.trial = self.best - step
+        self.damping *= DAMPING_DECAY
         self.finished = gradient @ step / 2 <= TOLERANCE * objective
 
 
@@ -84,6 +92,7 @@ def _task_sums(dense: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
     points = np.array([descent.trial for descent in descents])
     weights = np.array([descent.problem.class_weights for descent in descents])
     left_out = [descent.problem.without_fold for descent in descents]
+    damping = [descent.damping for descent in descents]
     count, size = points.shape
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +108,8 @@ def _task_sums(dense: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
                 weight, log_odds = weights[problem, y], x @ point
                 softplus = np.logaddexp(0.0, log_odds)
                 p = np.exp(log_odds - softplus)
-                scaled = x * np.sqrt(weight * p * (1 - p))[:, None]
+                curvature = np.maximum(p * (1 - p), damping[problem] * np.abs(p - y))
+                scaled = x * np.sqrt(weight * curvature)[:, None]
                 sums[problem, 0] += weight @ (softplus - y * log_odds)
                 sums[problem, 1 : size + 1] += (weight * (p - y)) @ x
                 sums[problem, size + 1 :] += (scaled.T @ scaled)[upper]

@@ -9,11 +9,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.csv_text import is_decimal, parse_as, split_fields, unquote
+from loanloom.functions.csv_text import NUMBER_SYNTAX, all_written_as, is_written_as, split_fields, unquote
 from loanloom.operators.frames import ColumnTypes
+from loanloom.runtime import materialize
 
 # The types that inference chooses from, each able to hold the values of those before it.
 _WIDENING = ("bigint", "double", "string")
@@ -22,40 +23,39 @@ _WIDENING = ("bigint", "double", "string")
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """One row per file and header field, with the narrowest type that holds all its values.
 
-    Only well-formed lines with as many fields as their header count. Values are tallied by file,
-    field count and position first, so that only the tallies have to meet the headers.
+    Only well-formed lines with as many fields as their header count. Fields are tallied by file,
+    field count and position, where the header's own fields meet them: one scan, and no join.
     """
-    value = F.col("value")
+    is_header, value = F.col("line_no") == 1, F.col("value")
     needed_type = (
-        F.when(value == "", None)
-        .when(parse_as(value, "bigint").isNotNull(), _WIDENING.index("bigint"))
-        .when(is_decimal(value), _WIDENING.index("double"))
-        .otherwise(_WIDENING.index("string"))
+        F.when(is_header | (value == ""), None)
+        .when(~is_written_as(value, "double"), _WIDENING.index("string"))
+        .when(value.contains(".") | value.try_cast("bigint").isNull(), _WIDENING.index("double"))
+        .otherwise(_WIDENING.index("bigint"))
     )
     tallies = (
-        _records(lines)
-        .select("file_id", F.array_size("fields").alias("width"), F.posexplode_outer("fields"))
+        lines.where("line_no >= 1 AND line_text <> ''")
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select("file_id", "line_no", F.array_size("fields").alias("width"), F.posexplode_outer("fields"))
         .withColumn("value", unquote(F.col("col")))
-        .groupBy("file_id", "width", "pos")
+        .groupBy("file_id", "width", "pos", F.when(is_header, value).alias("name"))
         .agg(
             F.max(needed_type).alias("widest"),
-            F.count_if(value != "").alias("value_count"),
-            F.count_if(value == "").alias("empty_count"),
+            F.count_if(~is_header & (value != "")).alias("value_count"),
+            F.count_if(~is_header & (value == "")).alias("empty_count"),
         )
     )
+    widest = F.coalesce(F.max("widest"), F.lit(_WIDENING.index("string")))
     return (
-        _headers(lines)
-        .select("file_id", F.array_size("names").alias("width"), F.posexplode("names"))
-        .join(tallies, ["file_id", "width", "pos"], "left")
-        .select(
-            "file_id",
-            (F.col("pos") + 1).alias("column_position"),
-            F.col("col").alias("column_name"),
-            F.coalesce(F.get(F.lit(list(_WIDENING)), "widest"), F.lit("string")).alias("inferred_type"),
-            "value_count",
-            "empty_count",
+        tallies.groupBy("file_id", "width", (F.col("pos") + 1).alias("column_position"))
+        .agg(
+            F.lower(F.max("name")).alias("column_name"),
+            F.get(F.lit(list(_WIDENING)), widest).alias("inferred_type"),
+            F.sum("value_count").alias("value_count"),
+            F.sum("empty_count").alias("empty_count"),
         )
-        .fillna(0, ["value_count", "empty_count"])
+        .where("column_name IS NOT NULL")
+        .drop("width")
     )
 
 
@@ -66,39 +66,44 @@ def validate_lines(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
     'bad_value' if a value does not fit its type, and otherwise 'ok'. Only an 'ok' line gets typed
     values. Header names match in any order and case; unknown ones are ignored.
     """
-    layouts = _headers(lines).select(
-        "file_id",
-        F.array_size("names").alias("width"),
-        F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns)).alias("at"),
-    )
-    fields = {name: F.get("fields", F.col("at")[place]) for place, name in enumerate(columns)}
-    typed = F.struct(*(parse_as(F.col(name), kind).alias(name) for name, kind in columns.items()))
-    misfits = [(F.col(name) != "") & F.col("typed")[name].isNull() for name in columns]
+    texts = {name: F.col("texts")[place] for place, name in enumerate(columns)}
+    numbers = {name: kind for name, kind in columns.items() if kind in NUMBER_SYNTAX}
+    well_written = all_written_as([texts[name] for name in numbers], list(numbers.values()))
+    converted = F.struct(*(texts[name].try_cast(kind).alias(name) for name, kind in columns.items()))
+    typed = F.col("typed")
+    misfit = reduce(or_, (texts[name].isNotNull() & typed[name].isNull() for name in columns))
     has_shape = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
-    verdict = F.when(~has_shape, "bad_shape").when(reduce(or_, misfits), "bad_value").otherwise("ok")
     accepted = F.col("verdict") == "ok"
+
+    def text_at(place: Column) -> Column:
+        field = F.get("fields", place)
+        return F.when(~field.isin("", '""'), unquote(field))
+
     return (
-        _records(lines)
-        .join(layouts, "file_id", "left")
-        .withColumns({name: unquote(field) for name, field in fields.items()})
-        .withColumn("typed", typed)
-        .withColumn("verdict", verdict)
+        lines.where("line_no > 1 AND line_text <> ''")
+        .join(_layouts(lines, columns), "file_id", "left")
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("texts", F.transform("at", text_at))
+        .withColumn("typed", F.when(well_written, converted))
+        .withColumn("verdict", F.when(~has_shape, "bad_shape").when(misfit, "bad_value").otherwise("ok"))
         .select(
             "file_id",
             "line_no",
             "line_text",
             "verdict",
-            *(F.when(accepted, F.col("typed")[name]).alias(name) for name in columns),
+            *(F.when(accepted, typed[name]).alias(name) for name in columns),
         )
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """The lower-case column names of each file; null where the header is malformed."""
-    names = F.transform(split_fields(F.col("line_text")), lambda field: F.lower(unquote(field)))
-    return lines.where("line_no = 1 AND line_text <> ''").select("file_id", names.alias("names"))
-
+def _layouts(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
+    """Each file's number of fields, and where in them each column is `at`: -1 if it is absent.
 
-def _records(lines: DataFrame) -> DataFrame:
-    records = lines.where("line_no > 1 AND line_text <> ''")
-    return records.withColumn("fields", split_fields(F.col("line_text")))
+    This is stored so that the planner sees its real size. While it fits the broadcast limit the lines
+    are not shuffled at all; beyond that they are, and a very large file is split among tasks.
+    """
+    names = F.transform(split_fields(F.col("line_text")), lambda field: F.lower(unquote(field)))
+    headers = lines.where("line_no = 1 AND line_text <> ''").withColumn("names", names)
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
+    layouts = headers.select("file_id", F.array_size("names").alias("width"), places.alias("at"))
+    return materialize(layouts, "layouts")

@@ -16,6 +16,8 @@ from loanloom.runtime import map_concurrently
 
 ColumnTypes = Mapping[str, str]
 
+BROADCAST_KEYS = 1_000_000
+
 
 def column_types(ddl: str) -> dict[str, str]:
     """Column names and simple types, from a list such as "id bigint, name string"."""
@@ -100,6 +102,17 @@ def per_table(
     return stack(map_concurrently(spark, report, names), "table_name")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Prepare a large table for a join with `batch`, by dropping rows that cannot match.
+
+    The keys of a batch of up to `BROADCAST_KEYS` rows are broadcast, so that the table is scanned but
+    not shuffled. For a larger batch the table is returned whole, and the join shuffles it.
+    """
+    if batch.count() > BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(batch.select(key)), key, "semi")
+
+
 def sorted_report(df: DataFrame, *keys: str, descending: Sequence[str] = ()) -> DataFrame:
     """Order by `keys`, rising unless listed in `descending`, with nulls last either way."""
     return df.orderBy(

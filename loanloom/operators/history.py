@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.names import CREDIT, CUSTOMER
+from loanloom.runtime import materialize
 
 BUREAU_MEASURES = {
     "bureau_account_count": "count(sk_id_bureau)",
@@ -79,9 +80,11 @@ def attach_customer_key(balance: DataFrame, bureau: DataFrame) -> DataFrame:
     """Give each monthly status to every customer that holds its credit.
 
     A joint credit counts for both holders, a restated one is not doubled, and the months of an
-    unknown credit vanish.
+    unknown credit vanish. The holders are stored first, so the planner picks the join by their real
+    size, and where it shuffles it can split the months of a very large credit among tasks.
     """
-    return balance.join(bureau.select(CREDIT, CUSTOMER).distinct(), CREDIT)
+    holders = materialize(bureau.select(CREDIT, CUSTOMER).distinct(), "credit-holders")
+    return balance.join(holders, CREDIT)
 
 
 def bureau_balance_summary(balance: DataFrame, bureau: DataFrame) -> DataFrame:

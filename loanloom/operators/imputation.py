@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.columns import column, numeric_columns, present, quoted, text_columns
+from loanloom.functions.columns import numeric_columns, present, quoted, text_columns
 from loanloom.functions.validity import SPARSE_PERCENT, is_sparse
 from loanloom.names import KEYS
 from loanloom.operators.frames import small_frame, text_cells
@@ -25,18 +25,6 @@ _REPORT = (
 )
 
 
-@dataclass(frozen=True)
-class Completeness:
-    """How many rows a table has, and per column how many hold a null and how many a usable value."""
-
-    rows: int
-    nulls: Mapping[str, int]
-    values: Mapping[str, int]
-
-    def sparse(self, threshold: float = SPARSE_PERCENT) -> list[str]:
-        return [name for name, n in self.nulls.items() if is_sparse(n, self.rows, threshold)]
-
-
 @dataclass(frozen=True)
 class Imputation:
     """What was learned about one table's missing values. It applies to later rows just as well."""
@@ -74,12 +62,10 @@ class Imputation:
         )
 
 
-def completeness(df: DataFrame) -> Completeness:
-    """Count the nulls of all columns in one pass. NaN is no null, but no usable value either."""
-    nulls = ", ".join(f"count(*) - count({quoted(name)})" for name in df.columns)
-    values = ", ".join(f"count({_usable(name, kind)})" for name, kind in df.dtypes)
-    [counts] = df.selectExpr("count(*)", f"array({nulls})", f"array({values})").collect()
-    return Completeness(counts[0], dict(zip(df.columns, counts[1])), dict(zip(df.columns, counts[2])))
+def count_nulls(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of rows, and of nulls in each column, from one pass."""
+    [(rows, *filled)] = df.selectExpr("count(*)", *(f"count({quoted(c)})" for c in df.columns)).collect()
+    return rows, {name: rows - count for name, count in zip(df.columns, filled)}
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -115,23 +101,23 @@ def approximate_medians(
 
 
 def fill_values(
-    df: DataFrame, columns: Collection[str], counts: Completeness, relative_error: float = 0.0
+    df: DataFrame, columns: Collection[str], relative_error: float = 0.0
 ) -> dict[str, float | str]:
     """The lower median of each numeric column and the mode of each text column among `columns`.
 
-    Medians are exact unless a `relative_error` allows a one-pass sketch. Columns of other types,
-    and columns without any value, get no entry.
+    Medians are exact unless a `relative_error` allows a one-pass sketch, and leave out NaN. Columns
+    of other types, and columns without any value, get no entry.
     """
-    numbers = {name: counts.values[name] for name in numeric_columns(df) if name in columns}
+    numbers = [name for name in numeric_columns(df) if name in columns]
     texts = [name for name in text_columns(df) if name in columns]
 
     def middle_values() -> dict[str, float]:
         if relative_error:
-            return approximate_medians(df, list(numbers), relative_error)
+            return approximate_medians(df, numbers, relative_error)
         return lower_medians(df, numbers)
 
     of_numbers, of_texts = run_concurrently(df.sparkSession, middle_values, lambda: modes(df, texts))
-    return {**of_numbers, **of_texts}
+    return of_numbers | of_texts
 
 
 def fill_missing(df: DataFrame, fills: FillValues) -> DataFrame:
@@ -156,21 +142,15 @@ def learn_imputation(
 
     `for_later_rows` also learns a value for columns that are complete now, as later rows may not be.
     """
-    open_columns = df.drop(*protect)
-    counts = completeness(open_columns)
-    dropped = counts.sparse(threshold)
-    wanted = [
-        name
-        for name, nulls in counts.nulls.items()
-        if name not in dropped and (nulls or for_later_rows)
-    ]
-    return Imputation(counts.nulls, fill_values(open_columns, wanted, counts, relative_error), dropped)
+    rows, nulls = count_nulls(df.drop(*protect))
+    dropped = [name for name, count in nulls.items() if is_sparse(count, rows, threshold)]
+    wanted = [name for name, count in nulls.items() if name not in dropped and (count or for_later_rows)]
+    return Imputation(nulls, fill_values(df, wanted, relative_error), dropped)
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], relative_error: float = 0.0) -> DataFrame:
     """Fill numeric columns with their lower median, which is always a value that occurs."""
-    chosen = df.select(*map(column, columns))
-    return fill_missing(df, fill_values(chosen, columns, completeness(chosen), relative_error))
+    return fill_missing(df, fill_values(df, columns, relative_error))
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -200,7 +180,8 @@ def drop_sparse_columns(
     df: DataFrame, threshold: float = SPARSE_PERCENT, keys: Collection[str] = KEYS
 ) -> DataFrame:
     """Drop the columns, other than keys, that are null in at least `threshold` percent of the rows."""
-    return df.drop(*completeness(df.drop(*keys)).sparse(threshold))
+    rows, nulls = count_nulls(df.drop(*keys))
+    return df.drop(*(name for name, count in nulls.items() if is_sparse(count, rows, threshold)))
 
 
 def _usable(name: str, kind: str) -> str:

@@ -4,115 +4,116 @@ Spark's exact percentile functions bring all distinct values of a column into on
 pass instead counts the values in a bounded number of ordered buckets, and the next pass looks only
 inside the bucket that holds the wanted rank, until that bucket holds a single value. Counts combine
 before the shuffle, so neither the size of the table nor a very common value matters. Counts and
-codes settle in one pass, money in two, and any double in at most four.
+codes settle in one pass, money mostly in two, and any double in at most four.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import quoted, sql_double
 
-BUCKETS_PER_MAGNITUDE = 256
-BUCKETS_PER_RANGE = 65536
+# The first pass knows no range. Logarithmic buckets need none, and far outliers cannot squeeze the
+# other values into one. Adding 746 makes the logarithm of the smallest double positive.
+_BUCKET_BY_MAGNITUDE = "floor(signum(value) * coalesce(ln(abs(value)) + 746, 0) * 256)"
+_BUCKET_WITHIN_RANGE = "floor((value - low) / (high - low) * 65536)"
 
-# Lifts the logarithm of the smallest double above zero.
-_LOG_SHIFT = 746
+_LOWER_MIDDLE = "(n + 1) div 2"
+_UPPER_MIDDLE = "n div 2 + 1"
 
 
-@dataclass(frozen=True)
-class _Search:
-    """Ranks still sought among a column's values from `low` to `high`; `below` values precede them."""
-
+class _Range(NamedTuple):
     column: str
-    ranks: tuple[int, ...]
-    low: float = -math.inf
-    high: float = math.inf
-    below: int = 0
+    low: float
+    high: float
 
 
 def values_at_ranks(
-    df: DataFrame, ranks: Mapping[str, Iterable[int]], weight: str | None = None
-) -> dict[str, dict[int, float]]:
-    """For each column, the value at each of its sorted positions, counted from 1.
+    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], weight: str | None = None
+) -> dict[str, list[float]]:
+    """For each column that has values, the value at each of the sorted positions `ranks`.
 
-    Nulls and NaN take no position, and a position beyond the last value is left out of the result.
-    With `weight`, a row stands for that many copies of itself. Values are compared as doubles.
+    A rank is an SQL expression from 1 to `n`, the number of values in the column, such as "n div 2".
+    Nulls and NaN take no position. With `weight`, a row stands for that many copies of itself.
+    Values are compared as doubles.
     """
-    found: dict[str, dict[int, float]] = {name: {} for name in ranks}
-    searches = [_Search(name, tuple(sorted(set(wanted)))) for name, wanted in ranks.items()]
-    searches = [search for search in searches if search.ranks]
-    bucket_of = _bucket_by_magnitude
-    while searches:
-        narrowed = _narrow(df, searches, bucket_of, weight)
-        for search in narrowed:
-            if search.low == search.high:
-                found[search.column].update(dict.fromkeys(search.ranks, search.low))
-        searches = [search for search in narrowed if search.low < search.high]
-        bucket_of = _bucket_within_range
-    return found
-
-
-def lower_medians(df: DataFrame, value_counts: Mapping[str, int]) -> dict[str, float]:
-    """The middle value of each column, or the lower of two, given how many values it has."""
-    middle = {name: (count + 1) // 2 for name, count in value_counts.items() if count}
-    found = values_at_ranks(df, {name: [rank] for name, rank in middle.items()})
-    return {name: found[name][rank] for name, rank in middle.items()}
-
-
-def medians(df: DataFrame, value_counts: Mapping[str, int]) -> dict[str, float]:
-    """The middle value of each column, or the mean of two, given how many values it has."""
-    middle = {name: ((n + 1) // 2, n // 2 + 1) for name, n in value_counts.items() if n}
-    found = values_at_ranks(df, middle)
-    return {name: found[name][low] / 2 + found[name][high] / 2 for name, (low, high) in middle.items()}
-
-
-def _bucket_by_magnitude(value: Column, low: Column, high: Column) -> Column:
-    """Logarithmic buckets need no known range, and far outliers cannot squeeze the rest into one."""
-    magnitude = F.coalesce(F.log(F.abs(value)) + _LOG_SHIFT, F.lit(0.0))
-    return F.floor(F.signum(value) * magnitude * BUCKETS_PER_MAGNITUDE)
-
-
-def _bucket_within_range(value: Column, low: Column, high: Column) -> Column:
-    return F.floor((value - low) / (high - low) * BUCKETS_PER_RANGE)
-
-
-def _narrow(
-    df: DataFrame,
-    searches: list[_Search],
-    bucket_of: Callable[[Column, Column, Column], Column],
-    weight: str | None,
-) -> list[_Search]:
-    """One pass over `df` that replaces each search by those of its buckets that hold its ranks."""
-
-    def own(setting: Callable[[_Search], str]) -> Column:
-        return F.expr(f"array({', '.join(map(setting, searches))})[search]")
-
-    low = own(lambda search: sql_double(search.low))
-    high = own(lambda search: sql_double(search.high))
-    ranks = own(lambda search: f"array({', '.join(f'{r - search.below}L' for r in search.ranks)})")
-    values = ", ".join(f"double({quoted(search.column)})" for search in searches)
-    value, size, through = F.col("value"), F.col("size"), F.col("through")
-    buckets = (
-        df.select(
-            F.posexplode(F.expr(f"array({values})")).alias("search", "value"),
-            (F.col(weight) if weight else F.lit(1)).alias("size"),
+    found: dict[str, dict[int, float]] = defaultdict(dict)
+    searched = list(columns)
+    hits = _search_columns(df, searched, ranks, weight) if searched else []
+    while hits:
+        unsettled: dict[_Range, dict[int, int]] = defaultdict(dict)
+        for hit in hits:
+            if hit.low == hit.high:
+                found[searched[hit.search]][hit.slot] = hit.low
+            else:
+                unsettled[_Range(searched[hit.search], hit.low, hit.high)][hit.slot] = hit.rank
+        searched = [each.column for each in unsettled]
+        hits = _search_ranges(df, unsettled, weight) if unsettled else []
+    return {name: [values[slot] for slot in range(len(ranks))] for name, values in found.items()}
+
+
+def lower_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The middle value of each column that has values, or the lower of the middle two."""
+    return {name: low for name, (low,) in values_at_ranks(df, columns, [_LOWER_MIDDLE]).items()}
+
+
+def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The middle value of each column that has values, or the mean of the middle two."""
+    middles = values_at_ranks(df, columns, [_LOWER_MIDDLE, _UPPER_MIDDLE])
+    return {name: low / 2 + high / 2 for name, (low, high) in middles.items()}
+
+
+def _search_columns(
+    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], weight: str | None
+) -> list[Row]:
+    values = _stacked(df, columns, weight).where("value IS NOT NULL AND NOT isnan(value)")
+    return _locate(values, _BUCKET_BY_MAGNITUDE, _by_slot(enumerate(ranks)))
+
+
+def _search_ranges(
+    df: DataFrame, ranks_in: Mapping[_Range, Mapping[int, int]], weight: str | None
+) -> list[Row]:
+    def own(settings: Iterable[str]) -> str:
+        return f"array({', '.join(settings)})[search]"
+
+    columns, lows, highs = zip(*ranks_in)
+    values = (
+        _stacked(df, columns, weight)
+        .selectExpr("*", f"{own(map(sql_double, lows))} AS low", f"{own(map(sql_double, highs))} AS high")
+        .where("value BETWEEN low AND high")
+    )
+    wanted = own(_by_slot(ranks.items()) for ranks in ranks_in.values())
+    return _locate(values, _BUCKET_WITHIN_RANGE, wanted)
+
+
+def _stacked(df: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    copies = quoted(weight) if weight else "1"
+    return df.selectExpr(f"posexplode(array({values})) AS (search, value)", f"{copies} AS copies")
+
+
+def _by_slot(ranks: Iterable[tuple[int, int | str]]) -> str:
+    return f"map({', '.join(f'{slot}, bigint({rank})' for slot, rank in ranks)})"
+
+
+def _locate(values: DataFrame, bucket: str, wanted: str) -> list[Row]:
+    """One row per search and wanted rank: the bucket that holds the rank, and the rank within that."""
+    buckets = values.groupBy("search", F.expr(f"{bucket} AS bucket")).agg(
+        F.expr("sum(copies) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
+    )
+    hits = (
+        buckets.selectExpr(
+            "*",
+            "sum(size) OVER (PARTITION BY search ORDER BY bucket) - size AS before",
+            "sum(size) OVER (PARTITION BY search) AS n",
         )
-        .where(value.between(low, high))
-        .groupBy("search", bucket_of(value, low, high).alias("bucket"))
-        .agg(F.sum(size).alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
-        .withColumn("through", F.sum(size).over(Window.partitionBy("search").orderBy("bucket")))
-        .where(F.exists(ranks, lambda rank: rank.between(through - size + 1, through)))
+        .selectExpr("*", f"explode({wanted}) AS (slot, position)")
+        .where("position - before BETWEEN 1 AND size")
+        .selectExpr("search", "slot", "position - before AS rank", "low", "high")
     )
-    narrowed = []
-    for bucket in sorted(buckets.collect()):
-        search = searches[bucket.search]
-        below = search.below + bucket.through - bucket.size
-        inside = tuple(rank for rank in search.ranks if below < rank <= below + bucket.size)
-        narrowed.append(_Search(search.column, inside, bucket.low, bucket.high, below))
-    return narrowed
+    return sorted(hits.collect())

@@ -1,13 +1,45 @@
-"""Datasets for the risk dashboard, worked out from the raw tables."""
+"""Datasets for the risk dashboard.
+
+`store_dashboard` refreshes them all from a built warehouse. Every other job here works out a single
+one from the raw tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.names import LABEL
-from loanloom.operators import marts, risk, star
+from loanloom.ml.registry import ModelRegistry
+from loanloom.names import CUSTOMER, LABEL
+from loanloom.operators import marts, profiling, risk, star
 from loanloom.operators.frames import sorted_report
+from loanloom.plans.gold import FACT, FEATURES
+from loanloom.plans.modelling import PREDICTIONS
 from loanloom.plans.portfolio import Portfolio
+from loanloom.sources.warehouse import Warehouse
+
+
+def store_dashboard(warehouse: Warehouse) -> DataFrame:
+    """Replace the tables of the dashboard layer, and return their row counts.
+
+    Reads only the stored gold and model layers. The dashboard's remaining tiles are tables of those
+    layers as they stand: `segment_risk`, `contract_type_risk` and `feature_importance`.
+    """
+    fact = warehouse.gold.read_table(FACT)
+    predictions = warehouse.model.read_table(PREDICTIONS)
+    scorer = ModelRegistry(warehouse).load()
+    unseen_customers = scorer.split.where("split_name = 'test'")
+    held_out = warehouse.gold.read_table(FEATURES).join(unseen_customers, CUSTOMER, "semi")
+    datasets = {
+        "portfolio_kpis": marts.portfolio_kpis(fact),
+        "exposure_by_segments": marts.exposure_by_segments(fact),
+        "risk_flag_summary": marts.risk_flag_summary(fact),
+        "risk_flag_patterns": marts.risk_flag_patterns(fact),
+        "attribute_risk": marts.attribute_risk(fact, warehouse.gold.read_table("dim_customer")),
+        "prediction_summary": marts.prediction_summary(predictions),
+        "high_risk_applications": marts.high_risk_applications(predictions, fact),
+        "predicted_risk_by_segment": marts.predicted_risk_by_segment(scorer.score(held_out)),
+    }
+    return profiling.row_counts(warehouse.dashboard.overwrite_tables(datasets))
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

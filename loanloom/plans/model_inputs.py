@@ -57,7 +57,7 @@ def encode_features(
     features = materialize(Portfolio(spark, data_dir).features(), "features")
     learned = Encoding.fit(features)
     learned.save(warehouse.root / "encoding")
-    encoded = learned.transform(features).select(CUSTOMER, LABEL, *star.FEATURES, VECTOR)
+    encoded = learned.one_hot(learned.encode(features)).select(CUSTOMER, LABEL, *star.FEATURES, VECTOR)
     stored = warehouse.model.overwrite_table("encoded_features", encoded)
     return pack_numbers(stored.drop(VECTOR), star.NUMERIC_FEATURES, "numeric_features")
 

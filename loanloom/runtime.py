@@ -53,15 +53,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
+def spread(stored: DataFrame, *keys: str) -> DataFrame:
     """Share a table that is too small to occupy every core among them all, in a repeatable order.
 
     A table with enough partitions is returned as it is, so nothing large is shuffled for this.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    if stored.select(key).rdd.getNumPartitions() >= cores:
+    if stored.select(*keys).rdd.getNumPartitions() >= cores:
         return stored
-    return stored.repartition(cores, key).sortWithinPartitions(key)
+    return stored.repartition(cores, *keys).sortWithinPartitions(*keys)
 
 
 def map_concurrently(

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method to machine code, and wide rows generate such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A layer build compiles several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

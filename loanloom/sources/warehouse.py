@@ -9,6 +9,7 @@ from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import quoted
@@ -93,6 +94,15 @@ class Layer:
         """Create or replace independent tables side by side."""
         return map_concurrently(self.spark, lambda name: self.overwrite_table(name, tables[name]), tables)
 
+    def overwrite_partition(self, name: str, df: DataFrame, column: str, number: int) -> None:
+        """Store `df` as the partition where `column` is `number`, creating the table if absent."""
+        if not self.has_table(name):
+            numbered = df.withColumn(column, F.lit(number).cast("bigint"))
+            self.overwrite_table(name, numbered, partition_by=[column])
+            return
+        partition = f"{self.qualified(name)} PARTITION ({quoted(column)} = {number:d})"
+        self.spark.sql(f"INSERT OVERWRITE TABLE {partition} SELECT * FROM {{rows}}", rows=df)
+
     def create_table_as(self, name: str, query: str) -> DataFrame:
         """Create or replace a table with the result of an SQL query."""
         return self.overwrite_table(name, self.spark.sql(query))
@@ -129,12 +139,13 @@ class Layer:
 class Warehouse:
     """All layers under one root folder. Layer `x` is the catalog namespace `<name>_x`.
 
-    bronze   source rows as delivered
-    silver   cleaned tables, history summaries and the customer profile
-    gold     dimensions, the risk fact, marts and the feature table
-    model    predictions and top risk factors
-    serving  what scoring a new application needs, and what the streams produce
-    audit    the reports and check results of the latest run
+    bronze     source rows as delivered
+    silver     cleaned tables, history summaries and the customer profile
+    gold       dimensions, the risk fact, marts and the feature table
+    model      predictions and top risk factors
+    dashboard  small tables for a BI tool
+    serving    what scoring a new application needs, and what the streams produce
+    audit      the reports and check results of the latest run
     """
 
     def __init__(
@@ -175,6 +186,10 @@ class Warehouse:
     def model(self) -> Layer:
         return self.ensure_layer("model")
 
+    @property
+    def dashboard(self) -> Layer:
+        return self.ensure_layer("dashboard")
+
     @property
     def serving(self) -> Layer:
         return self.ensure_layer("serving")

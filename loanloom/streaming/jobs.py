@@ -5,6 +5,8 @@ Run again with the same warehouse, a job resumes where it left off, losing and d
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.ml.experiment import fit_on_all_rows
@@ -17,7 +19,7 @@ from loanloom.plans.portfolio import Portfolio
 from loanloom.sources.warehouse import Warehouse
 from loanloom.specs import FEED, FEED_COLUMNS, INSTALLMENTS_PAYMENTS
 from loanloom.streaming import transforms
-from loanloom.streaming.plumbing import Pace, append_to_table, read_stream, upsert_into_table
+from loanloom.streaming.plumbing import Pace, append_enriched, append_to_table, read_stream, upsert_into_table
 
 
 def stream_ingest_applications(
@@ -55,17 +57,16 @@ def stream_risk_alerts(
 ) -> DataFrame:
     """Raise an alert for every application from someone whose credit history sets a risk flag.
 
-    Flags come from the warehouse's stored history, or from the raw tables if it has none. They are
-    worked out once at the start, so that a micro-batch joins nothing but a narrow table of ids.
+    Flags come from the warehouse's stored history, or from the raw tables if it has none.
     """
     serving = (warehouse or Warehouse.scratch(spark)).serving
     if serving.has_table(HISTORY):
         measures = serving.read_table(HISTORY)
     else:
         measures = Portfolio(spark, data_dir).history(FLAG_SUMMARIES)
-    flagged = serving.overwrite_table("flagged_customers", transforms.flagged_customers(measures))
-    alerts = transforms.risk_alerts(_feed(spark, data_dir, pace), flagged)
-    return append_to_table(alerts, serving, "risk_alerts", pace)
+    messages = transforms.first_deliveries(_feed(spark, data_dir, pace), CUSTOMER)
+    alerts_for = partial(transforms.risk_alerts, measures=measures)
+    return append_enriched(messages, alerts_for, serving, "risk_alerts", pace)
 
 
 def stream_score_applications(
@@ -77,10 +78,14 @@ def stream_score_applications(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     ensure_scoring_inputs(Portfolio(spark, data_dir), warehouse, fit_on_all_rows)
+    store, scorer = FeatureStore.load(warehouse), ModelRegistry(warehouse).load()
+
+    def scores_for(forms: DataFrame) -> DataFrame:
+        features = store.features_of(forms, EVENT, CUSTOMER)
+        return scorer.score(features).select(EVENT, CUSTOMER, *SCORE_COLUMNS)
+
     messages = transforms.first_deliveries(_feed(spark, data_dir, pace))
-    features = FeatureStore.load(warehouse).features_of(messages, EVENT, CUSTOMER)
-    scores = ModelRegistry(warehouse).load().score(features).select(EVENT, CUSTOMER, *SCORE_COLUMNS)
-    return append_to_table(scores, warehouse.serving, "application_scores", pace)
+    return append_enriched(messages, scores_for, warehouse.serving, "application_scores", pace)
 
 
 def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.operators.frames import ColumnTypes, small_frame, to_ddl
 from loanloom.sources.files import Location, escape_glob
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.warehouse import Layer
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No event is ever too late for these jobs, so their state only grows. These settings keep it off the
+# heap and save only its changes after each batch. Any that the session has set are left as they are.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_BATCH_ID = "batch_id"
 _starting = Lock()
 
 
@@ -50,12 +59,31 @@ def append_to_table(stream: DataFrame, layer: Layer, name: str, pace: Pace) -> D
 
     Readers see only the files of committed batches, so a batch that is run again is not doubled.
     """
-    writer = stream.writeStream.format(layer.table_format).option("path", layer.path(name))
-    _wait_for(_start(writer, layer, name, pace))
     layer.register(name, stream.schema)
+    _run(stream.writeStream.format(layer.table_format).option("path", layer.path(name)), layer, name, pace)
+    layer.register(name)
     return layer.read_table(name)
 
 
+def append_enriched(
+    stream: DataFrame, enrich: Callable[[DataFrame], DataFrame], layer: Layer, name: str, pace: Pace
+) -> DataFrame:
+    """Run a stream that appends what `enrich` makes of each batch, and return the table once it stops.
+
+    Joining a stream to a large table shuffles all of that table for every batch. `enrich` gets the
+    batch as an ordinary DataFrame, so it can fetch just the rows it needs. Each batch has its own
+    partition of the table, which it replaces if it is run again.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        layer.overwrite_partition(name, enrich(_land(batch, layer, name)), _BATCH_ID, batch_id)
+
+    _run(stream.writeStream.foreachBatch(append), layer, name, pace)
+    if not layer.has_table(name):
+        return enrich(_no_rows(stream))
+    return layer.read_table(name).drop(_BATCH_ID)
+
+
 def upsert_into_table(
     totals: DataFrame, layer: Layer, name: str, key: Sequence[str], pace: Pace, buckets: int | None = None
 ) -> DataFrame:
@@ -64,34 +92,50 @@ def upsert_into_table(
     Each batch delivers the full new totals of the keys it changed, so applying it twice does no harm.
     """
     table = KeyedTable(layer, name, key, buckets)
-    if not table.exists():
-        table.create(small_frame(layer.spark, [], to_ddl(dict(totals.dtypes))))
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
-    _wait_for(_start(writer, layer, name, pace))
-    return table.read()
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        store = table.upsert if table.exists() else table.create
+        store(_land(batch, layer, name))
+
+    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), layer, name, pace)
+    return table.read() if table.exists() else _no_rows(totals)
 
 
-def _start(writer: DataStreamWriter, layer: Layer, name: str, pace: Pace) -> StreamingQuery:
-    """Start a query whose progress is kept beside its table.
+def _land(batch: DataFrame, layer: Layer, name: str) -> DataFrame:
+    """Compute a batch once, into a folder that the next batch overwrites.
 
-    No event is ever too late for these jobs, so their state only grows. Unless the session names a
-    state store, it is kept in RocksDB and off the heap. A query takes its settings when it starts.
+    It is read back by the caller's session, which unlike the stream's own plans adaptively.
     """
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{layer.folder}/_streams/{name}")
-    settings = layer.spark.conf
-    with _starting:
-        if settings.get(_STATE_STORE, None):
-            return writer.start()
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
+    path = f"{layer.folder}/_streams/{name}/batch"
+    batch.write.parquet(path, mode="overwrite")
+    return layer.spark.read.schema(batch.schema).parquet(escape_glob(path))
+
 
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return small_frame(stream.sparkSession, [], to_ddl(dict(stream.dtypes)))
 
-def _wait_for(query: StreamingQuery) -> None:
+
+def _run(writer: DataStreamWriter, layer: Layer, name: str, pace: Pace) -> None:
+    """Run a query until it stops, keeping its progress beside its table."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    progress = f"{layer.folder}/_streams/{name}/checkpoint"
+    with _state_settings(layer.spark):
+        query = writer.trigger(**trigger).option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so these are needed for no longer."""
+    with _starting:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

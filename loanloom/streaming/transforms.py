@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.names import CUSTOMER, EVENT, RISK_FLAGS
 from loanloom.operators import features, history, risk
+from loanloom.operators.frames import narrowed_to
 
 _SECONDS_PER_DAY = 86_400
 
@@ -46,6 +47,7 @@ def flagged_customers(measures: DataFrame) -> DataFrame:
     return flags.withColumn("flag_count", F.expr(" + ".join(RISK_FLAGS))).where("flag_count > 0")
 
 
-def risk_alerts(feed: DataFrame, flagged: DataFrame) -> DataFrame:
-    """One alert for each message from one of the `flagged_customers`."""
-    return first_deliveries(feed, CUSTOMER).join(flagged, CUSTOMER).select(EVENT, *flagged.columns)
+def risk_alerts(messages: DataFrame, measures: DataFrame) -> DataFrame:
+    """One alert for each of a batch of messages whose customer's history `measures` raise a flag."""
+    flagged = flagged_customers(narrowed_to(measures, messages, CUSTOMER))
+    return messages.join(flagged, CUSTOMER).select(EVENT, *flagged.columns)

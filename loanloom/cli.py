@@ -27,18 +27,33 @@ from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming import jobs as streams
 from loanloom.streaming.plumbing import Pace
 
-_JOB_MODULES = (bronze, profiles, silver, checks, gold, dashboard, model_inputs, modelling, incremental, streams)
+_JOB_MODULES = (
+    bronze,
+    profiles,
+    silver,
+    checks,
+    gold,
+    dashboard,
+    model_inputs,
+    modelling,
+    incremental,
+    streams,
+)
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job that runs on a folder of raw tables, by name."""
+    """Every job that makes a DataFrame from a folder of raw tables, by name."""
+
+    def is_job(function: Callable) -> bool:
+        signature = inspect.signature(function)
+        takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        return takes_tables and signature.return_annotation == "DataFrame"
+
     return {
         name: function
         for module in _JOB_MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(function) and not name.startswith("_") and is_job(function)
     }
 
 

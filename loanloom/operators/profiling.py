@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.columns import amount_columns, offset_columns, text_columns
+from loanloom.functions.columns import amount_columns, column, offset_columns, text_columns
 from loanloom.functions.numeric import ratio, rounded_percent, total
 from loanloom.functions.validity import SPARSE_PERCENT, has_outer_space, is_sparse
 from loanloom.names import CREDIT, CUSTOMER
@@ -39,17 +39,16 @@ def table_shape(df: DataFrame, key: str = CUSTOMER) -> DataFrame:
     return df.agg(*_size(df), customers.alias("customer_count"))
 
 
-def table_content(df: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """Figures to reconcile a load with its source: size, empty cells and the length of all `texts`."""
-    as_text = set(text_columns(df))
-    empty = [
-        F.count_if(F.coalesce(df[place], F.lit("")) == "" if name in as_text else df[place].isNull())
-        for place, name in enumerate(df.columns)
-    ]
-    lengths = [total(F.length(df[df.columns.index(name)])) for name in texts]
+def table_content(df: DataFrame) -> DataFrame:
+    """Figures to reconcile a load with its source: size, null or empty cells, and length of all text."""
+    texts = [column(name) for name in text_columns(df)]
+    empty = [F.count_if(column(name).isNull()) for name in df.columns]
+    empty += [F.count_if(text == "") for text in texts]
     nothing = F.lit(0).cast("bigint")
     return df.agg(
-        *_size(df), sum(empty, nothing).alias("empty_cells"), sum(lengths, nothing).alias("text_length")
+        *_size(df),
+        sum(empty, nothing).alias("empty_cells"),
+        sum((total(F.length(text)) for text in texts), nothing).alias("text_length"),
     )
 
 

@@ -31,7 +31,7 @@ def train_and_score(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the model layer from the feature table of the raw tables in `data_dir`."""
-    return store_model(_experiment(spark, data_dir), warehouse or Warehouse.scratch(spark))
+    return store_model(prepare_experiment(spark, data_dir), warehouse or Warehouse.scratch(spark))
 
 
 def store_model(experiment: Experiment, warehouse: Warehouse) -> DataFrame:
@@ -73,19 +73,19 @@ def save_model_outputs(
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out applications with a class-balanced logistic regression."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     return experiment.predictions(logistic.fit_logistic(experiment.training))
 
 
 def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out applications with a class-balanced decision tree of depth 8."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     return experiment.predictions(trees.fit_tree(experiment.training))
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out applications with a class-balanced forest of 100 trees of depth 10."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     return experiment.predictions(trees.fit_forest(experiment.training))
 
 
@@ -103,7 +103,7 @@ def logistic_coefficients(
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three untuned models on the same held-out applications."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     return experiment.compare(experiment.baselines()).drop("is_selected")
 
 
@@ -111,7 +111,7 @@ def tune_logistic(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Cross-validate the logistic model's settings. The winner's held-out metrics go to the audit."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     search = tuning.tune_logistic(experiment.training)
     evaluated = experiment.compare({TUNED_LOGISTIC: search.best}).drop("is_selected")
     audit.record(warehouse or Warehouse.scratch(spark), tuned_logistic=lambda: evaluated)
@@ -120,7 +120,7 @@ def tune_logistic(
 
 def tune_tree(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Cross-validate the decision tree's settings. The winner's held-out metrics go to the audit."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     search = tuning.tune_tree(experiment.training)
     evaluated = experiment.compare({TUNED_TREE: search.best}).drop("is_selected")
     audit.record(warehouse or Warehouse.scratch(spark), tuned_tree=lambda: evaluated)
@@ -129,12 +129,12 @@ def tune_tree(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both tuned models and the forest on the held-out applications, and mark the winner."""
-    return _experiment(spark, data_dir).select().comparison
+    return prepare_experiment(spark, data_dir).select().comparison
 
 
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The winner's top features: by impurity decrease for trees, by absolute coefficient otherwise."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     return scoring.feature_importance(experiment.select().model, experiment.encoding, k)
 
 
@@ -150,20 +150,20 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_risk_applications(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The `k` held-out customers whom the logistic model finds riskiest, with their flags."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     predictions = experiment.predictions(logistic.fit_logistic(experiment.training))
     return sorted_report(marts.high_risk_applications(predictions, experiment.features, k), "risk_rank")
 
 
 def predicted_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's mean prediction beside the observed default rate, in every segment."""
-    experiment = _experiment(spark, data_dir)
+    experiment = prepare_experiment(spark, data_dir)
     model = logistic.fit_logistic(experiment.training)
     return marts.predicted_risk_by_segment(model.score(experiment.held_out))
 
 
-def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
-    """The split needs only the applications, so it is drawn while the history is rolled up."""
+def prepare_experiment(spark: SparkSession, data_dir: str) -> Experiment:
+    """Divide and encode the raw tables' features. The split is drawn while history is rolled up."""
     portfolio = Portfolio(spark, data_dir)
 
     def clean_and_split() -> tuple[DataFrame, DataFrame]:

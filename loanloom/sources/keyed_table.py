@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.frames import conform
 from loanloom.sources.files import escape_glob
 from loanloom.sources.warehouse import Layer
 
@@ -69,7 +70,7 @@ class KeyedTable:
                 touched = _buckets_of(cached[-1], bucket)
             if touched:
                 kept = stored.where(F.col(bucket).isin(touched)).join(cached[-1], self._key, "anti")
-                rewritten = cached[-1].unionByName(kept).select(stored.columns)
+                rewritten = conform(cached[-1], dict(stored.dtypes)).unionByName(kept)
                 self._writer(rewritten.hint("rebalance", bucket), "static").save(str(self._staged))
         finally:
             for df in reversed(cached):
@@ -87,8 +88,10 @@ class KeyedTable:
         published.touch()
 
     def _with_bucket(self, rows: DataFrame, bucket: str) -> DataFrame:
+        """Keys are hashed as text, so that an id has the same bucket as an int and as a bigint."""
+        hashed = F.xxhash64(*(F.col(name).cast("string") for name in self._key))
         count = int(bucket.removeprefix(_BUCKET_PREFIX))
-        return rows.withColumn(bucket, F.pmod(F.xxhash64(*self._key), F.lit(count)).cast("int"))
+        return rows.withColumn(bucket, F.pmod(hashed, F.lit(count)).cast("int"))
 
     def _writer(self, bucketed: DataFrame, overwrite_mode: str):
         return (

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from loanloom.sources.csv_files import CSV_OPTIONS
 
-# Formats that store no column types, and the options under which they lose no value.
-_UNTYPED_FORMATS = {
-    "csv": {**CSV_OPTIONS, "multiLine": "true", "nullValue": r"\N"},
-    "json": {},
-}
+# Formats that store no column types.
+_UNTYPED_FORMATS = ("csv", "json")
+
+# In CSV a null is written as nothing and empty text as "". Spark reads both as null, unless it is
+# given some other null marker to look for.
+_WRITE_DEFAULTS = {"csv": CSV_OPTIONS}
+_READ_DEFAULTS = {"csv": {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\0"}}
 
 
 def publish_table(
@@ -25,9 +27,9 @@ def publish_table(
 
     `destination` is a path; a connector that names its table in `options` takes None.
     """
-    options = {**_UNTYPED_FORMATS.get(table_format, {}), **(options or {})}
-    df.write.format(table_format).options(**options).mode("overwrite").save(destination)
-    reader = df.sparkSession.read.format(table_format).options(**options)
+    writer = df.write.format(table_format).options(**_WRITE_DEFAULTS.get(table_format, {}))
+    writer.options(**options or {}).mode("overwrite").save(destination)
+    reader = df.sparkSession.read.format(table_format).options(**_READ_DEFAULTS.get(table_format, {}))
     if table_format in _UNTYPED_FORMATS:
         reader = reader.schema(df.schema)
-    return reader.load(destination)
+    return reader.options(**options or {}).load(destination)

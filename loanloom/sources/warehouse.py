@@ -43,6 +43,9 @@ class Layer:
             f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION :folder",
             args={"folder": str(folder)},
         )
+        registered = spark.catalog.getDatabase(quoted(namespace)).locationUri
+        if str(Location(spark, registered)) != str(folder):
+            raise ValueError(f"The namespace {namespace} belongs to {registered}, not to {folder}")
         found = folder.entries()
         for name in set(found).difference(self.list_tables() if found else ()):
             self._adopt(name)

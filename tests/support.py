@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -46,6 +47,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differing, f"in the row {got}"
 
 
+def pairwise_auc(labels, scores) -> float:
+    """The area under the ROC curve in percent, by looking at every pair."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return 50 * float(np.mean(1 + np.sign(scores[labels == 1][:, None] - scores[labels == 0])))
+
+
 @contextmanager
 def settings(spark, changed: dict):
     """Run a block under other session settings."""

@@ -41,7 +41,7 @@ class ModelRegistry:
         self._folder = warehouse.root / "models"
 
     def versions(self) -> list[int]:
-        return sorted(int(name) for name in self._folder.entries() if name.isdigit())
+        return self._folder.numbered_entries()
 
     def version_in_use(self) -> int | None:
         """The latest promoted version, if there is one."""

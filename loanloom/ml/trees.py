@@ -173,6 +173,7 @@ def fit_forest(
         maxDepth=max_depth,
         maxBins=max_bins,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=SEED,
     )
     return ForestModel(estimator.fit(training.weighted(BALANCED)))

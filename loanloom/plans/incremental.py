@@ -18,7 +18,7 @@ from loanloom.ml.split import FOLD, extend_split
 from loanloom.names import CUSTOMER, EVENT, LABEL
 from loanloom.operators import marts, revisions, risk, star
 from loanloom.operators.cleaning import dedup_rows
-from loanloom.operators.frames import pack_numbers, sorted_report
+from loanloom.operators.frames import narrowed_to, pack_numbers, sorted_report
 from loanloom.operators.imputation import learn_imputation
 from loanloom.operators.table_cleaning import CleanedTable, clean_later_rows
 from loanloom.plans.feature_store import FeatureStore, build_feature_store, ensure_scoring_inputs
@@ -52,13 +52,17 @@ def open_applications(portfolio: Portfolio, warehouse: Warehouse) -> KeyedTable:
     """The stored table of raw forms, which is created from the raw applications on first use."""
     table = KeyedTable(warehouse.serving, CURRENT_APPLICATIONS, [CUSTOMER])
     if not table.exists():
-        table.create(revisions.unrevised(dedup_rows(portfolio.raw(APPLICATION.name))))
+        table.replace(revisions.unrevised(dedup_rows(portfolio.raw(APPLICATION.name))))
     return table
 
 
 def merge_feed(table: KeyedTable, messages: DataFrame) -> None:
-    """Apply a batch of feed messages. Late or replayed messages change nothing and rewrite nothing."""
-    table.upsert(revisions.latest_forms(messages), resolve=revisions.newer_forms)
+    """Apply a batch of feed messages. Late or replayed messages change nothing and write nothing."""
+    forms = materialize(revisions.latest_forms(messages), "latest-forms")
+    stored = narrowed_to(table.read(), forms, CUSTOMER)
+    changes = materialize(revisions.newer_forms(forms, stored), "newer-forms")
+    if not changes.isEmpty():
+        table.upsert(changes)
 
 
 def refresh_segment_risk(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,10 @@ from loanloom.names import CREDIT, CUSTOMER
 from loanloom.operators import profiling, quality
 from loanloom.operators.cleaning import dedup_rows
 from loanloom.operators.frames import per_table, small_frame, sorted_report
-from loanloom.operators.imputation import learn_imputation
+from loanloom.operators.imputation import impute_remaining
 from loanloom.operators.table_cleaning import cleaned_layout
 from loanloom.plans.portfolio import Portfolio
+from loanloom.runtime import materialize
 from loanloom.specs import APPLICATION, SPECS
 
 log = logging.getLogger(__name__)
@@ -48,12 +48,9 @@ def fill_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would fill each incomplete column, however sparse: a sketched median, or the mode."""
 
     def fill_values(raw: DataFrame) -> DataFrame:
-        distinct = dedup_rows(raw).persist()
-        try:
-            imputation = learn_imputation(distinct, math.inf, (), MEDIAN_RANK_ERROR)
-        finally:
-            distinct.unpersist()
-        return imputation.report(spark).drop("dropped")
+        distinct = materialize(dedup_rows(raw), "distinct")
+        _, report = impute_remaining(distinct, keys=(), relative_error=MEDIAN_RANK_ERROR)
+        return report
 
     return _of_raw(spark, data_dir, SPECS, fill_values)
 

@@ -38,6 +38,14 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def numbered_entries(self) -> list[int]:
+        """The entries whose name is a number, in rising order."""
+        return sorted(int(name) for name in self.entries() if name.isdigit())
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def is_partitioned(self) -> bool:
         """Whether this folder has subfolders named `column=value`."""
         pattern = self._spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(str(self))}/*=*")

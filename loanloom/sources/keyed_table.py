@@ -1,106 +1,90 @@
-"""Upserts into a plain file table, by rewriting only the partitions that hold changed keys."""
+"""Upserts into a plain file table, at a cost that follows the size of the change and not of the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from loanloom.functions.columns import quoted
 from loanloom.operators.frames import conform
-from loanloom.sources.files import escape_glob
 from loanloom.sources.warehouse import Layer
 
-_BUCKET_PREFIX = "bucket_of_"
+# Changes are folded into a new full copy once there are this many, and they reach this share of its size.
+COMPACT_AFTER_REVISIONS = 32
+COMPACT_AT_SHARE = 0.25
+
+_FULL, _CHANGES = "full", "changes"
 
 
 class KeyedTable:
-    """A table partitioned by a hash of its key, for one writer at a time.
+    """The view `name` of the latest rows of each key in the table `<name>_revisions`.
 
-    The number of buckets is fixed when the table is created and is part of the partition column's
-    name. Rewritten buckets are staged before they replace the stored ones, so an upsert that is
-    stopped half way loses nothing: it is completed the next time the table is used.
+    Every write adds one partition to that table: a full copy, or just the rows of changed keys. It
+    counts only once a marker follows it, so a write that is stopped half way changes nothing. There
+    may be one writer at a time. Partitions before the latest full copy are never read again, and are
+    left for the storage's retention rules to remove.
     """
 
-    def __init__(self, layer: Layer, name: str, key: Sequence[str], buckets: int | None = None):
+    def __init__(self, layer: Layer, name: str, key: Sequence[str]):
         self._layer = layer
-        self._name = name
-        self._key = list(key)
-        self._buckets = buckets or layer.spark.sparkContext.defaultParallelism
-        self._staged = layer.folder / "_staged" / name
+        self._view = name
+        self._table = f"{name}_revisions"
+        self._key = [quoted(column) for column in key]
+        self._markers = layer.folder / "_committed" / name
 
     def exists(self) -> bool:
-        self._publish_staged()
-        return self._layer.has_table(self._name)
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the starting rows of a table that does not exist yet."""
-        if self.exists():
-            raise ValueError(f"{self._layer.qualified(self._name)} exists already")
-        bucket = f"{_BUCKET_PREFIX}{self._buckets}"
-        bucketed = self._with_bucket(rows, bucket).hint("rebalance", bucket)
-        self._layer.overwrite_table(self._name, bucketed, partition_by=[bucket])
+        return bool(self._live_revisions())
 
     def read(self) -> DataFrame:
-        self._publish_staged()
-        stored = self._layer.read_table(self._name)
-        return stored.drop(stored.columns[-1])
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Replace all stored rows of each key in `changes`, and insert the keys that are new.
-
-        `resolve` is given the changes and the stored rows of their buckets, and returns the rows to
-        write instead. It lets a caller reject changes that are older than what is stored.
-        """
+        """The current rows. Later writes do not change what the returned DataFrame holds."""
+        self._define_view()
+        return self._layer.read_table(self._view)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content. A key may have several rows."""
+        self._commit(rows, _FULL)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Replace all rows of each key in `changes`, and insert the keys that are new."""
         if not self.exists():
-            raise ValueError(f"{self._layer.qualified(self._name)} has not been created")
-        stored = self._layer.read_table(self._name)
-        bucket = stored.columns[-1]
-        cached = [self._with_bucket(changes, bucket).persist()]
-        try:
-            touched = _buckets_of(cached[-1], bucket)
-            if resolve:
-                nearby = stored.where(F.col(bucket).isin(touched))
-                resolved = resolve(cached[-1].drop(bucket), nearby.drop(bucket))
-                cached.append(self._with_bucket(resolved, bucket).persist())
-                touched = _buckets_of(cached[-1], bucket)
-            if touched:
-                kept = stored.where(F.col(bucket).isin(touched)).join(cached[-1], self._key, "anti")
-                rewritten = conform(cached[-1], dict(stored.dtypes)).unionByName(kept)
-                self._writer(rewritten.hint("rebalance", bucket), "static").save(str(self._staged))
-        finally:
-            for df in reversed(cached):
-                df.unpersist()
-        self._publish_staged()
-
-    def _publish_staged(self) -> None:
-        published = self._staged / "_PUBLISHED"
-        if published.exists() or not (self._staged / "_SUCCESS").exists():
+            self.replace(changes)
             return
-        reader = self._layer.spark.read.format(self._layer.table_format)
-        staged = reader.load(escape_glob(str(self._staged)))
-        self._writer(staged, "dynamic").save(self._layer.path(self._name))
-        self._layer.register(self._name)
-        published.touch()
-
-    def _with_bucket(self, rows: DataFrame, bucket: str) -> DataFrame:
-        """Keys are hashed as text, so that an id has the same bucket as an int and as a bigint."""
-        hashed = F.xxhash64(*(F.col(name).cast("string") for name in self._key))
-        count = int(bucket.removeprefix(_BUCKET_PREFIX))
-        return rows.withColumn(bucket, F.pmod(hashed, F.lit(count)).cast("int"))
-
-    def _writer(self, bucketed: DataFrame, overwrite_mode: str):
-        return (
-            bucketed.write.format(self._layer.table_format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(bucketed.columns[-1])
-        )
-
-
-def _buckets_of(rows: DataFrame, bucket: str) -> list[int]:
-    return sorted(row[0] for row in rows.select(bucket).distinct().collect())
+        self._commit(conform(changes, dict(self.read().dtypes)), _CHANGES)
+        if self._changes_have_piled_up():
+            self.replace(self.read())
+
+    def _commit(self, rows: DataFrame, kind: str) -> None:
+        revision = self._live_revisions().stop
+        self._layer.overwrite_partition(self._table, rows, "revision", revision)
+        (self._markers / f"{kind}/{revision}").touch()
+        self._define_view()
+
+    def _live_revisions(self) -> range:
+        """The latest full copy and the changes since."""
+        full, changes = ((self._markers / kind).numbered_entries() for kind in (_FULL, _CHANGES))
+        return range(max(full), max(full + changes) + 1) if full else range(0)
+
+    def _changes_have_piled_up(self) -> bool:
+        live = self._live_revisions()
+        if len(live) <= COMPACT_AFTER_REVISIONS:
+            return False
+        full, *changes = ((self._layer.folder / f"{self._table}/revision={n}").size() for n in live)
+        return sum(changes) >= COMPACT_AT_SHARE * full
+
+    def _define_view(self) -> None:
+        live = self._live_revisions()
+        if not live:
+            raise FileNotFoundError(f"Nothing has been written to {self._layer.qualified(self._view)}")
+        table, key = self._layer.qualified(self._table), ", ".join(self._key)
+        same_key = " AND ".join(f"stored.{column} <=> changed.{column}" for column in self._key)
+        self._layer.spark.sql(f"""
+            CREATE OR REPLACE VIEW {self._layer.qualified(self._view)} AS
+            SELECT * EXCEPT (revision)
+            FROM {table} AS stored
+            ANTI JOIN (
+                SELECT {key}, max(revision) AS latest FROM {table}
+                WHERE revision > {live[0]} AND revision <= {live[-1]} GROUP BY {key}
+            ) AS changed ON {same_key} AND stored.revision < changed.latest
+            WHERE revision BETWEEN {live[0]} AND {live[-1]}
+        """)

@@ -9,7 +9,6 @@ from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import quoted
@@ -19,7 +18,8 @@ from loanloom.sources.files import Location
 log = logging.getLogger(__name__)
 
 # Spark leaves the first after a finished write, and keeps the second for a table that a stream fills.
-_COMPLETE_MARKERS = ("_SUCCESS", "_spark_metadata")
+_SUCCESS_MARKER = "_SUCCESS"
+_STREAM_MARKER = "_spark_metadata"
 _DROPPED_MARKER = "_DROPPED"
 
 
@@ -99,12 +99,14 @@ class Layer:
 
     def overwrite_partition(self, name: str, df: DataFrame, column: str, number: int) -> None:
         """Store `df` as the partition where `column` is `number`, creating the table if absent."""
-        if not self.has_table(name):
-            numbered = df.withColumn(column, F.lit(number).cast("bigint"))
-            self.overwrite_table(name, numbered, partition_by=[column])
-            return
-        partition = f"{self.qualified(name)} PARTITION ({quoted(column)} = {number:d})"
-        self.spark.sql(f"INSERT OVERWRITE TABLE {partition} SELECT * FROM {{rows}}", rows=df)
+        df.write.format(self.table_format).mode("overwrite").save(f"{self.path(name)}/{column}={number}")
+        if self.has_table(name):
+            partition = f"PARTITION ({quoted(column)} = {number})"
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partition}")
+            self.spark.catalog.refreshTable(self.qualified(name))
+        else:
+            (self.folder / name / _SUCCESS_MARKER).touch()
+            self.register(name)
 
     def create_table_as(self, name: str, query: str) -> DataFrame:
         """Create or replace a table with the result of an SQL query."""
@@ -128,7 +130,7 @@ class Layer:
 
     def _adopt(self, name: str) -> None:
         table = self.folder / name
-        finished = any((table / marker).exists() for marker in _COMPLETE_MARKERS)
+        finished = any((table / marker).exists() for marker in (_SUCCESS_MARKER, _STREAM_MARKER))
         if not finished or (table / _DROPPED_MARKER).exists():
             return
         try:

@@ -38,7 +38,7 @@ def stream_daily_intake(
     warehouse = warehouse or Warehouse.scratch(spark)
     totals = transforms.daily_intake(_feed(spark, data_dir, pace))
     key = ["submitted_day", "income_segment"]
-    return upsert_into_table(totals, warehouse.serving, "daily_intake", key, pace, buckets=1)
+    return upsert_into_table(totals, warehouse.serving, "daily_intake", key, pace)
 
 
 def stream_installments_summary(

@@ -84,20 +84,14 @@ def append_enriched(
     return layer.read_table(name).drop(_BATCH_ID)
 
 
-def upsert_into_table(
-    totals: DataFrame, layer: Layer, name: str, key: Sequence[str], pace: Pace, buckets: int | None = None
-) -> DataFrame:
+def upsert_into_table(totals: DataFrame, layer: Layer, name: str, key: Sequence[str], pace: Pace) -> DataFrame:
     """Run a streaming aggregation that keeps a table up to date, and return the table once it stops.
 
     Each batch delivers the full new totals of the keys it changed, so applying it twice does no harm.
     """
-    table = KeyedTable(layer, name, key, buckets)
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        store = table.upsert if table.exists() else table.create
-        store(_land(batch, layer, name))
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), layer, name, pace)
+    table = KeyedTable(layer, name, key)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
+    _run(writer, layer, name, pace)
     return table.read() if table.exists() else _no_rows(totals)
 
 

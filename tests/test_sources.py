@@ -3,6 +3,7 @@
 import pytest
 
 from loanloom.operators import profiling
+from loanloom.sources import keyed_table
 from loanloom.sources.csv_files import find_csv_files, ingest_csv, table_name_for
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.publish import publish_table
@@ -103,29 +104,40 @@ def test_one_name_cannot_stand_for_two_warehouses(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "second"), "contested").ensure_layer("gold")
 
 
+KEYED = "k bigint, v string"
+
+
 @pytest.fixture
 def keyed(spark, warehouse):
-    stored = KeyedTable(warehouse.serving, "t", ["k"], buckets=4)
-    stored.create(table(spark, "k bigint, v string", (0, "twice"), *((k, "old") for k in range(40))))
+    stored = KeyedTable(warehouse.serving, "t", ["k"])
+    stored.replace(table(spark, KEYED, (1, "old"), (1, "twice"), (2, "old"), (2, "twice"), (None, "old")))
     return stored
 
 
-def data_files(tmp_path):
-    return set((tmp_path / "warehouse/serving/t").glob("*/*.parquet"))
-
-
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse, keyed, tmp_path):
-    before = data_files(tmp_path)
-    KeyedTable(warehouse.serving, "t", ["k"], buckets=7).upsert(table(spark, "k int, v string", (0, "new")))
-    assert len({path.parent for path in before ^ data_files(tmp_path)}) == 1
-    assert tuples(keyed.read()) == [(0, "new"), *((k, "old") for k in range(1, 40))]
+def test_an_upsert_writes_only_its_changes_and_sql_sees_the_current_rows(spark, warehouse, keyed):
+    before = keyed.read()
+    keyed.upsert(table(spark, "v string, k int", ("new", 1), ("new", 3), ("new", None)))
+    keyed.upsert(table(spark, KEYED, (3, "newer")))
+    current = spark.table(warehouse.serving.qualified("t"))
+    assert tuples(current) == [(None, "new"), (1, "new"), (2, "old"), (2, "twice"), (3, "newer")]
+    assert warehouse.serving.read_table("t_revisions").count() == 5 + 3 + 1
+    assert set(values(before, "v")) == {"old", "twice"}
 
 
-def test_an_upsert_that_is_stopped_while_replacing_buckets_is_completed_later(spark, keyed, tmp_path):
-    before = data_files(tmp_path)
-    keyed.upsert(table(spark, "k bigint, v string", (99, "new")))
-    for path in data_files(tmp_path) - before:
-        path.unlink()
-    (tmp_path / "warehouse/serving/_staged/t/_PUBLISHED").unlink()
+def test_an_upsert_that_is_stopped_before_its_marker_changes_nothing(spark, keyed, tmp_path):
+    before = tuples(keyed.read())
+    keyed.upsert(table(spark, KEYED, (1, "lost")))
+    (tmp_path / "warehouse/serving/_committed/t/changes/1").unlink()
     restarted = KeyedTable(Warehouse(spark, str(tmp_path / "warehouse"), "after_stop").serving, "t", ["k"])
-    assert sorted(values(restarted.read(), "k")) == [0, *range(40), 99]
+    assert tuples(restarted.read()) == before
+    restarted.upsert(table(spark, KEYED, (9, "new")))
+    assert tuples(restarted.read()) == [*before, (9, "new")]
+
+
+def test_changes_that_pile_up_are_folded_into_one_copy(spark, keyed, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_REVISIONS", 2)
+    for value in ("a", "b", "c"):
+        keyed.upsert(table(spark, KEYED, (1, value)))
+    for superseded in tmp_path.glob("warehouse/serving/t_revisions/revision=[012]/*.parquet"):
+        superseded.write_text("never read again")
+    assert tuples(keyed.read()) == [(None, "old"), (1, "c"), (2, "old"), (2, "twice")]

@@ -16,6 +16,7 @@ from loanloom.functions.numeric import ratio, rounded_percent, total
 from loanloom.functions.validity import SPARSE_PERCENT, has_outer_space, is_sparse
 from loanloom.names import CREDIT, CUSTOMER
 from loanloom.operators.frames import measure_columns, small_frame, stack, text_cells
+from loanloom.runtime import materialize
 
 # Name prefixes that suggest a model feature, and words that suggest a date.
 FEATURE_PREFIXES = ("amt_", "days_", "months_", "cnt_", "flag_", "nflag_", "rate_")
@@ -194,32 +195,30 @@ def key_cardinality(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def history_coverage(rows: DataFrame, application: DataFrame) -> DataFrame:
+def distinct_applicants(application: DataFrame) -> DataFrame:
+    """The distinct customers that applied, stored once for any number of coverage reports."""
+    return materialize(application.select(CUSTOMER, F.lit(True).alias("applied")).distinct(), "applicants")
+
+
+def history_coverage(rows: DataFrame, applicants: DataFrame) -> DataFrame:
     """How many history rows belong to no applicant, and how many applicants have some or none."""
-    matched = rows.groupBy(CUSTOMER).count().join(_applicants(application), CUSTOMER, "full")
+    matched = rows.groupBy(CUSTOMER).count().join(applicants, CUSTOMER, "full")
     return matched.agg(*_row_coverage(), *_customer_coverage())
 
 
-def credit_history_coverage(
-    balance: DataFrame, bureau: DataFrame, application: DataFrame
-) -> DataFrame:
+def credit_history_coverage(balance: DataFrame, bureau: DataFrame, applicants: DataFrame) -> DataFrame:
     """`history_coverage` for rows that reach their customers, maybe several, through a credit."""
-    holders = bureau.select(CUSTOMER, CREDIT).distinct()
-    held = _applicants(application).join(holders, CUSTOMER)
-    per_credit = balance.groupBy(CREDIT).count()
+    held = bureau.select(CUSTOMER, CREDIT).distinct().join(applicants, CUSTOMER)
+    per_credit = materialize(balance.groupBy(CREDIT).count(), "rows-per-credit")
     credits = per_credit.join(held.drop(CUSTOMER).distinct(), CREDIT, "left")
     reached = held.join(per_credit, CREDIT).groupBy(CUSTOMER).agg(F.sum("count").alias("count"))
-    customers = _applicants(application).join(reached, CUSTOMER, "left")
+    customers = applicants.join(reached, CUSTOMER, "left")
     halves = credits.agg(*_row_coverage()).unionByName(
         customers.agg(*_customer_coverage()), allowMissingColumns=True
     )
     return halves.agg(*(F.max(name).alias(name) for name in halves.columns))
 
 
-def _applicants(application: DataFrame) -> DataFrame:
-    return application.select(CUSTOMER).distinct().withColumn("applied", F.lit(True))
-
-
 def _row_coverage() -> list[Column]:
     rows = F.col("count")
     return [

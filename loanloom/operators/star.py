@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.names import CUSTOMER, LABEL, RISK_FLAGS, SEGMENTS
 from loanloom.operators import risk
 from loanloom.operators.history import HISTORY_MEASURES
+from loanloom.runtime import materialize
 
 CUSTOMER_ATTRIBUTES = (
     "code_gender",
@@ -96,16 +97,22 @@ def ml_features(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return join_customers(fact, customers).select(CUSTOMER, *FEATURES, LABEL)
 
 
-def feature_table_sides(fact: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both inputs of the feature table, each row with the number of `copies` it has in that table.
+def fact_side(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """The feature table's columns that come from the fact, each row with its number of `copies` there.
 
-    Statistics of single features can be read from these, at a cost that stays linear even if one id
-    has so many conflicting applications that the join itself would be out of reach.
+    Statistics of single features can be read from the two sides, at a cost that stays linear even if
+    one id has so many conflicting applications that the feature table itself is out of reach.
     """
+    return _with_copies(fact.drop(*CUSTOMER_ATTRIBUTES), customers)
 
-    def with_copies(side: DataFrame, other: DataFrame) -> DataFrame:
-        partners = other.groupBy(CUSTOMER).agg(F.count("*").alias(COPIES))
-        return side.join(partners, CUSTOMER)
 
-    attributes = customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES)
-    return with_copies(fact.drop(*CUSTOMER_ATTRIBUTES), customers), with_copies(attributes, fact)
+def customer_side(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """The counterpart of `fact_side`, with the columns that come from the customer dimension."""
+    return _with_copies(customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES), fact)
+
+
+def _with_copies(side: DataFrame, other: DataFrame) -> DataFrame:
+    """Only repeated ids are stored. They are usually few enough for the planner to broadcast."""
+    partners = other.groupBy(CUSTOMER).agg(F.count("*").alias(COPIES))
+    repeated = materialize(partners.where(F.col(COPIES) > 1), "repeated-ids")
+    return side.join(repeated, CUSTOMER, "left").fillna(1, [COPIES])

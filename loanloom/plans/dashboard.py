@@ -69,7 +69,7 @@ def attribute_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of defaulted and repaid applications in the feature table."""
-    rows, _ = star.feature_table_sides(*Portfolio(spark, data_dir).fact_rows_and_customers())
+    rows = star.fact_side(*Portfolio(spark, data_dir).fact_rows_and_customers())
     return sorted_report(marts.target_distribution(rows, weight=star.COPIES), LABEL)
 
 

@@ -118,16 +118,19 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each of the 25 features that come from the form has drifted from the training rows."""
     portfolio = Portfolio(spark, data_dir)
     past = portfolio.cleaned(APPLICATION.name, for_later_rows=True)
-    arriving = risk.with_segments(clean_later_rows(_messages(portfolio), APPLICATION, past.imputation))
+    forms = clean_later_rows(_messages(portfolio), APPLICATION, past.imputation)
+    arriving = risk.with_segments(forms)
+    inputs = fact_rows_and_customers(past.conformed)
 
     def drift(side: DataFrame) -> DataFrame:
         numbers, texts = present(side, star.NUMERIC_FEATURES), present(side, star.TEXT_FEATURES)
         base = materialize(side.select(*numbers, *texts, star.COPIES), "drift-base")
         return population_stability(base, arriving, numbers, texts, base_weight=star.COPIES)
 
-    of_fact, of_customers = star.feature_table_sides(*fact_rows_and_customers(past.conformed))
-    first, second = run_concurrently(spark, lambda: drift(of_fact), lambda: drift(of_customers))
-    return first.unionByName(second)
+    of_fact, of_customers = run_concurrently(
+        spark, lambda: drift(star.fact_side(*inputs)), lambda: drift(star.customer_side(*inputs))
+    )
+    return of_fact.unionByName(of_customers)
 
 
 def retrain_on_new_outcomes(
@@ -182,4 +185,4 @@ def retrain(warehouse: Warehouse, forms: DataFrame) -> DataFrame:
 
 def _messages(portfolio: Portfolio) -> DataFrame:
     """The feed without redeliveries, which are exact copies."""
-    return dedup_rows(portfolio.raw(FEED))
+    return materialize(dedup_rows(portfolio.raw(FEED)), "messages")

@@ -36,11 +36,10 @@ def numeric_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators and the fill value of every text feature, over the whole feature table."""
+    inputs = Portfolio(spark, data_dir).fact_rows_and_customers(["name_contract_type"])
     of_fact, of_customers = (
         encoding.category_counts(side, present(side, star.TEXT_FEATURES), weight=star.COPIES)
-        for side in star.feature_table_sides(
-            *Portfolio(spark, data_dir).fact_rows_and_customers(["name_contract_type"])
-        )
+        for side in (star.fact_side(*inputs), star.customer_side(*inputs))
     )
     return encoding.vocabulary(of_fact.unionByName(of_customers))
 

@@ -137,12 +137,12 @@ def key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much history never reaches a profile, and how many customers lack each kind of history."""
     portfolio = Portfolio(spark, data_dir)
-    application = portfolio.raw(APPLICATION.name)
+    applicants = profiling.distinct_applicants(portfolio.raw(APPLICATION.name))
 
     def coverage(raw: DataFrame) -> DataFrame:
         if CUSTOMER in raw.columns:
-            return profiling.history_coverage(dedup_rows(raw), application)
-        return profiling.credit_history_coverage(dedup_rows(raw), portfolio.raw("bureau"), application)
+            return profiling.history_coverage(dedup_rows(raw), applicants)
+        return profiling.credit_history_coverage(dedup_rows(raw), portfolio.raw("bureau"), applicants)
 
     return _of_raw(spark, data_dir, HISTORY_TABLES, coverage)
 

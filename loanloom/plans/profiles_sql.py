@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from loanloom.plans import silver_sql
-from loanloom.plans.silver_sql import DERIVED, is_kept
+from loanloom.plans.silver_sql import DERIVED
 from loanloom.plans.statements import percent, statement, union_all
 from loanloom.specs import SPECS
 

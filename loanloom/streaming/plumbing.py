@@ -84,7 +84,9 @@ def append_enriched(
     return layer.read_table(name).drop(_BATCH_ID)
 
 
-def upsert_into_table(totals: DataFrame, layer: Layer, name: str, key: Sequence[str], pace: Pace) -> DataFrame:
+def upsert_into_table(
+    totals: DataFrame, layer: Layer, name: str, key: Sequence[str], pace: Pace
+) -> DataFrame:
     """Run a streaming aggregation that keeps a table up to date, and return the table once it stops.
 
     Each batch delivers the full new totals of the keys it changed, so applying it twice does no harm.

@@ -80,7 +80,8 @@ def test_offsets_lose_placeholder_and_sign(spark):
 
 
 def test_only_impossible_amounts_are_blanked(spark):
-    df = table(spark, "amt_credit_sum double, amt_credit_sum_debt double", (1e9, 0.0), (2e9, -0.01), (-1.0, 1e9))
+    rows = [(1e9, 0.0), (2e9, -0.01), (-1.0, 1e9)]
+    df = table(spark, "amt_credit_sum double, amt_credit_sum_debt double", *rows)
     repaired = cleaning.null_invalid_amounts(df, BUREAU.amount_rules)
     assert tuples(repaired) == [(None, 0.0), (-1.0, 1e9), (2e9, None)]
 
@@ -101,7 +102,8 @@ def test_naming_columns_still_compares_rows_on_all_of_them(spark):
 
 
 def test_a_dropped_input_is_absent_and_what_is_derived_from_it_is_null(spark):
-    raw = table(spark, "sk_id_curr bigint, amt_instalment double, amt_payment double", (1, 5.0, None), (2, 5.0, 1.0))
+    rows = [(1, 5.0, None), (2, 5.0, 1.0)]
+    raw = table(spark, "sk_id_curr bigint, amt_instalment double, amt_payment double", *rows)
     cleaned = clean_table(raw, INSTALLMENTS_PAYMENTS)
     assert cleaned.rows.columns == ["sk_id_curr", "amt_instalment", "payment_difference", "payment_ratio"]
     assert tuples(cleaned.conformed.select("amt_payment", "payment_ratio")) == [(None, None)] * 2

@@ -11,7 +11,8 @@ SCORED = "target int, predicted_target int, default_probability double"
 
 
 def test_ties_count_half(spark):
-    scored = table(spark, SCORED, (0, 0, 0.1), (0, 0, 0.5), (1, 0, 0.5), (1, 1, 0.9), (None, 1, 0.0), (1, 0, None))
+    incomplete = [(None, 1, 0.0), (1, 0, None)]
+    scored = table(spark, SCORED, (0, 0, 0.1), (0, 0, 0.5), (1, 0, 0.5), (1, 1, 0.9), *incomplete)
     assert tuples(evaluation.roc_auc(scored)) == [(2, 2, 87.5)]
 
 
@@ -22,7 +23,8 @@ def test_the_area_equals_counting_all_pairs_when_scores_span_partitions(spark):
     scores = {"smooth": smooth, "stretched": np.exp(40 * smooth), "lumpy": np.maximum(smooth.round(1), 0)}
     rows = [(name, int(y), float(s)) for name, column in scores.items() for y, s in zip(labels, column)]
     with settings(spark, AS_IF_LARGE):
-        areas = evaluation.roc_auc(table(spark, "m string, target int, s double", *rows), ["m"], "s").collect()
+        scored = table(spark, "m string, target int, s double", *rows)
+        areas = evaluation.roc_auc(scored, by=["m"], score="s").collect()
     expected = {name: pairwise_auc(labels, column) for name, column in scores.items()}
     assert {row.m: row.roc_auc_percent for row in areas} == pytest.approx(expected, abs=1e-10)
 

@@ -26,7 +26,8 @@ def test_installment_remaining_counts_the_instalments_past(spark):
 
 
 def test_a_month_without_a_limit_enters_utilization_as_zero(spark):
-    months = table(spark, "sk_id_curr bigint, amt_balance double, amt_credit_limit_actual int", (1, 80.0, 100), (1, 50.0, 0))
+    layout = "sk_id_curr bigint, amt_balance double, amt_credit_limit_actual int"
+    months = table(spark, layout, (1, 80.0, 100), (1, 50.0, 0))
     card = features.card_ratios(pad(months, CREDIT_CARD_BALANCE.columns))
     summary = risk.high_utilization_flag(history.card_summary(card))
     measures = summary.select("cc_avg_utilization", "cc_max_utilization", "high_credit_utilization_flag")

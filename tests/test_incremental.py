@@ -32,7 +32,7 @@ def test_retraining_keeps_the_better_model_judged_on_customers_that_neither_saw(
     in_use, retrained = sorted(incremental.retrain_on_new_outcomes(spark, medium_dir, warehouse).collect())
     assert retrained.is_kept == (retrained.roc_auc_percent > in_use.roc_auc_percent) != in_use.is_kept
     assert registry.version_in_use() == (2 if retrained.is_kept else 1)
-    assert in_use.true_positives + in_use.false_negatives == retrained.true_positives + retrained.false_negatives
+    assert len({row.true_positives + row.false_negatives for row in (in_use, retrained)}) == 1
     assert set(tuples(registry.load(1).split)) < set(tuples(registry.load(2).split))
 
     good = registry.load(2)

@@ -71,13 +71,16 @@ def test_training_stores_the_winner_its_reports_and_its_predictions(
     report = warehouse.audit.read_table
     finalists = {row.model_name: row for row in report("final_comparison").collect()}
     [winner] = [row for row in finalists.values() if row.is_selected]
-    assert winner.roc_auc_percent == max(row.roc_auc_percent for row in finalists.values()) == pytest.approx(area)
+    assert winner.roc_auc_percent == max(row.roc_auc_percent for row in finalists.values())
+    assert winner.roc_auc_percent == pytest.approx(area)
     assert finalists["Random Forest"].roc_auc_percent > outside_auc - 2
-    assert [report(name).count() for name in ("baseline_comparison", "logistic_search", "tree_search")] == [3, 8, 24]
+    sizes = {"baseline_comparison": 3, "logistic_search": 8, "tree_search": 24}
+    assert {name: report(name).count() for name in sizes} == sizes
     assert tuples(report("model_tables")) == [("feature_importance", 20), ("predictions", len(held_out))]
     assert "num__ext_source_2" in values(warehouse.model.read_table("feature_importance"), "feature_name")
     rescored = ModelRegistry(warehouse).load().score(experiment.features.where("fold IS NULL"))
-    assert_same_rows(rescored.withColumnRenamed("target", "actual_target").select(predictions.columns), predictions)
+    rescored = rescored.withColumnRenamed("target", "actual_target")
+    assert_same_rows(rescored.select(predictions.columns), predictions)
 
 
 def test_counts_agree_with_the_predictions(spark, large_dir, logistic_predictions):
@@ -117,6 +120,7 @@ def test_named_coefficients_are_where_the_objective_is_flat(spark, small_dir, wa
     age = {number.name: number for number in scorer.encoding.numbers}["age_years"]
     assert len(coefficients) == 1 + 64 + scorer.encoding.vocabulary.count()
     assert pull(lambda row: 1) == pytest.approx(0, abs=1e-3)
-    assert pull(lambda row: row.code_gender == "F") == pytest.approx(coefficients["cat__code_gender_F"], abs=1e-3)
+    indicator = pull(lambda row: row.code_gender == "F")
+    assert indicator == pytest.approx(coefficients["cat__code_gender_F"], abs=1e-3)
     standardized_age = pull(lambda row: (row.age_years - age.mean) / age.scale)
     assert standardized_age == pytest.approx(coefficients["num__age_years"], abs=1e-3)

@@ -35,7 +35,7 @@ def training(rows):
 
 
 def probabilities(model, rows):
-    return np.array([row[1] for row in sorted(model.score(rows).select("id", "default_probability").collect())])
+    return np.array([p for _, p in sorted(model.score(rows).select("id", "default_probability").collect())])
 
 
 def row_weights(y, class_weight):

@@ -39,7 +39,8 @@ def raw_columns(large_dir):
 def test_sketched_fill_values(spark, medium_dir):
     columns = known_values(medium_dir, "SELECT DISTINCT *")
     rows = profiles.fill_values_approx(spark, medium_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(key for key, (v, nulls) in columns.items() if v and nulls)
+    incomplete = [key for key, (ordered, nulls) in columns.items() if ordered and nulls]
+    assert sorted(row[:2] for row in rows) == sorted(incomplete)
     for row in rows:
         ordered, nulls = columns[row.table_name, row.column_name]
         assert row.null_count == nulls
@@ -97,7 +98,12 @@ CHECKS = {
     "outer space": (quality.check_whitespace, "x string", [""], [" "]),
     "placeholder date": (quality.check_offsets, "days_x int", [0, None], [365243]),
     "negative offset": (quality.check_offsets, "months_x int", [1], [-1]),
-    "amounts": (lambda df: quality.check_amounts(df, BUREAU.amount_rules), "amt_credit_sum double", [2e9], [1e9]),
+    "amounts": (
+        lambda df: quality.check_amounts(df, BUREAU.amount_rules),
+        "amt_credit_sum double",
+        [2e9],
+        [1e9],
+    ),
     "repeated key": (lambda df: quality.check_unique_key(df, "k"), "k int", [1, 2], [1, 1]),
     "null key": (lambda df: quality.check_unique_key(df, "k"), "k int", [], [1, None]),
     "missing label": (

@@ -56,7 +56,8 @@ def test_the_segment_mart_scans_the_fact_once_and_shuffles_once(spark, small_dir
 
 def test_the_number_of_jobs_does_not_grow_with_the_number_of_columns(spark):
     def jobs_for(width: int) -> int:
-        columns = [f"if(id = {i}, NULL, {kind}(id % 7)) AS {kind}{i}" for i in range(width) for kind in ("int", "string")]
+        kinds = ["int", "string"] * width
+        columns = [f"if(id = {i}, NULL, {kind}(id % 7)) AS c{i}" for i, kind in enumerate(kinds)]
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"width {width}")
         imputation.learn_imputation(spark.range(100).selectExpr(*columns))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
@@ -67,7 +68,8 @@ def test_the_number_of_jobs_does_not_grow_with_the_number_of_columns(spark):
 
 def test_removing_repeats_spreads_a_hot_customer_evenly(spark):
     with settings(spark, AS_IF_LARGE):
-        distinct = dedup_rows(with_hot_key(spark, "sk_id_curr", "hash(id)")).withColumn("task", F.spark_partition_id())
+        rows = with_hot_key(spark, "sk_id_curr", "hash(id)")
+        distinct = dedup_rows(rows).withColumn("task", F.spark_partition_id())
         sizes = [row["count"] for row in distinct.groupBy("task").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
 
@@ -75,11 +77,13 @@ def test_removing_repeats_spreads_a_hot_customer_evenly(spark):
 def test_a_hot_customer_is_split_in_the_profile_join(spark, plan_of):
     measures = materialize(spark.range(30_000).selectExpr("id AS sk_id_curr", "id AS measure"), "history")
     with settings(spark, SPLIT_SMALL_PARTITIONS):
-        assert "skew=true" in plan_of(history.customer_profile(with_hot_key(spark, "sk_id_curr", "hash(id)"), measures))
+        applications = with_hot_key(spark, "sk_id_curr", "hash(id)")
+        assert "skew=true" in plan_of(history.customer_profile(applications, measures))
 
 
 def test_a_hot_customer_is_split_in_the_segment_join(spark, plan_of):
-    profile = with_hot_key(spark, "sk_id_curr", "hash(id) AS amt_income_total", "id AS amt_credit", "30 AS age_years")
+    columns = ("hash(id) AS amt_income_total", "id AS amt_credit", "30 AS age_years")
+    profile = with_hot_key(spark, "sk_id_curr", *columns)
     with settings(spark, SPLIT_SMALL_PARTITIONS):
         assert "skew=true" in plan_of(star.join_segments(profile, star.dim_customer_segment(profile)))
 
@@ -87,11 +91,13 @@ def test_a_hot_customer_is_split_in_the_segment_join(spark, plan_of):
 def test_a_hot_credit_is_split_in_the_holder_join(spark, plan_of):
     bureau = spark.range(30_000).selectExpr("id AS sk_id_bureau", "id AS sk_id_curr")
     with settings(spark, SPLIT_SMALL_PARTITIONS):
-        assert "skew=true" in plan_of(history.attach_customer_key(with_hot_key(spark, "sk_id_bureau", "hash(id)"), bureau))
+        balance = with_hot_key(spark, "sk_id_bureau", "hash(id)")
+        assert "skew=true" in plan_of(history.attach_customer_key(balance, bureau))
 
 
 def test_a_huge_file_is_split_when_its_lines_meet_their_header(spark, plan_of):
-    lines = with_hot_key(spark, "file_id", "int(if(id % 3 = 0, id + 1, 1)) AS line_no", "md5(string(id)) AS line_text")
+    columns = ("int(if(id % 3 = 0, id + 1, 1)) AS line_no", "md5(string(id)) AS line_text")
+    lines = with_hot_key(spark, "file_id", *columns)
     with settings(spark, SPLIT_SMALL_PARTITIONS):
         assert "skew=true" in plan_of(csv_extracts.validate_lines(lines, {"a": "int"}))
 
@@ -105,7 +111,8 @@ def test_only_a_batch_of_checked_size_is_broadcast(spark, plan_of, monkeypatch):
 
 
 def session_with(master: str, conf: dict):
-    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 def test_scratch_tables_go_to_the_shared_folder_which_a_cluster_must_name(spark):

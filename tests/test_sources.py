@@ -87,7 +87,7 @@ def test_layers_are_namespaces_that_sql_can_use(spark, warehouse):
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
-def test_a_new_catalog_finds_finished_tables_but_not_dropped_or_half_written_ones(spark, tmp_path, table_format):
+def test_a_new_catalog_finds_no_dropped_or_half_written_table(spark, tmp_path, table_format):
     gold = Warehouse(spark, str(tmp_path), table_format=table_format).gold
     gold.overwrite_tables({name: table(spark, "a int", 1) for name in ("kept", "obsolete", "stopped")})
     gold.drop_tables(["obsolete", "never_existed"])

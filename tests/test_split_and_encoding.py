@@ -61,7 +61,8 @@ def test_a_null_label_is_weighted_as_a_class_of_its_own(spark):
     assert values(weighted, "class_weight") == [0.5, 0.5, 0.5, 0.5, 2.0, 2.0]
 
 
-LAYOUT = "sk_id_curr bigint, target int, x tinyint, same double, void double, kind string, none string, on boolean"
+LAYOUT = """sk_id_curr bigint, target int, x tinyint, same double, void double,
+    kind string, none string, on boolean"""
 
 
 @pytest.fixture(params=["literal", "join"])
@@ -79,12 +80,14 @@ def test_roles_follow_types(spark):
 def test_new_rows_are_encoded_with_what_was_learned(spark, learned, tmp_path):
     learned.save(Location(spark, tmp_path))
     loaded = Encoding.load(spark, Location(spark, tmp_path))
-    new = table(spark, LAYOUT, (1, 0, None, 0.1, 5.0, None, "z", None), (2, 0, 4, 1.1, None, "B", None, False))
+    rows = [(1, 0, None, 0.1, 5.0, None, "z", None), (2, 0, 4, 1.1, None, "B", None, False)]
+    new = table(spark, LAYOUT, *rows)
     encoded = loaded.transform(new).orderBy("sk_id_curr")
     names = {int(place): name for name, place in loaded.name_values(list(np.arange(7.0)), "place").collect()}
-    filled, unseen = ({names[i]: v for i, v in enumerate(row.features.toArray())} for row in encoded.collect())
+    vectors = [row.features.toArray() for row in encoded.collect()]
+    filled, unseen = ({names[place]: value for place, value in enumerate(vector)} for vector in vectors)
     zeros = dict.fromkeys(["num__same", "num__void", "num__x", "cat__kind_", "cat__kind_a"], 0)
     assert filled == {**zeros, "cat__kind_b": 1, "cat__on_true": 1}
-    assert unseen == pytest.approx({**zeros, "num__same": 1, "num__x": 1.5, "cat__kind_b": 0, "cat__on_true": 0})
+    assert unseen == pytest.approx({**dict.fromkeys(filled, 0), "num__same": 1, "num__x": 1.5})
     assert tuples(encoded.drop("features")) == tuples(new)
     assert tuples(loaded.encode(new).select("sk_id_curr", "kind", "none")) == [(1, 2, None), (2, None, None)]

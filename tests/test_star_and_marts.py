@@ -40,8 +40,8 @@ def test_conflicting_applications_multiply_and_the_sides_know_by_how_much(spark,
     conflicting = applications(spark, (1, 0, 5e4, "F"), (1, 1, 5e5, "M"), (2, 0, 5e4, "F"))
     fact, features = fact_table(conflicting, no_history), feature_table(conflicting, no_history)
     assert (fact.count(), features.count(), len(features.columns)) == (5, 9, 79)
-    for side in star.feature_table_sides(fact, star.dim_customer(conflicting)):
-        assert sum(values(side, star.COPIES)) == 9
+    for side in (star.fact_side, star.customer_side):
+        assert sum(values(side(fact, star.dim_customer(conflicting)), star.COPIES)) == 9
 
 
 def test_an_empty_portfolio_has_a_count_and_nothing_else(spark):
@@ -49,7 +49,8 @@ def test_an_empty_portfolio_has_a_count_and_nothing_else(spark):
 
 
 def test_percentages_round_halves_up(spark):
-    df = table(spark, "part bigint, whole bigint", (201, 20_000), (1, 32), (2, 3), (10**12, 3 * 10**12), (0, 0))
+    rows = [(201, 20_000), (1, 32), (2, 3), (10**12, 3 * 10**12), (0, 0)]
+    df = table(spark, "part bigint, whole bigint", *rows)
     percent = rounded_percent(F.col("part"), F.col("whole")).alias("percent")
     assert values(df.select(percent), "percent") == [1.01, 3.13, 66.67, 33.33, None]
 
@@ -61,7 +62,8 @@ def test_the_review_list_ranks_each_high_risk_customer_once(spark):
         *[(customer, p, "HIGH_RISK") for customer, p in ((3, 0.9), (3, 0.6), (2, 0.9), (1, 0.7), (5, 0.51))],
         (4, 0.5, "LOW_RISK"),
     )
-    fact = table(spark, "sk_id_curr bigint", 1, 2, 3, 3, 4, 5).withColumns(dict.fromkeys(RISK_FLAGS, F.lit(1)))
+    flags = dict.fromkeys(RISK_FLAGS, F.lit(1))
+    fact = table(spark, "sk_id_curr bigint", 1, 2, 3, 3, 4, 5).withColumns(flags)
     listed = marts.high_risk_applications(predictions, fact, k=3)
     assert tuples(listed.drop(*RISK_FLAGS)) == [(1, 3, 0.7), (2, 1, 0.9), (3, 2, 0.9)]
     assert marts.high_risk_applications(predictions, fact).count() == 4

@@ -21,7 +21,8 @@ _catalog_names = (f"restart_{number}" for number in itertools.count())
 
 @pytest.fixture(autouse=True)
 def far_from_utc(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "3"}):
+    changed = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, changed):
         yield
 
 
@@ -64,11 +65,13 @@ def run_with_restart(spark, job, source_dir, streamed, tmp_path):
     ids=["ingest", "intake", "installments", "alerts"],
 )
 def test_a_restarted_stream_loses_and_doubles_nothing(spark, medium_dir, tmp_path, job, streamed, statement):
-    assert_same_rows(run_with_restart(spark, job, medium_dir, streamed, tmp_path), duck(medium_dir, statement))
+    stored = run_with_restart(spark, job, medium_dir, streamed, tmp_path)
+    assert_same_rows(stored, duck(medium_dir, statement))
 
 
 def test_streamed_scores_equal_scoring_all_messages_at_once(spark, medium_dir, tmp_path):
-    streamed = run_with_restart(spark, jobs.stream_score_applications, medium_dir, "application_feed", tmp_path)
+    job = jobs.stream_score_applications
+    streamed = run_with_restart(spark, job, medium_dir, "application_feed", tmp_path)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     messages = Portfolio(spark, medium_dir).raw("application_feed").distinct().drop("target")
     features = FeatureStore.load(warehouse).features_of(messages, "event_id", "sk_id_curr")
@@ -77,7 +80,7 @@ def test_streamed_scores_equal_scoring_all_messages_at_once(spark, medium_dir, t
 
 
 @pytest.mark.parametrize("job", [jobs.stream_ingest_applications, jobs.stream_daily_intake])
-def test_a_stream_with_no_input_yet_gives_no_rows_and_leaves_the_session_as_it_was(spark, small_dir, tmp_path, job):
+def test_a_stream_without_input_gives_no_rows_and_changes_no_setting(spark, small_dir, tmp_path, job):
     inbox = tables_with_empty_inbox(small_dir, "application_feed", tmp_path)
     before = spark.conf.getAll
     assert job(spark, str(inbox.parent)).collect() == []

@@ -6,10 +6,10 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.columns import numeric_columns, present, quoted, text_columns
+from loanloom.functions.columns import column, numeric_columns, present, quoted, text_columns
 from loanloom.functions.validity import SPARSE_PERCENT, is_sparse
 from loanloom.names import KEYS
 from loanloom.operators.frames import small_frame, text_cells
@@ -18,7 +18,6 @@ from loanloom.runtime import run_concurrently
 
 FillValues = Mapping[str, float | str]
 
-_FLOATING = ("float", "double")
 _REPORT = (
     "column_name string, null_count bigint, dropped boolean, "
     "fill_method string, numeric_value double, text_value string"
@@ -86,49 +85,32 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(commonest.collect())
 
 
-def approximate_medians(
-    df: DataFrame, columns: Sequence[str], relative_error: float
-) -> dict[str, float]:
-    """For each column, one of its values whose rank is within `relative_error` of the middle."""
-    if not columns:
-        return {}
-    kinds = dict(df.dtypes)
-    accuracy = math.ceil(2 / relative_error)
-    [found] = df.selectExpr(
-        *(f"double(percentile_approx({_usable(c, kinds[c])}, 0.5, {accuracy}))" for c in columns)
-    ).collect()
-    return {name: median for name, median in zip(columns, found) if median is not None}
-
-
 def fill_values(
     df: DataFrame, columns: Collection[str], relative_error: float = 0.0
 ) -> dict[str, float | str]:
     """The lower median of each numeric column and the mode of each text column among `columns`.
 
-    Medians are exact unless a `relative_error` allows a one-pass sketch, and leave out NaN. Columns
+    Medians leave out NaN, and are exact unless a `relative_error` in their rank is allowed. Columns
     of other types, and columns without any value, get no entry.
     """
     numbers = [name for name in numeric_columns(df) if name in columns]
     texts = [name for name in text_columns(df) if name in columns]
-
-    def middle_values() -> dict[str, float]:
-        if relative_error:
-            return approximate_medians(df, numbers, relative_error)
-        return lower_medians(df, numbers)
-
-    of_numbers, of_texts = run_concurrently(df.sparkSession, middle_values, lambda: modes(df, texts))
+    of_numbers, of_texts = run_concurrently(
+        df.sparkSession, lambda: lower_medians(df, numbers, relative_error), lambda: modes(df, texts)
+    )
     return of_numbers | of_texts
 
 
 def fill_missing(df: DataFrame, fills: FillValues) -> DataFrame:
     """Replace nulls, and NaN too, by each column's fill value. Types stay as they are."""
     kinds = dict(df.dtypes)
-    return df.withColumns(
-        {
-            name: F.coalesce(F.expr(_usable(name, kinds[name])), F.lit(fills[name]).cast(kinds[name]))
-            for name in present(df, fills)
-        }
-    )
+
+    def filled(name: str) -> Column:
+        fill = F.lit(fills[name]).cast(kinds[name])
+        value = F.coalesce(column(name), fill)
+        return F.nanvl(value, fill) if kinds[name] in ("float", "double") else value
+
+    return df.withColumns({name: filled(name) for name in present(df, fills)})
 
 
 def learn_imputation(
@@ -182,7 +164,3 @@ def drop_sparse_columns(
     """Drop the columns, other than keys, that are null in at least `threshold` percent of the rows."""
     rows, nulls = count_nulls(df.drop(*keys))
     return df.drop(*(name for name, count in nulls.items() if is_sparse(count, rows, threshold)))
-
-
-def _usable(name: str, kind: str) -> str:
-    return f"nanvl({quoted(name)}, CAST(NULL AS {kind}))" if kind in _FLOATING else quoted(name)

@@ -1,10 +1,11 @@
-"""Exact medians and quantiles of many columns at once, without sorting or gathering a column.
-
-Spark's exact percentile functions bring all distinct values of a column into one task. Here each
-pass instead counts the values in a bounded number of ordered buckets, and the next pass looks only
-inside the bucket that holds the wanted rank, until that bucket holds a single value. Counts combine
-before the shuffle, so neither the size of the table nor a very common value matters. Counts and
-codes settle in one pass, money mostly in two, and any double in at most four.
+"""Medians and quantiles of many columns at once, without sorting or gathering a column.
+
+Spark's exact percentile functions bring all distinct values of a column into one task, and its
+approximate one the sketches of all tasks. Here each pass instead counts the values in a bounded number
+of ordered buckets, and the next pass looks only inside the bucket that holds the wanted rank, until
+that bucket holds a single value. Counts combine before the shuffle, so neither the size of the table
+nor a very common value matters. Counts and codes settle in one pass, money mostly in two, and any
+double in at most four.
 """
 
 from __future__ import annotations
@@ -34,32 +35,40 @@ class _Range(NamedTuple):
 
 
 def values_at_ranks(
-    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], weight: str | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    ranks: Sequence[str],
+    weight: str | None = None,
+    relative_error: float = 0.0,
 ) -> dict[str, list[float]]:
     """For each column that has values, the value at each of the sorted positions `ranks`.
 
     A rank is an SQL expression from 1 to `n`, the number of values in the column, such as "n div 2".
     Nulls and NaN take no position. With `weight`, a row stands for that many copies of itself.
-    Values are compared as doubles.
+    Values are compared as doubles. A `relative_error` accepts any value whose position is off by at
+    most that share of `n`, which often saves a pass.
     """
     found: dict[str, dict[int, float]] = defaultdict(dict)
     searched = list(columns)
     hits = _search_columns(df, searched, ranks, weight) if searched else []
+    tolerance = {searched[hit.search]: relative_error * hit.n for hit in hits}
     while hits:
         unsettled: dict[_Range, dict[int, int]] = defaultdict(dict)
         for hit in hits:
-            if hit.low == hit.high:
-                found[searched[hit.search]][hit.slot] = hit.low
+            name = searched[hit.search]
+            if hit.low == hit.high or hit.rank - 1 <= tolerance[name]:
+                found[name][hit.slot] = hit.low
             else:
-                unsettled[_Range(searched[hit.search], hit.low, hit.high)][hit.slot] = hit.rank
+                unsettled[_Range(name, hit.low, hit.high)][hit.slot] = hit.rank
         searched = [each.column for each in unsettled]
         hits = _search_ranges(df, unsettled, weight) if unsettled else []
     return {name: [values[slot] for slot in range(len(ranks))] for name, values in found.items()}
 
 
-def lower_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+def lower_medians(df: DataFrame, columns: Sequence[str], relative_error: float = 0.0) -> dict[str, float]:
     """The middle value of each column that has values, or the lower of the middle two."""
-    return {name: low for name, (low,) in values_at_ranks(df, columns, [_LOWER_MIDDLE]).items()}
+    middles = values_at_ranks(df, columns, [_LOWER_MIDDLE], relative_error=relative_error)
+    return {name: low for name, (low,) in middles.items()}
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -114,6 +123,6 @@ def _locate(values: DataFrame, bucket: str, wanted: str) -> list[Row]:
         )
         .selectExpr("*", f"explode({wanted}) AS (slot, position)")
         .where("position - before BETWEEN 1 AND size")
-        .selectExpr("search", "slot", "position - before AS rank", "low", "high")
+        .selectExpr("search", "slot", "position - before AS rank", "low", "high", "n")
     )
     return sorted(hits.collect())

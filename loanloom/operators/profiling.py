@@ -16,14 +16,16 @@ from loanloom.functions.numeric import ratio, rounded_percent, total
 from loanloom.functions.validity import SPARSE_PERCENT, has_outer_space, is_sparse
 from loanloom.names import CREDIT, CUSTOMER
 from loanloom.operators.frames import measure_columns, small_frame, stack, text_cells
+from loanloom.operators.imputation import count_nulls
+from loanloom.operators.order_statistics import lower_medians, values_at_ranks
 from loanloom.runtime import materialize
 
 # Name prefixes that suggest a model feature, and words that suggest a date.
 FEATURE_PREFIXES = ("amt_", "days_", "months_", "cnt_", "flag_", "nflag_", "rate_")
 DATE_WORDS = ("date", "year")
 
-# Keeps an approximate quantile within one ten-thousandth of its rank, with room to spare.
-QUANTILE_ACCURACY = 20_000
+# How far the rank of a profiled quantile may be off, as a share of the number of values.
+QUANTILE_RANK_ERROR = 0.0001
 
 _RANGE = "min_value double, max_value double, mean_value double"
 
@@ -74,27 +76,17 @@ def find_columns(
     )
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """Every column's type, number of rows and number of nulls."""
-    kinds = dict(df.dtypes)
-    rows = F.count("*")
-    return measure_columns(
-        df,
-        df.columns,
-        "data_type string, total_rows bigint, null_count bigint",
-        lambda name, value: (F.lit(kinds[name]), rows, rows - F.count(value)),
-    )
-
-
 def null_profile(df: DataFrame, threshold: float = SPARSE_PERCENT) -> DataFrame:
     """The columns that hold nulls, each marked as too sparse to fill or as needing review."""
+    row_count, null_counts = count_nulls(df)
+    incomplete = small_frame(
+        df.sparkSession,
+        [(name, kind, row_count, null_counts[name]) for name, kind in df.dtypes if null_counts[name]],
+        "column_name string, data_type string, total_rows bigint, null_count bigint",
+    )
     nulls, rows = F.col("null_count"), F.col("total_rows")
     status = F.when(is_sparse(nulls, rows, threshold), "T3 - Highly Missing").otherwise("Needs Review")
-    return (
-        null_counts(df)
-        .where(nulls > 0)
-        .withColumns({"null_percentage": rounded_percent(nulls, rows), "status": status})
-    )
+    return incomplete.withColumns({"null_percentage": rounded_percent(nulls, rows), "status": status})
 
 
 def category_frequencies(df: DataFrame) -> DataFrame:
@@ -140,13 +132,15 @@ def feature_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def amount_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The range, mean and approximate median of each money column, and its negatives and zeros."""
+    columns = amount_columns(df.columns) if columns is None else columns
+    middle = lower_medians(df, columns, QUANTILE_RANK_ERROR)
     return measure_columns(
         df,
-        amount_columns(df.columns) if columns is None else columns,
+        columns,
         f"{_RANGE}, median_value double, negative_count bigint, zero_count bigint",
-        lambda _, value: (
+        lambda name, value: (
             *_range(value),
-            F.percentile_approx(value, 0.5, QUANTILE_ACCURACY),
+            F.lit(middle.get(name)),
             F.count_if(value < 0),
             F.count_if(value == 0),
         ),
@@ -156,10 +150,8 @@ def amount_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def tail_outliers(df: DataFrame, columns: Sequence[str] | None = None, p: float = 0.999) -> DataFrame:
     """Each money column's approximate `p` quantile, and the exact number of values above it."""
     columns = amount_columns(df.columns) if columns is None else columns
-    sketched = measure_columns(
-        df, columns, "cut double", lambda _, value: [F.percentile_approx(value, p, QUANTILE_ACCURACY)]
-    )
-    cuts = {name: F.lit(cut) for name, cut in sketched.collect()}
+    found = values_at_ranks(df, columns, [f"ceil({p} * n)"], relative_error=QUANTILE_RANK_ERROR)
+    cuts = {name: F.lit(found[name][0] if name in found else None) for name in columns}
     return measure_columns(
         df,
         columns,

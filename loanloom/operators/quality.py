@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import offset_columns, present, text_columns
-from loanloom.functions.numeric import total
 from loanloom.functions.validity import (
     NO_DATE,
     SPARSE_PERCENT,
@@ -19,7 +18,8 @@ from loanloom.functions.validity import (
 )
 from loanloom.names import CUSTOMER
 from loanloom.operators.frames import ColumnTypes, measure_columns, small_frame, stack
-from loanloom.operators.profiling import key_counts, null_counts
+from loanloom.operators.imputation import count_nulls
+from loanloom.operators.profiling import key_counts
 
 _COLUMN_CHECK = "column_name string, requirement string, actual_type string, passed boolean"
 
@@ -35,14 +35,13 @@ def dedup_audit(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def check_missing_values(df: DataFrame, threshold: float = SPARSE_PERCENT) -> DataFrame:
     """Two verdicts: that no column, key or not, is too sparse, and that no cell at all is null."""
-    nulls = F.col("null_count")
-    sparse = is_sparse(nulls, F.col("total_rows"), threshold)
-    counts = null_counts(df).agg(
-        F.max("total_rows").alias("row_count"),
-        F.count("*").cast("int").alias("column_count"),
-        total(nulls).alias("null_cells"),
-        F.count_if(sparse).cast("int").alias("sparse_columns"),
-        F.count_if((nulls > 0) & ~sparse).cast("int").alias("review_columns"),
+    rows, nulls = count_nulls(df)
+    incomplete = [count for count in nulls.values() if count]
+    sparse = sum(is_sparse(count, rows, threshold) for count in incomplete)
+    counts = small_frame(
+        df.sparkSession,
+        [(rows, len(nulls), sum(incomplete), sparse, len(incomplete) - sparse)],
+        "row_count bigint, column_count int, null_cells bigint, sparse_columns int, review_columns int",
     )
     return counts.selectExpr(
         "*", "sparse_columns = 0 AS no_sparse_passed", "null_cells = 0 AS no_nulls_passed"

@@ -45,7 +45,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What would fill each incomplete column, however sparse: a sketched median, or the mode."""
+    """What would fill each incomplete column, however sparse: an approximate median, or the mode."""
 
     def fill_values(raw: DataFrame) -> DataFrame:
         distinct = materialize(dedup_rows(raw), "distinct")

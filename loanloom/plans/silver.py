@@ -7,6 +7,7 @@ working from the raw tables, and returns what it stored.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from loanloom.names import CUSTOMER, LABEL
 from loanloom.operators import history, profiling, quality
 from loanloom.operators.frames import conform, pack_numbers, pad, per_table, preview
 from loanloom.operators.history import HISTORY_MEASURES, SUMMARIES
+from loanloom.operators.imputation import Imputation
 from loanloom.operators.table_cleaning import CleanedTable, clean_table, standardize_source
 from loanloom.plans import audit
 from loanloom.plans.checks import expected_columns
@@ -66,56 +68,61 @@ def store_silver(
         return cleaned
 
     cleaned = map_concurrently(spark, clean, SPECS)
-    tables = {table: silver.read_table(f"silver_{table}") for table in SPECS}
-
-    def summarize(name: str) -> DataFrame:
-        summary = SUMMARIES[name]
-        inputs = [conform(tables[table], SPECS[table].cleaned_columns) for table in summary.reads]
-        return silver.overwrite_table(name, summary.roll_up(*inputs), replace_schema)
-
-    summaries = map_concurrently(spark, summarize, SUMMARIES)
-    measures = history.customer_history(summaries.values())
-    store = FeatureStore.save(warehouse, cleaned[APPLICATION.name].imputation, measures)
-    applications = tables[APPLICATION.name]
-    profile = history.customer_profile(applications, store.history)
-    profile = silver.overwrite_table(PROFILE, profile, replace_schema)
-
-    stored = {f"silver_{table}": df for table, df in tables.items()} | summaries | {PROFILE: profile}
+    run_concurrently(
+        spark,
+        lambda: _check_cleaning(warehouse, bronze, cleaned),
+        lambda: _store_profile(warehouse, cleaned[APPLICATION.name].imputation, replace_schema),
+    )
+    stored = silver.read_table
     reports = audit.record(
         warehouse,
-        silver_tables=lambda: per_table(spark, stored, lambda name: profiling.table_shape(stored[name])),
+        silver_tables=lambda: per_table(spark, TABLES, lambda name: profiling.table_shape(stored(name))),
         check_summary_keys=lambda: per_table(
-            spark, summaries, lambda name: quality.check_unique_key(summaries[name], CUSTOMER)
+            spark, SUMMARIES, lambda name: quality.check_unique_key(stored(name), CUSTOMER)
         ),
-        check_join_grain=lambda: quality.check_join_grain(profile, applications),
-        **_cleaning_reports(spark, bronze, cleaned, tables),
+        check_utilization=lambda: quality.check_utilization(stored("card_summary")),
+        check_join_grain=lambda: quality.check_join_grain(stored(PROFILE), stored("silver_application")),
     )
     return reports["silver_tables"]
 
 
-def _cleaning_reports(
-    spark: SparkSession,
-    bronze: Mapping[str, DataFrame],
-    cleaned: Mapping[str, CleanedTable],
-    stored: Mapping[str, DataFrame],
-) -> dict:
-    """What cleaning did to each table, and the checks of its steps.
+def _store_profile(warehouse: Warehouse, imputation: Imputation, replace_schema: bool) -> None:
+    """Roll the stored cleaned tables up into the summaries, the feature store and the profile."""
+    silver = warehouse.silver
+
+    def conformed(table: str) -> DataFrame:
+        return conform(silver.read_table(f"silver_{table}"), SPECS[table].cleaned_columns)
+
+    def summarize(name: str) -> DataFrame:
+        summary = SUMMARIES[name]
+        return silver.overwrite_table(name, summary.roll_up(*map(conformed, summary.reads)), replace_schema)
+
+    summaries = map_concurrently(warehouse.spark, summarize, SUMMARIES)
+    store = FeatureStore.save(warehouse, imputation, history.customer_history(summaries.values()))
+    profile = history.customer_profile(silver.read_table("silver_application"), store.history)
+    silver.overwrite_table(PROFILE, profile, replace_schema)
+
+
+def _check_cleaning(
+    warehouse: Warehouse, bronze: Mapping[str, DataFrame], cleaned: Mapping[str, CleanedTable]
+) -> None:
+    """Record what cleaning did to each table, and the checks of its steps.
 
     Missing values are checked straight after filling, since the repairs that follow make new nulls.
     """
+    spark = warehouse.spark
+    stored = {table: warehouse.silver.read_table(f"silver_{table}") for table in SPECS}
     of_one_table = {
-        "dedup_audit": lambda t: quality.dedup_audit(bronze[t], stored[t]),
-        "fill_values": lambda t: cleaned[t].imputation.report(spark),
-        "check_missing_values": lambda t: quality.check_missing_values(cleaned[t].filled),
-        "check_schema": lambda t: expected_columns(stored[t], SPECS[t]),
-        "check_whitespace": lambda t: quality.check_whitespace(stored[t]),
-        "check_offsets": lambda t: quality.check_offsets(stored[t]),
-        "check_amounts": lambda t: quality.check_amounts(stored[t], SPECS[t].amount_rules),
-    }
-    return {
-        name: lambda report=report: per_table(spark, SPECS, report)
-        for name, report in of_one_table.items()
+        "dedup_audit": lambda table: quality.dedup_audit(bronze[table], stored[table]),
+        "fill_values": lambda table: cleaned[table].imputation.report(spark),
+        "check_missing_values": lambda table: quality.check_missing_values(cleaned[table].filled),
+        "check_schema": lambda table: expected_columns(stored[table], SPECS[table]),
+        "check_whitespace": lambda table: quality.check_whitespace(stored[table]),
+        "check_offsets": lambda table: quality.check_offsets(stored[table]),
+        "check_amounts": lambda table: quality.check_amounts(stored[table], SPECS[table].amount_rules),
     }
+    of_all_tables = {name: partial(per_table, spark, SPECS, report) for name, report in of_one_table.items()}
+    audit.record(warehouse, **of_all_tables)
 
 
 def silver_application(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import logging
 from collections.abc import Iterable, Mapping, Sequence
@@ -165,8 +166,20 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared scratch folder, for a job whose caller keeps none."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        """An empty warehouse in the shared scratch folder, for a job whose caller keeps none.
+
+        Its files go when the application ends. A metastore would outlive them, so its entries go too.
+        """
+        warehouse = cls(spark, scratch_path(spark, "warehouse"))
+
+        def drop_namespaces() -> None:
+            if SparkSession.getActiveSession():
+                for layer in warehouse._layers.values():
+                    spark.sql(f"DROP SCHEMA IF EXISTS {quoted(layer.namespace)} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop_namespaces)
+        return warehouse
 
     def ensure_layer(self, layer: str) -> Layer:
         with self._lock:

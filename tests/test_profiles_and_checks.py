@@ -36,7 +36,7 @@ def raw_columns(large_dir):
     return known_values(large_dir, "SELECT COLUMNS('^(amt|sk_id)_')")
 
 
-def test_sketched_fill_values(spark, medium_dir):
+def test_approximate_fill_values(spark, medium_dir):
     columns = known_values(medium_dir, "SELECT DISTINCT *")
     rows = profiles.fill_values_approx(spark, medium_dir).collect()
     incomplete = [key for key, (ordered, nulls) in columns.items() if ordered and nulls]

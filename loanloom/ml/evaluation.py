@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import ratio
 from loanloom.names import LABEL, PROBABILITY
-from loanloom.operators.frames import small_frame, stack
+from loanloom.operators.frames import small_frame, stack, to_ddl
 
 PREDICTED = "predicted_target"
 
@@ -99,9 +99,14 @@ def for_each_of(names: Sequence[str], results: DataFrame, key: str) -> DataFrame
 
 
 def mark_best(comparison: DataFrame, flag: str) -> DataFrame:
-    """Flag the one of a few rows with the highest area under the curve, the earliest `place` on a tie."""
-    ranking = Window.orderBy(F.desc_nulls_last(AUC), "place")
-    return comparison.withColumn(flag, F.row_number().over(ranking) == 1)
+    """Flag the classifier with the highest area under the curve, the earliest `place` on a tie.
+
+    The one row per classifier is computed here and now, so reading the verdict again costs nothing.
+    """
+    rows = sorted(comparison.collect(), key=lambda row: row.place)
+    best = max(rows, key=lambda row: -1 if row[AUC] is None else row[AUC])
+    layout = to_ddl({**dict(comparison.dtypes), flag: "boolean"})
+    return small_frame(comparison.sparkSession, [(*row, row is best) for row in rows], layout).drop("place")
 
 
 def compare_models(scored_by_model: Mapping[str, DataFrame]) -> DataFrame:

@@ -76,7 +76,7 @@ class Experiment:
     def compare(self, models: Mapping[str, RiskModel]) -> DataFrame:
         """Each model's confusion matrix and metrics on the held-out rows, with the best selected."""
         scored = {name: model.score(self.held_out) for name, model in models.items()}
-        return evaluation.select_model(evaluation.compare_models(scored)).drop("place")
+        return evaluation.select_model(evaluation.compare_models(scored))
 
     def scorer(self, model: RiskModel) -> Scorer:
         return Scorer(self.encoding, model, self.split)
@@ -100,7 +100,7 @@ class Experiment:
             lambda: fit_forest(self.training),
         )
         finalists = {TUNED_LOGISTIC: logistic.best, TUNED_TREE: tree.best, FOREST: forest}
-        comparison = materialize(self.compare(finalists), "comparison")
+        comparison = self.compare(finalists)
         name = comparison.where("is_selected").first().model_name
         return Selection(logistic, tree, forest, comparison, name, finalists[name])
 

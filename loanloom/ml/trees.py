@@ -108,17 +108,17 @@ class TreeModel(RiskModel):
     def _leaf_shares(self) -> list[float]:
         return [merged_into.share for node, merged_into in self._walk() if not node.children]
 
-    def _walk(
-        self, at: int = 0, depth: int = 0, merged_into: Node | None = None
-    ) -> Iterator[tuple[Node, Node | None]]:
+    def _walk(self) -> Iterator[tuple[Node, Node | None]]:
         """Every grown node, left to right, with the leaf of the cut tree it lies in; None if it splits."""
-        node = self.nodes[at]
-        may_split = depth < self.limits.max_depth and node.rows >= self.limits.min_split_rows
-        if merged_into is None and not (node.children and may_split):
-            merged_into = node
-        yield node, merged_into
-        for child in node.children:
-            yield from self._walk(child, depth + 1, merged_into)
+        pending: list[tuple[int, int, Node | None]] = [(0, 0, None)]
+        while pending:
+            at, depth, merged_into = pending.pop()
+            node = self.nodes[at]
+            may_split = depth < self.limits.max_depth and node.rows >= self.limits.min_split_rows
+            if merged_into is None and not (node.children and may_split):
+                merged_into = node
+            yield node, merged_into
+            pending.extend((child, depth + 1, merged_into) for child in reversed(node.children))
 
 
 @dataclass(frozen=True)

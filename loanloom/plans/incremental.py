@@ -21,6 +21,7 @@ from loanloom.operators.cleaning import dedup_rows
 from loanloom.operators.frames import narrowed_to, pack_numbers, sorted_report
 from loanloom.operators.imputation import learn_imputation
 from loanloom.operators.table_cleaning import CleanedTable, clean_later_rows
+from loanloom.plans import audit
 from loanloom.plans.feature_store import FeatureStore, build_feature_store, ensure_scoring_inputs
 from loanloom.plans.portfolio import Portfolio, fact_rows_and_customers
 from loanloom.runtime import materialize, run_concurrently
@@ -78,7 +79,7 @@ def refresh_segment_risk(
     table = open_applications(portfolio, warehouse)
 
     def store_mart() -> DataFrame:
-        forms = table.read().select(CUSTOMER, LABEL, *risk.SEGMENT_INPUTS)
+        forms = materialize(table.read().select(CUSTOMER, LABEL, *risk.SEGMENT_INPUTS), "forms")
         cleaned = CleanedTable(APPLICATION, forms, learn_imputation(forms)).conformed
         fact_rows = star.join_segments(cleaned, star.dim_customer_segment(cleaned))
         return warehouse.gold.overwrite_table("segment_risk", marts.segment_risk(fact_rows))
@@ -174,13 +175,13 @@ def retrain(warehouse: Warehouse, forms: DataFrame) -> DataFrame:
         IN_USE: in_use.score(experiment.features.where(F.isnull(FOLD))),
         RETRAINED: retrained.model.score(experiment.held_out),
     }
-    verdict = materialize(evaluation.mark_best(evaluation.compare_models(scored), "is_kept"), "verdict")
+    verdict = evaluation.mark_best(evaluation.compare_models(scored), "is_kept")
     kept = verdict.where("is_kept").first().model_name
     new_version = registry.save(retrained, promote=kept == RETRAINED)
     log.info("Saved model version %d. Kept: %s", new_version, kept)
     version = F.when(F.col("model_name") == IN_USE, version_in_use).otherwise(new_version)
-    report = verdict.select(version.alias("model_version"), *verdict.drop("place").columns)
-    return warehouse.audit.overwrite_table("retraining", report)
+    report = verdict.select(version.alias("model_version"), "*")
+    return audit.record(warehouse, retraining=lambda: report)["retraining"]
 
 
 def _messages(portfolio: Portfolio) -> DataFrame:

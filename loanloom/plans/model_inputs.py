@@ -80,7 +80,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _outside_scores(spark, data_dir).withColumn("risk", -F.col("score"))
     areas = evaluation.roc_auc(scored, by=["score_name"], score="risk")
     marked = evaluation.mark_best(evaluation.for_each_of(OUTSIDE_SCORES, areas, "score_name"), "is_best")
-    return marked.withColumn("is_best", F.col("is_best") & F.isnotnull(AUC)).drop("place")
+    return marked.withColumn("is_best", F.col("is_best") & F.isnotnull(AUC))
 
 
 def _outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:

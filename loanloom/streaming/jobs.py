@@ -74,7 +74,8 @@ def stream_score_applications(
 ) -> DataFrame:
     """Score each arriving application with the saved model that is in use.
 
-    A warehouse without a model first gets a logistic one, fitted on all the raw applications.
+    A warehouse without a model first gets a logistic one, fitted on all the raw applications. Model
+    and history are loaded once, so restart the stream after a refresh or a promotion.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     ensure_scoring_inputs(Portfolio(spark, data_dir), warehouse, fit_on_all_rows)

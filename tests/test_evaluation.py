@@ -38,7 +38,7 @@ def test_a_zero_denominator_gives_zero_and_empty_cells_are_listed(spark):
 def test_the_first_of_equally_good_models_is_selected(spark):
     good = table(spark, SCORED, (0, 0, 0.1), (1, 1, 0.9))
     models = {"no rows": good.limit(0), "one class": good.limit(1), "z": good, "a": good}
-    comparison = evaluation.select_model(evaluation.compare_models(models)).orderBy("place")
+    comparison = evaluation.select_model(evaluation.compare_models(models))
     assert values(comparison, "roc_auc_percent") == [None, None, 100, 100]
     assert values(comparison, "is_selected") == [False, False, True, False]
 

@@ -99,7 +99,7 @@ def test_a_new_catalog_finds_no_dropped_or_half_written_table(spark, tmp_path, t
 
 
 def test_one_name_cannot_stand_for_two_warehouses(spark, tmp_path):
-    Warehouse(spark, str(tmp_path / "first"), "contested").ensure_layer("gold")
+    Warehouse(spark, str(tmp_path / "first one"), "contested").ensure_layer("gold")
     with pytest.raises(ValueError, match="first"):
         Warehouse(spark, str(tmp_path / "second"), "contested").ensure_layer("gold")
 

@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", "run one job on a folder of raw Parquet tables", _run)
     run.add_argument("job", choices=table_jobs(), metavar="JOB", help="see the `jobs` command")
-    run.add_argument("--tables", required=True, help="folder that holds <table>.parquet for each table")
+    run.add_argument("--tables", required=True, help="folder of raw tables, such as a bronze layer")
     run.add_argument("--every", metavar="INTERVAL", help='keep a stream running, such as "1 minute"')
     run.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     return parser

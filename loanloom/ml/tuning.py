@@ -16,7 +16,7 @@ from loanloom.ml.logistic import LogisticFit, fit_logistic, fit_together
 from loanloom.ml.scoring import RiskModel
 from loanloom.ml.split import FOLD, FOLDS
 from loanloom.ml.training import BALANCED, UNWEIGHTED, TrainingRows
-from loanloom.ml.trees import TreeLimits, fit_tree
+from loanloom.ml.trees import COARSE_BINS, TreeLimits, fit_tree
 from loanloom.names import LABEL, PROBABILITY
 from loanloom.operators.frames import small_frame
 from loanloom.runtime import map_concurrently
@@ -71,6 +71,7 @@ def tune_tree(
     min_split_rows: Sequence[int] = MIN_SPLIT_ROWS,
     class_weights: Sequence[str] = CLASS_WEIGHTS,
     folds: int = FOLDS,
+    max_bins: int = COARSE_BINS,
 ) -> Search:
     """Search depth, smallest splittable node and class weighting.
 
@@ -81,7 +82,7 @@ def tune_tree(
 
     def score_fold(job: tuple[str, int]) -> DataFrame:
         class_weight, fold = job
-        deepest = fit_tree(training, TreeLimits(max(max_depths)), class_weight, fold)
+        deepest = fit_tree(training, TreeLimits(max(max_depths)), class_weight, fold, max_bins)
         rows = deepest.with_probabilities(training.in_fold(fold), cuts, PROBABILITY)
         return _per_candidate(rows, first=class_weights.index(class_weight) * len(cuts))
 
@@ -90,7 +91,7 @@ def tune_tree(
     areas = _mean_areas(scored.values(), len(candidates), folds)
     *limits, class_weight = candidates[areas.index(max(areas))]
     results = _results(spark, candidates, areas, "max_depth int, min_split_rows int, class_weight string")
-    return Search(results, fit_tree(training, TreeLimits(*limits), class_weight))
+    return Search(results, fit_tree(training, TreeLimits(*limits), class_weight, max_bins=max_bins))
 
 
 def _usable_folds(training: TrainingRows, folds: int) -> list[int]:

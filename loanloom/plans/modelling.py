@@ -46,13 +46,17 @@ def store_model(experiment: Experiment, warehouse: Warehouse) -> DataFrame:
     baselines[FOREST] = selection.forest
     log.info("Selected model: %s", selection.name)
     importance = scoring.feature_importance(selection.model, experiment.encoding)
-    row_counts = save_model_outputs(warehouse, experiment.predictions(selection.model), importance)
-    ModelRegistry(warehouse).save(experiment.scorer(selection.model))
+    row_counts, _, baseline_comparison = run_concurrently(
+        warehouse.spark,
+        lambda: save_model_outputs(warehouse, experiment.predictions(selection.model), importance),
+        lambda: ModelRegistry(warehouse).save(experiment.scorer(selection.model)),
+        lambda: experiment.compare(baselines).drop("is_selected"),
+    )
     predictions = warehouse.model.read_table(PREDICTIONS)
     audit.record(
         warehouse,
         class_balance=lambda: marts.target_distribution(experiment.features),
-        baseline_comparison=lambda: experiment.compare(baselines).drop("is_selected"),
+        baseline_comparison=lambda: baseline_comparison,
         logistic_search=lambda: selection.logistic.results,
         tree_search=lambda: selection.tree.results,
         final_comparison=lambda: selection.comparison,

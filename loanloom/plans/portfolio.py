@@ -21,13 +21,17 @@ from loanloom.specs import SPECS
 
 @dataclass(frozen=True)
 class Portfolio:
-    """A lender's raw tables: a folder that holds a Parquet file or folder `<table>.parquet` for each."""
+    """A lender's raw tables: a folder with Parquet data named `<table>.parquet` or `<table>` for each.
+
+    The folder of a warehouse's bronze layer is of the second kind.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+        candidates = (f"{self.data_dir}/{table}.parquet", f"{self.data_dir}/{table}")
+        return next((path for path in candidates if Location(self.spark, path).exists()), candidates[0])
 
     def has_table(self, table: str) -> bool:
         return Location(self.spark, self.path(table)).exists()

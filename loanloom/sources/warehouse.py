@@ -5,8 +5,9 @@ from __future__ import annotations
 import atexit
 import hashlib
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class Layer:
             f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION :folder",
             args={"folder": str(folder)},
         )
-        registered = spark.catalog.getDatabase(quoted(namespace)).locationUri
+        registered = unquote(spark.catalog.getDatabase(quoted(namespace)).locationUri)
         if str(Location(spark, registered)) != str(folder):
             raise ValueError(f"The namespace {namespace} belongs to {registered}, not to {folder}")
         found = folder.entries()
@@ -73,25 +74,14 @@ class Layer:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def overwrite_table(
-        self,
-        name: str,
-        df: DataFrame,
-        replace_schema: bool = True,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
+    def overwrite_table(self, name: str, df: DataFrame, replace_schema: bool = True) -> DataFrame:
         """Create or replace a table, and return what was stored."""
         if not replace_schema and self.has_table(name):
             changed = set(self.read_table(name).dtypes).symmetric_difference(df.dtypes)
             if changed:
                 columns = ", ".join(sorted({column for column, _ in changed}))
                 raise SchemaChangeError(f"{self.namespace}.{name} would change in: {columns}")
-        (
-            df.write.format(self.table_format)
-            .mode("overwrite")
-            .option("path", self.path(name))
-            .saveAsTable(self.qualified(name), partitionBy=list(partition_by) or None)
-        )
+        df.write.saveAsTable(self.qualified(name), self.table_format, mode="overwrite", path=self.path(name))
         return self.read_table(name)
 
     def overwrite_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -122,9 +112,7 @@ class Layer:
     def register(self, name: str, schema: StructType | None = None) -> None:
         """Bring the catalog up to date with files that were written straight to a table's folder."""
         if not self.has_table(name):
-            self.spark.catalog.createTable(
-                self.qualified(name), self.path(name), self.table_format, schema
-            )
+            self.spark.catalog.createTable(self.qualified(name), self.path(name), self.table_format, schema)
         if (self.folder / name).is_partitioned():
             self.spark.catalog.recoverPartitions(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))

@@ -57,10 +57,18 @@ def test_the_logistic_model_beats_the_outside_score(logistic_predictions, held_o
     assert checked_auc(logistic_predictions, held_out) > outside_auc
 
 
-def test_the_tree_comes_near_the_outside_score(spark, large_dir, held_out, outside_auc):
-    predictions = modelling.fit_tree(spark, large_dir).toArrow().to_pandas()
-    assert checked_auc(predictions, held_out) > outside_auc - 12
-    assert predictions.default_probability.nunique() <= 256
+def test_tree_and_forest_come_near_the_outside_score_and_the_comparison_shows_their_areas(
+    spark, large_dir, logistic_predictions, held_out, outside_auc
+):
+    tree = modelling.fit_tree(spark, large_dir).toArrow().to_pandas()
+    forest = modelling.fit_forest(spark, large_dir).toArrow().to_pandas()
+    fitted = {"Logistic Regression": logistic_predictions, "Decision Tree": tree, "Random Forest": forest}
+    areas = {name: checked_auc(predictions, held_out) for name, predictions in fitted.items()}
+    assert tree.default_probability.nunique() <= 256
+    assert areas["Decision Tree"] > outside_auc - 12
+    assert areas["Random Forest"] > outside_auc - 2
+    compared = modelling.compare_models(spark, large_dir).select("model_name", "roc_auc_percent")
+    assert dict(compared.collect()) == pytest.approx(areas, abs=0.1)
 
 
 def test_training_stores_the_winner_its_reports_and_its_predictions(

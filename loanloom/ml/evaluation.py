@@ -1,4 +1,4 @@
-"""Judging classifiers. Any number of them are judged together, and every figure is exact.
+"""Evaluating classifiers. Any number of them are assessed together, and every figure is exact.
 
 The operators take scored rows with the label `target`, where 1 is the positive class, and the
 columns `by` that tell one classifier's rows from another's.

@@ -27,7 +27,7 @@ MAX_DEPTHS = (5, 8, 12, 16)
 MIN_SPLIT_ROWS = (2, 10, 20)
 CLASS_WEIGHTS = (BALANCED, UNWEIGHTED)
 
-# The area credited for a fold that cannot be judged, as it or the other folds hold a single class.
+# The area credited for a fold that cannot be assessed, as it or the other folds hold a single class.
 CHANCE_AUC = 50.0
 
 
@@ -107,8 +107,8 @@ def _per_candidate(rows: DataFrame, first: int = 0) -> DataFrame:
 def _mean_areas(scored_folds: Iterable[DataFrame], candidates: int, folds: int) -> list[float]:
     areas = [[CHANCE_AUC] * folds for _ in range(candidates)]
     if scored_folds := list(scored_folds):
-        judged = roc_auc(reduce(DataFrame.unionByName, scored_folds), by=["candidate", FOLD])
-        for row in judged.dropna(subset=[AUC]).collect():
+        assessed = roc_auc(reduce(DataFrame.unionByName, scored_folds), by=["candidate", FOLD])
+        for row in assessed.dropna(subset=[AUC]).collect():
             areas[row.candidate][row[FOLD]] = row[AUC]
     return [fmean(per_fold) for per_fold in areas]
 

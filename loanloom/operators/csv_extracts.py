@@ -1,6 +1,6 @@
 """CSV extracts that arrive as numbered lines: `file_id`, `line_no` and `line_text`.
 
-Every file has its own header on line 1. Lines are judged where they lie and never gathered by file,
+Every file has its own header on line 1. Lines are checked where they lie and never gathered by file,
 so one very large file is shared among tasks like any other rows.
 """
 
@@ -12,7 +12,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.csv_text import NUMBER_SYNTAX, all_written_as, is_written_as, split_fields, unquote
+from loanloom.functions.csv_text import (
+    NUMBER_SYNTAX,
+    all_written_as,
+    is_out_of_range,
+    is_written_as,
+    split_fields,
+    unquote,
+)
 from loanloom.operators.frames import ColumnTypes
 from loanloom.runtime import materialize
 
@@ -60,7 +67,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def validate_lines(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
-    """Judge every non-empty line after a header against the declared `columns`.
+    """Check every non-empty line after a header against the declared `columns`.
 
     The verdict is 'bad_shape' if the line or its header is malformed or their field counts differ,
     'bad_value' if a value does not fit its type, and otherwise 'ok'. Only an 'ok' line gets typed
@@ -71,7 +78,8 @@ def validate_lines(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
     well_written = all_written_as([texts[name] for name in numbers], list(numbers.values()))
     converted = F.struct(*(texts[name].try_cast(kind).alias(name) for name, kind in columns.items()))
     typed = F.col("typed")
-    misfit = reduce(or_, (texts[name].isNotNull() & typed[name].isNull() for name in columns))
+    misfits = [texts[name].isNotNull() & is_out_of_range(typed[name]) for name in numbers]
+    misfit = reduce(or_, misfits, F.lit(False))
     has_shape = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
     accepted = F.col("verdict") == "ok"
 

@@ -49,7 +49,7 @@ _TEXTS = listed(f"nullif(fields[list_position(header, '{c}')], '') AS {c}" for c
 _ALL_FIT = " AND ".join(f"({c} IS NULL OR {_fits(c, kind)})" for c, kind in EXTRACT_COLUMNS.items())
 _TYPED = listed(f"if(verdict = 'ok', {c}, NULL)::{kind} AS {c}" for c, kind in EXTRACT_COLUMNS.items())
 
-JUDGED_LINES = statement(
+VALIDATED_LINES = statement(
     f"""
     SELECT file_id, line_no, verdict, {_TYPED}
     FROM (SELECT *, CASE WHEN NOT has_shape THEN 'bad_shape'

@@ -158,7 +158,7 @@ def retrain_on_new_outcomes(
 def retrain(warehouse: Warehouse, forms: DataFrame) -> DataFrame:
     """Refit the model in use on those raw `forms` whose outcome is known, and promote it if it wins.
 
-    Both models are judged on the same customers, from whom neither has learned: everyone stays on
+    Both models are assessed on the same customers, from whom neither has learned: everyone stays on
     their side of the earlier split. On a tie the model in use stays. Returns one row per model with
     its version, its held-out metrics and `is_kept`, which is also stored in the audit layer.
     """

@@ -1,4 +1,4 @@
-"""Preparing the feature table for modelling, and judging the outside scores that a model must beat."""
+"""Preparing the feature table for modelling, and evaluating the outside scores that a model must beat."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each outside score as a classifier that expects a default below 0.5."""
+    """Evaluate each outside score as a classifier that expects a default below 0.5."""
     predicted = (F.col("score") < RISKY_BELOW).cast("int")
     scored = _outside_scores(spark, data_dir).withColumn(PREDICTED, predicted)
     metrics = evaluation.classification_metrics(scored, by=["score_name"])

@@ -17,6 +17,7 @@ _CORRUPT_LINES = r"""
     (1, 6, '1,1,,,2147483648,,'), (1, 7, '1,1,,,1,a"b,'), (1, 8, '1,1,,,1,"a"b,'), (1, 9, '1,1'),
     (1, 10, ''), (1, 11, ',,,,,"",'), (1, 12, '"2","3",,,"4",\,'), (1, 13, '1,١,,,1,,'), (1, 14, ' '),
     (1, 15, '1,1,,,1,"' || repeat('long ""text"", ', 20000) || '",'),
+    (1, 16, repeat('9', 400) || ',1,,,1,,'), (1, 17, '"1,5",1,,,1,,'),
     (2, 2, '1,2'), (3, 1, ''), (3, 2, '1'), (4, 1, 'a,"b'), (4, 2, '1,2'), (5, 1, 'only,a,header')
 """
 

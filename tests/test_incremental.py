@@ -27,7 +27,7 @@ def test_refreshing_the_mart_again_changes_nothing(spark, small_dir, warehouse):
     assert_same_rows(incremental.refresh_segment_risk(spark, small_dir, warehouse), first)
 
 
-def test_retraining_keeps_the_better_model_judged_on_customers_that_neither_saw(spark, medium_dir, warehouse):
+def test_retraining_keeps_the_better_model_on_customers_that_neither_saw(spark, medium_dir, warehouse):
     registry = ModelRegistry(warehouse)
     in_use, retrained = sorted(incremental.retrain_on_new_outcomes(spark, medium_dir, warehouse).collect())
     assert retrained.is_kept == (retrained.roc_auc_percent > in_use.roc_auc_percent) != in_use.is_kept

@@ -1,5 +1,7 @@
 """CSV files, the warehouse's layers, keyed tables and outside stores."""
 
+import atexit
+
 import pytest
 
 from loanloom.operators import profiling
@@ -104,6 +106,21 @@ def test_one_name_cannot_stand_for_two_warehouses(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "second"), "contested").ensure_layer("gold")
 
 
+def test_a_scratch_warehouse_leaves_nothing_in_a_lasting_catalog(spark, monkeypatch):
+    exit_hooks, setting = [], type(spark.conf).get
+
+    def as_if_lasting(conf, key, *default):
+        return "hive" if key == "spark.sql.catalogImplementation" else setting(conf, key, *default)
+
+    monkeypatch.setattr(type(spark.conf), "get", as_if_lasting)
+    monkeypatch.setattr(atexit, "register", exit_hooks.append)
+    gold = Warehouse.scratch(spark).gold
+    [hook] = exit_hooks
+    gold.overwrite_table("t", table(spark, "a int", 1))
+    hook()
+    assert not spark.catalog.databaseExists(gold.namespace)
+
+
 KEYED = "k bigint, v string"
 
 

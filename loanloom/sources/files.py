@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -82,8 +82,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A token that changes with the name, size or date of any file under `paths`. No content is read."""
+def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The path, length and modification time of every file under `paths`. No content is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([escape_glob(path) for path in paths])
-    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    return reader.load([escape_glob(path) for path in paths]).drop("content")
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A token that changes with the name, size or date of any file under `paths`."""
+    return list_files(spark, paths).selectExpr("hex(bit_xor(xxhash64(*)))").first()[0]

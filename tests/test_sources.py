@@ -1,11 +1,13 @@
 """CSV files, the warehouse's layers, keyed tables and outside stores."""
 
 import atexit
+import csv
+import itertools
 
 import pytest
 
 from loanloom.operators import profiling
-from loanloom.sources import keyed_table
+from loanloom.sources import csv_files, keyed_table
 from loanloom.sources.csv_files import find_csv_files, ingest_csv, table_name_for
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.publish import publish_table
@@ -60,6 +62,35 @@ def test_a_csv_file_without_multiline_fields_is_split_among_tasks(spark, tmp_pat
         assert tuples(loaded) == [(i, 'a "b", c') for i in range(5000)]
 
 
+@pytest.fixture
+def every_file_is_large(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_with_multiline_fields_are_split_too(spark, tmp_path, every_file_is_large, line_end):
+    across_blocks = 'many\r\n\r\n"lines",\n' * 1500
+    rows = [(i, a, b, "007") for i, (a, b) in enumerate(itertools.product(TRICKY * 4, TRICKY))]
+    rows[100] = (100, across_blocks, None, "007")
+    for name, part in (("a.csv", rows[:200]), ("b.csv", rows[200:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerows([("id", "first", "second", "code"), *part])
+    loaded = ingest_csv(spark, str(tmp_path), keep_as_text=["code"])
+    assert all("csv-records" in path for path in loaded.inputFiles())
+    assert loaded.columns == ["id", "first", "second", "code"]
+    assert tuples(loaded) == rows
+
+
+@pytest.mark.parametrize("notes", [['5" disk', "plain", '3" disk'], ['5" disk', "plain"], ["a\x1eb"]])
+def test_a_large_file_that_cannot_safely_be_split_is_read_whole(spark, tmp_path, every_file_is_large, notes):
+    path = tmp_path / "t.csv"
+    path.write_text('id,note\n-1,"two\nlines"\n' + "".join(f"{i},{note}\n" for i, note in enumerate(notes)))
+    assert tuples(ingest_csv(spark, str(path))) == [(-1, "two\nlines"), *enumerate(notes)]
+
+
 @pytest.mark.parametrize("table_format", ["parquet", "orc", "json", "csv"])
 def test_publishing_replaces_the_earlier_copy_and_loses_nothing(spark, tmp_path, table_format):
     destination = str(tmp_path / "store")

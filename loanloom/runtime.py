@@ -3,43 +3,70 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.sources.files import Location
+from loanloom.sources.files import Location, TemporaryFolder, escape_glob
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_innermost_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if _on_one_machine(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @cache
-def _scratch_root(spark: SparkSession, parent: str) -> str:
-    root = Location(spark, parent) / f"loanloom-{uuid4().hex}"
-    root.make_temporary_folder()
-    return str(root)
+def _scratch_root(spark: SparkSession, parent: str) -> TemporaryFolder:
+    root = TemporaryFolder(spark, parent, "loanloom")
+    if str(root).startswith("file:") and not _on_one_machine(spark):
+        _require_network_mount(spark, root)
+    return root
+
+
+def _require_network_mount(spark: SparkSession, folder: Location) -> None:
+    """Refuse a `file:` folder unless an executor can read what this process writes there."""
+    probe = folder / "probe"
+    probe.write_json("shared")
+    try:
+        spark.read.text(escape_glob(str(probe))).first()
+    except Py4JJavaError as error:
+        raise RuntimeError(f"spark.checkpoint.dir is local to one machine: {folder}") from error
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return str(_innermost_scope.get() or _scratch_root(spark, shared_folder(spark)))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder.
+
+    What is written there lasts until the enclosing `scratch_scope` ends, or else the application.
+    """
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -50,7 +77,39 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Free the scratch tables that a block makes as soon as it ends.
+
+    The block is given a form of `materialize` for results that must outlive it.
+    """
+    outside = copy_context()
+    folder = TemporaryFolder(spark, _scratch_folder(spark), "scope")
+    token = _innermost_scope.set(folder)
+    try:
+        yield lambda df, purpose: outside.copy().run(materialize, df, purpose)
+    finally:
+        _innermost_scope.reset(token)
+        folder.remove()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other session settings."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def spread(stored: DataFrame, *keys: str) -> DataFrame:
@@ -76,7 +135,8 @@ def map_concurrently(
     """
     with ThreadPoolExecutor(jobs) as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(function), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(function), item)
+            for item in items
         }
         return {item: future.result() for item, future in running.items()}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,13 +70,21 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name under `parent`, removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         if self.exists():
             raise FileExistsError(str(self))
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take `path` literally."""

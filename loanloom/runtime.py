@@ -6,8 +6,8 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
-from functools import cache
+from contextvars import Context, ContextVar, copy_context
+from functools import cache, wraps
 from typing import TypeVar
 from uuid import uuid4
 
@@ -69,6 +69,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def lasting_scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A `scratch_path` that lasts until the application ends, even if it is asked for inside a scope."""
+    return Context().run(scratch_path, spark, purpose)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once into a scratch table, and read that from here on.
 
@@ -96,6 +101,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
         folder.remove()
 
 
+def frees_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Give a job, whose first argument is the session and whose result reads no scratch table, its own scope."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs) -> Result:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Run a block under other session settings."""

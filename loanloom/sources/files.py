@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
+from contextlib import suppress
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,34 @@ class TemporaryFolder(Location):
         self._system.cancelDeleteOnExit(self._path)
 
 
+class Ledger:
+    """A small record in a folder that changes all at once, though writing a file is not atomic.
+
+    Entries are numbered and go to two files in turn. A half-written file does not parse, so the other holds.
+    """
+
+    def __init__(self, folder: Location):
+        self._files = [folder / f"_ledger-{side}.json" for side in (0, 1)]
+
+    def read(self) -> dict:
+        """The latest entry with its `version`, or nothing before the first."""
+        entries = []
+        for file in filter(Location.exists, self._files):
+            with suppress(json.JSONDecodeError):
+                entries.append(file.read_json())
+        return max(entries, key=lambda entry: entry["version"], default={})
+
+    def write(self, **entry) -> None:
+        version = self.read().get("version", 0) + 1
+        self._files[version % 2].write_json({**entry, "version": version})
+
+
+def current_files(table: Location) -> Location:
+    """Where a table's rows are: in the copy that its ledger names, or without one in the folder itself."""
+    copy = Ledger(table).read().get("copy") if table.is_folder() else None
+    return table / copy if copy else table
+
+
 def escape_glob(path: str) -> str:
     """Make Spark's readers take `path` literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -3,88 +3,118 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import quoted
-from loanloom.operators.frames import conform
-from loanloom.sources.warehouse import Layer
+from loanloom.operators.frames import conform, to_ddl
+from loanloom.sources.files import Ledger
 
-# Changes are folded into a new full copy once there are this many, and they reach this share of its size.
+if TYPE_CHECKING:
+    from loanloom.sources.warehouse import Layer
+
+# No more revisions than this stay in use. Once there are, the changes are folded into a new full copy if
+# they reach this share of its size. Otherwise the smallest are merged among themselves.
 COMPACT_AFTER_REVISIONS = 32
 COMPACT_AT_SHARE = 0.25
 
-_FULL, _CHANGES = "full", "changes"
-
 
 class KeyedTable:
     """The view `name` of the latest rows of each key in the table `<name>_revisions`.
 
     Every write adds one partition to that table: a full copy, or just the rows of changed keys. It
-    counts only once a marker follows it, so a write that is stopped half way changes nothing. There
-    may be one writer at a time. Partitions before the latest full copy are never read again, and are
-    left for the storage's retention rules to remove.
+    counts only once the ledger lists it, so a write that is stopped half way changes nothing. There
+    may be one writer at a time. Later writes overwrite superseded partitions, which bounds their number.
     """
 
     def __init__(self, layer: Layer, name: str, key: Sequence[str]):
         self._layer = layer
         self._view = name
-        self._table = f"{name}_revisions"
-        self._key = [quoted(column) for column in key]
-        self._markers = layer.folder / "_committed" / name
+        self._key = list(key)
+        self._table = layer.qualified(f"{name}_revisions")
+        self._folder = layer.folder / f"{name}_revisions"
+        self._ledger = Ledger(self._folder)
+        self._defined_version = None
 
     def exists(self) -> bool:
-        return bool(self._live_revisions())
+        return bool(self._ledger.read())
+
+    def origin(self) -> str | None:
+        """What the latest `replace` was told about where its rows came from."""
+        return self._ledger.read().get("origin")
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the returned DataFrame holds."""
+        """The current rows. The next write does not change what the returned DataFrame holds."""
         self._define_view()
-        return self._layer.read_table(self._view)
+        return self._layer.spark.table(self._layer.qualified(self._view))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, origin: str | None = None) -> None:
         """Make `rows` the whole content. A key may have several rows."""
-        self._commit(rows, _FULL)
+        self._commit(rows, kept=0, origin=origin, columns=dict(rows.dtypes))
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace all rows of each key in `changes`, and insert the keys that are new."""
-        if not self.exists():
+        entry = self._ledger.read()
+        if not entry:
             self.replace(changes)
             return
-        self._commit(conform(changes, dict(self.read().dtypes)), _CHANGES)
-        if self._changes_have_piled_up():
-            self.replace(self.read())
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        revision = self._live_revisions().stop
-        self._layer.overwrite_partition(self._table, rows, "revision", revision)
-        (self._markers / f"{kind}/{revision}").touch()
+        self._commit(conform(changes, entry["columns"]), kept=len(entry["revisions"]))
+        if len(entry["revisions"]) >= COMPACT_AFTER_REVISIONS:
+            self._compact()
+
+    def _compact(self) -> None:
+        """Merge from the oldest change that is no larger than all later ones, so large ones are seldom rewritten."""
+        entry = self._ledger.read()
+        sizes = entry["sizes"]
+        outgrown = (place for place in range(1, len(sizes) - 1) if sizes[place] <= sum(sizes[place + 1 :]))
+        kept = 0 if sum(sizes[1:]) >= COMPACT_AT_SHARE * sizes[0] else next(outgrown, len(sizes) - 2)
+        self._commit(self._layer.spark.sql(self._latest_rows(entry["revisions"][kept:])), kept)
+
+    def _commit(self, rows: DataFrame, kept: int, **changed) -> None:
+        """Put `rows` in place of all revisions but the oldest `kept`."""
+        entry = {"revisions": [], "sizes": [], "retired": [], **self._ledger.read(), **changed}
+        revisions = entry["revisions"]
+        free = next(number for number in count() if number not in revisions + entry["retired"])
+        partition = self._folder / f"revision={free}"
+        rows.write.save(str(partition), self._layer.table_format, mode="overwrite")
+        entry.update(revisions=[*revisions[:kept], free], retired=revisions[kept:])
+        entry.update(sizes=[*entry["sizes"][:kept], partition.size()], view=self._view, key=self._key)
+        self._ledger.write(**entry)
         self._define_view()
 
-    def _live_revisions(self) -> range:
-        """The latest full copy and the changes since."""
-        full, changes = ((self._markers / kind).numbered_entries() for kind in (_FULL, _CHANGES))
-        return range(max(full), max(full + changes) + 1) if full else range(0)
-
-    def _changes_have_piled_up(self) -> bool:
-        live = self._live_revisions()
-        if len(live) <= COMPACT_AFTER_REVISIONS:
-            return False
-        full, *changes = ((self._layer.folder / f"{self._table}/revision={n}").size() for n in live)
-        return sum(changes) >= COMPACT_AT_SHARE * full
-
     def _define_view(self) -> None:
-        live = self._live_revisions()
-        if not live:
-            raise FileNotFoundError(f"Nothing has been written to {self._layer.qualified(self._view)}")
-        table, key = self._layer.qualified(self._table), ", ".join(self._key)
-        same_key = " AND ".join(f"stored.{column} <=> changed.{column}" for column in self._key)
-        self._layer.spark.sql(f"""
-            CREATE OR REPLACE VIEW {self._layer.qualified(self._view)} AS
+        spark, entry, view = self._layer.spark, self._ledger.read(), self._layer.qualified(self._view)
+        if not entry:
+            raise FileNotFoundError(f"Nothing has been written to {view}")
+        if entry["version"] == self._defined_version:
+            return
+        columns = to_ddl({**entry["columns"], "revision": "int"})
+        if spark.catalog.tableExists(self._table) and spark.table(self._table).schema != StructType.fromDDL(columns):
+            spark.sql(f"DROP TABLE {self._table}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({columns}) USING {self._layer.table_format} "
+            "PARTITIONED BY (revision) LOCATION :folder",
+            args={"folder": str(self._folder)},
+        )
+        partitions = " ".join(f"PARTITION (revision = {number})" for number in entry["revisions"])
+        spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._latest_rows(entry['revisions'])}")
+        self._defined_version = entry["version"]
+
+    def _latest_rows(self, revisions: Sequence[int]) -> str:
+        """SQL for the rows that each key has in the last of these revisions that holds it."""
+        listed, key = ", ".join(map(str, revisions)), ", ".join(map(quoted, self._key))
+        age = f"array_position(array({listed}), revision)"
+        same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in map(quoted, self._key))
+        return f"""
             SELECT * EXCEPT (revision)
-            FROM {table} AS stored
+            FROM {self._table} AS stored
             ANTI JOIN (
-                SELECT {key}, max(revision) AS latest FROM {table}
-                WHERE revision > {live[0]} AND revision <= {live[-1]} GROUP BY {key}
-            ) AS changed ON {same_key} AND stored.revision < changed.latest
-            WHERE revision BETWEEN {live[0]} AND {live[-1]}
-        """)
+                SELECT {key}, max({age}) AS latest FROM {self._table}
+                WHERE revision IN ({listed}) AND revision != {revisions[0]} GROUP BY {key}
+            ) AS changed ON {same_key} AND {age} < changed.latest
+            WHERE revision IN ({listed})
+        """

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from loanloom.runtime import materialize, scratch_scope
 from loanloom.sources.csv_files import CSV_OPTIONS
 
 # Formats that store no column types.
@@ -25,10 +26,12 @@ def publish_table(
 ) -> DataFrame:
     """Replace what the destination holds with `df`, and return the rows as read back from there.
 
-    `destination` is a path; a connector that names its table in `options` takes None.
+    `destination` is a path; a connector that names its table in `options` takes None. The rows are
+    computed in full first, so only a failure of the store itself can cost the earlier copy.
     """
-    writer = df.write.format(table_format).options(**_WRITE_DEFAULTS.get(table_format, {}))
-    writer.options(**options or {}).mode("overwrite").save(destination)
+    with scratch_scope(df.sparkSession):
+        writer = materialize(df, "to-publish").write.options(**_WRITE_DEFAULTS.get(table_format, {}))
+        writer.options(**options or {}).save(destination, table_format, mode="overwrite")
     reader = df.sparkSession.read.format(table_format).options(**_READ_DEFAULTS.get(table_format, {}))
     if table_format in _UNTYPED_FORMATS:
         reader = reader.schema(df.schema)

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import quoted
-from loanloom.runtime import map_concurrently, scratch_path
-from loanloom.sources.files import Location
+from loanloom.runtime import lasting_scratch_path, map_concurrently
+from loanloom.sources.files import Ledger, Location, current_files
+from loanloom.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
 # Spark leaves the first after a finished write, and keeps the second for a table that a stream fills.
 _SUCCESS_MARKER = "_SUCCESS"
 _STREAM_MARKER = "_spark_metadata"
-_DROPPED_MARKER = "_DROPPED"
+
+# A table that is replaced whole is written to these two subfolders in turn.
+_COPIES = ("copy-a", "copy-b")
 
 
 class SchemaChangeError(ValueError):
@@ -33,7 +36,8 @@ class Layer:
     """One namespace of external tables. Creating this object creates the namespace if absent.
 
     Finished tables found in the folder are registered, so a catalog that lasts only as long as its
-    session sees the same tables as a metastore does. A half-written table is in neither.
+    session sees the same tables as a metastore does. A half-written table is in neither. There may be
+    one writer per table at a time.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, folder: Location, table_format: str):
@@ -48,8 +52,9 @@ class Layer:
         registered = unquote(spark.catalog.getDatabase(quoted(namespace)).locationUri)
         if str(Location(spark, registered)) != str(folder):
             raise ValueError(f"The namespace {namespace} belongs to {registered}, not to {folder}")
-        found = folder.entries()
-        for name in set(found).difference(self.list_tables() if found else ()):
+        self._versions: dict[str, int] = {}
+        self._catalog_lock = Lock()
+        for name in folder.entries():
             self._adopt(name)
 
     def qualified(self, name: str) -> str:
@@ -57,7 +62,8 @@ class Layer:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        """The folder that holds the table's current rows."""
+        return str(current_files(self.folder / name))
 
     def use(self) -> str:
         """Make this layer the session's current namespace, and return that."""
@@ -72,16 +78,26 @@ class Layer:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def read_table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        """The table as it is now, even if another session has replaced it."""
+        with self._catalog_lock:
+            self._follow_ledger(name)
+            return self.spark.table(self.qualified(name))
 
     def overwrite_table(self, name: str, df: DataFrame, replace_schema: bool = True) -> DataFrame:
-        """Create or replace a table, and return what was stored."""
+        """Create or replace a table, and return what was stored.
+
+        The rows are written beside the current ones, and take their place only once they are whole. So a
+        failed write changes nothing, and a reader of the old rows can go on until the next replacement.
+        """
         if not replace_schema and self.has_table(name):
             changed = set(self.read_table(name).dtypes).symmetric_difference(df.dtypes)
             if changed:
                 columns = ", ".join(sorted({column for column, _ in changed}))
                 raise SchemaChangeError(f"{self.namespace}.{name} would change in: {columns}")
-        df.write.saveAsTable(self.qualified(name), self.table_format, mode="overwrite", path=self.path(name))
+        ledger = Ledger(self.folder / name)
+        spare = _COPIES[ledger.read().get("copy") == _COPIES[0]]
+        df.write.save(f"{self.folder}/{name}/{spare}", self.table_format, mode="overwrite")
+        ledger.write(copy=spare, schema=df.schema.jsonValue())
         return self.read_table(name)
 
     def overwrite_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -106,7 +122,7 @@ class Layer:
     def drop_tables(self, names: Iterable[str]) -> None:
         """Remove those of the tables that exist from the layer. Their files are left in place."""
         for name in filter(self.has_table, names):
-            (self.folder / name / _DROPPED_MARKER).touch()
+            Ledger(self.folder / name).write(dropped=True)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def register(self, name: str, schema: StructType | None = None) -> None:
@@ -117,10 +133,28 @@ class Layer:
             self.spark.catalog.recoverPartitions(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def _follow_ledger(self, name: str) -> None:
+        """Point the catalog at the current copy of a table that is replaced whole."""
+        entry = Ledger(self.folder / name).read()
+        if "copy" not in entry or self._versions.get(name) == entry["version"]:
+            return
+        table, path = self.qualified(name), f"{self.folder}/{name}/{entry['copy']}"
+        schema = StructType.fromJson(entry["schema"])
+        if self.has_table(name) and self.spark.table(table).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": path})
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, path, self.table_format, schema.toNullable())
+        self._versions[name] = entry["version"]
+
     def _adopt(self, name: str) -> None:
         table = self.folder / name
+        entry = Ledger(table).read()
+        if "view" in entry:
+            KeyedTable(self, entry["view"], entry["key"]).read()
+        self._follow_ledger(name)
         finished = any((table / marker).exists() for marker in (_SUCCESS_MARKER, _STREAM_MARKER))
-        if not finished or (table / _DROPPED_MARKER).exists():
+        if entry or not finished or self.has_table(name):
             return
         try:
             self.register(name)
@@ -139,6 +173,7 @@ class Warehouse:
     model      predictions and top risk factors
     dashboard  small tables for a BI tool
     serving    what scoring a new application needs, and what the streams produce
+    published  copies for readers outside the team
     audit      the reports and check results of the latest run
     """
 
@@ -158,7 +193,7 @@ class Warehouse:
 
         Its files go when the application ends. A metastore would outlive them, so its entries go too.
         """
-        warehouse = cls(spark, scratch_path(spark, "warehouse"))
+        warehouse = cls(spark, lasting_scratch_path(spark, "warehouse"))
 
         def drop_namespaces() -> None:
             if SparkSession.getActiveSession():
@@ -200,6 +235,10 @@ class Warehouse:
     def serving(self) -> Layer:
         return self.ensure_layer("serving")
 
+    @property
+    def published(self) -> Layer:
+        return self.ensure_layer("published")
+
     @property
     def audit(self) -> Layer:
         return self.ensure_layer("audit")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.operators.frames import ColumnTypes, small_frame, to_ddl
+from loanloom.runtime import settings
 from loanloom.sources.files import Location, escape_glob
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.warehouse import Layer
@@ -127,11 +128,6 @@ def _run(writer: DataStreamWriter, layer: Layer, name: str, pace: Pace) -> None:
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so these are needed for no longer."""
     with _starting:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_SETTINGS[key])
+        unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        with settings(spark, unset):
             yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

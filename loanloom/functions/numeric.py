@@ -38,3 +38,13 @@ def band(value: Column, cuts: Sequence[float], labels: Sequence[str]) -> Column:
 def total(counts: Column) -> Column:
     """The sum of counts, which is 0 and not null where there are none."""
     return F.coalesce(F.sum(counts), F.lit(0))
+
+
+def as_number(value: Column, kind: str) -> Column:
+    """A number or text as the numeric type `kind`, without its fraction if need be. What does not fit is null."""
+    return F.coalesce(value.try_cast(kind), value.try_cast("double").try_cast(kind))
+
+
+def utc_day(moment: str) -> Column:
+    """The date of a timestamp column in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

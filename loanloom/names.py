@@ -24,3 +24,6 @@ RISK_FLAGS = (
 )
 
 PROBABILITY = "default_probability"
+
+# How many equal rows a row stands for.
+COPIES = "copies"

@@ -84,9 +84,13 @@ def measure_columns(
 
     All columns are measured together, in one pass that shuffles a single row per task.
     """
+    return df.agg(per_column(columns, ddl, measures).alias("rows")).select(F.inline("rows"))
+
+
+def per_column(columns: Iterable[str], ddl: str, measures: Callable[[str, Column], Sequence[Column]]) -> Column:
+    """The rows of `measure_columns` as one aggregate, an array, so that several reports can share a pass."""
     rows = [F.struct(F.lit(name), *measures(name, column(name))) for name in columns]
-    layout = ArrayType(StructType.fromDDL(f"column_name string, {ddl}"))
-    return df.agg(F.array(*rows).cast(layout).alias("rows")).select(F.inline("rows"))
+    return F.array(*rows).cast(ArrayType(StructType.fromDDL(f"column_name string, {ddl}")))
 
 
 def stack(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
@@ -113,6 +117,16 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(batch.select(key)), key, "semi")
 
 
+def split_by(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a large table that may have one of the stored `keys`, and the rest, without a shuffle.
+
+    Up to `BROADCAST_KEYS` keys are broadcast. With more than that, all rows come in the first part.
+    """
+    if keys.count() > BROADCAST_KEYS:
+        return table, table.limit(0)
+    return tuple(table.join(F.broadcast(keys), keys.columns, how) for how in ("semi", "anti"))
+
+
 def sorted_report(df: DataFrame, *keys: str, descending: Sequence[str] = ()) -> DataFrame:
     """Order by `keys`, rising unless listed in `descending`, with nulls last either way."""
     return df.orderBy(

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.names import CREDIT, CUSTOMER
+from loanloom.operators.skew import HotKeys
 from loanloom.runtime import materialize
 
+NO_HOT_CUSTOMERS = HotKeys(CUSTOMER)
+
 BUREAU_MEASURES = {
     "bureau_account_count": "count(sk_id_bureau)",
     "bureau_total_credit": "sum(amt_credit_sum)",
@@ -26,11 +29,12 @@ BUREAU_MEASURES = {
     "bureau_max_credit": "max(amt_credit_sum)",
     "bureau_max_days_overdue": "max(credit_day_overdue)",
 }
+# Over a customer's subtotals by credit, by status and by span of 64 months, which has a bit for each month.
 BUREAU_BALANCE_MEASURES = {
-    "bureau_balance_record_count": "count(*)",
-    "bureau_balance_account_count": "count(DISTINCT sk_id_bureau)",
-    "bureau_balance_month_count": "count(DISTINCT months_balance)",
-    "bureau_balance_status_count": "count(DISTINCT status)",
+    "bureau_balance_record_count": "sum(records) FILTER (WHERE sk_id_bureau IS NOT NULL)",
+    "bureau_balance_account_count": "count(sk_id_bureau)",
+    "bureau_balance_month_count": "sum(if(span IS NULL, 0, bit_count(months)))",
+    "bureau_balance_status_count": "count(status)",
 }
 CARD_MEASURES = {
     "credit_card_record_count": "count(sk_id_prev)",
@@ -88,8 +92,17 @@ def attach_customer_key(balance: DataFrame, bureau: DataFrame) -> DataFrame:
 
 
 def bureau_balance_summary(balance: DataFrame, bureau: DataFrame) -> DataFrame:
-    """How many monthly statuses each customer has, over how many credits, months and statuses."""
-    return _roll_up(attach_customer_key(balance, bureau), BUREAU_BALANCE_MEASURES)
+    """How many monthly statuses each customer has, over how many credits, months and statuses.
+
+    A credit's months are rolled up before it meets its holders, so they are not repeated for each.
+    """
+    totals = F.sum("records").alias("records"), F.bit_or("months").alias("months")
+    month_bits = ("shiftright(months_balance, 6) AS span", "shiftleft(1L, int(months_balance & 63)) AS months")
+    parts = [CREDIT, "status", "span"]
+    per_credit = balance.selectExpr(CREDIT, "status", *month_bits, "1 AS records").groupBy(*parts).agg(*totals)
+    held = attach_customer_key(per_credit, bureau)
+    subtotals = held.groupingSets([[CUSTOMER, part] for part in parts], CUSTOMER, *parts).agg(*totals)
+    return _roll_up(subtotals, BUREAU_BALANCE_MEASURES)
 
 
 def card_summary(card: DataFrame) -> DataFrame:
@@ -122,9 +135,9 @@ def customer_history(summaries: Iterable[DataFrame]) -> DataFrame:
     return _roll_up(stacked, {name: f"max({name})" for name in stacked.columns if name != CUSTOMER})
 
 
-def customer_profile(application: DataFrame, history: DataFrame) -> DataFrame:
+def customer_profile(application: DataFrame, history: DataFrame, hot: HotKeys = NO_HOT_CUSTOMERS) -> DataFrame:
     """Every application beside its customer's measures, which are all null without such history."""
-    return application.join(history, CUSTOMER, "left")
+    return hot.join(application, history, "left")
 
 
 def _roll_up(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:

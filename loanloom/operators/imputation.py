@@ -6,7 +6,7 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import column, numeric_columns, present, quoted, text_columns
@@ -14,9 +14,10 @@ from loanloom.functions.validity import SPARSE_PERCENT, is_sparse
 from loanloom.names import KEYS
 from loanloom.operators.frames import small_frame, text_cells
 from loanloom.operators.order_statistics import lower_medians
-from loanloom.runtime import run_concurrently
+from loanloom.runtime import materialize, run_concurrently
 
 FillValues = Mapping[str, float | str]
+NullCounts = tuple[int, dict[str, int]]
 
 _REPORT = (
     "column_name string, null_count bigint, dropped boolean, "
@@ -61,12 +62,21 @@ class Imputation:
         )
 
 
-def count_nulls(df: DataFrame) -> tuple[int, dict[str, int]]:
+def count_nulls(df: DataFrame) -> NullCounts:
     """The number of rows, and of nulls in each column, from one pass."""
     [(rows, *filled)] = df.selectExpr("count(*)", *(f"count({quoted(c)})" for c in df.columns)).collect()
     return rows, {name: rows - count for name, count in zip(df.columns, filled)}
 
 
+def store_counting_nulls(df: DataFrame, purpose: str) -> tuple[DataFrame, NullCounts]:
+    """Materialize `df`, and get its `count_nulls` from that write, which saves a pass over the table."""
+    seen = Observation()
+    nulls = [F.expr(f"count_if({quoted(name)} IS NULL) AS nulls_{n}") for n, name in enumerate(df.columns)]
+    stored = materialize(df.observe(seen, F.expr("count(*) AS rows"), *nulls), purpose)
+    counts = seen.get
+    return stored, (counts["rows"], {name: counts[f"nulls_{n}"] for n, name in enumerate(df.columns)})
+
+
 def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The commonest non-null value of each text column; of equally common ones, the lowest.
 
@@ -119,12 +129,15 @@ def learn_imputation(
     protect: Collection[str] = KEYS,
     relative_error: float = 0.0,
     for_later_rows: bool = False,
+    counted: NullCounts | None = None,
 ) -> Imputation:
     """Decide which columns to drop and how to fill the others, leaving those in `protect` alone.
 
     `for_later_rows` also learns a value for columns that are complete now, as later rows may not be.
+    Nulls that were already `counted` are not counted again.
     """
-    rows, nulls = count_nulls(df.drop(*protect))
+    rows, nulls = counted or count_nulls(df.drop(*protect))
+    nulls = {name: count for name, count in nulls.items() if name not in protect}
     dropped = [name for name, count in nulls.items() if is_sparse(count, rows, threshold)]
     wanted = [name for name, count in nulls.items() if name not in dropped and (count or for_later_rows)]
     return Imputation(nulls, fill_values(df, wanted, relative_error), dropped)

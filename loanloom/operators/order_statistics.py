@@ -71,9 +71,9 @@ def lower_medians(df: DataFrame, columns: Sequence[str], relative_error: float =
     return {name: low for name, (low,) in middles.items()}
 
 
-def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+def medians(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, float]:
     """The middle value of each column that has values, or the mean of the middle two."""
-    middles = values_at_ranks(df, columns, [_LOWER_MIDDLE, _UPPER_MIDDLE])
+    middles = values_at_ranks(df, columns, [_LOWER_MIDDLE, _UPPER_MIDDLE], weight)
     return {name: low / 2 + high / 2 for name, (low, high) in middles.items()}
 
 

@@ -37,9 +37,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def table_shape(df: DataFrame, key: str = CUSTOMER) -> DataFrame:
-    """The numbers of rows, columns and customers; the last is null for a table without the key."""
+    """The numbers of rows, columns and customers (null for a table without the key), and the column names."""
     customers = F.count_distinct(key) if key in df.columns else F.lit(None).cast("bigint")
-    return df.agg(*_size(df), customers.alias("customer_count"))
+    return df.agg(*_size(df), customers.alias("customer_count")).withColumn("column_names", F.lit(df.columns))
 
 
 def table_content(df: DataFrame) -> DataFrame:

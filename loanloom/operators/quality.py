@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import offset_columns, present, text_columns
+from loanloom.functions.numeric import as_number, total
 from loanloom.functions.validity import (
     NO_DATE,
     SPARSE_PERCENT,
@@ -17,7 +18,7 @@ from loanloom.functions.validity import (
     is_sparse,
 )
 from loanloom.names import CUSTOMER
-from loanloom.operators.frames import ColumnTypes, measure_columns, small_frame, stack
+from loanloom.operators.frames import ColumnTypes, measure_columns, per_column, small_frame, stack
 from loanloom.operators.imputation import count_nulls
 from loanloom.operators.profiling import key_counts
 
@@ -62,37 +63,75 @@ def check_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
     return small_frame(df.sparkSession, rows, _COLUMN_CHECK)
 
 
+def check_source_types(delivered: DataFrame, expected: ColumnTypes) -> DataFrame:
+    """Every value of a numeric column is a number of its type. One that is not reads as null from here on.
+
+    Only columns that were delivered as another type are read and listed.
+    """
+    kinds = {name: expected.get(name.lower(), kind) for name, kind in delivered.dtypes}
+    suspects = [name for name, kind in delivered.dtypes if kinds[name] not in (kind, "string")]
+
+    def misfits(name: str, value: Column) -> list[Column]:
+        return [F.count(value) - F.count(as_number(value, kinds[name]))]
+
+    counts = measure_columns(delivered if suspects else delivered.limit(0), suspects, "misfit_count bigint", misfits)
+    return _passes_without(counts, "misfit_count")
+
+
 def check_whitespace(df: DataFrame) -> DataFrame:
     """No text column has a value with outer spaces or with adjacent white space."""
-    counts = measure_columns(
-        df,
-        text_columns(df),
-        "outer_space_rows bigint, repeated_space_rows bigint",
-        lambda _, text: (F.count_if(has_outer_space(text)), F.count_if(has_repeated_space(text))),
-    )
-    return _passes_without(counts, "outer_space_rows", "repeated_space_rows")
+    return _as_rows(df.agg(_whitespace_faults(text_columns(df))))
 
 
 def check_offsets(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """No day or month offset is negative or the placeholder for "no date"."""
-    counts = measure_columns(
-        df,
-        offset_columns(df.columns) if columns is None else columns,
-        "sentinel_count bigint, negative_count bigint, null_count bigint",
-        lambda _, offset: map(F.count_if, (offset == NO_DATE, offset < 0, offset.isNull())),
-    )
-    return _passes_without(counts, "sentinel_count", "negative_count")
+    return _as_rows(df.agg(_offset_faults(offset_columns(df.columns) if columns is None else columns)))
 
 
 def check_amounts(df: DataFrame, rules: AmountRules) -> DataFrame:
     """No amount breaks its column's rule."""
-    counts = measure_columns(
-        df,
-        present(df, rules),
-        "invalid_count bigint, null_count bigint",
-        lambda name, amount: (F.count_if(rules[name](amount)), F.count_if(amount.isNull())),
-    )
-    return _passes_without(counts, "invalid_count")
+    return _as_rows(df.agg(_amount_faults(present(df, rules), rules)))
+
+
+def check_values(df: DataFrame, rules: AmountRules) -> dict[str, DataFrame]:
+    """The results of the three checks above by name, from a single pass."""
+    checks = {
+        "check_whitespace": _whitespace_faults(text_columns(df)),
+        "check_offsets": _offset_faults(offset_columns(df.columns)),
+        "check_amounts": _amount_faults(present(df, rules), rules),
+    }
+    measured = df.agg(*(check.alias(name) for name, check in checks.items()))
+    one_row = df.sparkSession.createDataFrame(measured.toArrow(), measured.schema)
+    return {name: _as_rows(one_row.select(name)) for name in checks}
+
+
+def _whitespace_faults(columns: Sequence[str]) -> Column:
+    def measures(_: str, text: Column) -> list[Column]:
+        outer, repeated = F.count_if(has_outer_space(text)), F.count_if(has_repeated_space(text))
+        return [outer, repeated, outer + repeated == 0]
+
+    return per_column(columns, "outer_space_rows bigint, repeated_space_rows bigint, passed boolean", measures)
+
+
+def _offset_faults(columns: Sequence[str]) -> Column:
+    def measures(_: str, offset: Column) -> list[Column]:
+        sentinels, negatives, nulls = map(F.count_if, (offset == NO_DATE, offset < 0, offset.isNull()))
+        return [sentinels, negatives, nulls, sentinels + negatives == 0]
+
+    counts = "sentinel_count bigint, negative_count bigint, null_count bigint"
+    return per_column(columns, f"{counts}, passed boolean", measures)
+
+
+def _amount_faults(columns: Sequence[str], rules: AmountRules) -> Column:
+    def measures(name: str, amount: Column) -> list[Column]:
+        invalid = F.count_if(rules[name](amount))
+        return [invalid, F.count_if(amount.isNull()), invalid == 0]
+
+    return per_column(columns, "invalid_count bigint, null_count bigint, passed boolean", measures)
+
+
+def _as_rows(one_array: DataFrame) -> DataFrame:
+    return one_array.toDF("rows").select(F.inline("rows"))
 
 
 def check_unique_key(df: DataFrame, key: str) -> DataFrame:
@@ -123,11 +162,18 @@ def check_join_grain(joined: DataFrame, base: DataFrame, key: str = CUSTOMER) ->
     )
 
 
-def check_gold_grain(df: DataFrame, label: str | None = None) -> DataFrame:
-    """A table has one row per customer and, if a `label` column is named, no row without one."""
-    unlabelled = F.count_if(F.isnull(label)) if label else F.lit(None).cast("bigint")
+def check_gold_grain(df: DataFrame, label: str | None = None, weight: str | None = None) -> DataFrame:
+    """A table has one row per customer and, if a `label` column is named, no row without one.
+
+    With `weight`, a row counts that many times.
+    """
+
+    def rows(condition: Column) -> Column:
+        return total(F.when(condition, F.col(weight) if weight else 1))
+
+    unlabelled = rows(F.isnull(label)) if label else F.lit(None).cast("bigint")
     counts = df.agg(
-        F.count("*").alias("total_rows"),
+        rows(F.lit(True)).alias("total_rows"),
         F.count_distinct(CUSTOMER).alias("unique_customers"),
         unlabelled.alias("null_target"),
     )

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.names import CUSTOMER, EVENT
+from loanloom.names import CUSTOMER, EVENT, LABEL
 from loanloom.operators.frames import pad
+from loanloom.specs import APPLICATION
 
 # A form is newer if it was submitted later, or at the same time in a message with a higher id.
 _VERSION = {"submitted_ts": "timestamp", EVENT: "bigint"}
 
 
 def unrevised(applications: DataFrame) -> DataFrame:
-    """Applications that no message has touched, in the layout of the stored table."""
-    return pad(applications, _VERSION).withColumn("change_kind", F.lit("kept"))
+    """Applications that no message has touched, in the layout of the stored table.
+
+    That has room for a whole form, even if the delivery lacks some of its columns.
+    """
+    return pad(applications, {**APPLICATION.columns, **_VERSION}).withColumn("change_kind", F.lit("kept"))
 
 
 def latest_forms(feed: DataFrame) -> DataFrame:
@@ -24,6 +28,21 @@ def latest_forms(feed: DataFrame) -> DataFrame:
     return newest.select("message.*")
 
 
+def first_forms(feed: DataFrame) -> DataFrame:
+    """The earliest message of each customer, with the last `outcome` that any of theirs reported."""
+    message, version = F.struct(*feed.drop("received_ts").columns), F.struct(*_VERSION)
+    outcome = F.max_by(LABEL, F.when(F.isnotnull(LABEL), version)).alias("outcome")
+    earliest = feed.groupBy(CUSTOMER).agg(F.min_by(message, version).alias("message"), outcome)
+    return earliest.select("message.*", "outcome")
+
+
+def rebased(stored: DataFrame, applications: DataFrame) -> DataFrame:
+    """Newly delivered applications, with the feed's forms among the `stored` ones merged into them again."""
+    base = unrevised(applications)
+    forms = stored.where(F.isnotnull(EVENT)).drop("change_kind")
+    return base.join(forms, CUSTOMER, "anti").select(base.columns).unionByName(newer_forms(forms, base))
+
+
 def newer_forms(forms: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of the `latest_forms` that are newer than what is stored, in the stored layout.
 

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.columns import column
+from loanloom.operators.frames import small_frame
+
 # A key is hot if it holds more than one in HOT_KEYS of all rows, so there are never more hot keys than that.
 HOT_KEYS = 10_000
 # No key is cut into slices of fewer rows than this.
 SMALLEST_SLICE = 256
 
+# A key whose rows are paired with each other counts as hot beyond this many rows. The hottest is cut into
+# this many slices per task, so that hashing the slices leaves no task with much more than its share.
+MOST_UNSPLIT_ROWS = 32
+SLICES_PER_TASK = 32
+
 _SALT, _SALTS = "_salt", "_salts"
 
 
@@ -29,12 +39,49 @@ def salted_join(
     copied to each slice. Other keys are joined as usual. If the work per key is already known, pass it
     as `counts`: one row per key, with a column `count`. Otherwise `rows` is read again to count it.
     """
-    keys = list(keys)
-    hot = F.broadcast(_hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys))
-    salts = F.coalesce(_SALTS, F.lit(1))
+    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    sliced, copied = _salted_sides(rows, table, hot, list(keys), spread_by)
+    return sliced.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The commonest values of an integer `key`, found once for a chain of joins that may multiply their rows.
+
+    Spark sizes tasks by what they read, so it cannot see a small input that joins into a huge output.
+    """
+
+    key: str
+    slices: DataFrame | None = None
+    tasks: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> HotKeys:
+        spark = rows.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        counts = rows.groupBy(key).count().where(F.col("count") > MOST_UNSPLIT_ROWS)
+        hot = counts.orderBy(F.desc("count"), key).take(HOT_KEYS)
+        if not hot:
+            return cls(key)
+        slices_per_row = min(SLICES_PER_TASK * tasks / hot[0]["count"], SLICES_PER_TASK)
+        sliced = [(value, math.ceil(slices_per_row * count)) for value, count in hot]
+        return cls(key, small_frame(spark, sliced, f"{key} long, {_SALTS} long"), tasks)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """`rows.join(table, key, how)` for an inner or left join, with each hot key spread over all tasks."""
+        if self.slices is None:
+            return rows.join(table, self.key, how)
+        sliced, copied = _salted_sides(rows, table, self.slices, [self.key], list(map(column, rows.columns)))
+        return sliced.repartition(self.tasks, self.key, _SALT).join(copied, [self.key, _SALT], how).drop(_SALT)
+
+
+def _salted_sides(
+    rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], spread_by: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    hot, salts = F.broadcast(hot), F.coalesce(_SALTS, F.lit(1))
     sliced = rows.join(hot, keys, "left").withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     copied = table.join(hot, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return sliced.drop(_SALTS).join(copied.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
+    return sliced.drop(_SALTS), copied.drop(_SALTS)
 
 
 def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,12 +6,17 @@ dimension rows, and the joins here repeat its rows; the grain checks report that
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.names import CUSTOMER, LABEL, RISK_FLAGS, SEGMENTS
+from loanloom.functions.columns import present
+from loanloom.names import COPIES, CUSTOMER, LABEL, RISK_FLAGS, SEGMENTS
 from loanloom.operators import risk
-from loanloom.operators.history import HISTORY_MEASURES
+from loanloom.operators.history import HISTORY_MEASURES, NO_HOT_CUSTOMERS
+from loanloom.operators.skew import HotKeys
 from loanloom.runtime import materialize
 
 CUSTOMER_ATTRIBUTES = (
@@ -58,8 +63,6 @@ NUMERIC_FEATURES = (
 )
 FEATURES = (*TEXT_FEATURES, *NUMERIC_FEATURES)
 
-COPIES = "copies"
-
 
 def dim_customer(profile: DataFrame) -> DataFrame:
     """Each customer's household, work, housing and region."""
@@ -76,43 +79,80 @@ def dim_customer_segment(profile: DataFrame) -> DataFrame:
     return risk.with_segments(profile).select(CUSTOMER, *SEGMENTS.values()).distinct()
 
 
-def join_segments(profile: DataFrame, segments: DataFrame) -> DataFrame:
+def join_segments(profile: DataFrame, segments: DataFrame, hot: HotKeys = NO_HOT_CUSTOMERS) -> DataFrame:
     """The grain of the fact table: each application once for each segment row of its customer."""
-    return profile.join(segments, CUSTOMER, "left")
+    return hot.join(profile, segments, "left")
+
+
+def with_risk(fact_rows: DataFrame) -> DataFrame:
+    """Add the exposure measures and risk flags."""
+    return risk.with_flags(risk.with_exposure(fact_rows))
 
 
-def risk_fact(profile: DataFrame, segments: DataFrame) -> DataFrame:
+def risk_fact(profile: DataFrame, segments: DataFrame, hot: HotKeys = NO_HOT_CUSTOMERS) -> DataFrame:
     """The customer profile with segments, exposure measures and risk flags."""
-    return join_segments(profile, segments).transform(risk.with_exposure).transform(risk.with_flags)
+    return with_risk(join_segments(profile, segments, hot))
 
 
-def join_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """The grain of the feature table: fact rows that take their attributes from the dimension."""
+def join_customers(fact: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The grain of the feature table: fact rows that take their attributes from the dimension.
+
+    The rows of an id grow with the square of its conflicting applications, so `hot` ids are shared among
+    all tasks. If they are not given, they are looked for in `customers`.
+    """
     attributes = customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES)
-    return fact.drop(*CUSTOMER_ATTRIBUTES).join(attributes, CUSTOMER, "left")
+    return (hot or HotKeys.of(customers, CUSTOMER)).join(fact.drop(*CUSTOMER_ATTRIBUTES), attributes, "left")
 
 
-def ml_features(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def ml_features(fact: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The customer id, 13 text and 64 numeric features, and the label."""
-    return join_customers(fact, customers).select(CUSTOMER, *FEATURES, LABEL)
+    return join_customers(fact, customers, hot).select(CUSTOMER, *FEATURES, LABEL)
+
+
+@dataclass(frozen=True)
+class FeatureInputs:
+    """The two tables whose rows the feature table pairs by id, for uses that need not form every pair."""
+
+    fact: DataFrame
+    customers: DataFrame
+    hot: HotKeys
+
+    def rows(self, *others: str) -> DataFrame:
+        """The feature table, with any other named columns of the fact."""
+        return join_customers(self.fact, self.customers, self.hot).select(CUSTOMER, *FEATURES, LABEL, *others)
+
+    def sides(self) -> list[DataFrame]:
+        """The features of `fact_side` and of `customer_side`, each row with its `copies`."""
+        sides = (side(self.fact, self.customers, self.hot) for side in (fact_side, customer_side))
+        return [side.select(*present(side, FEATURES), COPIES) for side in sides]
+
+    def merged_rows(self) -> DataFrame:
+        """The feature table, where equal rows are one with their `copies`. They are merged before the join."""
+
+        def merged(side: DataFrame, columns: Sequence[str], copies: str) -> DataFrame:
+            return side.groupBy(CUSTOMER, *columns).agg(F.count("*").alias(copies))
+
+        own = [name for name in (*FEATURES, LABEL) if name not in CUSTOMER_ATTRIBUTES]
+        pairs = self.hot.join(merged(self.fact, own, COPIES), merged(self.customers, CUSTOMER_ATTRIBUTES, "times"))
+        return pairs.select(CUSTOMER, *FEATURES, LABEL, (F.col(COPIES) * F.col("times")).alias(COPIES))
 
 
-def fact_side(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_side(fact: DataFrame, customers: DataFrame, hot: HotKeys = NO_HOT_CUSTOMERS) -> DataFrame:
     """The feature table's columns that come from the fact, each row with its number of `copies` there.
 
     Statistics of single features can be read from the two sides, at a cost that stays linear even if
     one id has so many conflicting applications that the feature table itself is out of reach.
     """
-    return _with_copies(fact.drop(*CUSTOMER_ATTRIBUTES), customers)
+    return _with_copies(fact.drop(*CUSTOMER_ATTRIBUTES), customers, hot)
 
 
-def customer_side(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_side(fact: DataFrame, customers: DataFrame, hot: HotKeys = NO_HOT_CUSTOMERS) -> DataFrame:
     """The counterpart of `fact_side`, with the columns that come from the customer dimension."""
-    return _with_copies(customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES), fact)
+    return _with_copies(customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES), fact, hot)
 
 
-def _with_copies(side: DataFrame, other: DataFrame) -> DataFrame:
+def _with_copies(side: DataFrame, other: DataFrame, hot: HotKeys) -> DataFrame:
     """Only repeated ids are stored. They are usually few enough for the planner to broadcast."""
     partners = other.groupBy(CUSTOMER).agg(F.count("*").alias(COPIES))
     repeated = materialize(partners.where(F.col(COPIES) > 1), "repeated-ids")
-    return side.join(repeated, CUSTOMER, "left").fillna(1, [COPIES])
+    return hot.join(side, repeated, "left").fillna(1, [COPIES])

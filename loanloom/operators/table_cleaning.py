@@ -12,12 +12,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.columns import offset_columns
+from loanloom.functions.columns import column, offset_columns
+from loanloom.functions.numeric import as_number
 from loanloom.names import KEYS
 from loanloom.operators import cleaning
 from loanloom.operators.frames import conform, pad
-from loanloom.operators.imputation import Imputation, drop_sparse_columns, learn_imputation
-from loanloom.runtime import materialize
+from loanloom.operators.imputation import (
+    Imputation,
+    drop_sparse_columns,
+    learn_imputation,
+    store_counting_nulls,
+)
 from loanloom.specs import TableSpec
 
 
@@ -46,12 +51,20 @@ class CleanedTable:
 
 
 def standardize_source(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Lower-case the column names of a delivered table, and give known columns their types."""
+    """Lower-case the column names of a delivered table, and give known columns their types.
+
+    A value that does not fit its numeric column becomes null; `quality.check_source_types` counts those.
+    """
     delivered = {name.lower(): kind for name, kind in raw.dtypes}
     wanted = {name: spec.columns.get(name, kind) for name, kind in delivered.items()}
     if list(wanted.items()) == raw.dtypes:
         return raw
-    return conform(raw.toDF(*delivered), wanted)
+    converted = {
+        name: column(name).cast(kind) if kind == "string" else as_number(column(name), kind)
+        for name, kind in wanted.items()
+        if kind != delivered[name]
+    }
+    return raw.toDF(*delivered).withColumns(converted)
 
 
 def clean_table(
@@ -70,8 +83,8 @@ def clean_table(
         distinct = distinct.drop(*set(raw.columns).difference(columns, KEYS))
     if set(distinct.columns).issubset(KEYS):
         return CleanedTable(spec, distinct, Imputation({}, {}, ()))
-    distinct = materialize(distinct, f"distinct-{spec.name}")
-    return CleanedTable(spec, distinct, learn_imputation(distinct, for_later_rows=for_later_rows))
+    distinct, counted = store_counting_nulls(distinct, f"distinct-{spec.name}")
+    return CleanedTable(spec, distinct, learn_imputation(distinct, for_later_rows=for_later_rows, counted=counted))
 
 
 def clean_later_rows(rows: DataFrame, spec: TableSpec, imputation: Imputation) -> DataFrame:

@@ -12,7 +12,7 @@ from loanloom.operators import features, history, quality, star
 from loanloom.operators.frames import per_table, stack
 from loanloom.operators.history import SUMMARIES
 from loanloom.operators.table_cleaning import clean_table, cleaned_layout
-from loanloom.plans.portfolio import Portfolio, fact_table
+from loanloom.plans.portfolio import Portfolio
 from loanloom.plans.profiles import TABLES_WITH_DERIVED, TABLES_WITH_TEXT
 from loanloom.specs import CREDIT_CARD_BALANCE, SPECS, TableSpec
 
@@ -108,9 +108,9 @@ def check_join_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_gold_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the customer dimension, the fact and the feature table have one row per customer."""
-    applications, measures = Portfolio(spark, data_dir).applications_and_history()
-    customers, fact = star.dim_customer(applications), fact_table(applications, measures)
-    return gold_grain(customers, fact, star.ml_features(fact, customers))
+    inputs = Portfolio(spark, data_dir).feature_inputs()
+    unpaired = star.fact_side(inputs.fact, inputs.customers, inputs.hot)
+    return gold_grain(inputs.customers, inputs.fact, unpaired, star.COPIES)
 
 
 def expected_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -119,12 +119,14 @@ def expected_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     return counts.unionByName(quality.check_columns(df, spec.derived))
 
 
-def gold_grain(customers: DataFrame, fact: DataFrame, feature_table: DataFrame) -> DataFrame:
+def gold_grain(
+    customers: DataFrame, fact: DataFrame, feature_table: DataFrame, weight: str | None = None
+) -> DataFrame:
     """The three gold tables have one row per customer, and every feature row has its label."""
     checks = {
         "dim_customer": quality.check_gold_grain(customers),
         "risk_fact": quality.check_gold_grain(fact),
-        "ml_features": quality.check_gold_grain(feature_table, LABEL),
+        "ml_features": quality.check_gold_grain(feature_table, LABEL, weight),
     }
     return stack(checks, "table_name")
 

@@ -10,12 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.names import LABEL
+from loanloom.names import CUSTOMER, LABEL
 from loanloom.operators import history, risk, star
 from loanloom.operators.history import SUMMARIES
+from loanloom.operators.skew import HotKeys
+from loanloom.operators.star import FeatureInputs
 from loanloom.operators.table_cleaning import CleanedTable, clean_table, standardize_source
 from loanloom.runtime import map_concurrently, materialize, run_concurrently
-from loanloom.sources.files import Location, escape_glob
+from loanloom.sources.files import Location, current_files, escape_glob
 from loanloom.specs import SPECS
 
 
@@ -30,8 +32,8 @@ class Portfolio:
     data_dir: str
 
     def path(self, table: str) -> str:
-        candidates = (f"{self.data_dir}/{table}.parquet", f"{self.data_dir}/{table}")
-        return next((path for path in candidates if Location(self.spark, path).exists()), candidates[0])
+        named, plain = (Location(self.spark, f"{self.data_dir}/{table}{suffix}") for suffix in (".parquet", ""))
+        return str(named if named.exists() or not plain.exists() else current_files(plain))
 
     def has_table(self, table: str) -> bool:
         return Location(self.spark, self.path(table)).exists()
@@ -68,39 +70,51 @@ class Portfolio:
         )
 
     def profile(self) -> DataFrame:
-        return history.customer_profile(*self.applications_and_history())
+        """Every column that cleaning keeps of the applications, and their customers' history measures."""
+        cleaned, measures = run_concurrently(self.spark, lambda: self.cleaned("application"), self.history)
+        return history.customer_profile(cleaned.rows, measures, HotKeys.of(cleaned.rows, CUSTOMER))
 
     def fact_rows(self, columns: Iterable[str] = (), summaries: Sequence[str] = ()) -> DataFrame:
         """The rows of the fact table, with label, segments and only the named columns and summaries."""
         needed = (LABEL, *risk.SEGMENT_INPUTS, *columns)
         if summaries:
-            applications, measures = self.applications_and_history(needed, summaries)
-            profile = history.customer_profile(applications, measures)
-        else:
-            profile = applications = self.applications(needed)
-        return star.join_segments(profile, star.dim_customer_segment(applications))
+            return _fact_rows(*self.applications_and_history(needed, summaries))[0]
+        return _fact_rows(self.applications(needed))[0]
 
-    def fact_rows_and_customers(self, columns: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
+    def form_inputs(self, columns: Iterable[str] = ()) -> FeatureInputs:
         """`fact_rows` without any history, and the customer dimension."""
-        needed = (LABEL, *risk.SEGMENT_INPUTS, *star.DIMENSION_INPUTS, *columns)
-        return fact_rows_and_customers(self.applications(needed))
+        return form_inputs(self.applications((LABEL, *risk.SEGMENT_INPUTS, *star.DIMENSION_INPUTS, *columns)))
+
+    def feature_inputs(self) -> FeatureInputs:
+        return feature_inputs(*self.applications_and_history())
 
     def features(self) -> DataFrame:
         return feature_table(*self.applications_and_history())
 
 
-def fact_rows_and_customers(applications: DataFrame) -> tuple[DataFrame, DataFrame]:
+def form_inputs(applications: DataFrame) -> FeatureInputs:
     """The two inputs of the feature table, as far as cleaned applications alone determine them."""
-    fact_rows = star.join_segments(applications, star.dim_customer_segment(applications))
-    return fact_rows, star.dim_customer(applications)
+    fact_rows, hot = _fact_rows(applications)
+    return FeatureInputs(fact_rows, star.dim_customer(applications), hot)
+
+
+def feature_inputs(applications: DataFrame, measures: DataFrame) -> FeatureInputs:
+    """The risk fact and the customer dimension, from cleaned applications and their history measures."""
+    fact_rows, hot = _fact_rows(applications, measures)
+    return FeatureInputs(star.with_risk(fact_rows), star.dim_customer(applications), hot)
 
 
 def fact_table(applications: DataFrame, measures: DataFrame) -> DataFrame:
     """The risk fact, from cleaned applications and their customers' history measures."""
-    profile = history.customer_profile(applications, measures)
-    return star.risk_fact(profile, star.dim_customer_segment(applications))
+    return feature_inputs(applications, measures).fact
 
 
 def feature_table(applications: DataFrame, measures: DataFrame) -> DataFrame:
     """The model's input, from cleaned applications and their customers' history measures."""
-    return star.ml_features(fact_table(applications, measures), star.dim_customer(applications))
+    return feature_inputs(applications, measures).rows()
+
+
+def _fact_rows(applications: DataFrame, measures: DataFrame | None = None) -> tuple[DataFrame, HotKeys]:
+    hot = HotKeys.of(applications, CUSTOMER)
+    profile = applications if measures is None else history.customer_profile(applications, measures, hot)
+    return star.join_segments(profile, star.dim_customer_segment(applications), hot), hot

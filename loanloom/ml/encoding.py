@@ -5,17 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import column, numeric_columns, quoted, sql_double
-from loanloom.names import CUSTOMER, LABEL
+from loanloom.names import COPIES, CUSTOMER, LABEL
 from loanloom.operators.frames import small_frame, text_cells
 from loanloom.operators.order_statistics import medians
 from loanloom.operators.ranking import rank_within
+from loanloom.operators.skew import salted_join
 from loanloom.runtime import materialize, run_concurrently
 from loanloom.sources.files import Location
 
@@ -55,38 +57,33 @@ def feature_roles(
     return numeric_columns(features), texts
 
 
-def learn_numbers(df: DataFrame, columns: Sequence[str]) -> list[NumericFeature]:
-    """Each column's exact median, and its mean and population deviation once filled with that."""
+def learn_numbers(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> list[NumericFeature]:
+    """Each column's exact median, and its mean and population deviation once filled with that.
+
+    With `weight`, a row counts that often. Values are measured from the median, which lies within one
+    deviation of the mean, so the variance loses no precision to cancellation.
+    """
     if not columns:
         return []
-    values = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in columns)
+    middle = medians(df, columns, weight)
+    gaps = ", ".join(f"nanvl(double({quoted(name)}), NULL) - {sql_double(middle.get(name))}" for name in columns)
     measured = (
-        df.selectExpr(f"posexplode(array({values})) AS (place, value)")
+        df.selectExpr(f"posexplode(array({gaps})) AS (place, gap)", f"{weight or 1} AS times")
         .groupBy("place")
         .agg(
-            F.count("value").alias("known"),
-            F.count_if(F.isnull("value")).alias("missing"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            (F.min("value") == F.max("value")).alias("constant"),
+            F.expr("sum(if(gap IS NULL, times, 0))"),
+            F.expr("sum(times * gap) / sum(times)"),
+            F.expr("sum(times * gap * gap) / sum(times)"),
         )
     )
-    one_per_column, middle = run_concurrently(df.sparkSession, measured.collect, lambda: medians(df, columns))
-    moments = {columns[row.place]: row for row in one_per_column}
-    return [_after_filling(name, moments.get(name), middle.get(name)) for name in columns]
+    moments = {columns[place]: own for place, *own in measured.collect()}
 
+    def learned(name: str, missing: int = 0, gap: float = 0.0, square: float = 0.0) -> NumericFeature:
+        if name not in middle:
+            return NumericFeature(name, missing)
+        return NumericFeature(name, missing, middle[name], middle[name] + gap, math.sqrt(square - gap**2) or 1.0)
 
-def _after_filling(name: str, moments: Row | None, median: float | None) -> NumericFeature:
-    """Pool the known values with the filled ones, which saves a second pass over the table."""
-    if median is None:
-        return NumericFeature(name, moments.missing if moments else 0)
-    if moments.constant:
-        return NumericFeature(name, moments.missing, median, median, 1.0)
-    filled = moments.missing / (moments.known + moments.missing)
-    gap = median - moments.mean
-    variance = (1 - filled) * (moments.variance + filled * gap * gap)
-    mean = moments.mean + filled * gap
-    return NumericFeature(name, moments.missing, median, mean, math.sqrt(variance) or 1.0)
+    return [learned(name, *moments.get(name, ())) for name in columns]
 
 
 def numbers_report(spark: SparkSession, numbers: Sequence[NumericFeature]) -> DataFrame:
@@ -119,9 +116,9 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     )
 
 
-def learn_texts(df: DataFrame, columns: Sequence[str]) -> tuple[list[TextFeature], DataFrame]:
-    """A bounded summary of each column, and their whole `vocabulary`, which stays a table."""
-    whole = materialize(vocabulary(category_counts(df, columns)), "vocabulary")
+def learn_texts(counts: DataFrame, columns: Sequence[str]) -> tuple[list[TextFeature], DataFrame]:
+    """From `category_counts`, a bounded summary of each column and their whole `vocabulary`, which stays a table."""
+    whole = materialize(vocabulary(counts), "vocabulary")
     first_few = F.when(F.col("category_index") < INLINE_CATEGORIES, F.col("category"))
     one_per_column = whole.groupBy("feature").agg(
         F.count("*"),
@@ -143,13 +140,24 @@ class Encoding:
     @classmethod
     def fit(cls, train: DataFrame, exclude: Collection[str] = (CUSTOMER, LABEL)) -> Encoding:
         """Learn from every feature of `train`, which is read a few times and so is best stored."""
-        numeric, categorical = feature_roles(train, exclude)
-        numbers, (texts, categories) = run_concurrently(
-            train.sparkSession,
-            lambda: learn_numbers(train, sorted(numeric)),
-            lambda: learn_texts(train, categorical),
+        return cls._fit([train.drop(*exclude)], weight=None)
+
+    @classmethod
+    def fit_sides(cls, sides: Sequence[DataFrame]) -> Encoding:
+        """Learn from a table that is given as `sides`: each has some of its features, and `copies` of each row."""
+        stored = run_concurrently(sides[0].sparkSession, *(partial(materialize, side, "side") for side in sides))
+        return cls._fit(stored, COPIES)
+
+    @classmethod
+    def _fit(cls, sides: Sequence[DataFrame], weight: str | None) -> Encoding:
+        roles = [(side, *feature_roles(side, [weight] if weight else [])) for side in sides]
+        counts = reduce(DataFrame.union, (category_counts(side, texts, weight) for side, _, texts in roles))
+        (texts, categories), *numbers = run_concurrently(
+            counts.sparkSession,
+            lambda: learn_texts(counts, [name for *_, texts in roles for name in texts]),
+            *(partial(learn_numbers, side, numeric, weight) for side, numeric, _ in roles),
         )
-        return cls(numbers, texts, categories)
+        return cls(sorted(number for of_side in numbers for number in of_side), texts, categories)
 
     def impute_features(self, df: DataFrame) -> DataFrame:
         """Fill numbers with their median and text with its commonest category."""
@@ -180,9 +188,9 @@ class Encoding:
                 inline[text.name] = (place - 1).cast("int")
             else:
                 own = self.vocabulary.where(F.col("feature") == text.name)
-                indices = own.select(F.col("category").alias(text.name), "category_index")
-                df = df.join(indices, text.name, "left").drop(text.name)
-                df = df.withColumnRenamed("category_index", text.name)
+                own = own.select("category", "category_index", "row_count").toDF(text.name, "_index", "count")
+                df = salted_join(df, own.drop("count"), [text.name], list(map(column, layout)), "left", own)
+                df = df.drop(text.name).withColumnRenamed("_index", text.name)
         return df.withColumns(inline).selectExpr(*map(quoted, layout))
 
     def one_hot(self, indexed: DataFrame) -> DataFrame:

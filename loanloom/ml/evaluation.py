@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import ratio
+from loanloom.functions.numeric import ratio, total
 from loanloom.names import LABEL, PROBABILITY
 from loanloom.operators.frames import small_frame, stack, to_ddl
 
@@ -28,14 +28,17 @@ RATES = ("accuracy_percent", "precision_percent", "recall_percent", "f1_percent"
 AUC = "roc_auc_percent"
 
 
-def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The confusion matrix with accuracy, precision, recall and F1; a zero denominator gives 0."""
-    counts = scored.groupBy(*by).agg(
-        *(
-            F.count_if((F.col(LABEL) == actual) & (F.col(PREDICTED) == predicted)).alias(cell)
-            for cell, (actual, predicted) in CELLS.items()
-        )
-    )
+def classification_metrics(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """The confusion matrix with accuracy, precision, recall and F1; a zero denominator gives 0.
+
+    With `weight`, a row counts that many times.
+    """
+
+    def rows_in(actual: int, predicted: int) -> Column:
+        matches = (F.col(LABEL) == actual) & (F.col(PREDICTED) == predicted)
+        return total(F.when(matches, F.col(weight) if weight else 1))
+
+    counts = scored.groupBy(*by).agg(*(rows_in(*classes).alias(cell) for cell, classes in CELLS.items()))
     tn, fp, fn, tp = map(F.col, CELLS)
     shares = ((tp + tn, tp + tn + fp + fn), (tp, tp + fp), (tp, tp + fn), (2 * tp, 2 * tp + fp + fn))
     return counts.withColumns(
@@ -51,6 +54,23 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     )
 
 
+def cutoff_table(scored: DataFrame) -> DataFrame:
+    """For each cut-off from 0 to 100 percent, what flagging every row with a probability above it would do.
+
+    Rows are counted by the highest cut-off that they pass, so only those counts meet the 101 cut-offs.
+    """
+    probability, near = F.col(PROBABILITY), F.floor(F.col(PROBABILITY) * 100)
+    highest = near - 1 + sum((probability > (near + step) / 100).cast("int") for step in (0, 1))
+    counts = scored.groupBy(LABEL, highest.alias("highest")).count()
+    at_least_one = counts.union(small_frame(scored.sparkSession, [(0, 0, 0)], "a int, b long, c long"))
+    judged = at_least_one.withColumn("cutoff_percent", F.explode(F.sequence(F.lit(0), F.lit(100))))
+    judged = judged.withColumn(PREDICTED, (F.col("highest") >= F.col("cutoff_percent")).cast("int"))
+    tn, fp, fn, tp = map(F.col, CELLS)
+    flagged = ratio(100.0 * (tp + fp), tn + fp + fn + tp, default=0.0).alias("flagged_percent")
+    metrics = classification_metrics(judged, ["cutoff_percent"], weight="count")
+    return metrics.select("cutoff_percent", *CELLS, flagged, *RATES[1:])
+
+
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILITY) -> DataFrame:
     """The percentage of (defaulted, repaid) pairs in which the default scores higher, ties as half.
 
@@ -91,6 +111,24 @@ def _exact(count: Column) -> Column:
     return count.cast("decimal(14, 0)")
 
 
+def outcomes_by(scored: DataFrame, cohort: str) -> DataFrame:
+    """Per cohort: its customers, those whose outcome is known, and how well the model foresaw theirs."""
+    sizes = scored.groupBy(cohort).agg(
+        F.count("*").alias("customer_count"),
+        F.count(LABEL).alias("outcome_count"),
+        F.count_if(F.col(LABEL) == 1).alias("default_count"),
+        F.avg(F.when(F.isnotnull(LABEL), F.col(PROBABILITY))).alias("mean_probability"),
+    )
+    catches = classification_metrics(scored, [cohort]).selectExpr(
+        cohort,
+        "true_positives + false_positives AS high_risk_count",
+        "true_positives AS caught_count",
+        "precision_percent",
+        "recall_percent",
+    )
+    return sizes.join(catches, cohort).join(roc_auc(scored, [cohort]).select(cohort, AUC), cohort, "left")
+
+
 def for_each_of(names: Sequence[str], results: DataFrame, key: str) -> DataFrame:
     """One row of `results` per name, with its `place` in `names`. A name without rows counts zeros."""
     places = small_frame(results.sparkSession, enumerate(names), f"place int, {key} string")

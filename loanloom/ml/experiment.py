@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.columns import column
 from loanloom.ml import evaluation
 from loanloom.ml.encoding import VECTOR, Encoding
 from loanloom.ml.logistic import fit_logistic
 from loanloom.ml.registry import Scorer
 from loanloom.ml.scoring import RiskModel, score_applications
 from loanloom.ml.split import FOLD, stratified_split
-from loanloom.ml.training import TrainingRows
+from loanloom.ml.training import ROW_HASH, TrainingRows
 from loanloom.ml.trees import fit_forest, fit_tree
 from loanloom.ml.tuning import Search, tune_logistic, tune_tree
-from loanloom.names import CUSTOMER, LABEL, SEGMENTS
+from loanloom.names import COPIES, CUSTOMER, LABEL, SEGMENTS
+from loanloom.operators.star import FeatureInputs
 from loanloom.runtime import map_concurrently, materialize, run_concurrently, spread
 
 TUNED_LOGISTIC = "Tuned Logistic Regression"
@@ -25,17 +27,23 @@ TUNED_TREE = "Tuned Decision Tree"
 FOREST = "Random Forest"
 
 
-def fit_on_all_rows(features: DataFrame) -> Scorer:
+def fit_on_all_rows(inputs: FeatureInputs) -> Scorer:
     """The class-balanced logistic model for scoring new applications, with nobody held out."""
-    rows = materialize(features, "features")
-    encoding = Encoding.fit(rows)
-    encoded = materialize(encoding.transform(spread(rows, CUSTOMER)).select(LABEL, VECTOR), "encoded")
-    model, split = run_concurrently(
-        rows.sparkSession,
-        lambda: fit_logistic(TrainingRows.of(encoded)),
-        lambda: stratified_split(rows, test_share=0.0),
+    spark = inputs.fact.sparkSession
+    encoding, rows, split = run_concurrently(
+        spark,
+        lambda: Encoding.fit_sides(inputs.sides()),
+        lambda: materialize(inputs.merged_rows(), "features"),
+        lambda: stratified_split(inputs.fact, test_share=0.0),
     )
-    return Scorer(encoding, model, split)
+    return Scorer(encoding, fit_logistic(TrainingRows.of(_encoded(rows, encoding, LABEL, COPIES))), split)
+
+
+def _encoded(rows: DataFrame, encoding: Encoding, *kept: str) -> DataFrame:
+    """Store each row's vector and hash. Sums vary in their last bits with row order, so those are not hashed."""
+    stable = (column(name).cast("float") if kind == "double" else column(name) for name, kind in rows.dtypes)
+    hashed = spread(rows.withColumn(ROW_HASH, F.xxhash64(*stable)), ROW_HASH)
+    return materialize(encoding.transform(hashed).select(*kept, ROW_HASH, VECTOR), "encoded")
 
 
 @dataclass(frozen=True)
@@ -58,13 +66,24 @@ class Experiment:
         """Divide and encode `features`, by their own stratified split unless one is given."""
         if split is None:
             split = materialize(stratified_split(features), "split")
-        rows = materialize(features.join(split.select(CUSTOMER, FOLD), CUSTOMER), "divided")
+        return cls._of_divided(features.join(split.select(CUSTOMER, FOLD), CUSTOMER), split)
+
+    @classmethod
+    def of_inputs(cls, inputs: FeatureInputs, split: DataFrame | None = None) -> Experiment:
+        """`prepare` for a feature table that is yet to be built. Rows get their fold before they multiply."""
+        if split is None:
+            split = materialize(stratified_split(inputs.fact), "split")
+        divided = replace(inputs, fact=inputs.hot.join(inputs.fact, split.select(CUSTOMER, FOLD)))
+        return cls._of_divided(divided.rows(FOLD), split)
+
+    @classmethod
+    def _of_divided(cls, features: DataFrame, split: DataFrame) -> Experiment:
+        rows = materialize(features, "divided")
         is_training = F.isnotnull(FOLD)
         encoding = Encoding.fit(rows.where(is_training), exclude=(CUSTOMER, LABEL, FOLD))
-        kept = (CUSTOMER, LABEL, FOLD, *SEGMENTS.values(), VECTOR)
-        encoded = materialize(encoding.transform(spread(rows, CUSTOMER)).select(*kept), "encoded")
+        encoded = _encoded(rows, encoding, CUSTOMER, LABEL, FOLD, *SEGMENTS.values())
         training = TrainingRows.of(encoded.where(is_training))
-        return cls(rows, split, encoding, training, encoded.where(~is_training).drop(FOLD))
+        return cls(rows, split, encoding, training, encoded.where(~is_training).drop(FOLD, ROW_HASH))
 
     @property
     def spark(self) -> SparkSession:

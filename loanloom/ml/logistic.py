@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +15,12 @@ from pyspark.sql import functions as F
 from loanloom.ml import newton
 from loanloom.ml.encoding import VECTOR
 from loanloom.ml.scoring import RiskModel
-from loanloom.ml.training import BALANCED, WEIGHT, TrainingRows
-from loanloom.names import LABEL, PROBABILITY
-from loanloom.runtime import map_concurrently
+from loanloom.ml.training import BALANCED, TrainingRows
+from loanloom.names import PROBABILITY
 from loanloom.sources.files import Location
 
 MAX_ITERATIONS = 1000
 
-# The cost of a Newton pass grows with the square of the width. Wider vectors go to MLlib's L-BFGS.
-NEWTON_MAX_WIDTH = 512
-
 
 class LogisticFit(NamedTuple):
     """The settings of one fit, and the fold it leaves out, if any."""
@@ -80,9 +75,7 @@ def fit_logistic(
 def fit_together(
     training: TrainingRows, fits: Sequence[LogisticFit], near: LogisticModel | None = None
 ) -> dict[LogisticFit, LogisticModel]:
-    """Fit several models, sharing the passes over the rows where the width allows."""
-    if training.width > NEWTON_MAX_WIDTH:
-        return map_concurrently(training.rows.sparkSession, lambda fit: _fit_wide(training, fit), fits)
+    """Fit several models, sharing the passes over the rows."""
 
     def problem(fit: LogisticFit) -> newton.Problem:
         repaid, defaulted = _class_totals(training, fit)
@@ -91,26 +84,13 @@ def fit_together(
         weights = training.class_weights(fit.class_weight, fit.without_fold)
         return newton.Problem(1 / fit.c, weights, fit.without_fold, start)
 
-    solutions = newton.solve(training.rows, [problem(fit) for fit in fits], MAX_ITERATIONS)
+    solutions = newton.solve(training.rows, training.usage, [problem(fit) for fit in fits], MAX_ITERATIONS)
     return {
         fit: LogisticModel(fit.c, fit.class_weight, solution[:-1].tolist(), float(solution[-1]))
         for fit, solution in zip(fits, solutions)
     }
 
 
-def _fit_wide(training: TrainingRows, fit: LogisticFit) -> LogisticModel:
-    """MLlib penalizes against the mean loss where C goes with the sum, hence the total weight."""
-    fitted = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        regParam=1 / (fit.c * sum(_class_totals(training, fit))),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    ).fit(training.weighted(fit.class_weight, fit.without_fold))
-    return LogisticModel(fit.c, fit.class_weight, fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-
 def _class_totals(training: TrainingRows, fit: LogisticFit) -> list[float]:
     weights = training.class_weights(fit.class_weight, fit.without_fold)
     return [weight * size for weight, size in zip(weights, training.class_sizes(fit.without_fold))]

@@ -2,8 +2,11 @@
 
 Lending features are strongly collinear, so MLlib's L-BFGS needs hundreds of passes over the table for
 each fit. Newton's method needs six to ten, and one pass serves every candidate and fold of a search.
-Tasks sum the loss and its derivatives over their own rows, and those sums are added up on the cluster.
-Only one sum per problem comes back, whose size depends on the number of features alone.
+Tasks sum the loss and its derivatives over their own sparse rows, and those sums are added up on the cluster.
+
+The whole Hessian is never formed. A pass gives its block for the most used features, its diagonal for the
+others, and its products with the latest steps; a BFGS update with those products corrects for the rest.
+So what comes back per problem grows only in proportion to the number of features.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loanloom.ml.encoding import VECTOR
 from loanloom.ml.split import FOLD
-from loanloom.names import LABEL
+from loanloom.names import COPIES, LABEL
 
 # A fit ends when the next step promises to lower its objective by less than this share.
 TOLERANCE = 1e-7
@@ -31,6 +34,10 @@ TOLERANCE = 1e-7
 FIRST_DAMPING = 0.5
 DAMPING_DECAY = 0.3
 
+# The most features in the Hessian's block, and the most earlier steps that it is multiplied with.
+BLOCK_FEATURES = 160
+REMEMBERED_STEPS = 8
+
 # No task adds up the sums of more tasks than this.
 FAN_IN = 64
 
@@ -45,77 +52,113 @@ class Problem:
     start: Sequence[float]
 
 
-def solve(rows: DataFrame, problems: Sequence[Problem], max_iterations: int) -> list[np.ndarray]:
-    """Each problem's coefficients, followed by its intercept, which is not penalized."""
-    descents = [_Descent(problem) for problem in problems]
-    dense = rows.select(vector_to_array(VECTOR), LABEL, FOLD)
-    tasks = min(dense.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism) or 1
+def solve(rows: DataFrame, usage: np.ndarray, problems: Sequence[Problem], max_iterations: int) -> list[np.ndarray]:
+    """Each problem's coefficients, followed by its intercept, which is not penalized.
+
+    `usage` tells in how many rows each feature is not zero.
+    """
+    block = np.append(np.argsort(-usage, kind="stable")[:BLOCK_FEATURES], len(usage))
+    descents = [_Descent(problem, block) for problem in problems]
+    vector = F.unwrap_udt(VECTOR)
+    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    sparse = rows.select(indices.alias("indices"), vector["values"].alias("values"), LABEL, FOLD, COPIES)
+    tasks = sparse.rdd.getNumPartitions()
     for _ in range(max_iterations):
         active = [descent for descent in descents if not descent.finished]
         if not active:
             break
-        for descent, sums in zip(active, _add_up(_task_sums(dense.coalesce(tasks), active), tasks)):
+        for descent, sums in zip(active, _add_up(_task_sums(sparse, block, active), tasks)):
             descent.advance(sums)
     return [descent.trial if descent.finished else descent.best for descent in descents]
 
 
 class _Descent:
-    """One problem's best point so far, and the trial point that the next pass evaluates."""
+    """One problem's best point so far, the trial point that the next pass evaluates, and its latest steps."""
 
-    def __init__(self, problem: Problem):
-        self.problem = problem
+    def __init__(self, problem: Problem, block: np.ndarray):
+        self.problem, self.block = problem, block
         self.best = self.trial = np.array(problem.start, dtype=float)
+        self.ridge = np.append(np.full(len(self.trial) - 1, problem.penalty), 0.0)
+        self.steps = np.zeros((0, len(self.trial)))
         self.objective = math.inf
         self.damping = FIRST_DAMPING
         self.finished = False
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step from the trial point, or back half way to the best if it was worse."""
-        size = len(self.trial)
-        ridge = np.append(np.full(size - 1, self.problem.penalty), 0.0)
-        objective = sums[0] + ridge @ self.trial**2 / 2
+        objective = sums[0] + self.ridge @ self.trial**2 / 2
         if objective > self.objective:
             self.trial = (self.best + self.trial) / 2
             return
-        gradient = sums[1 : size + 1] + ridge * self.trial
-        hessian = np.zeros((size, size))
-        hessian[np.triu_indices(size)] = sums[size + 1 :]
-        step = np.linalg.solve(hessian + np.triu(hessian, 1).T + np.diag(ridge), gradient)
+        vectors, upper_half = np.split(sums[1:], [(2 + len(self.steps)) * len(self.trial)])
+        diagonal, slope, *products = vectors.reshape(-1, len(self.trial))
+        gradient = slope + self.ridge * self.trial
+        step = self._divide_by_hessian(gradient, diagonal, upper_half, products)
         self.best, self.objective = self.trial, objective
         self.trial = self.best - step
+        self.steps = np.vstack([step, self.steps])[:REMEMBERED_STEPS]
         self.damping *= DAMPING_DECAY
         self.finished = gradient @ step / 2 <= TOLERANCE * objective
 
-
-def _task_sums(dense: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
-    """Per task and problem: the loss, its gradient and the upper half of its Hessian, end to end."""
-    points = np.array([descent.trial for descent in descents])
-    weights = np.array([descent.problem.class_weights for descent in descents])
-    left_out = [descent.problem.without_fold for descent in descents]
-    damping = [descent.damping for descent in descents]
-    count, size = points.shape
+    def _divide_by_hessian(
+        self, gradient: np.ndarray, diagonal: np.ndarray, upper_half: np.ndarray, products: list[np.ndarray]
+    ) -> np.ndarray:
+        """The two loops of L-BFGS around a solve with block and diagonal. Where those are exact, so is this."""
+        pairs = [(step, product + self.ridge * step) for step, product in zip(self.steps, products)]
+        rest, shares = gradient, []
+        for step, product in pairs:
+            shares.append(step @ rest / (step @ product))
+            rest = rest - shares[-1] * product
+        hessian = np.diag(self.ridge[self.block])
+        hessian[np.triu_indices_from(hessian)] += upper_half
+        result = rest / (diagonal + self.problem.penalty)
+        result[self.block] = np.linalg.solve(hessian + np.triu(hessian, 1).T, rest[self.block])
+        for (step, product), share in zip(reversed(pairs), reversed(shares)):
+            result += (share - product @ result / (step @ product)) * step
+        return result
+
+
+def _task_sums(sparse: DataFrame, block: np.ndarray, descents: Sequence[_Descent]) -> DataFrame:
+    """Per task and problem, end to end: loss, Hessian diagonal, gradient, Hessian products, half of the block."""
+    settings = [
+        (np.vstack([d.trial, d.steps]), np.array(d.problem.class_weights), d.problem.without_fold, d.damping)
+        for d in descents
+    ]
+    size = len(descents[0].trial)
+    place_in_block = np.full(size, -1)
+    place_in_block[block] = np.arange(len(block))
+
+    def sum_batch(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        feature, value = (lists.flatten().to_numpy() for lists in batch.columns[:2])
+        y, folds, copies = (values.to_numpy() for values in batch.columns[2:])
+        row, place = np.repeat(np.arange(len(y)), batch[0].value_lengths()), place_in_block[feature]
+        dense, inside = np.zeros((len(y), len(block))), place >= 0
+        dense[row[inside], place[inside]], dense[:, -1] = value[inside], 1.0
+        row, feature, value = row[~inside], feature[~inside], value[~inside]
+        upper = np.triu_indices(len(block))
+        for vectors, class_weights, left_out, damping in settings:
+            by_row = vectors[:, block] @ dense.T + [np.bincount(row, value * v[feature], len(y)) for v in vectors]
+            log_odds, used = by_row[0], folds != left_out
+            weight, softplus = class_weights[y] * copies * used, np.logaddexp(0.0, log_odds)
+            p = np.exp(log_odds - softplus)
+            curvature = weight * np.maximum(p * (1 - p), damping * np.abs(p - y))
+            pulls = np.vstack([weight * (p - y), curvature * by_row[1:]])
+            by_feature = np.array([np.bincount(feature, value * pull[row], size) for pull in pulls], float)
+            by_feature[:, block] = pulls @ dense
+            diagonal = np.bincount(feature, value**2 * curvature[row], size)
+            scaled = dense[used] * np.sqrt(curvature[used])[:, None]
+            loss = weight @ (softplus - y * log_odds)
+            yield np.concatenate([[loss], diagonal, by_feature.ravel(), (scaled.T @ scaled)[upper]])
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper = np.triu_indices(size)
-        sums = np.zeros((count, 1 + size + len(upper[0])))
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            features = batch[0].flatten().to_numpy().reshape(len(batch), size - 1)
-            design = np.column_stack([features, np.ones(len(batch))])
-            labels, folds = batch[1].to_numpy(), batch[2].to_numpy()
-            subsets = {fold: (design[folds != fold], labels[folds != fold]) for fold in set(left_out)}
-            for problem, point in enumerate(points):
-                x, y = subsets[left_out[problem]]
-                weight, log_odds = weights[problem, y], x @ point
-                softplus = np.logaddexp(0.0, log_odds)
-                p = np.exp(log_odds - softplus)
-                curvature = np.maximum(p * (1 - p), damping[problem] * np.abs(p - y))
-                scaled = x * np.sqrt(weight * curvature)[:, None]
-                sums[problem, 0] += weight @ (softplus - y * log_odds)
-                sums[problem, 1 : size + 1] += (weight * (p - y)) @ x
-                sums[problem, size + 1 :] += (scaled.T @ scaled)[upper]
-        yield pa.record_batch({"problem": pa.array(range(count), pa.int32()), "sums": list(sums)})
-
-    return dense.mapInArrow(sum_rows, "problem int, sums array<double>")
+            for problem, own in enumerate(sum_batch(batch)):
+                sums[problem] = sums.get(problem, 0) + own
+        if sums:
+            yield pa.record_batch({"problem": pa.array(sums, pa.int32()), "sums": list(sums.values())})
+
+    return sparse.mapInArrow(sum_rows, "problem int, sums array<double>")
 
 
 def _add_up(task_sums: DataFrame, tasks: int) -> np.ndarray:

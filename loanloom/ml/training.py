@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
+import numpy as np
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.ml.encoding import VECTOR
 from loanloom.ml.split import FOLD
-from loanloom.names import LABEL
+from loanloom.names import COPIES, LABEL
 
 WEIGHT = "class_weight"
 BALANCED = "balanced"
 UNWEIGHTED = "none"
 
+# Trees draw their samples by partition and position. So training rows are always dealt and sorted by a
+# hash, into a number of partitions that depends on nothing but how many rows there are.
+ROW_HASH = "row_hash"
+ROWS_PER_PARTITION = 250_000
+FEWEST_PARTITIONS = 8
+
 
 def balanced_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Add `class_weight`, which sums to the same in every class and to the row count overall."""
@@ -34,29 +42,32 @@ def _balanced(class_sizes: list[int]) -> list[float]:
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """Encoded rows to learn from, with their number in each fold and class.
+    """Encoded rows to learn from, their number in each fold and class, and how many use each feature.
 
     Methods that take `without_fold` describe what is left when that fold is set aside.
     """
 
     rows: DataFrame
     sizes: Mapping[tuple[int, int], int]
+    usage: np.ndarray
 
     @classmethod
     def of(cls, encoded: DataFrame) -> TrainingRows:
-        """The labelled rows of `encoded`. Without a `fold` column they all form one fold."""
-        fold = F.col(FOLD) if FOLD in encoded.columns else F.lit(0).alias(FOLD)
-        rows = encoded.where(F.isnotnull(LABEL)).select(VECTOR, LABEL, fold)
-        counted = rows.groupBy(FOLD, LABEL).count().collect()
-        training = cls(rows, {(fold, label): size for fold, label, size in counted})
+        """The labelled rows of `encoded`. By default they form one fold, count once and are hashed whole."""
+        defaults = {FOLD: F.lit(0), COPIES: F.lit(1), ROW_HASH: F.xxhash64(VECTOR, LABEL)}
+        lacking = {name: default for name, default in defaults.items() if name not in encoded.columns}
+        rows = encoded.where(F.isnotnull(LABEL)).withColumns(lacking).select(VECTOR, LABEL, *defaults)
+        counted = rows.groupBy(FOLD, LABEL).agg(F.sum(COPIES), Summarizer.numNonZeros(F.col(VECTOR))).collect()
+        sizes = {(fold, label): size for fold, label, size, _ in counted}
+        training = cls(rows, sizes, sum(usage.toArray() for *_, usage in counted))
         if not all(training.class_sizes()):
             raise ValueError("Training needs both defaulted and repaid applications")
         return training
 
-    @cached_property
+    @property
     def width(self) -> int:
         """The number of encoded features."""
-        return self.rows.first()[VECTOR].size
+        return len(self.usage)
 
     def class_sizes(self, without_fold: int | None = None) -> list[int]:
         """The numbers of repaid and of defaulted rows."""
@@ -72,10 +83,12 @@ class TrainingRows:
         raise ValueError(f"class_weight must be {BALANCED!r} or {UNWEIGHTED!r}, not {class_weight!r}")
 
     def weighted(self, class_weight: str, without_fold: int | None = None) -> DataFrame:
-        """The rows with their weight in `class_weight`."""
+        """The rows with their weight in `class_weight`, laid out the same however they were stored."""
         repaid, defaulted = self.class_weights(class_weight, without_fold)
         rows = self.rows if without_fold is None else self.rows.where(F.col(FOLD) != without_fold)
-        return rows.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, defaulted).otherwise(repaid))
+        partitions = max(FEWEST_PARTITIONS, math.ceil(sum(self.class_sizes(without_fold)) / ROWS_PER_PARTITION))
+        ordered = rows.repartition(partitions, ROW_HASH).sortWithinPartitions(ROW_HASH)
+        return ordered.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, defaulted).otherwise(repaid) * F.col(COPIES))
 
     def in_fold(self, fold: int) -> DataFrame:
         return self.rows.where(F.col(FOLD) == fold)

@@ -30,10 +30,8 @@ from loanloom.operators.frames import small_frame
 from loanloom.runtime import scratch_path
 from loanloom.sources.files import Location
 
-# How many thresholds are tried for each numeric feature. With few, a lone tree depends noticeably on
-# which ones were drawn. A pass costs nodes times thresholds, so forests and searches make do with few.
-FINE_BINS = 256
-COARSE_BINS = 32
+# How many thresholds are tried for each numeric feature: in a lone tree, in a search and in a forest alike.
+THRESHOLDS = 32
 
 _SHARE = "_default_share"
 _LEAF = "_leaf"
@@ -153,7 +151,7 @@ def fit_tree(
     limits: TreeLimits = TreeLimits(),
     class_weight: str = BALANCED,
     without_fold: int | None = None,
-    max_bins: int = FINE_BINS,
+    max_bins: int = THRESHOLDS,
 ) -> TreeModel:
     """Grow one tree on the training rows, or on those outside a fold."""
     spark = training.rows.sparkSession
@@ -166,7 +164,7 @@ def fit_tree(
 
 
 def fit_forest(
-    training: TrainingRows, trees: int = 100, max_depth: int = 10, max_bins: int = COARSE_BINS
+    training: TrainingRows, trees: int = 100, max_depth: int = 10, max_bins: int = THRESHOLDS
 ) -> ForestModel:
     """Grow class-balanced trees on bootstrap samples, each split among a random root of the features."""
     estimator = RandomForestRegressor(

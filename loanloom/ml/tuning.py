@@ -16,7 +16,7 @@ from loanloom.ml.logistic import LogisticFit, fit_logistic, fit_together
 from loanloom.ml.scoring import RiskModel
 from loanloom.ml.split import FOLD, FOLDS
 from loanloom.ml.training import BALANCED, UNWEIGHTED, TrainingRows
-from loanloom.ml.trees import COARSE_BINS, TreeLimits, fit_tree
+from loanloom.ml.trees import THRESHOLDS, TreeLimits, fit_tree
 from loanloom.names import LABEL, PROBABILITY
 from loanloom.operators.frames import small_frame
 from loanloom.runtime import map_concurrently
@@ -71,7 +71,7 @@ def tune_tree(
     min_split_rows: Sequence[int] = MIN_SPLIT_ROWS,
     class_weights: Sequence[str] = CLASS_WEIGHTS,
     folds: int = FOLDS,
-    max_bins: int = COARSE_BINS,
+    max_bins: int = THRESHOLDS,
 ) -> Search:
     """Search depth, smallest splittable node and class weighting.
 

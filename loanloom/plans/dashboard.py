@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.ml import evaluation
 from loanloom.ml.registry import ModelRegistry
 from loanloom.names import CUSTOMER, LABEL
 from loanloom.operators import marts, profiling, risk, star
-from loanloom.operators.frames import sorted_report
+from loanloom.operators.frames import pad, sorted_report
 from loanloom.plans.gold import FACT, FEATURES
 from loanloom.plans.modelling import PREDICTIONS
 from loanloom.plans.portfolio import Portfolio
 from loanloom.sources.warehouse import Warehouse
+from loanloom.specs import APPLICATION
 
 
 def store_dashboard(warehouse: Warehouse) -> DataFrame:
@@ -24,7 +26,7 @@ def store_dashboard(warehouse: Warehouse) -> DataFrame:
     Reads only the stored gold and model layers. The dashboard's remaining tiles are tables of those
     layers as they stand: `segment_risk`, `contract_type_risk` and `feature_importance`.
     """
-    fact = warehouse.gold.read_table(FACT)
+    fact = pad(warehouse.gold.read_table(FACT), APPLICATION.cleaned_columns)
     predictions = warehouse.model.read_table(PREDICTIONS)
     scorer = ModelRegistry(warehouse).load()
     unseen_customers = scorer.split.where("split_name = 'test'")
@@ -36,6 +38,7 @@ def store_dashboard(warehouse: Warehouse) -> DataFrame:
         "risk_flag_patterns": marts.risk_flag_patterns(fact),
         "attribute_risk": marts.attribute_risk(fact, warehouse.gold.read_table("dim_customer")),
         "prediction_summary": marts.prediction_summary(predictions),
+        "cutoff_table": evaluation.cutoff_table(predictions.withColumnRenamed("actual_target", LABEL)),
         "high_risk_applications": marts.high_risk_applications(predictions, fact),
         "predicted_risk_by_segment": marts.predicted_risk_by_segment(scorer.score(held_out)),
     }
@@ -64,12 +67,14 @@ def risk_flag_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer attributes go with a higher default rate than the portfolio's."""
-    return marts.attribute_risk(*Portfolio(spark, data_dir).fact_rows_and_customers())
+    inputs = Portfolio(spark, data_dir).form_inputs()
+    return marts.attribute_risk(inputs.fact, inputs.customers)
 
 
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of defaulted and repaid applications in the feature table."""
-    rows = star.fact_side(*Portfolio(spark, data_dir).fact_rows_and_customers())
+    inputs = Portfolio(spark, data_dir).form_inputs()
+    rows = star.fact_side(inputs.fact, inputs.customers, inputs.hot)
     return sorted_report(marts.target_distribution(rows, weight=star.COPIES), LABEL)
 
 

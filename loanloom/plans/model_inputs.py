@@ -14,7 +14,7 @@ from loanloom.operators import star
 from loanloom.operators.cleaning import dedup_rows
 from loanloom.operators.frames import pack_numbers
 from loanloom.plans.portfolio import Portfolio
-from loanloom.runtime import materialize
+from loanloom.runtime import frees_scratch, map_concurrently, materialize
 from loanloom.sources.warehouse import Warehouse
 
 # Scores from 0 to 1 that outside agencies give an applicant. A higher score is safer.
@@ -29,21 +29,27 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill value, centre and scale of every numeric feature, over the whole feature table."""
-    numbers = Portfolio(spark, data_dir).features().select(*star.NUMERIC_FEATURES)
-    learned = encoding.learn_numbers(materialize(numbers, "numbers"), star.NUMERIC_FEATURES)
-    return encoding.numbers_report(spark, learned)
+
+    def learn(side: DataFrame) -> list[encoding.NumericFeature]:
+        numbers = present(side, star.NUMERIC_FEATURES)
+        stored = materialize(side.select(*numbers, star.COPIES), "numbers")
+        return encoding.learn_numbers(stored, numbers, weight=star.COPIES)
+
+    of_fact, of_customers = map_concurrently(spark, learn, Portfolio(spark, data_dir).feature_inputs().sides()).values()
+    return encoding.numbers_report(spark, of_customers + of_fact)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators and the fill value of every text feature, over the whole feature table."""
-    inputs = Portfolio(spark, data_dir).fact_rows_and_customers(["name_contract_type"])
+    inputs = Portfolio(spark, data_dir).form_inputs(["name_contract_type"])
     of_fact, of_customers = (
         encoding.category_counts(side, present(side, star.TEXT_FEATURES), weight=star.COPIES)
-        for side in (star.fact_side(*inputs), star.customer_side(*inputs))
+        for side in inputs.sides()
     )
     return encoding.vocabulary(of_fact.unionByName(of_customers))
 
 
+@frees_scratch
 def encode_features(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -53,17 +59,18 @@ def encode_features(
     Returned rows hold each category's index, and the standardized numbers in `numeric_features`.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    features = materialize(Portfolio(spark, data_dir).features(), "features")
-    learned = Encoding.fit(features)
+    inputs = Portfolio(spark, data_dir).feature_inputs()
+    learned = Encoding.fit_sides(inputs.sides())
     learned.save(warehouse.root / "encoding")
-    encoded = learned.one_hot(learned.encode(features)).select(CUSTOMER, LABEL, *star.FEATURES, VECTOR)
+    encoded = learned.one_hot(learned.encode(inputs.rows())).select(CUSTOMER, LABEL, *star.FEATURES, VECTOR)
     stored = warehouse.model.overwrite_table("encoded_features", encoded)
     return pack_numbers(stored.drop(VECTOR), star.NUMERIC_FEATURES, "numeric_features")
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight for each row of the feature table, such that both classes count equally."""
-    rows = star.join_customers(*Portfolio(spark, data_dir).fact_rows_and_customers())
+    inputs = Portfolio(spark, data_dir).form_inputs()
+    rows = star.join_customers(inputs.fact, inputs.customers, inputs.hot)
     return training.balanced_weights(materialize(rows.select(CUSTOMER, LABEL), "labels"))
 
 

@@ -17,8 +17,8 @@ from loanloom.names import LABEL
 from loanloom.operators import marts, profiling
 from loanloom.operators.frames import small_frame, sorted_report
 from loanloom.plans import audit
-from loanloom.plans.portfolio import Portfolio, feature_table
-from loanloom.runtime import materialize, run_concurrently
+from loanloom.plans.portfolio import Portfolio, feature_inputs
+from loanloom.runtime import frees_scratch, materialize, run_concurrently
 from loanloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ PREDICTIONS = "predictions"
 IMPORTANCE = "feature_importance"
 
 
+@frees_scratch
 def train_and_score(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -94,11 +95,15 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, promote: bool = False
 ) -> DataFrame:
-    """Fit the logistic model on all applications, put it to use, and give its coefficients."""
-    scorer = fit_on_all_rows(Portfolio(spark, data_dir).features())
-    ModelRegistry(warehouse or Warehouse.scratch(spark)).save(scorer)
+    """Fit the logistic model on all applications, save it, and give its coefficients.
+
+    It is put to use only if `promote` asks for that, or no model is in use yet.
+    """
+    scorer = fit_on_all_rows(Portfolio(spark, data_dir).feature_inputs())
+    registry = ModelRegistry(warehouse or Warehouse.scratch(spark))
+    registry.save(scorer, promote or registry.version_in_use() is None)
     intercept = [("intercept", scorer.model.intercept)]
     return small_frame(spark, intercept, "feature_name string, coefficient double").unionByName(
         scorer.encoding.name_values(scorer.model.coefficients, "coefficient")
@@ -142,6 +147,13 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return scoring.feature_importance(experiment.select().model, experiment.encoding, k)
 
 
+def cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the held-out applications the winner flags at each cut-off, and how many defaults it catches."""
+    experiment = prepare_experiment(spark, data_dir)
+    scored = experiment.select().model.score(experiment.held_out)
+    return sorted_report(evaluation.cutoff_table(scored), "cutoff_percent")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's held-out applications, counted by actual and predicted class."""
     return _confusion_matrix(fit_logistic(spark, data_dir))
@@ -175,7 +187,7 @@ def prepare_experiment(spark: SparkSession, data_dir: str) -> Experiment:
         return applications, materialize(stratified_split(applications), "split")
 
     (applications, split), history = run_concurrently(spark, clean_and_split, portfolio.history)
-    return Experiment.prepare(feature_table(applications, history), split)
+    return Experiment.of_inputs(feature_inputs(applications, history), split)
 
 
 def _confusion_matrix(predictions: DataFrame) -> DataFrame:

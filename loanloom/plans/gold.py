@@ -11,16 +11,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.columns import numeric_columns
-from loanloom.names import CUSTOMER, LABEL, RISK_FLAGS
+from loanloom.functions.columns import column, numeric_columns
+from loanloom.names import CUSTOMER, LABEL, RISK_FLAGS, SEGMENTS
 from loanloom.operators import marts, profiling, risk, star
-from loanloom.operators.frames import pack_numbers, sorted_report
+from loanloom.operators.frames import pack_numbers, pad, sorted_report, split_by
+from loanloom.operators.skew import HotKeys
 from loanloom.plans import audit
 from loanloom.plans.checks import gold_grain
 from loanloom.plans.portfolio import Portfolio, fact_table
 from loanloom.plans.silver import PROFILE, profile_columns
-from loanloom.runtime import materialize
+from loanloom.runtime import frees_scratch, materialize, run_concurrently, scratch_scope
 from loanloom.sources.warehouse import Warehouse
+from loanloom.specs import APPLICATION
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,11 @@ TABLES = (
     FEATURES,
 )
 
+# What the fact adds to the columns of the customer profile.
+FACT_ADDITIONS = (*SEGMENTS.values(), *risk.EXPOSURE_MEASURES, *RISK_FLAGS)
 
+
+@frees_scratch
 def build_gold(
     spark: SparkSession,
     data_dir: str,
@@ -52,29 +58,14 @@ def build_gold(
 def store_gold(profile: DataFrame, warehouse: Warehouse, obsolete: Iterable[str] = ()) -> DataFrame:
     """Drop the `obsolete` tables, replace the eight gold tables, and check their grain.
 
-    The fact is computed once; the marts and the feature table read it from storage. Returns the
-    number of rows of the profile and of each stored table.
+    The fact has every column of the profile. It is computed once; the marts and the feature table read it
+    from storage. Returns the number of rows of the profile and of each stored table.
     """
     gold = warehouse.gold
-    profile = profile_columns(profile)
     gold.drop_tables(obsolete)
-    stored = gold.overwrite_tables(
-        {
-            "dim_customer": star.dim_customer(profile),
-            "dim_contract_type": star.dim_contract_type(profile),
-            "dim_customer_segment": star.dim_customer_segment(profile),
-        }
-    )
-    customers, segments = stored["dim_customer"], stored["dim_customer_segment"]
-    fact = stored[FACT] = gold.overwrite_table(FACT, star.risk_fact(profile, segments))
-    stored |= gold.overwrite_tables(
-        {
-            "application_metrics": marts.application_metrics(fact),
-            "segment_risk": marts.segment_risk(fact),
-            "contract_type_risk": marts.contract_type_risk(fact),
-            FEATURES: star.ml_features(fact, customers),
-        }
-    )
+    with scratch_scope(warehouse.spark):
+        stored = _store_tables(profile, warehouse)
+    customers, fact = stored["dim_customer"], stored[FACT]
     log.info("Gold tables: %s", gold.list_tables())
     reports = audit.record(
         warehouse,
@@ -86,6 +77,39 @@ def store_gold(profile: DataFrame, warehouse: Warehouse, obsolete: Iterable[str]
     return reports["gold_tables"]
 
 
+def _store_tables(profile: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """An id with one application already holds its own dimension values, so only the others are joined."""
+    gold, padded = warehouse.gold, pad(profile, APPLICATION.cleaned_columns)
+    dimensions = {
+        "dim_customer": star.dim_customer(padded),
+        "dim_contract_type": star.dim_contract_type(padded),
+        "dim_customer_segment": star.dim_customer_segment(padded),
+    }
+    stored, repeated, hot = run_concurrently(
+        warehouse.spark,
+        lambda: gold.overwrite_tables(dimensions),
+        lambda: materialize(profile.groupBy(CUSTOMER).count().where("count > 1").drop("count"), "repeated"),
+        lambda: HotKeys.of(profile, CUSTOMER),
+    )
+    several, single = split_by(padded, repeated)
+    joined = star.join_segments(several, split_by(stored["dim_customer_segment"], repeated)[0], hot)
+    fact = star.with_risk(risk.with_segments(single).unionByName(joined))
+    stored[FACT] = gold.overwrite_table(FACT, fact.select(*map(column, profile.columns), *FACT_ADDITIONS))
+
+    fact = pad(stored[FACT], APPLICATION.cleaned_columns)
+    several, single = split_by(fact, repeated)
+    paired = star.ml_features(several, split_by(stored["dim_customer"], repeated)[0], hot)
+    return stored | gold.overwrite_tables(
+        {
+            "application_metrics": marts.application_metrics(fact),
+            "segment_risk": marts.segment_risk(fact),
+            "contract_type_risk": marts.contract_type_risk(fact),
+            FEATURES: single.select(paired.columns).union(paired),
+        }
+    )
+
+
+@frees_scratch
 def dim_customer(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -94,6 +118,7 @@ def dim_customer(
     return _replace(warehouse, "dim_customer", star.dim_customer(applications))
 
 
+@frees_scratch
 def dim_contract_type(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -102,6 +127,7 @@ def dim_contract_type(
     return _replace(warehouse, "dim_contract_type", star.dim_contract_type(applications))
 
 
+@frees_scratch
 def dim_customer_segment(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -110,17 +136,23 @@ def dim_customer_segment(
     return _replace(warehouse, "dim_customer_segment", star.dim_customer_segment(applications))
 
 
+@frees_scratch
 def risk_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the fact table: the customer profile with segments, exposure measures and risk flags.
 
-    The profile's own numbers are stored as columns, and returned as the array `profile_numbers`.
+    Every profile column is stored. Those that readers can count on are returned, with the profile's own
+    numbers in the array `profile_numbers`.
     """
-    fact = fact_table(*Portfolio(spark, data_dir).applications_and_history())
-    stored = _replace(warehouse, FACT, fact)
+    portfolio = Portfolio(spark, data_dir)
+    cleaned, measures = run_concurrently(spark, lambda: portfolio.cleaned(APPLICATION.name), portfolio.history)
+    fact = fact_table(pad(cleaned.rows, APPLICATION.cleaned_columns), measures)
+    absent = set(APPLICATION.cleaned_columns).difference(cleaned.rows.columns)
+    stored = profile_columns(_replace(warehouse, FACT, fact.drop(*absent)), *FACT_ADDITIONS)
     numbers = numeric_columns(stored.drop(CUSTOMER, LABEL, *risk.EXPOSURE_MEASURES, *RISK_FLAGS))
     return pack_numbers(stored, numbers, "profile_numbers")
 
 
+@frees_scratch
 def application_metrics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -129,6 +161,7 @@ def application_metrics(
     return _replace(warehouse, "application_metrics", marts.application_metrics(fact))
 
 
+@frees_scratch
 def segment_risk(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -138,6 +171,7 @@ def segment_risk(
     return sorted_report(stored, "segment_type", "segment")
 
 
+@frees_scratch
 def contract_type_risk(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -147,6 +181,7 @@ def contract_type_risk(
     return sorted_report(stored, "contract_type")
 
 
+@frees_scratch
 def ml_features(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -56,7 +56,8 @@ RELATIONS = {
 
 TABLE_SHAPES = union_all(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count, {len(spec.columns)} AS column_count,
-               {"NULL" if table == "bureau_balance" else "count(DISTINCT sk_id_curr)"} AS customer_count
+               {"NULL" if table == "bureau_balance" else "count(DISTINCT sk_id_curr)"} AS customer_count,
+               {list(spec.columns)} AS column_names
         FROM {table}"""
     for table, spec in SPECS.items()
 )

@@ -8,20 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanloom.names import CUSTOMER, LABEL
+from loanloom.names import CUSTOMER, LABEL, LOAN
 from loanloom.operators import history, profiling, quality
-from loanloom.operators.frames import conform, pack_numbers, pad, per_table, preview
+from loanloom.operators.cleaning import dedup_rows
+from loanloom.operators.frames import conform, pack_numbers, pad, per_table, preview, small_frame, stack
 from loanloom.operators.history import HISTORY_MEASURES, SUMMARIES
 from loanloom.operators.imputation import Imputation
-from loanloom.operators.table_cleaning import CleanedTable, clean_table, standardize_source
+from loanloom.operators.skew import HotKeys
+from loanloom.operators.table_cleaning import clean_table, standardize_source
 from loanloom.plans import audit
 from loanloom.plans.checks import expected_columns
 from loanloom.plans.feature_store import FeatureStore
 from loanloom.plans.portfolio import Portfolio
-from loanloom.runtime import map_concurrently, run_concurrently, scratch_path
+from loanloom.runtime import frees_scratch, lasting_scratch_path, map_concurrently, run_concurrently, scratch_scope
 from loanloom.sources.publish import publish_table
 from loanloom.sources.warehouse import Warehouse
 from loanloom.specs import APPLICATION, SPECS
@@ -29,14 +33,21 @@ from loanloom.specs import APPLICATION, SPECS
 PROFILE = "customer_profile"
 TABLES = (*(f"silver_{table}" for table in SPECS), *SUMMARIES, PROFILE)
 
-PREVIEW_MEASURES = (
-    "bureau_account_count",
-    "bureau_total_debt",
-    "credit_card_record_count",
-    "installment_record_count",
-    "pos_record_count",
-    "previous_application_count",
-)
+# The previewed measures that only count rows, with the table that each counts.
+PREVIEW_COUNTS = {
+    "credit_card_record_count": "credit_card_balance",
+    "installment_record_count": "installments_payments",
+    "pos_record_count": "pos_cash_balance",
+    "previous_application_count": "previous_application",
+}
+PREVIEW_MEASURES = ("bureau_account_count", "bureau_total_debt", *PREVIEW_COUNTS)
+
+
+class _Cleaning(NamedTuple):
+    """What was learned from a table, and the check of its missing values before any repair made new ones."""
+
+    imputation: Imputation
+    missing_values: DataFrame
 
 
 def build_silver(
@@ -57,22 +68,29 @@ def store_silver(
 
     Which columns a cleaned table keeps depends on the data, so its schema may change. Others read
     the summaries and the profile: a change there is refused unless `replace_schema` permits it.
-    Returns the numbers of rows, columns and customers of each stored table.
+    Returns the numbers of rows, columns and customers of each stored table. The audit's
+    `silver_tables` also lists their column names.
     """
     spark, silver = warehouse.spark, warehouse.silver
 
-    def clean(table: str) -> CleanedTable:
+    def clean(table: str) -> _Cleaning:
         raw = standardize_source(bronze[table], SPECS[table])
-        cleaned = clean_table(raw, SPECS[table], for_later_rows=table == APPLICATION.name)
-        silver.overwrite_table(f"silver_{table}", cleaned.rows)
-        return cleaned
+        with scratch_scope(spark):
+            cleaned = clean_table(raw, SPECS[table], for_later_rows=table == APPLICATION.name)
+            _, missing_values = run_concurrently(
+                spark,
+                lambda: silver.overwrite_table(f"silver_{table}", cleaned.rows),
+                lambda: quality.check_missing_values(cleaned.filled),
+            )
+        return _Cleaning(cleaned.imputation, missing_values)
 
     cleaned = map_concurrently(spark, clean, SPECS)
-    run_concurrently(
-        spark,
-        lambda: _check_cleaning(warehouse, bronze, cleaned),
-        lambda: _store_profile(warehouse, cleaned[APPLICATION.name].imputation, replace_schema),
-    )
+    with scratch_scope(spark):
+        run_concurrently(
+            spark,
+            lambda: _check_cleaning(warehouse, bronze, cleaned),
+            lambda: _store_profile(warehouse, cleaned[APPLICATION.name].imputation, replace_schema),
+        )
     stored = silver.read_table
     reports = audit.record(
         warehouse,
@@ -83,7 +101,7 @@ def store_silver(
         check_utilization=lambda: quality.check_utilization(stored("card_summary")),
         check_join_grain=lambda: quality.check_join_grain(stored(PROFILE), stored("silver_application")),
     )
-    return reports["silver_tables"]
+    return reports["silver_tables"].drop("column_names")
 
 
 def _store_profile(warehouse: Warehouse, imputation: Imputation, replace_schema: bool) -> None:
@@ -99,30 +117,33 @@ def _store_profile(warehouse: Warehouse, imputation: Imputation, replace_schema:
 
     summaries = map_concurrently(warehouse.spark, summarize, SUMMARIES)
     store = FeatureStore.save(warehouse, imputation, history.customer_history(summaries.values()))
-    profile = history.customer_profile(silver.read_table("silver_application"), store.history)
+    applications = silver.read_table("silver_application")
+    profile = history.customer_profile(applications, store.history, HotKeys.of(applications, CUSTOMER))
     silver.overwrite_table(PROFILE, profile, replace_schema)
 
 
 def _check_cleaning(
-    warehouse: Warehouse, bronze: Mapping[str, DataFrame], cleaned: Mapping[str, CleanedTable]
+    warehouse: Warehouse, bronze: Mapping[str, DataFrame], cleaned: Mapping[str, _Cleaning]
 ) -> None:
-    """Record what cleaning did to each table, and the checks of its steps.
+    """Record what cleaning did to each table, and the checks of its steps."""
 
-    Missing values are checked straight after filling, since the repairs that follow make new nulls.
-    """
-    spark = warehouse.spark
-    stored = {table: warehouse.silver.read_table(f"silver_{table}") for table in SPECS}
-    of_one_table = {
-        "dedup_audit": lambda table: quality.dedup_audit(bronze[table], stored[table]),
-        "fill_values": lambda table: cleaned[table].imputation.report(spark),
-        "check_missing_values": lambda table: quality.check_missing_values(cleaned[table].filled),
-        "check_schema": lambda table: expected_columns(stored[table], SPECS[table]),
-        "check_whitespace": lambda table: quality.check_whitespace(stored[table]),
-        "check_offsets": lambda table: quality.check_offsets(stored[table]),
-        "check_amounts": lambda table: quality.check_amounts(stored[table], SPECS[table].amount_rules),
-    }
-    of_all_tables = {name: partial(per_table, spark, SPECS, report) for name, report in of_one_table.items()}
-    audit.record(warehouse, **of_all_tables)
+    def reports_on(table: str) -> dict[str, DataFrame]:
+        stored, spec = warehouse.silver.read_table(f"silver_{table}"), SPECS[table]
+        return {
+            "check_source_types": quality.check_source_types(bronze[table], spec.columns),
+            "dedup_audit": quality.dedup_audit(bronze[table], stored),
+            "fill_values": cleaned[table].imputation.report(warehouse.spark),
+            "check_missing_values": cleaned[table].missing_values,
+            "check_schema": expected_columns(stored, spec),
+            **quality.check_values(stored, spec.amount_rules),
+        }
+
+    by_table = map_concurrently(warehouse.spark, reports_on, SPECS)
+
+    def of_all_tables(name: str) -> DataFrame:
+        return stack({table: reports[name] for table, reports in by_table.items()}, "table_name")
+
+    audit.record(warehouse, **{name: partial(of_all_tables, name) for name in by_table[APPLICATION.name]})
 
 
 def silver_application(
@@ -175,65 +196,68 @@ def silver_installments_payments(
 
 
 def bureau_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, replace_schema: bool = False
 ) -> DataFrame:
     """Roll outside credits up to credit, debt and overdue amounts per customer."""
-    return _replace_summary(spark, data_dir, warehouse, "bureau_summary")
+    return _replace_summary(spark, data_dir, warehouse, "bureau_summary", replace_schema)
 
 
 def bureau_balance_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, replace_schema: bool = False
 ) -> DataFrame:
     """Count each customer's monthly statuses, and their distinct credits, months and statuses."""
-    return _replace_summary(spark, data_dir, warehouse, "bureau_balance_summary")
+    return _replace_summary(spark, data_dir, warehouse, "bureau_balance_summary", replace_schema)
 
 
 def card_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, replace_schema: bool = False
 ) -> DataFrame:
     """Roll card months up to balances, limits, utilization and payments per customer."""
-    return _replace_summary(spark, data_dir, warehouse, "card_summary")
+    return _replace_summary(spark, data_dir, warehouse, "card_summary", replace_schema)
 
 
 def installments_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, replace_schema: bool = False
 ) -> DataFrame:
     """Roll payments up to amounts due, amounts paid and their differences per customer."""
-    return _replace_summary(spark, data_dir, warehouse, "installments_summary")
+    return _replace_summary(spark, data_dir, warehouse, "installments_summary", replace_schema)
 
 
 def pos_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, replace_schema: bool = False
 ) -> DataFrame:
     """Roll store and cash loan months up to terms and days past due per customer."""
-    return _replace_summary(spark, data_dir, warehouse, "pos_summary")
+    return _replace_summary(spark, data_dir, warehouse, "pos_summary", replace_schema)
 
 
 def previous_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, replace_schema: bool = False
 ) -> DataFrame:
     """Roll earlier applications up to requested and offered credit per customer."""
-    return _replace_summary(spark, data_dir, warehouse, "previous_summary")
+    return _replace_summary(spark, data_dir, warehouse, "previous_summary", replace_schema)
 
 
+@frees_scratch
 def customer_profile(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, replace_schema: bool = False
 ) -> DataFrame:
     """Put each cleaned application beside its customer's 41 history measures, and check the grain.
 
-    The measures are stored as columns, and returned as the array `history_measures`.
+    The measures are stored as columns, and returned as the array `history_measures`. A change of the
+    stored columns is refused unless `replace_schema` permits it.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     portfolio = Portfolio(spark, data_dir)
     cleaned, measures = run_concurrently(
         spark, lambda: portfolio.cleaned(APPLICATION.name), portfolio.history
     )
-    profile = history.customer_profile(cleaned.rows, measures)
-    stored = warehouse.silver.overwrite_table(PROFILE, profile, replace_schema=False)
+    profile = history.customer_profile(cleaned.rows, measures, HotKeys.of(cleaned.rows, CUSTOMER))
+    stored = warehouse.silver.overwrite_table(PROFILE, profile, replace_schema)
     audit.record(warehouse, check_join_grain=lambda: quality.check_join_grain(stored, cleaned.rows))
     return pack_numbers(profile_columns(stored), HISTORY_MEASURES, "history_measures")
 
 
+@frees_scratch
 def publish_customer_profile(
     spark: SparkSession,
     data_dir: str,
@@ -243,29 +267,44 @@ def publish_customer_profile(
 ) -> DataFrame:
     """Hand the customer profile to an outside store, replacing the earlier copy, and read it back.
 
-    With neither a destination nor options, a scratch folder stands for the store. The measures are
-    published as columns, and returned as the array `history_measures`.
+    With neither a destination nor options, a scratch folder stands for the store. Every profile column is
+    published. Those that readers can count on are returned, with the measures in the array `history_measures`.
     """
     if destination is None and not options:
-        destination = scratch_path(spark, "published")
+        destination = lasting_scratch_path(spark, "published")
     published = publish_table(Portfolio(spark, data_dir).profile(), destination, table_format, options)
-    return pack_numbers(published, HISTORY_MEASURES, "history_measures")
+    return pack_numbers(profile_columns(published), HISTORY_MEASURES, "history_measures")
 
 
 def profile_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The first `n` rows of the profile by customer, with the label and the main history measures."""
-    summaries = [name for name, s in SUMMARIES.items() if set(s.measures) & set(PREVIEW_MEASURES)]
-    parts = Portfolio(spark, data_dir).applications_and_history([LABEL], summaries)
-    order = (CUSTOMER, LABEL)
-    return preview(history.customer_profile(*parts), order, n, (*order, *PREVIEW_MEASURES))
+    """The first `n` rows of the profile by customer, with the label and the main history measures.
+
+    The customers are picked first. Counts need only their own rows, so the ids go down to those scans.
+    The outside debt is filled with a median, for which all of `bureau` is read.
+    """
+    portfolio, order = Portfolio(spark, data_dir), (CUSTOMER, LABEL)
+    first, bureau = run_concurrently(
+        spark,
+        lambda: preview(portfolio.applications([LABEL]), order, n, order).collect(),
+        lambda: portfolio.cleaned("bureau", ["amt_credit_sum_debt"]).conformed,
+    )
+    is_shown = F.col(CUSTOMER).isin([row[CUSTOMER] for row in first])
+    summaries = [history.bureau_summary(bureau.where(is_shown))]
+    for measure, table in PREVIEW_COUNTS.items():
+        own_rows = dedup_rows(portfolio.raw(table).where(is_shown))
+        summaries.append(own_rows.groupBy(CUSTOMER).agg(F.count(LOAN).alias(measure)))
+    shown = small_frame(spark, first, f"{CUSTOMER} bigint, {LABEL} int")
+    profile = history.customer_profile(shown, history.customer_history(summaries))
+    return preview(profile, order, n, (*order, *PREVIEW_MEASURES))
 
 
-def profile_columns(profile: DataFrame) -> DataFrame:
+def profile_columns(profile: DataFrame, *others: str) -> DataFrame:
     """A stored profile in its fixed layout, where a column that cleaning dropped reads as null."""
     columns = APPLICATION.cleaned_columns
-    return pad(profile, columns).select(*columns, *HISTORY_MEASURES)
+    return pad(profile, columns).select(*columns, *HISTORY_MEASURES, *others)
 
 
+@frees_scratch
 def _replace_cleaned(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, table: str
 ) -> DataFrame:
@@ -274,8 +313,9 @@ def _replace_cleaned(
     return conform(stored, SPECS[table].cleaned_columns)
 
 
+@frees_scratch
 def _replace_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str, replace_schema: bool
 ) -> DataFrame:
     silver = (warehouse or Warehouse.scratch(spark)).silver
-    return silver.overwrite_table(name, Portfolio(spark, data_dir).summary(name), replace_schema=False)
+    return silver.overwrite_table(name, Portfolio(spark, data_dir).summary(name), replace_schema)

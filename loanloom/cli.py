@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans import (
     bronze,
+    bureau_history,
     checks,
     dashboard,
+    delivery,
     gold,
     incremental,
     model_inputs,
@@ -37,6 +39,7 @@ _JOB_MODULES = (
     model_inputs,
     modelling,
     incremental,
+    bureau_history,
     streams,
 )
 
@@ -105,6 +108,11 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (everything, clean):
         sub.add_argument("--replace-schema", action="store_true", help="let the profile's columns change")
 
+    command(
+        "reload",
+        "rebuild silver, the published profile and gold from changed bronze tables, and list the columns",
+        lambda _, warehouse, a: delivery.reload_delivery(refresh.bronze_tables(warehouse), warehouse),
+    )
     command(
         "gold",
         "rebuild the gold layer from the customer profile",
@@ -130,6 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=table_jobs(), metavar="JOB", help="see the `jobs` command")
     run.add_argument("--tables", required=True, help="folder of raw tables, such as a bronze layer")
     run.add_argument("--every", metavar="INTERVAL", help='keep a stream running, such as "1 minute"')
+    run.add_argument("--replace-schema", action="store_true", help="let a guarded table's columns change")
+    run.add_argument("--promote", action="store_true", help="put a model that the job fits to use")
     run.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     return parser
 
@@ -146,7 +156,12 @@ def _run(spark: SparkSession, warehouse: Warehouse | None, args: argparse.Namesp
         raise SystemExit(f"{args.job} uses no warehouse; keep its result with --output")
     if args.every and "pace" not in accepted:
         raise SystemExit(f"{args.job} is not a stream, so --every does not apply")
-    offered = {"warehouse": warehouse, "pace": Pace(interval=args.every)}
+    offered = {
+        "warehouse": warehouse,
+        "pace": Pace(interval=args.every),
+        "replace_schema": args.replace_schema,
+        "promote": args.promote,
+    }
     result = job(spark, args.tables, **{name: value for name, value in offered.items() if name in accepted})
     if not args.output:
         return result

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import present
+from loanloom.functions.numeric import utc_day
 from loanloom.ml import evaluation
 from loanloom.ml.drift import population_stability
 from loanloom.ml.encoding import Encoding
-from loanloom.ml.experiment import Experiment
+from loanloom.ml.experiment import Experiment, fit_on_all_rows
 from loanloom.ml.logistic import fit_logistic
 from loanloom.ml.registry import ModelRegistry, Scorer
 from loanloom.ml.split import FOLD, extend_split
-from loanloom.names import CUSTOMER, EVENT, LABEL
+from loanloom.names import CUSTOMER, EVENT, LABEL, PROBABILITY
 from loanloom.operators import marts, revisions, risk, star
 from loanloom.operators.cleaning import dedup_rows
 from loanloom.operators.frames import narrowed_to, pack_numbers, sorted_report
@@ -23,8 +24,9 @@ from loanloom.operators.imputation import learn_imputation
 from loanloom.operators.table_cleaning import CleanedTable, clean_later_rows
 from loanloom.plans import audit
 from loanloom.plans.feature_store import FeatureStore, build_feature_store, ensure_scoring_inputs
-from loanloom.plans.portfolio import Portfolio, fact_rows_and_customers
-from loanloom.runtime import materialize, run_concurrently
+from loanloom.plans.portfolio import Portfolio, form_inputs
+from loanloom.runtime import frees_scratch, map_concurrently, materialize, run_concurrently, scratch_scope
+from loanloom.sources.files import fingerprint
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.warehouse import Warehouse
 from loanloom.specs import APPLICATION, FEED
@@ -32,6 +34,7 @@ from loanloom.specs import APPLICATION, FEED
 log = logging.getLogger(__name__)
 
 CURRENT_APPLICATIONS = "current_applications"
+COHORT = "cohort_week"
 IN_USE, RETRAINED = "Model in use", "Retrained model"
 
 
@@ -50,22 +53,30 @@ def upsert_applications(
 
 
 def open_applications(portfolio: Portfolio, warehouse: Warehouse) -> KeyedTable:
-    """The stored table of raw forms, which is created from the raw applications on first use."""
+    """The stored table of raw forms, which starts from the raw applications.
+
+    Once those are delivered anew it starts from the new ones, and keeps the forms that the feed brought.
+    """
     table = KeyedTable(warehouse.serving, CURRENT_APPLICATIONS, [CUSTOMER])
-    if not table.exists():
-        table.replace(revisions.unrevised(dedup_rows(portfolio.raw(APPLICATION.name))))
+    delivery = fingerprint(portfolio.spark, [portfolio.path(APPLICATION.name)])
+    if table.origin() != delivery:
+        delivered = dedup_rows(portfolio.raw(APPLICATION.name))
+        rows = revisions.rebased(table.read(), delivered) if table.exists() else revisions.unrevised(delivered)
+        table.replace(rows, origin=delivery)
     return table
 
 
 def merge_feed(table: KeyedTable, messages: DataFrame) -> None:
     """Apply a batch of feed messages. Late or replayed messages change nothing and write nothing."""
-    forms = materialize(revisions.latest_forms(messages), "latest-forms")
-    stored = narrowed_to(table.read(), forms, CUSTOMER)
-    changes = materialize(revisions.newer_forms(forms, stored), "newer-forms")
-    if not changes.isEmpty():
-        table.upsert(changes)
+    with scratch_scope(messages.sparkSession):
+        forms = materialize(revisions.latest_forms(messages), "latest-forms")
+        stored = narrowed_to(table.read(), forms, CUSTOMER)
+        changes = materialize(revisions.newer_forms(forms, stored), "newer-forms")
+        if not changes.isEmpty():
+            table.upsert(changes)
 
 
+@frees_scratch
 def refresh_segment_risk(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -109,8 +120,8 @@ def new_application_features(
 def encode_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each feed message as past applications are encoded. An unseen category gives null."""
     portfolio = Portfolio(spark, data_dir)
-    store, past_features = build_feature_store(portfolio, Warehouse.scratch(spark))
-    encoding = Encoding.fit(materialize(past_features, "features"))
+    store, past = build_feature_store(portfolio, Warehouse.scratch(spark))
+    encoding = Encoding.fit_sides(past.sides())
     encoded = encoding.encode(store.features_of(_messages(portfolio), EVENT, CUSTOMER))
     return pack_numbers(encoded, star.NUMERIC_FEATURES, "numeric_features")
 
@@ -121,19 +132,38 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     past = portfolio.cleaned(APPLICATION.name, for_later_rows=True)
     forms = clean_later_rows(_messages(portfolio), APPLICATION, past.imputation)
     arriving = risk.with_segments(forms)
-    inputs = fact_rows_and_customers(past.conformed)
 
     def drift(side: DataFrame) -> DataFrame:
         numbers, texts = present(side, star.NUMERIC_FEATURES), present(side, star.TEXT_FEATURES)
         base = materialize(side.select(*numbers, *texts, star.COPIES), "drift-base")
         return population_stability(base, arriving, numbers, texts, base_weight=star.COPIES)
 
-    of_fact, of_customers = run_concurrently(
-        spark, lambda: drift(star.fact_side(*inputs)), lambda: drift(star.customer_side(*inputs))
-    )
+    of_fact, of_customers = map_concurrently(spark, drift, form_inputs(past.conformed).sides()).values()
     return of_fact.unionByName(of_customers)
 
 
+def monitor_model_outcomes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Set the risk that the model in use gives new applicants' first forms beside their outcomes, week by week.
+
+    Covers the feed's customers that the raw applications lack, by the Monday of the UTC week in which they
+    first applied. An outcome is the last one reported. All figures after `outcome_count` cover only customers
+    who have one. A warehouse without a model first gets a logistic one, fitted on all the raw applications.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    portfolio = Portfolio(spark, data_dir)
+    newcomers = revisions.first_forms(portfolio.raw(FEED)).join(portfolio.raw(APPLICATION.name), CUSTOMER, "anti")
+    with scratch_scope(spark) as keep:
+        ensure_scoring_inputs(portfolio, warehouse, fit_on_all_rows)
+        forms = materialize(newcomers.withColumn(COHORT, F.next_day(utc_day("submitted_ts") - 7, "Mon")), "new")
+        features = FeatureStore.load(warehouse).features_of(forms, COHORT, "outcome")
+        scored = ModelRegistry(warehouse).load().score(features).withColumnRenamed("outcome", LABEL)
+        scored = keep(scored.select(COHORT, LABEL, evaluation.PREDICTED, PROBABILITY), "scored")
+    return sorted_report(evaluation.outcomes_by(scored, COHORT), COHORT)
+
+
+@frees_scratch
 def retrain_on_new_outcomes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -143,8 +173,8 @@ def retrain_on_new_outcomes(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
 
-    def first_model(features: DataFrame) -> Scorer:
-        experiment = Experiment.prepare(features)
+    def first_model(inputs: star.FeatureInputs) -> Scorer:
+        experiment = Experiment.of_inputs(inputs)
         return experiment.scorer(fit_logistic(experiment.training))
 
     forms, _ = run_concurrently(

@@ -5,8 +5,6 @@ Run again with the same warehouse, a job resumes where it left off, losing and d
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.ml.experiment import fit_on_all_rows
@@ -57,15 +55,16 @@ def stream_risk_alerts(
 ) -> DataFrame:
     """Raise an alert for every application from someone whose credit history sets a risk flag.
 
-    Flags come from the warehouse's stored history, or from the raw tables if it has none.
+    Flags come from the warehouse's stored history as each batch finds it, or from the raw tables if
+    it has none.
     """
     serving = (warehouse or Warehouse.scratch(spark)).serving
-    if serving.has_table(HISTORY):
-        measures = serving.read_table(HISTORY)
-    else:
-        measures = Portfolio(spark, data_dir).history(FLAG_SUMMARIES)
+    from_raw = None if serving.has_table(HISTORY) else Portfolio(spark, data_dir).history(FLAG_SUMMARIES)
+
+    def alerts_for(batch: DataFrame) -> DataFrame:
+        return transforms.risk_alerts(batch, serving.read_table(HISTORY) if from_raw is None else from_raw)
+
     messages = transforms.first_deliveries(_feed(spark, data_dir, pace), CUSTOMER)
-    alerts_for = partial(transforms.risk_alerts, measures=measures)
     return append_enriched(messages, alerts_for, serving, "risk_alerts", pace)
 
 
@@ -74,15 +73,15 @@ def stream_score_applications(
 ) -> DataFrame:
     """Score each arriving application with the saved model that is in use.
 
-    A warehouse without a model first gets a logistic one, fitted on all the raw applications. Model
-    and history are loaded once, so restart the stream after a refresh or a promotion.
+    A warehouse without a model first gets a logistic one, fitted on all the raw applications. Each batch
+    reads the history as it is then. The model is loaded once, so restart the stream after a promotion.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     ensure_scoring_inputs(Portfolio(spark, data_dir), warehouse, fit_on_all_rows)
-    store, scorer = FeatureStore.load(warehouse), ModelRegistry(warehouse).load()
+    scorer = ModelRegistry(warehouse).load()
 
     def scores_for(forms: DataFrame) -> DataFrame:
-        features = store.features_of(forms, EVENT, CUSTOMER)
+        features = FeatureStore.load(warehouse).features_of(forms, EVENT, CUSTOMER)
         return scorer.score(features).select(EVENT, CUSTOMER, *SCORE_COLUMNS)
 
     messages = transforms.first_deliveries(_feed(spark, data_dir, pace))

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.numeric import utc_day
 from loanloom.names import CUSTOMER, EVENT, RISK_FLAGS
 from loanloom.operators import features, history, risk
 from loanloom.operators.frames import narrowed_to
 
-_SECONDS_PER_DAY = 86_400
-
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
     """Each message once, with all its columns or just its id and those named. Only ids are remembered."""
@@ -24,10 +23,9 @@ def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
 def daily_intake(feed: DataFrame) -> DataFrame:
     """Messages, requested credit and mean income per UTC day of submission and income segment."""
     messages = first_deliveries(feed, "submitted_ts", "amt_income_total", "amt_credit")
-    utc_day = F.floor(F.unix_seconds("submitted_ts") / _SECONDS_PER_DAY).cast("int")
     return (
         risk.income_segment(messages)
-        .groupBy(F.date_from_unix_date(utc_day).alias("submitted_day"), "income_segment")
+        .groupBy(utc_day("submitted_ts").alias("submitted_day"), "income_segment")
         .agg(
             F.count("*").alias("event_count"),
             F.sum("amt_credit").alias("total_credit"),
@@ -38,7 +36,10 @@ def daily_intake(feed: DataFrame) -> DataFrame:
 
 def repayment_measures(payments: DataFrame) -> DataFrame:
     """Each customer's measures over the distinct payments. Missing amounts are skipped, not filled."""
-    return history.installments_summary(features.payment_features(payments.dropDuplicates()))
+    # Stream state compares rows byte by byte. Adding zero turns -0.0 into the 0.0 that it equals.
+    signless = {name: F.col(name) + 0.0 for name, kind in payments.dtypes if kind == "double"}
+    distinct = payments.withColumns(signless).dropDuplicates()
+    return history.installments_summary(features.payment_features(distinct))
 
 
 def flagged_customers(measures: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.operators.frames import small_frame
+from loanloom.runtime import shared_folder
 
 
 def table(spark, ddl: str, *rows) -> DataFrame:
@@ -53,17 +54,13 @@ def pairwise_auc(labels, scores) -> float:
     return 50 * float(np.mean(1 + np.sign(scores[labels == 1][:, None] - scores[labels == 0])))
 
 
-@contextmanager
-def settings(spark, changed: dict):
-    """Run a block under other session settings."""
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+def scratch_files(spark) -> set[Path]:
+    return set(Path(shared_folder(spark)).rglob("part-*"))
+
+
+def rows_per_task(df: DataFrame) -> list[int]:
+    """How many rows each task of the last stage makes."""
+    return values(df.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
 
 
 # Makes small tables behave like large ones: several partitions, and no join by broadcast.

@@ -5,7 +5,8 @@ import pytest
 
 from loanloom.ml import evaluation
 from loanloom.ml.drift import population_stability
-from tests.support import AS_IF_LARGE, pairwise_auc, settings, table, tuples, values
+from loanloom.runtime import settings
+from tests.support import AS_IF_LARGE, pairwise_auc, table, tuples, values
 
 SCORED = "target int, predicted_target int, default_probability double"
 
@@ -48,3 +49,13 @@ def test_drift_is_zero_for_the_same_rows_and_counts_null_as_a_bin(spark):
     assert tuples(population_stability(base, base, ["x"], ["kind"])) == [("kind", 1, 0.0), ("x", 10, 0.0)]
     moved = population_stability(base, table(spark, "x double, kind string", (0.0, None)), [], ["kind"])
     assert tuples(moved) == [("kind", 2, pytest.approx(2 * 0.9999 * math.log(10_000)))]
+
+
+def test_a_cutoff_table_worked_by_hand(spark):
+    scored = table(spark, "target int, default_probability double", (1, 1.0), (1, 0.29), (0, 0.5), (0, 0.0))
+    rows = {row[0]: row[1:] for row in tuples(evaluation.cutoff_table(scored))}
+    assert rows[0] == rows[28] == pytest.approx((1, 1, 0, 2, 75, 200 / 3, 100, 80))
+    assert rows[29] == rows[49] == (1, 1, 1, 1, 50, 50, 50, 50)
+    assert rows[50] == rows[99] == pytest.approx((2, 0, 1, 1, 25, 100, 50, 200 / 3))
+    assert rows[100] == (2, 0, 2, 0, 0, 0, 0, 0)
+    assert tuples(evaluation.cutoff_table(scored.limit(0))) == [(cutoff, *[0] * 8) for cutoff in range(101)]

@@ -2,10 +2,15 @@
 
 from dataclasses import replace
 
+import pandas as pd
+import pytest
+
 from loanloom.ml.registry import ModelRegistry
-from loanloom.plans import incremental, incremental_sql
+from loanloom.plans import bureau_history, bureau_history_sql, incremental, incremental_sql
 from loanloom.plans.portfolio import Portfolio
-from tests.support import assert_same_rows, duck, tuples
+from loanloom.runtime import settings
+from loanloom.streaming.jobs import stream_score_applications
+from tests.support import assert_same_rows, duck, pairwise_auc, table, tuples
 
 
 def test_any_batches_in_any_order_give_the_same_table_and_a_replay_rewrites_nothing(
@@ -45,3 +50,44 @@ def test_retraining_keeps_the_better_model_on_customers_that_neither_saw(spark,
     nothing_new = incremental.retrain(warehouse, forms).select("model_version", "is_kept")
     assert tuples(nothing_new) == [(4, True), (5, False)]
     assert registry.version_in_use() == 4
+
+
+def test_extracts_in_any_batches_give_the_same_history_and_a_replay_adds_nothing(
+    spark, medium_dir, warehouse, tmp_path
+):
+    portfolio = Portfolio(spark, medium_dir)
+    lines, stored = portfolio.raw("bureau_csv_lines"), bureau_history.open_history(portfolio, warehouse)
+    for batch in ("file_id % 2 = 1", "true"):
+        bureau_history.merge_extracts(stored, lines.where(batch), warehouse)
+    files = set(tmp_path.glob("warehouse/serving/**/*.parquet"))
+    replayed = bureau_history.refresh_bureau_history(spark, medium_dir, warehouse)
+    assert_same_rows(replayed, duck(medium_dir, bureau_history_sql.REFRESHED_BUREAU_HISTORY))
+    assert set(tmp_path.glob("warehouse/serving/**/*.parquet")) == files
+    assert warehouse.silver.read_table("silver_bureau").count() == stored.read().count()
+
+    # An extract that is broken on purpose.
+    broken = ((-1, number, text) for number, text in enumerate(["sk_id_bureau,sk_id_curr", "1,", "1,x", "1"], 1))
+    extract = table(spark, "file_id long, line_no int, line_text string", *broken)
+    bureau_history.merge_extracts(stored, extract, warehouse)
+    set_aside = warehouse.serving.read_table(bureau_history.SET_ASIDE).where("file_id = -1").drop("file_id")
+    assert tuples(set_aside) == [(2, "missing_id", "1,"), (3, "bad_value", "1,x"), (4, "bad_shape", "1")]
+
+
+def test_monitoring_sets_first_streamed_scores_beside_last_outcomes(spark, medium_dir, warehouse):
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        report = {row[0]: row[1:] for row in incremental.monitor_model_outcomes(spark, medium_dir, warehouse).collect()}
+    scores = stream_score_applications(spark, medium_dir, warehouse).drop("sk_id_curr").toArrow().to_pandas()
+    feed, past = (pd.read_parquet(f"{medium_dir}/{name}.parquet") for name in ("application_feed", "application"))
+    events = feed[~feed.sk_id_curr.isin(past.sk_id_curr)].merge(scores).sort_values(["submitted_ts", "event_id"])
+    customers = events.groupby("sk_id_curr").agg(
+        at=("submitted_ts", "first"), p=("default_probability", "first"), outcome=("target", "last")
+    )
+    weeks = customers.groupby(customers["at"].map(lambda at: (at - pd.Timedelta(days=at.weekday())).date()))
+    assert set(report) == set(weeks.groups)
+    for monday, cohort in weeks:
+        known = cohort.dropna()
+        defaults, flagged, caught = known.outcome.sum(), (known.p > 0.5).sum(), known.outcome[known.p > 0.5].sum()
+        rates = [100 * caught / whole if whole else 0 for whole in (flagged, defaults)]
+        area = pairwise_auc(known.outcome, known.p) if known.outcome.nunique() == 2 else None
+        mean = known.p.mean() if len(known) else None
+        assert report[monday] == pytest.approx((len(cohort), len(known), defaults, mean, flagged, caught, *rates, area))

@@ -1,10 +1,13 @@
 """The modelling jobs on the lending tables: held-out accuracy, and reports that agree with each other."""
 
 from collections import Counter
+from functools import cache
+from itertools import product
 
 import pytest
 
 from loanloom.ml.encoding import Encoding
+from loanloom.ml.experiment import Experiment
 from loanloom.ml.registry import ModelRegistry
 from loanloom.plans import model_inputs, modelling
 from loanloom.plans.portfolio import Portfolio
@@ -13,10 +16,12 @@ from tests.support import assert_same_rows, pairwise_auc, tuples, values
 
 @pytest.fixture(scope="module")
 def experiment(spark, large_dir):
-    """Prepared once, and handed to every job in this module."""
+    """Prepared once, and handed to every job in this module. So is its selection of a model."""
     prepared = modelling.prepare_experiment(spark, large_dir)
+    selection = cache(prepared.select)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(modelling, "prepare_experiment", lambda *_: prepared)
+        patch.setattr(Experiment, "select", lambda _: selection())
         yield prepared
 
 
@@ -91,6 +96,50 @@ def test_training_stores_the_winner_its_reports_and_its_predictions(
     assert_same_rows(rescored.select(predictions.columns), predictions)
 
 
+def test_the_logistic_search_marks_one_best_candidate_and_audits_its_refit(
+    spark, large_dir, warehouse, outside_auc
+):
+    rows = modelling.tune_logistic(spark, large_dir, warehouse).collect()
+    assert {row[:2] for row in rows} == set(product((0.01, 0.1, 1, 10), ("balanced", "none")))
+    best = min(rows, key=lambda row: (-row.cv_auc_percent, row.c_value, row.class_weight))
+    assert [row for row in rows if row.is_best] == [best]
+    assert warehouse.audit.read_table("tuned_logistic").first().roc_auc_percent > outside_auc
+
+
+def test_the_tree_search_comes_within_five_points_of_the_outside_score(
+    spark, large_dir, warehouse, experiment, held_out
+):
+    rows = modelling.tune_tree(spark, large_dir, warehouse).collect()
+    assert {row[:3] for row in rows} == set(product((5, 8, 12, 16), (2, 10, 20), ("balanced", "none")))
+    best = min(rows, key=lambda row: (-row.cv_auc_percent, row.class_weight, *row[:2]))
+    assert [row for row in rows if row.is_best] == [best]
+    training = experiment.features.where("fold IS NOT NULL").toArrow().to_pandas()
+    assert best.cv_auc_percent >= pairwise_auc(training.target, -training.ext_source_2) - 5
+    refit = warehouse.audit.read_table("tuned_tree").first()
+    assert refit.true_positives + refit.false_negatives == held_out.target.sum()
+
+
+def test_the_finalist_with_the_largest_area_is_selected_and_explained(
+    spark, large_dir, experiment, held_out, outside_auc
+):
+    finalists = modelling.select_model(spark, large_dir).collect()
+    names = ["Tuned Logistic Regression", "Tuned Decision Tree", "Random Forest"]
+    best = min(finalists, key=lambda row: (-row.roc_auc_percent, names.index(row.model_name)))
+    assert [row for row in finalists if row.is_selected] == [best] and best.roc_auc_percent >= outside_auc - 2
+    assert [sum(row[1:5]) for row in finalists] == [len(held_out)] * 3
+    largest = sorted(experiment.select().model.importances(), reverse=True)[:20]
+    assert values(modelling.feature_importance(spark, large_dir), "importance") == largest
+
+
+def test_the_cutoff_table_counts_the_winners_predictions(spark, large_dir, experiment):
+    predictions = experiment.predictions(experiment.select().model).toArrow().to_pandas()
+    rows = modelling.cutoff_table(spark, large_dir).collect()
+    assert [row.cutoff_percent for row in rows] == list(range(101))
+    for row in rows:
+        flagged = predictions.actual_target[predictions.default_probability > row.cutoff_percent / 100]
+        assert (row.true_positives, row.false_positives) == (flagged.sum(), len(flagged) - flagged.sum())
+
+
 def test_counts_agree_with_the_predictions(spark, large_dir, logistic_predictions):
     p = logistic_predictions
     summary = {row[:2]: row[2] for row in tuples(modelling.prediction_summary(spark, large_dir))}
@@ -132,3 +181,14 @@ def test_named_coefficients_are_where_the_objective_is_flat(spark, small_dir, wa
     assert indicator == pytest.approx(coefficients["cat__code_gender_F"], abs=1e-3)
     standardized_age = pull(lambda row: (row.age_years - age.mean) / age.scale)
     assert standardized_age == pytest.approx(coefficients["num__age_years"], abs=1e-3)
+
+
+def test_coefficients_replace_the_model_in_use_only_when_asked(spark, small_dir, warehouse, monkeypatch):
+    scorer = modelling.fit_on_all_rows(Portfolio(spark, small_dir).feature_inputs())
+    monkeypatch.setattr(Portfolio, "feature_inputs", lambda _: None)
+    monkeypatch.setattr(modelling, "fit_on_all_rows", lambda _: scorer)
+    in_use = []
+    for promote in (False, False, True):
+        modelling.logistic_coefficients(spark, small_dir, warehouse, promote)
+        in_use.append(ModelRegistry(warehouse).version_in_use())
+    assert in_use == [1, 1, 3]

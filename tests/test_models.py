@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 
-from loanloom.ml import logistic, newton, tuning
-from loanloom.ml.logistic import fit_logistic
+from loanloom.ml import newton, tuning
+from loanloom.ml.logistic import LogisticFit, fit_logistic, fit_together
 from loanloom.ml.training import TrainingRows
 from loanloom.ml.trees import TreeLimits, fit_forest, fit_tree
-from loanloom.runtime import materialize
+from loanloom.runtime import materialize, settings
 from loanloom.sources.files import Location
 from tests.support import pairwise_auc, table
 
@@ -73,10 +74,9 @@ def gini_tree(x, y, weights, depth, min_split_rows):
 
 
 @pytest.mark.parametrize(("c", "class_weight"), [(1.0, "balanced"), (0.01, "none")])
-@pytest.mark.parametrize("solver", ["newton", "wide"])
-def test_logistic_fits_reach_the_minimum(training, rows, monkeypatch, solver, c, class_weight):
-    if solver == "wide":
-        monkeypatch.setattr(logistic, "NEWTON_MAX_WIDTH", 1)
+@pytest.mark.parametrize("block_features", [4, 1])
+def test_logistic_fits_reach_the_minimum(training, rows, monkeypatch, block_features, c, class_weight):
+    monkeypatch.setattr(newton, "BLOCK_FEATURES", block_features)
     model = fit_logistic(training, c, class_weight)
     best = descend(X, Y, c, class_weight)
     assert [*model.coefficients, model.intercept] == pytest.approx(best, abs=1e-3)
@@ -91,6 +91,45 @@ def test_newton_copes_with_outliers_copies_and_separation_and_sums_in_levels(spa
     assert np.abs(slope(x, Y, 10.0, "none", np.array([*model.coefficients, model.intercept]))).max() < 1e-2
 
 
+@pytest.mark.parametrize("width", [200, 2000])
+def test_sparse_fits_of_any_width_share_a_few_passes(spark, monkeypatch, width):
+    random, half = np.random.default_rng(width), (width - 4) // 2
+    numbers, labels = np.tile(X, (4, 1)), np.tile(Y, 4)
+    category = random.integers(half, size=2400)
+    related = np.where(random.random(2400) < 0.7, category, random.integers(half, size=2400))
+    x = np.column_stack([numbers, np.eye(half)[category], np.eye(half)[related]])
+    dense = encoded(spark, x, labels, np.arange(2400) % 3).withColumnRenamed("features", "dense")
+    sparse = materialize(VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense), "sparse")
+
+    passes, task_sums = [], newton._task_sums
+    monkeypatch.setattr(newton, "_task_sums", lambda *given: passes.append(1) or task_sums(*given))
+    models = fit_together(TrainingRows.of(sparse), [LogisticFit(1.0, "balanced"), LogisticFit(0.1, "none")])
+    assert len(passes) <= 25
+    for fit, model in models.items():
+        point = np.array([*model.coefficients, model.intercept])
+        assert np.linalg.norm(slope(x, labels, fit.c, fit.class_weight, point)) < 0.05
+
+
+def test_a_row_with_copies_counts_as_that_many_rows(rows):
+    merged = fit_logistic(TrainingRows.of(rows.selectExpr("*", "1 + id % 2 AS copies")))
+    repeated = fit_logistic(TrainingRows.of(rows.union(rows.where("id % 2 = 1"))))
+    assert merged.coefficients == pytest.approx(repeated.coefficients)
+
+
+def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark, training, rows):
+    expected = probabilities(fit_forest(training, 10, 4), rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        relaid = TrainingRows.of(materialize(rows.orderBy(-rows.id).coalesce(1), "relaid"))
+        assert probabilities(fit_forest(relaid, 10, 4), rows) == pytest.approx(expected)
+
+
+def test_the_search_tries_the_lone_tree_with_the_same_thresholds(spark):
+    rows = encoded(spark, X + np.random.default_rng(1).normal(size=X.shape), Y, FOLD)
+    training = TrainingRows.of(rows)
+    searched = tuning.tune_tree(training, [8], [2], ["balanced"]).best
+    assert probabilities(searched, rows) == pytest.approx(probabilities(fit_tree(training), rows))
+
+
 def test_training_needs_both_classes(rows):
     with pytest.raises(ValueError, match="both"):
         TrainingRows.of(rows.where("target = 0"))

@@ -1,18 +1,23 @@
 """What has to hold on a cluster: lean plans, hot keys that are split, and shared scratch storage."""
 
 import re
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loanloom.operators import csv_extracts, frames, history, imputation, marts, star
 from loanloom.operators.cleaning import dedup_rows
 from loanloom.operators.frames import narrowed_to
-from loanloom.plans import profiles
+from loanloom.operators.skew import salted_join
+from loanloom.plans import checks, gold, incremental, model_inputs, profiles, silver
 from loanloom.plans.portfolio import Portfolio
-from loanloom.runtime import materialize, shared_folder
-from tests.support import AS_IF_LARGE, settings, table
+from loanloom.runtime import materialize, run_concurrently, scratch_scope, settings, shared_folder
+from tests.support import AS_IF_LARGE, assert_same_rows, duck, rows_per_task, scratch_files, table, tuples
+from tests.test_jobs_against_sql import STATEMENTS
 
 # Scales down the size at which Spark regards a partition as skewed, and relies on no other setting.
 SPLIT_SMALL_PARTITIONS = {
@@ -95,6 +100,74 @@ def test_a_hot_credit_is_split_in_the_holder_join(spark, plan_of):
         assert "skew=true" in plan_of(history.attach_customer_key(balance, bureau))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one_in_even_tasks(spark, how):
+    rows, lookup = with_hot_key(spark, "k", "id"), spark.range(20_000).selectExpr("id % 15000 AS k", "id AS v")
+    with settings(spark, AS_IF_LARGE):
+        joined = salted_join(rows, lookup, ["k"], ["id"], how)
+        sizes = rows_per_task(joined)
+    assert tuples(joined) == tuples(rows.join(lookup, "k", how))
+    assert max(sizes) < 2 * sum(sizes) / 8
+
+
+@pytest.fixture(scope="module")
+def hot_dir(small_dir, tmp_path_factory) -> str:
+    """The sample tables with a third of the applications under one id."""
+    folder = tmp_path_factory.mktemp("hot")
+    for path in Path(small_dir).glob("*.parquet"):
+        shutil.copyfile(path, folder / path.name)
+    forms = pq.read_table(folder / "application.parquet")
+    ids = forms["sk_id_curr"].to_numpy().copy()
+    ids[::3] = ids[0]
+    pq.write_table(forms.set_column(0, "sk_id_curr", [ids]), folder / "application.parquet")
+    return str(folder)
+
+
+def test_no_task_makes_more_than_twice_its_share_of_a_hot_customers_features(spark, hot_dir, warehouse):
+    with settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        features = Portfolio(spark, hot_dir).features()
+        made = rows_per_task(features)
+        gold.build_gold(spark, hot_dir, warehouse)
+    stored = warehouse.gold.read_table(gold.FEATURES)
+    written = [row["count"] for row in stored.groupBy("_metadata.file_name").count().collect()]
+    assert all(max(sizes) < 2 * sum(sizes) / 8 and sum(sizes) > 20_000 for sizes in (made, written))
+    expected = duck(hot_dir, STATEMENTS[checks.check_gold_grain]).to_pandas().set_index("table_name")
+    assert sum(made) == sum(written) == expected.total_rows[gold.FEATURES]
+    exact = ["sk_id_curr", *star.TEXT_FEATURES, *star.APPLICATION_NUMBERS, *star.HOUSEHOLD_COUNTS]
+    assert features.select(exact).exceptAll(stored.select(exact)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [checks.check_gold_grain, model_inputs.numeric_feature_stats, incremental.encode_new_applications]
+)
+def test_counts_and_statistics_of_a_hot_customer_form_no_pairs(spark, hot_dir, monkeypatch, job):
+    monkeypatch.delattr(star, "join_customers")
+    monkeypatch.delattr(star.FeatureInputs, "merged_rows")
+    assert_same_rows(job(spark, hot_dir), duck(hot_dir, STATEMENTS[job]))
+
+
+def test_months_are_rolled_up_before_they_meet_a_credits_many_holders(spark, monkeypatch):
+    joined, attach = [], history.attach_customer_key
+    monkeypatch.setattr(history, "attach_customer_key", lambda *sides: joined.append(attach(*sides)) or joined[0])
+    balance = spark.range(-100, 100).selectExpr("1L AS sk_id_bureau", "int(id) AS months_balance", "'OK' AS status")
+    bureau = spark.range(500).selectExpr("1L AS sk_id_bureau", "id AS sk_id_curr")
+    assert tuples(history.bureau_balance_summary(balance, bureau)) == [(n, 200, 1, 200, 1) for n in range(500)]
+    assert joined[0].count() == 4 * 500
+
+
+def test_the_preview_pushes_its_ids_into_the_scans_that_only_count(spark, small_dir, plan_of):
+    plan = plan_of(silver.profile_preview(spark, small_dir))
+    assert len(re.findall(r"FileScan parquet \[sk_id_prev.*PushedFilters: \[In\(sk_id_curr", plan)) == 4
+
+
+def test_a_scope_frees_its_scratch_tables_but_for_those_it_keeps(spark):
+    before = scratch_files(spark)
+    with scratch_scope(spark) as keep:
+        [inner] = run_concurrently(spark, lambda: materialize(spark.range(3), "inner"))
+        kept = keep(inner, "kept")
+    assert kept.count() == 3 and all("kept" in path.parent.name for path in scratch_files(spark) - before)
+
+
 def test_a_huge_file_is_split_when_its_lines_meet_their_header(spark, plan_of):
     columns = ("int(if(id % 3 = 0, id + 1, 1)) AS line_no", "md5(string(id)) AS line_text")
     lines = with_hot_key(spark, "file_id", *columns)

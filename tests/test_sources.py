@@ -2,17 +2,23 @@
 
 import atexit
 import csv
+import gzip
 import itertools
 
 import pytest
+from pyspark.errors import PySparkException
 
-from loanloom.operators import profiling
-from loanloom.sources import csv_files, keyed_table
+from loanloom.operators import profiling, quality
+from loanloom.operators.table_cleaning import standardize_source
+from loanloom.runtime import settings
+from loanloom.sources import csv_records, keyed_table
 from loanloom.sources.csv_files import find_csv_files, ingest_csv, table_name_for
+from loanloom.sources.csv_records import MalformedCsvError
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.publish import publish_table
 from loanloom.sources.warehouse import SchemaChangeError, Warehouse
-from tests.support import assert_same_rows, settings, table, tuples, values
+from loanloom.specs import BUREAU
+from tests.support import assert_same_rows, table, tuples, values
 
 # Made-up text that is hard to carry through a file unchanged.
 TRICKY = [" outer ", "a,b", 'say "hi"', "in\\out\\", "two\nlines", "dos\r\nend\r", "#1", "📎é\xa0", "\\N"]
@@ -63,14 +69,14 @@ def test_a_csv_file_without_multiline_fields_is_split_among_tasks(spark, tmp_pat
 
 
 @pytest.fixture
-def every_file_is_large(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+def small_blocks(spark):
+    small = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with settings(spark, small):
         yield
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_large_files_with_multiline_fields_are_split_too(spark, tmp_path, every_file_is_large, line_end):
+def test_large_files_with_multiline_fields_are_split_too(spark, tmp_path, small_blocks, line_end):
     across_blocks = 'many\r\n\r\n"lines",\n' * 1500
     rows = [(i, a, b, "007") for i, (a, b) in enumerate(itertools.product(TRICKY * 4, TRICKY))]
     rows[100] = (100, across_blocks, None, "007")
@@ -79,18 +85,107 @@ def test_large_files_with_multiline_fields_are_split_too(spark, tmp_path, every_
             writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
             writer.writerows([("id", "first", "second", "code"), *part])
     loaded = ingest_csv(spark, str(tmp_path), keep_as_text=["code"])
-    assert all("csv-records" in path for path in loaded.inputFiles())
+    assert loaded.rdd.getNumPartitions() > 4
     assert loaded.columns == ["id", "first", "second", "code"]
     assert tuples(loaded) == rows
 
 
 @pytest.mark.parametrize("notes", [['5" disk', "plain", '3" disk'], ['5" disk', "plain"], ["a\x1eb"]])
-def test_a_large_file_that_cannot_safely_be_split_is_read_whole(spark, tmp_path, every_file_is_large, notes):
+def test_a_quote_inside_an_unquoted_field_is_plain_text(spark, tmp_path, notes):
     path = tmp_path / "t.csv"
     path.write_text('id,note\n-1,"two\nlines"\n' + "".join(f"{i},{note}\n" for i, note in enumerate(notes)))
     assert tuples(ingest_csv(spark, str(path))) == [(-1, "two\nlines"), *enumerate(notes)]
 
 
+def load_parts(spark, folder, *parts: str):
+    for number, content in enumerate(parts):
+        (folder / f"t [{number}].csv").write_bytes(content.encode())
+    return ingest_csv(spark, str(folder if len(parts) > 1 else folder / "t [0].csv"))
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [
+        ['id,note\r\n1,"two\nlines"\r\n2,x\r\n', "id,note\n3,y\n4,z\n"],
+        ['id,note\r\n1,"two\nlines"\r\n2,x\n3,y\n4,z\n'],
+        ['\nid,note\n1,"two\nlines"\n2,x\n\r\n3,y\n4,z'],
+        ['\ufeffid,note\n1,"two\nlines"\n2,x\n', "", '"NOTE",id\ny,3\nz,4\n'],
+    ],
+    ids=["line ends differ by part", "line ends differ by record", "empty lines", "headers differ"],
+)
+def test_no_record_is_lost_or_misread(spark, tmp_path, parts):
+    loaded = load_parts(spark, tmp_path, *parts)
+    assert loaded.dtypes == [("id", "int"), ("note", "string")]
+    assert tuples(loaded) == [(1, "two\nlines"), (2, "x"), (3, "y"), (4, "z")]
+
+
+def test_parts_may_lack_columns_and_be_compressed(spark, tmp_path):
+    (tmp_path / "u.csv.gz").write_bytes(gzip.compress(b"on,at,x\ntrue,2024-02-29,1.5E3\nFALSE\n"))
+    loaded = load_parts(spark, tmp_path, "x\n7\n", "x,never\n")
+    assert loaded.dtypes == [("x", "double"), ("never", "string"), ("on", "boolean"), ("at", "date")]
+    assert tuples(loaded.select("x", "on")) == [(None, False), (7.0, None), (1500.0, True)]
+    assert tuples(ingest_csv(spark, str(tmp_path), "X string")) == [(None,), ("1.5E3",), ("7",)]
+
+
+# Records that are broken on purpose.
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        ("2,x,surplus", "surplus"),
+        ('2,"quoted"then', "bad quoting"),
+        ('2,"never closed', "never closed"),
+        ('2,"' + "long\n" * 30 + '"', "bytes"),
+    ],
+)
+def test_a_broken_record_is_refused_by_file_and_line(spark, tmp_path, small_blocks, monkeypatch, record, fault):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD_BYTES", 100)
+    with pytest.raises(MalformedCsvError, match=f"csv, line 3002: .*{fault}"):
+        load_parts(spark, tmp_path, "id,note\n" + "1,fine\n" * 3000 + record + "\n3,fine\n")
+
+
+def test_a_cell_that_is_no_number_reads_as_null_and_is_audited(spark, tmp_path):
+    delivered = load_parts(spark, tmp_path, "AMT_CREDIT_SUM,days_credit\n1.5,-3\nN/A,-4.0\n,soon\n")
+    assert tuples(standardize_source(delivered, BUREAU)) == [(None, None), (None, -4), (1.5, -3)]
+    audited = quality.check_source_types(delivered, BUREAU.columns)
+    assert tuples(audited) == [("AMT_CREDIT_SUM", 1, False), ("days_credit", 1, False)]
+
+
+def failing_rows(spark, column: str):
+    return spark.range(0, 4, 1, 2).selectExpr(f"if(id < 3, int(id), raise_error('stopped')) AS {column}")
+
+
+def cut_latest_ledger_entry(folder) -> None:
+    """Leave a table as a writer does that is stopped while it commits."""
+    latest = max(folder.glob("_ledger-*.json"), key=lambda file: file.stat().st_mtime_ns)
+    latest.write_text("")
+
+
+def test_a_failed_write_leaves_the_old_rows_and_the_schema_guard(spark, warehouse, tmp_path):
+    warehouse.silver.overwrite_table("t", table(spark, "a int", 1))
+    with pytest.raises(PySparkException, match="stopped"):
+        warehouse.silver.overwrite_table("t", failing_rows(spark, "b"))
+    for silver in (warehouse.silver, Warehouse(spark, str(tmp_path / "warehouse"), "after_failure").silver):
+        assert tuples(silver.read_table("t")) == [(1,)]
+        with pytest.raises(SchemaChangeError):
+            silver.overwrite_table("t", table(spark, "b int", 1), replace_schema=False)
+
+
+def test_a_reader_outlasts_a_replacement_and_other_sessions_follow_it(spark, warehouse, tmp_path):
+    old = warehouse.silver.overwrite_table("t", table(spark, "a int", 1))
+    elsewhere = Warehouse(spark, str(tmp_path / "warehouse"), "elsewhere").silver
+    new = warehouse.silver.overwrite_table("t", old.selectExpr("a + 1 AS a"))
+    assert (tuples(old), tuples(new)) == ([(1,)], [(2,)])
+    warehouse.silver.overwrite_table("t", new.selectExpr("a + 1 AS a"))
+    assert tuples(elsewhere.read_table("t")) == tuples(spark.table(warehouse.silver.qualified("t"))) == [(3,)]
+
+
+def test_rows_that_cannot_be_computed_leave_the_published_copy(spark, tmp_path):
+    publish_table(table(spark, "a int", 1), str(tmp_path))
+    with pytest.raises(PySparkException, match="stopped"):
+        publish_table(failing_rows(spark, "a"), str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(1,)]
+
+
 @pytest.mark.parametrize("table_format", ["parquet", "orc", "json", "csv"])
 def test_publishing_replaces_the_earlier_copy_and_loses_nothing(spark, tmp_path, table_format):
     destination = str(tmp_path / "store")
@@ -124,7 +219,7 @@ def test_a_new_catalog_finds_no_dropped_or_half_written_table(spark, tmp_path, t
     gold = Warehouse(spark, str(tmp_path), table_format=table_format).gold
     gold.overwrite_tables({name: table(spark, "a int", 1) for name in ("kept", "obsolete", "stopped")})
     gold.drop_tables(["obsolete", "never_existed"])
-    (tmp_path / "gold/stopped/_SUCCESS").unlink()
+    cut_latest_ledger_entry(tmp_path / "gold/stopped")
     assert gold.list_tables() == ["kept", "stopped"]
     reopened = Warehouse(spark, str(tmp_path), f"reopened_{table_format}", table_format).gold
     assert reopened.list_tables() == ["kept"]
@@ -172,10 +267,10 @@ def test_an_upsert_writes_only_its_changes_and_sql_sees_the_current_rows(spark,
     assert set(values(before, "v")) == {"old", "twice"}
 
 
-def test_an_upsert_that_is_stopped_before_its_marker_changes_nothing(spark, keyed, tmp_path):
+def test_an_upsert_that_is_stopped_while_it_commits_changes_nothing(spark, keyed, tmp_path):
     before = tuples(keyed.read())
     keyed.upsert(table(spark, KEYED, (1, "lost")))
-    (tmp_path / "warehouse/serving/_committed/t/changes/1").unlink()
+    cut_latest_ledger_entry(tmp_path / "warehouse/serving/t_revisions")
     restarted = KeyedTable(Warehouse(spark, str(tmp_path / "warehouse"), "after_stop").serving, "t", ["k"])
     assert tuples(restarted.read()) == before
     restarted.upsert(table(spark, KEYED, (9, "new")))
@@ -189,3 +284,21 @@ def test_changes_that_pile_up_are_folded_into_one_copy(spark, keyed, tmp_path, m
     for superseded in tmp_path.glob("warehouse/serving/t_revisions/revision=[012]/*.parquet"):
         superseded.write_text("never read again")
     assert tuples(keyed.read()) == [(None, "old"), (1, "c"), (2, "old"), (2, "twice")]
+
+
+def test_many_small_upserts_into_a_large_table_keep_few_revisions(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_REVISIONS", 3)
+    stored, folder = KeyedTable(warehouse.serving, "t", ["k"]), tmp_path / "warehouse/serving/t_revisions"
+    stored.replace(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    base = set(folder.glob("revision=0/*"))
+    for batch in range(12):
+        stored.upsert(table(spark, KEYED, (batch % 5, str(batch))))
+    assert set(folder.glob("revision=0/*")) == base and len(list(folder.glob("revision=*"))) <= 8
+    assert tuples(stored.read().where("length(v) < 3")) == [(0, "10"), (1, "11"), (2, "7"), (3, "8"), (4, "9")]
+    assert stored.read().count() == 20_000
+
+
+def test_a_new_catalog_has_the_view_even_after_its_columns_changed(spark, keyed, tmp_path):
+    keyed.replace(table(spark, "k bigint, v int, w int", (1, 2, 3)))
+    serving = Warehouse(spark, str(tmp_path / "warehouse"), "with_view").serving
+    assert tuples(spark.table(serving.qualified("t"))) == [(1, 2, 3)]

@@ -10,8 +10,9 @@ from loanloom.ml.split import extend_split, stratified_split
 from loanloom.ml.training import balanced_weights
 from loanloom.operators.ranking import rank_within
 from loanloom.plans import model_inputs
+from loanloom.runtime import settings
 from loanloom.sources.files import Location
-from tests.support import AS_IF_LARGE, settings, table, tuples, values
+from tests.support import AS_IF_LARGE, table, tuples, values
 
 
 def customers(spark, count):

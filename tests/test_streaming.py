@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanloom.ml.registry import ModelRegistry
+from loanloom.operators.frames import to_ddl
 from loanloom.plans.feature_store import FeatureStore
 from loanloom.plans.portfolio import Portfolio
+from loanloom.runtime import settings
 from loanloom.sources.warehouse import Warehouse
+from loanloom.specs import INSTALLMENTS_PAYMENTS
 from loanloom.streaming import jobs, jobs_sql
 from loanloom.streaming.plumbing import Pace
-from tests.support import assert_same_rows, duck, settings
+from tests.support import assert_same_rows, duck, table
 
 _catalog_names = (f"restart_{number}" for number in itertools.count())
 
@@ -69,6 +72,13 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, medium_dir, tmp_pat
     assert_same_rows(stored, duck(medium_dir, statement))
 
 
+def test_payments_that_differ_only_in_the_sign_of_zero_count_once(spark, tmp_path):
+    rows = [(1, 1, 1, -5.0, -5.0, 10.0, zero) for zero in (0.0, -0.0)]
+    payments = table(spark, to_ddl(INSTALLMENTS_PAYMENTS.columns), *rows)
+    payments.write.parquet(str(tmp_path / "installments_payments.parquet"))
+    assert jobs.stream_installments_summary(spark, str(tmp_path)).first().installment_record_count == 1
+
+
 def test_streamed_scores_equal_scoring_all_messages_at_once(spark, medium_dir, tmp_path):
     job = jobs.stream_score_applications
     streamed = run_with_restart(spark, job, medium_dir, "application_feed", tmp_path)

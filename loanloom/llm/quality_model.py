@@ -18,10 +18,8 @@ from loanloom.llm.weak_labels import LABELLERS, Labeller, LabelModel, in_repeate
 from loanloom.runtime import materialize
 
 FEATURE_BITS = 18
-# Features are shares of a text's words, plus these, so that a text of few words is judged mildly.
-SMOOTHING_WORDS = 10
-# A word's shape has one mark for each run of capitals, of other letters and of digits.
-SHAPE_MARKS = {r"[\p{Ll}\p{Lo}\pM]+": "a", r"\p{Lu}+": "A", r"\pN+": "0"}
+# A word's shape has one mark for each run of capitals, of other letters, of digits, and of two or more signs.
+SHAPE_MARKS = {r"[\p{Ll}\p{Lo}\pM]+": "a", r"\p{Lu}+": "A", r"\pN+": "0", r"[\pP\pS]{2,}": "#"}
 
 # Parts of the sample descend side by side, and their weights are averaged after each epoch.
 TRAINING_PARTS = 8
@@ -33,7 +31,11 @@ LEARNING_RATE = 4.0
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One weight per hashed feature followed by the intercept, and the label model that taught them."""
+    """One weight per hashed feature followed by the intercept, and the label model that taught them.
+
+    A feature's value is the share of a text's words that have it. The intercept stays at the log odds of a
+    good text, so a text that offers little evidence scores near that.
+    """
 
     weights: np.ndarray
     label_model: LabelModel
@@ -77,7 +79,7 @@ class QualityModel:
         def score(texts: pa.Array) -> pa.Array:
             words = Words.split(texts)
             evidence = words.sum_by_text(weights.value[_features(words)].sum(axis=0))
-            log_odds = weights.value[-1] + evidence / (words.counts + SMOOTHING_WORDS)
+            log_odds = weights.value[-1] + evidence / np.maximum(words.counts, 1)
             scores = np.where(words.counts > 0, sigmoid(log_odds), 0.0)
             return pa.StructArray.from_arrays([scores, scores >= threshold], ["quality_score", "kept"])
 
@@ -99,7 +101,7 @@ def _features(words: Words) -> np.ndarray:
     shape = hash_strings(shapes.dictionary)[shapes.indices.to_numpy()][words.codes]
     word = hash_strings(words.vocabulary)[words.codes]
     repetition = 1 + (word == words.previous(word)) + 2 * in_repeated_phrase(words)
-    hashes = [word, combine_hashes(shape, words.previous(shape)), combine_hashes(shape, repetition.astype(np.uint64))]
+    hashes = [word, combine_hashes(shape, words.previous(shape)), repetition.astype(np.uint64)]
     return ((np.stack(hashes) * HASH_MULTIPLIER) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
@@ -121,7 +123,7 @@ def _train_epoch(labelled: DataFrame, start: np.ndarray, seed: tuple[int, int])
         for words in map(Words.split, slices(part["text"].combine_chunks())):
             features += [own.ravel() for own in np.split(_features(words), words.offsets[1:-1], axis=1)]
             counts += words.counts.tolist()
-        labels, shares = part["label"].to_numpy(), 1 / (np.array(counts) + SMOOTHING_WORDS)
+        labels, shares = part["label"].to_numpy(), 1 / np.array(counts)
         weights = start.copy()
         for chosen in np.random.default_rng(seed).integers(len(part), size=(STEPS_PER_EPOCH, TEXTS_PER_STEP)):
             used = np.concatenate([features[text] for text in chosen])
@@ -129,7 +131,6 @@ def _train_epoch(labelled: DataFrame, start: np.ndarray, seed: tuple[int, int])
             log_odds = weights[-1] + np.bincount(owner, weights[used]) * shares[chosen]
             steps = (sigmoid(log_odds) - labels[chosen]) * LEARNING_RATE / TEXTS_PER_STEP
             weights -= np.bincount(used, (steps * shares[chosen])[owner], len(weights))
-            weights[-1] -= steps.sum()
         return pa.table({"part": part["part"][:1], "texts": [len(part)], "weights": [weights.tobytes()]})
 
     parts = labelled.groupBy("part").applyInArrow(descend, "part long, texts long, weights binary")

@@ -8,7 +8,6 @@ only their vectors are fetched in full. The products grow with the square of a g
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -121,7 +121,8 @@ class _Scanner:
                 if matched >= self.min_coverage * size:
                     in_text = first.end - first.length, last.end - 1
                     in_template = number, first.template_end - first.length, last.template_end - 1
-                    spans.append(Span(*in_text, template.label, template.is_name, *in_template, matched, matched / size))
+                    kind = template.label, template.is_name
+                    spans.append(Span(*in_text, *kind, *in_template, matched, matched / size))
         notices = _closest(sorted(span for span in spans if not span.is_name))
         return sorted([span for span in spans if span.is_name] + notices)
 

@@ -70,8 +70,9 @@ class PieceModel:
         spanned[[a << 8 | b for piece in encoded.values() for a, b in pairwise(piece)]] = True
         spellings = {i: piece.decode("latin-1") for i, piece in encoded.items()}
         spellings |= {i: chr(UNKNOWN + byte) for i, byte in fallback.items()}
-        listed = pa.array([surfaces.get(i, UNKNOWN_SURFACE.encode()) for i in range(len(scores) + 1)], pa.large_binary())
-        return cls(listed, known, spanned, Lattice.of(spellings, np.rint(scores * SCORE_SCALE).astype(np.int64)))
+        listed = [surfaces.get(i, UNKNOWN_SURFACE.encode()) for i in range(len(scores) + 1)]
+        lattice = Lattice.of(spellings, np.rint(scores * SCORE_SCALE).astype(np.int64))
+        return cls(pa.array(listed, pa.large_binary()), known, spanned, lattice)
 
     def bytes_of(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells, without the space that encoding puts in front."""

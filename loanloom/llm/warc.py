@@ -23,6 +23,10 @@ from loanloom.sources.files import escape_glob
 CRLF = "\r\n"
 RECORDS_PER_BATCH = 256
 
+# The digits of base 32 as Spark's `conv` writes them, and as RFC 4648 does.
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+
 _HEADERS = "array<struct<name: string, value: string>>"
 _RESPONSE = (
     f"type string, id string, uri string, date string, headers {_HEADERS}, block_digest string, "
@@ -122,8 +126,7 @@ def sha1_digest(content: Column) -> Column:
     def regroup(digits: Column) -> Column:
         return F.concat(*(F.lpad(F.conv(digits.substr(start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)))
 
-    letters = F.translate(let(F.sha1(content), regroup), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
-    return F.concat(F.lit("sha1:"), letters)
+    return F.concat(F.lit("sha1:"), F.translate(let(F.sha1(content), regroup), _CONV_DIGITS, _BASE32_DIGITS))
 
 
 def record_id(name: Column) -> Column:

@@ -22,7 +22,7 @@ SMALLEST_SLICE = 256
 MOST_UNSPLIT_ROWS = 32
 SLICES_PER_TASK = 32
 
-_SALT, _SALTS = "_salt", "_salts"
+SALT, _SALTS = "_salt", "_salts"
 
 
 def salted_join(
@@ -39,9 +39,9 @@ def salted_join(
     copied to each slice. Other keys are joined as usual. If the work per key is already known, pass it
     as `counts`: one row per key, with a column `count`. Otherwise `rows` is read again to count it.
     """
-    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
-    sliced, copied = _salted_sides(rows, table, hot, list(keys), spread_by)
-    return sliced.join(copied, [*keys, _SALT], how).drop(_SALT)
+    hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    sliced, copied = salted_sides(rows, table, hot, list(keys), spread_by)
+    return sliced.join(copied, [*keys, SALT], how).drop(SALT)
 
 
 @dataclass(frozen=True)
@@ -71,20 +71,21 @@ class HotKeys:
         """`rows.join(table, key, how)` for an inner or left join, with each hot key spread over all tasks."""
         if self.slices is None:
             return rows.join(table, self.key, how)
-        sliced, copied = _salted_sides(rows, table, self.slices, [self.key], list(map(column, rows.columns)))
-        return sliced.repartition(self.tasks, self.key, _SALT).join(copied, [self.key, _SALT], how).drop(_SALT)
+        sliced, copied = salted_sides(rows, table, self.slices, [self.key], list(map(column, rows.columns)))
+        return sliced.repartition(self.tasks, self.key, SALT).join(copied, [self.key, SALT], how).drop(SALT)
 
 
-def _salted_sides(
+def salted_sides(
     rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], spread_by: Sequence[Column | str]
 ) -> tuple[DataFrame, DataFrame]:
+    """Give each of the `rows` the number of its slice in `SALT`, and repeat the rows of `table` for each slice."""
     hot, salts = F.broadcast(hot), F.coalesce(_SALTS, F.lit(1))
-    sliced = rows.join(hot, keys, "left").withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = table.join(hot, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    sliced = rows.join(hot, keys, "left").withColumn(SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = table.join(hot, keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return sliced.drop(_SALTS), copied.drop(_SALTS)
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that fill more than one slice, and how many each fills."""
     slice_rows = counts.agg(F.greatest(F.sum("count") / HOT_KEYS, F.lit(SMALLEST_SLICE))).scalar()
     large = counts.where(F.col("count") > SMALLEST_SLICE)

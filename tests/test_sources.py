@@ -59,6 +59,13 @@ def test_csv_types_are_inferred_but_labels_stay_text(spark, tmp_path):
     assert tuples(profiling.table_content(loaded)) == [(2, 3, 1, 3)]
 
 
+def test_whole_numbers_get_the_narrowest_type_that_holds_them(spark, tmp_path):
+    limits = [-(2**31), 2**31 - 1, 2**31, -(2**63), 2**63]
+    loaded = load_parts(spark, tmp_path, "a,b,c,d,e\n" + ",".join(map(str, limits)))
+    assert [kind for _, kind in loaded.dtypes] == ["int", "int", "bigint", "bigint", "decimal(38,0)"]
+    assert list(loaded.first()) == limits
+
+
 def test_a_csv_file_without_multiline_fields_is_split_among_tasks(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_text("id,note\n" + "".join(f'{i},"a ""b"", c"\n' for i in range(5000)))

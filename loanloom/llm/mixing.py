@@ -93,13 +93,7 @@ def mix_sources(
     draws = _read_to_target(sizes, sources, sum(totals.values()), seed)
     dealt = draws.withColumn("block", F.expr(f"start div {block_words}")).join(blocks, ["number", "block"])
 
-    plan = dealt.select("identity", "source", F.struct("size", "epoch", "shard"))
-    working = [free_name(docs, stem) for stem in ("identity", "source", "draw")]
-    its_identity, its_source, draw = map(F.col, working)
-    joined = docs.join(plan.toDF(*working), (identity == its_identity) & source.eqNullSafe(its_source))
-    ticket = F.xxhash64(F.lit(seed), F.lit("position"), its_identity, its_source, draw["epoch"])
-    position = F.row_number().over(Window.partitionBy(draw["shard"]).orderBy(ticket)).cast("long") - 1
-    rows = with_fields(joined, draw.withField("position", position)).drop(*working)
+    rows = _shuffled_shards(docs, F.struct(identity.alias("identity"), source.alias("source")), dealt, seed)
     return Mixture(rows, sizes.drop("identity"), sources.drop("number"))
 
 
@@ -113,8 +107,8 @@ def source_targets(
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("A source's weight cannot be negative")
     shares = {name: Fraction(weights[name]) for name in sizes if weights.get(name)}
-    words_left, weight_left = Fraction(sum(sizes.values()) if total_words is None else total_words), sum(shares.values())
-    targets = dict.fromkeys(sizes, 0.0)
+    words_left = Fraction(sum(sizes.values()) if total_words is None else total_words)
+    weight_left, targets = sum(shares.values()), dict.fromkeys(sizes, 0.0)
     for name in sorted(shares, key=lambda name: sizes[name] / shares[name]):
         target = min(words_left * shares[name] / weight_left, max_epochs * sizes[name])
         targets[name] = float(target)
@@ -145,6 +139,16 @@ def _read_to_target(sizes: DataFrame, sources: DataFrame, all_words: int, seed:
     return placed.where(F.col("start") + F.col("words") / 2 <= F.col("target"))
 
 
+def _shuffled_shards(docs: DataFrame, unit: Column, dealt: DataFrame, seed: int) -> DataFrame:
+    """Each row of `docs` once for each time that its `unit` was dealt, in a seeded order within its shard."""
+    key, draw = free_name(docs, "key"), free_name(docs, "draw")
+    plan = dealt.select(F.struct("identity", "source"), F.struct("size", "epoch", "shard")).toDF(key, draw)
+    ticket = F.xxhash64(F.lit(seed), F.lit("position"), key, f"{draw}.epoch")
+    position = F.row_number().over(Window.partitionBy(f"{draw}.shard").orderBy(ticket)).cast("long") - 1
+    joined = docs.withColumn(key, unit).join(plan, key)
+    return with_fields(joined, F.col(draw).withField("position", position)).drop(key, draw)
+
+
 def deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
     """The `shard` of every `block` of every source `number`. Shards differ by at most one block in size."""
     strides = np.array([_stride(quota) for quota in quotas], np.int64)

@@ -8,7 +8,9 @@ the pairs grow with the number of lines, however many copies there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.columns import column
 from loanloom.llm.frames import WHITE_SPACE, free_name, let, with_fields, working_tables
 from loanloom.llm.patience import patience_diff
-from loanloom.operators.skew import salted_join
+from loanloom.operators.skew import SALT, hot_keys, salted_join, salted_sides
 from loanloom.runtime import materialize
 
 _DOCUMENT = ["doc", "version"]
@@ -101,43 +103,68 @@ def _overlapping_pairs(sequences: DataFrame, min_block_chars: int, rare_count: i
 
 
 def _aligned_blocks(sequences: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    """An earlier document goes once to each slice of its followers, just ahead of them, however many they are."""
     names = [*_DOCUMENT, *_BLOCK]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, originals = None, []
         for batch in batches:
-            keys = zip(*(batch[name].to_pylist() for name in (*_DOCUMENT, "earlier_id")))
-            sides = zip(_line_lists(batch["lines"]), _line_lists(batch["earlier_lines"]))
-            rows = [
-                (doc, version, first, last, earlier_id, earlier_line)
-                for (doc, version, earlier_id), (later, earlier) in zip(keys, sides)
-                for first, last, earlier_line in _common_blocks(later, earlier, min_block_chars)
-            ]
+            rows, keys = [], zip(*(batch[name].to_pylist() for name in ("earlier_id", SALT, *_DOCUMENT)))
+            for (earlier_id, salt, doc, version), lines in zip(keys, _Lines.of(batch["lines"])):
+                if (earlier_id, salt) != current:
+                    current, originals = (earlier_id, salt), []
+                if doc is None:
+                    originals.append(lines)
+                    continue
+                for original in originals:
+                    blocks = lines.blocks_shared_with(original, min_block_chars)
+                    rows += [(doc, version, first, last, earlier_id, there) for first, last, there in blocks]
             if rows:
                 yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*rows)], names)
 
-    earlier = sequences.select(F.col("doc").alias("earlier_id"), F.col("lines").alias("earlier_lines"))
-    followers = pairs.groupBy("earlier_id").count()
-    both = salted_join(pairs.join(sequences, _DOCUMENT), earlier, ["earlier_id"], ["doc"], counts=followers)
-    return both.mapInArrow(align, ", ".join(f"{name} long" for name in names))
-
-
-def _line_lists(documents: pa.ListArray) -> Iterator[list[list[int]]]:
-    """For each document, its line numbers, hashes and lengths as three lists."""
-    fields = [field.to_numpy() for field in documents.values.flatten()]
-    offsets = documents.offsets.to_pylist()
-    for start, end in zip(offsets, offsets[1:]):
-        yield [field[start:end].tolist() for field in fields]
-
-
-def _common_blocks(later: list[list[int]], earlier: list[list[int]], min_chars: int) -> Iterator[tuple]:
-    """The first and last line of each aligned block in `later`, and its first line in `earlier`."""
-    (numbers, hashes, chars), (earlier_numbers, earlier_hashes, _) = later, earlier
-    matches = enumerate(patience_diff(hashes, earlier_hashes))
-    for _, run in groupby(matches, key=lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
-        block = [match for _, match in run]
-        (first, earlier_first), (last, _) = block[0], block[-1]
-        if sum(chars[first : last + 1]) >= min_chars:
-            yield numbers[first], numbers[last], earlier_numbers[earlier_first]
+    followed = pairs.groupBy("earlier_id").count()
+    earlier = sequences.select(F.col("doc").alias("earlier_id"), "lines").join(followed, "earlier_id", "semi")
+    hot = hot_keys(followed, ["earlier_id"])
+    later, earlier = salted_sides(pairs.join(sequences, _DOCUMENT), earlier, hot, ["earlier_id"], ["doc"])
+    together = later.unionByName(earlier, allowMissingColumns=True).repartition("earlier_id", SALT)
+    in_order = together.sortWithinPartitions("earlier_id", SALT, F.asc_nulls_first("doc"))
+    return in_order.mapInArrow(align, ", ".join(f"{name} long" for name in names))
+
+
+@dataclass
+class _Lines:
+    """The lines of one document that are not blank."""
+
+    numbers: list[int]
+    hashes: list[int]
+    chars: list[int]
+
+    @classmethod
+    def of(cls, documents: pa.ListArray) -> Iterator[_Lines]:
+        fields = [field.to_numpy() for field in documents.values.flatten()]
+        for start, end in pairwise(documents.offsets.to_pylist()):
+            yield cls(*(field[start:end].tolist() for field in fields))
+
+    @cached_property
+    def places(self) -> dict[int, list[int]]:
+        places: dict[int, list[int]] = {}
+        for place, line in enumerate(self.hashes):
+            places.setdefault(line, []).append(place)
+        return places
+
+    def blocks_shared_with(self, earlier: _Lines, min_chars: int) -> Iterator[tuple[int, int, int]]:
+        """The first and last line of each aligned block, and its first line in `earlier`.
+
+        Of `earlier`, the diff needs only the common lines and their neighbours, so its length costs nothing.
+        """
+        common = (place for line in set(self.hashes) for place in earlier.places.get(line, ()))
+        seen = sorted({near for place in common for near in (place - 1, place, place + 1)} - {-1, len(earlier.hashes)})
+        matches = [(i, seen[j]) for i, j in patience_diff(self.hashes, [earlier.hashes[place] for place in seen])]
+        for _, run in groupby(enumerate(matches), key=lambda item: [place - item[0] for place in item[1]]):
+            block = [match for _, match in run]
+            (first, earlier_first), (last, _) = block[0], block[-1]
+            if sum(self.chars[first : last + 1]) >= min_chars:
+                yield self.numbers[first], self.numbers[last], earlier.numbers[earlier_first]
 
 
 def _without_blocks(text: Column, blocks: Column, text_name: str) -> Column:

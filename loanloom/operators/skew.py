@@ -46,10 +46,7 @@ def salted_join(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The commonest values of an integer `key`, found once for a chain of joins that may multiply their rows.
-
-    Spark sizes tasks by what they read, so it cannot see a small input that joins into a huge output.
-    """
+    """The commonest values of an integer `key`, found once for a whole chain of joins on it."""
 
     key: str
     slices: DataFrame | None = None
@@ -67,12 +64,18 @@ class HotKeys:
         sliced = [(value, math.ceil(slices_per_row * count)) for value, count in hot]
         return cls(key, small_frame(spark, sliced, f"{key} long, {_SALTS} long"), tasks)
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows.join(table, key, how)` for an inner or left join, with each hot key spread over all tasks."""
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", multiplies: bool = False) -> DataFrame:
+        """`rows.join(table, key, how)` for an inner or left join, with each hot key cut into slices.
+
+        Spark sizes tasks by what they read, so it cannot see a small input that joins into a huge output.
+        A join that `multiplies` the rows of a hot key is therefore given all tasks.
+        """
         if self.slices is None:
             return rows.join(table, self.key, how)
         sliced, copied = salted_sides(rows, table, self.slices, [self.key], list(map(column, rows.columns)))
-        return sliced.repartition(self.tasks, self.key, SALT).join(copied, [self.key, SALT], how).drop(SALT)
+        if multiplies:
+            sliced = sliced.repartition(self.tasks, self.key, SALT)
+        return sliced.join(copied, [self.key, SALT], how).drop(SALT)
 
 
 def salted_sides(

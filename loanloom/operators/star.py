@@ -100,8 +100,8 @@ def join_customers(fact: DataFrame, customers: DataFrame, hot: HotKeys | None =
     The rows of an id grow with the square of its conflicting applications, so `hot` ids are shared among
     all tasks. If they are not given, they are looked for in `customers`.
     """
-    attributes = customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES)
-    return (hot or HotKeys.of(customers, CUSTOMER)).join(fact.drop(*CUSTOMER_ATTRIBUTES), attributes, "left")
+    hot, attributes = hot or HotKeys.of(customers, CUSTOMER), customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES)
+    return hot.join(fact.drop(*CUSTOMER_ATTRIBUTES), attributes, "left", multiplies=True)
 
 
 def ml_features(fact: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -133,7 +133,8 @@ class FeatureInputs:
             return side.groupBy(CUSTOMER, *columns).agg(F.count("*").alias(copies))
 
         own = [name for name in (*FEATURES, LABEL) if name not in CUSTOMER_ATTRIBUTES]
-        pairs = self.hot.join(merged(self.fact, own, COPIES), merged(self.customers, CUSTOMER_ATTRIBUTES, "times"))
+        sides = merged(self.fact, own, COPIES), merged(self.customers, CUSTOMER_ATTRIBUTES, "times")
+        pairs = self.hot.join(*sides, multiplies=True)
         return pairs.select(CUSTOMER, *FEATURES, LABEL, (F.col(COPIES) * F.col("times")).alias(COPIES))
 
 

@@ -25,7 +25,7 @@ from loanloom.plans import (
 )
 from loanloom.session import build_session
 from loanloom.sources.publish import publish_table
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import LAYERS, Warehouse
 from loanloom.streaming import jobs as streams
 from loanloom.streaming.plumbing import Pace
 
@@ -134,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--format", default="parquet", help="any Spark data source")
     publish.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
 
+    derive = command("derive", "create or replace a table with the result of an SQL query", _derive)
+    derive.add_argument("table", metavar="LAYER.TABLE", help="such as gold.large_loans")
+    derive.add_argument("query", help="names the tables of that layer plainly, and others as <name>_<layer>.<table>")
+
     run = command("run", "run one job on a folder of raw Parquet tables", _run)
     run.add_argument("job", choices=table_jobs(), metavar="JOB", help="see the `jobs` command")
     run.add_argument("--tables", required=True, help="folder of raw tables, such as a bronze layer")
@@ -149,6 +153,18 @@ def _publish(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace
     return publish_table(warehouse.silver.read_table(silver.PROFILE), args.destination, args.format, options)
 
 
+def _derive(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    layer, _, table = args.table.partition(".")
+    if layer not in LAYERS or not table:
+        raise SystemExit(f"Name the table as LAYER.TABLE, with one of these layers: {', '.join(LAYERS)}")
+    layers, current = {name: warehouse.ensure_layer(name) for name in LAYERS}, spark.catalog.currentDatabase()
+    layers[layer].use()
+    try:
+        return layers[layer].create_table_as(table, args.query)
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+
+
 def _run(spark: SparkSession, warehouse: Warehouse | None, args: argparse.Namespace) -> DataFrame:
     job = table_jobs()[args.job]
     accepted = inspect.signature(job).parameters

@@ -20,6 +20,8 @@ from loanloom.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold", "model", "dashboard", "serving", "published", "audit")
+
 # Spark leaves the first after a finished write, and keeps the second for a table that a stream fills.
 _SUCCESS_MARKER = "_SUCCESS"
 _STREAM_MARKER = "_spark_metadata"

@@ -81,15 +81,20 @@ def _layout(rows: pa.Table) -> list[tuple[str, str]]:
 
 def _ordered(rows: pa.Table) -> list[dict]:
     exact_first = sorted(rows.schema, key=lambda field: "double" in str(field.type))
-    return sorted(rows.to_pylist(), key=lambda row: _sort_key([row[f.name] for f in exact_first]))
 
+    def key(row: dict) -> list:
+        """Coarse values first, so that noise reorders nothing. Rows that are alike in those go by finer ones."""
+        return [_sort_key([row[field.name] for field in exact_first], places) for places in (4, 9)]
 
-def _sort_key(value):
+    return sorted(rows.to_pylist(), key=key)
+
+
+def _sort_key(value, places: int = 4):
     if isinstance(value, (list, tuple)):
-        return (1, [_sort_key(item) for item in value])
+        return (1, [_sort_key(item, places) for item in value])
     if value is None:
         return (0, 0)
-    return (1, round(value, 4) if isinstance(value, float) else value)
+    return (1, round(value, places) if isinstance(value, float) else value)
 
 
 def _close(a, b) -> bool:

@@ -70,12 +70,13 @@ def check_source_types(delivered: DataFrame, expected: ColumnTypes) -> DataFrame
     """
     kinds = {name: expected.get(name.lower(), kind) for name, kind in delivered.dtypes}
     suspects = [name for name, kind in delivered.dtypes if kinds[name] not in (kind, "string")]
+    if not suspects:
+        return small_frame(delivered.sparkSession, [], "column_name string, misfit_count bigint, passed boolean")
 
     def misfits(name: str, value: Column) -> list[Column]:
         return [F.count(value) - F.count(as_number(value, kinds[name]))]
 
-    counts = measure_columns(delivered if suspects else delivered.limit(0), suspects, "misfit_count bigint", misfits)
-    return _passes_without(counts, "misfit_count")
+    return _passes_without(measure_columns(delivered, suspects, "misfit_count bigint", misfits), "misfit_count")
 
 
 def check_whitespace(df: DataFrame) -> DataFrame:

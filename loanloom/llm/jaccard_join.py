@@ -19,12 +19,16 @@ from loanloom.functions.columns import column
 from loanloom.llm.components import connected_components
 from loanloom.llm.frames import free_name, working_tables
 from loanloom.llm.prefix_filter import PrefixFilter
-from loanloom.llm.shingles import shingle_set
+from loanloom.llm.shingles import fewest_unshared, shingle_set
 from loanloom.operators.skew import salted_join
 from loanloom.runtime import materialize
 
 # Classes are grown around leaders until at most this many pairs per posting remain to be looked at.
 PAIRS_PER_POSTING = 16
+# Looking at this many pairs costs about as much as shuffling one row.
+PAIRS_PER_ROW = 256
+# Bands of set sizes start this factor apart. Each spans two such steps, so that neighbours overlap.
+SIZE_STEP = 1.1
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class JaccardJoin:
         with working_tables(docs.sparkSession) as keep:
             members, sets = self._distinct_sets(docs)
             lists = _TokenLists.of(self._filter.postings(sets).withColumn("class", F.col("entry.node")))
-            links = keep(self._links(lists.across_classes(), sets), "links")
+            links = keep(self._links(self._across_classes(lists, sets), sets), "links")
             return links, keep(members.toDF(self.id_column, "n_shingles", "node"), "members")
 
     def classes(self, docs: DataFrame) -> DataFrame:
@@ -73,13 +77,13 @@ class JaccardJoin:
             postings = materialize(postings, "postings")
             classes, open_pairs = sets.select("node", "node").limit(0), math.inf
             for attempt in count():
-                classes = self._merged(classes, _with_leaders(postings, attempt), sets)
+                classes = self._merged(classes, self._with_leaders(postings, attempt), sets)
                 lists = _TokenLists.of(_labelled(postings, classes))
                 pairs_before, (open_pairs, open_postings) = open_pairs, lists.work()
                 if open_pairs <= PAIRS_PER_POSTING * open_postings or open_pairs > pairs_before / 2:
                     break
                 postings = lists.postings.select("token", "entry", "class")
-            classes = self._merged(classes, lists.across_classes(), sets)
+            classes = self._merged(classes, self._across_classes(lists, sets), sets)
             labelled = salted_join(members, classes, ["node"], ["id"], "left")
             result = labelled.select("id", "size", F.coalesce("component", "node"))
             return keep(result.toDF(self.id_column, "n_shingles", "component_id"), "similarity-classes")
@@ -127,7 +131,7 @@ class JaccardJoin:
         copies = salted_join(others, sets.select("digest", "node", "size"), ["digest"], ["id"], counts=sets)
         node = F.when(F.col("size") > 0, F.col("node")).otherwise(F.col("id")).alias("node")
         members = copies.select("id", "size", node).union(screened.dropna(subset="size").select("id", "size", "id"))
-        return materialize(members, "members"), sets.select("node", "size", "shingles")
+        return materialize(members, "members"), sets.drop("digest", "count")
 
     def _loners(self, texts: DataFrame) -> DataFrame:
         """The `id` and `size` of documents with too many shingles of their own to resemble any other.
@@ -136,9 +140,10 @@ class JaccardJoin:
         hash range. A document for which it is not enough goes through the whole join.
         """
         part = shingle_set(F.col("text"), self.width, hash_share=1.5 * (1 - self.threshold))
-        tokens = texts.select("id", part.alias("set")).select("id", "set.size", F.explode("set.shingles").alias("token"))
-        holders = tokens.groupBy("token").agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("n"))
-        own = holders.where("n = 1").groupBy("id").agg(F.min("size").alias("size"), F.count("*").alias("own"))
+        tokens = texts.select("id", part.alias("set")).selectExpr("id", "set.size", "explode(set.shingles) AS token")
+        size = F.min("size").alias("size")
+        holders = tokens.groupBy("token").agg(F.min("id").alias("id"), size, F.count("*").alias("holders"))
+        own = holders.where("holders = 1").groupBy("id").agg(size, F.count("*").alias("own"))
         return own.where(F.col("size") - F.col("own") < self._filter.least_overlap(F.col("size"))).drop("own")
 
     def _links(self, meetings: DataFrame, sets: DataFrame) -> DataFrame:
@@ -147,17 +152,34 @@ class JaccardJoin:
     def _merged(self, classes: DataFrame, meetings: DataFrame, sets: DataFrame) -> DataFrame:
         return connected_components(self._links(meetings, sets).select("node", "other").union(classes))
 
+    def _with_leaders(self, postings: DataFrame, attempt: int) -> DataFrame:
+        """Each posting with a leader of its token, unless they are of one class.
 
-def _with_leaders(postings: DataFrame, attempt: int) -> DataFrame:
-    """Each posting with the leader of its token, unless they are of one class.
-
-    The first leader is the smallest set, which has the least of its own. Later ones are drawn by lot.
-    """
-    rank = F.xxhash64(F.lit(attempt), "entry.node") if attempt else F.col("entry.size")
-    leader = F.min(F.struct(rank.alias("rank"), "entry", "class")).alias("leader")
-    leaders = materialize(postings.groupBy("token").agg(leader, F.count("*").alias("count")), "leaders")
-    led = salted_join(postings, leaders.where("count > 1").drop("count"), ["token"], ["entry"], counts=leaders)
-    return led.where(F.col("class") != F.col("leader.class")).select("entry", F.col("leader.entry").alias("other"))
+        The first leader is the set that could match the largest partner, which lies near the centre of a group
+        of edited copies. Next there is one like it for each band of sizes, and after that they are drawn by lot.
+        """
+        step = F.floor(F.log(SIZE_STEP, "entry.size"))
+        banded = postings.withColumn("band", F.explode(F.array(step, step + 1)) if attempt else F.lit(0))
+        rank = -self._filter.largest_partner(F.col("entry")) if attempt < 2 else F.xxhash64(F.lit(attempt), "class")
+        leader, keys = F.min(F.struct(rank.alias("rank"), "entry", "class")).alias("leader"), ["token", "band"]
+        leaders = banded.groupBy(*keys).agg(leader, F.count("*").alias("count"))
+        leaders = materialize(leaders.where("count > 1"), "leaders")
+        led = salted_join(banded, leaders.drop("count"), keys, ["entry"], counts=leaders)
+        return led.where("class != leader.class").selectExpr("entry", "leader.entry AS other")
+
+    def _across_classes(self, lists: _TokenLists, sets: DataFrame) -> DataFrame:
+        """Every two postings of a token that are of different classes, once. Long lists are cut among tasks.
+
+        Pairs that differ in too many shingles, as their parities prove, never leave the join.
+        """
+        sketched = lists.postings.join(sets.select("node", "parity"), F.col("entry.node") == F.col("node"))
+        minor = sketched.where("class != major").selectExpr("token", "entry AS other", "struct(class, parity) AS its")
+        work = lists.tokens.withColumn("count", F.col("count") / PAIRS_PER_ROW)
+        met = salted_join(sketched, minor, ["token"], ["entry"], counts=work)
+        sizes = F.col("entry.size"), F.col("other.size")
+        may_differ_in = sum(sizes) - 2 * self._filter.pair_overlap(*sizes)
+        is_close = fewest_unshared(F.col("parity"), F.col("its.parity")) <= may_differ_in
+        return met.where("class = major OR class < its.class").where(is_close).select("entry", "other")
 
 
 def _labelled(postings: DataFrame, classes: DataFrame) -> DataFrame:
@@ -193,9 +215,3 @@ class _TokenLists:
         """The number of pairs to look at, and of postings."""
         pairs, postings = self.tokens.agg(F.sum("count"), F.sum("length")).first()
         return pairs or 0, postings or 0
-
-    def across_classes(self) -> DataFrame:
-        """Every two postings of a token that are of different classes, once. Long lists are cut among tasks."""
-        minor = self.postings.where("class != major").select("token", "entry", "class").toDF("token", "other", "its_class")
-        met = salted_join(self.postings, minor, ["token"], ["entry"], counts=self.tokens)
-        return met.where("class = major OR class < its_class").select("entry", "other")

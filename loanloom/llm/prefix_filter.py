@@ -36,6 +36,10 @@ class PrefixFilter:
         """Two sets of these sizes are similar exactly if they share this many tokens or more."""
         return _times_rounded_up(size + other_size, self.threshold / (1 + self.threshold))
 
+    def largest_partner(self, entry: Column) -> Column:
+        """The size of the largest set that can be similar to that of `entry`, if they share no earlier token."""
+        return (entry["size"] - entry["place"]) * float(1 + 1 / self.threshold) - entry["size"]
+
     def postings(self, sets: DataFrame) -> DataFrame:
         """Each prefix `token` that another set also has, with the `entry` (size, node, place, level) of its set."""
         tokens = sets.select("node", "size", F.explode("shingles").alias("token"))

@@ -8,16 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Words, as_lists, combine_hashes, hash_strings, offsets_of, per_text
 
+# A set's parity sketch has one bit for each of 64 times this many hash buckets.
+PARITY_WORDS = 16
+
 
 def shingle_set(text: Column, width: int, hash_share: float = 1.0) -> Column:
-    """A struct of a text's number of distinct shingles, `size`, and their 64-bit hashes, `shingles`.
+    """A struct of a text's number of distinct shingles (`size`), their 64-bit hashes (`shingles`) and a `parity`.
 
     A shingle is a run of `width` words with A to Z in lower case. A shorter text is one shingle, and a text
     without words has none. With a `hash_share` below 1, only hashes in that part of their range are
-    listed; `size` still counts them all.
+    listed; `size` still counts them all. The parity tells which buckets hold an odd number of those listed.
     """
     ceiling = np.uint64(min(int(hash_share * 2**64), 2**64 - 1))
 
@@ -28,10 +32,23 @@ def shingle_set(text: Column, width: int, hash_share: float = 1.0) -> Column:
         is_new = hashes != np.roll(hashes, 1)
         is_new[offsets[:-1][np.diff(offsets) > 0]] = True
         listed = is_new & (hashes <= ceiling)
-        shingles = as_lists(offsets_of(listed)[offsets], hashes[listed].view(np.int64))
-        return pa.StructArray.from_arrays([np.diff(offsets_of(is_new)[offsets]), shingles], ["size", "shingles"])
+        sizes, hashes, offsets = np.diff(offsets_of(is_new)[offsets]), hashes[listed], offsets_of(listed)[offsets]
+        fields = [sizes, as_lists(offsets, hashes.view(np.int64)), _parities(hashes.view(np.int64), offsets)]
+        return pa.StructArray.from_arrays(fields, ["size", "shingles", "parity"])
+
+    return per_text(shingle, "size long, shingles array<long>, parity array<long>")(text)
+
+
+def fewest_unshared(parity: Column, other: Column) -> Column:
+    """A lower bound on the shingles that only one of two sets has: each bucket of unequal parity holds one."""
+    return sum(F.bit_count(parity[word].bitwiseXOR(other[word])) for word in range(PARITY_WORDS))
+
 
-    return per_text(shingle, "size long, shingles array<long>")(text)
+def _parities(hashes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    starts = np.arange(len(offsets)) * PARITY_WORDS
+    words = np.zeros(starts[-1], np.int64)
+    np.bitwise_xor.at(words, np.repeat(starts[:-1], np.diff(offsets)) + (hashes >> 6) % PARITY_WORDS, 1 << hashes % 64)
+    return as_lists(starts, words)
 
 
 def _window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -32,15 +32,18 @@ def salted_join(
     spread_by: Sequence[Column | str],
     how: str = "inner",
     counts: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(table, keys, how)`, for an inner, left, semi or anti join in which `rows` has hot keys.
 
     The rows of a hot key are cut into slices by a hash of `spread_by`, and its rows in `table` are
     copied to each slice. Other keys are joined as usual. If the work per key is already known, pass it
     as `counts`: one row per key, with a column `count`. Otherwise `rows` is read again to count it.
+    Several joins can share one result of `hot_keys` as `hot`.
     """
-    hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
-    sliced, copied = salted_sides(rows, table, hot, list(keys), spread_by)
+    if hot is None:
+        hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    sliced, copied = salted_sides(rows, table, hot.toDF(*keys, _SALTS), list(keys), spread_by)
     return sliced.join(copied, [*keys, SALT], how).drop(SALT)
 
 
@@ -89,7 +92,8 @@ def salted_sides(
 
 
 def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one slice, and how many each fills."""
+    """The keys that fill more than one slice, and how many each fills. These few rows are computed at once."""
     slice_rows = counts.agg(F.greatest(F.sum("count") / HOT_KEYS, F.lit(SMALLEST_SLICE))).scalar()
     large = counts.where(F.col("count") > SMALLEST_SLICE)
-    return large.select(*keys, F.ceil(F.col("count") / slice_rows).alias(_SALTS)).where(F.col(_SALTS) > 1)
+    hot = large.select(*keys, F.ceil(F.col("count") / slice_rows).alias(_SALTS)).where(F.col(_SALTS) > 1)
+    return counts.sparkSession.createDataFrame(hot.toArrow(), hot.schema)

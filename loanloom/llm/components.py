@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.skew import salted_join
+from loanloom.operators.skew import hot_keys, salted_join
 from loanloom.runtime import materialize
 
 
@@ -22,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled = F.count_if((F.col("parent") < F.col("node")) & (F.col("count") > 1))
         if not nodes.agg(unsettled).first()[0]:
             return nodes.select("node", F.col("parent").alias("component"))
+        hot = hot_keys(nodes, ["node"])
         for end, other in (("high", "low"), ("low", "high")):
-            known = nodes.toDF(end, f"{end}_parent", "count")
-            edges = salted_join(edges, known.drop("count"), [end], [other], counts=known)
+            edges = salted_join(edges, nodes.drop("count").toDF(end, f"{end}_parent"), [end], [other], hot=hot)
         is_pointer = F.col("low") == F.col("high_parent")
         high = F.when(is_pointer, F.col("high")).otherwise(F.col("high_parent"))
         edges = _edges(edges, high, F.col("low_parent"))

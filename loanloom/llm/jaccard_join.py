@@ -84,7 +84,7 @@ class JaccardJoin:
                     break
                 postings = lists.postings.select("token", "entry", "class")
             classes = self._merged(classes, self._across_classes(lists, sets), sets)
-            labelled = salted_join(members, classes, ["node"], ["id"], "left")
+            labelled = salted_join(members, classes, ["node"], ["id"], "left", counts=sets)
             result = labelled.select("id", "size", F.coalesce("component", "node"))
             return keep(result.toDF(self.id_column, "n_shingles", "component_id"), "similarity-classes")
 
@@ -115,7 +115,7 @@ class JaccardJoin:
         return F.unhex(F.md5(F.coalesce(self._text, F.lit(""))))
 
     def _distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Every document as (`id`, `size`, `node`), and the shingle set of each node that may have a partner."""
+        """Every document as (`id`, `size`, `node`), and each node that may have a partner, with set and `count`."""
         texts = docs.select(self._id, self._digest, self._text).toDF("id", "digest", "text").dropna(subset="id")
         by_id = texts.groupBy("id").agg(F.min("digest").alias("digest"), F.count("*").alias("rows"))
         screened = by_id.join(self._loners(texts), "id", "left")
@@ -131,7 +131,7 @@ class JaccardJoin:
         copies = salted_join(others, sets.select("digest", "node", "size"), ["digest"], ["id"], counts=sets)
         node = F.when(F.col("size") > 0, F.col("node")).otherwise(F.col("id")).alias("node")
         members = copies.select("id", "size", node).union(screened.dropna(subset="size").select("id", "size", "id"))
-        return materialize(members, "members"), sets.drop("digest", "count")
+        return members, sets.drop("digest")
 
     def _loners(self, texts: DataFrame) -> DataFrame:
         """The `id` and `size` of documents with too many shingles of their own to resemble any other.
@@ -199,7 +199,6 @@ class _TokenLists:
 
     @classmethod
     def of(cls, labelled: DataFrame) -> _TokenLists:
-        labelled = materialize(labelled, "labelled-postings")
         per_class = labelled.groupBy("token", "class").agg(F.count("*").alias("members"))
         tokens = per_class.groupBy("token").agg(
             F.max_by("class", "members").alias("major"),

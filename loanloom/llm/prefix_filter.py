@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.operators.skew import salted_join
+from loanloom.operators.skew import hot_keys, salted_join
 from loanloom.runtime import materialize
 
 # The cost of comparing one token during verification, where looking up one prefix token's holder costs 1.
@@ -78,11 +78,10 @@ class PrefixFilter:
     def verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """Those candidates that are similar, with the sizes of their `intersection` and `union`."""
         pairs = both = materialize(candidates, "candidates")
-        ends = pairs.select(F.explode(F.array("node", "other"))).groupBy("col").count()
-        ends = materialize(ends, "candidate-counts")
+        hot = hot_keys(pairs.select(F.explode(F.array("node", "other"))).groupBy("col").count(), ["col"])
         for end, opposite in (("node", "other"), ("other", "node")):
             own = sets.select("node", F.struct("size", "shingles")).toDF(end, f"{end}_set")
-            both = salted_join(both, own, [end], [opposite], counts=ends.toDF(end, "count"))
+            both = salted_join(both, own, [end], [opposite], hot=hot)
         common = F.size(F.array_intersect("node_set.shingles", "other_set.shingles")).cast("long")
         sizes = F.col("node_set.size"), F.col("other_set.size")
         # A generator runs once per row; a plain column would be computed again for the filter.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,7 +61,7 @@ class QualityModel:
             label_model = LabelModel.fit(votes, len(labellers))
             sample = with_votes(_sample(texts, votes.count(), sample_size, seed), labellers)
             labelled = materialize(sample.withColumn("label", label_model.posterior(F.col("votes"))), "sample")
-            weights = np.zeros(2**FEATURE_BITS + 1)
+            weights = np.zeros(2**FEATURE_BITS + 1, np.float32)
             weights[-1] = np.log(label_model.good_share / (1 - label_model.good_share))
             for epoch in range(EPOCHS):
                 weights = _train_epoch(labelled, weights, (seed, epoch))
@@ -124,7 +124,7 @@ def _train_epoch(labelled: DataFrame, start: np.ndarray, seed: tuple[int, int])
             features += [own.ravel() for own in np.split(_features(words), words.offsets[1:-1], axis=1)]
             counts += words.counts.tolist()
         labels, shares = part["label"].to_numpy(), 1 / np.array(counts)
-        weights = start.copy()
+        weights = start.astype(float)
         for chosen in np.random.default_rng(seed).integers(len(part), size=(STEPS_PER_EPOCH, TEXTS_PER_STEP)):
             used = np.concatenate([features[text] for text in chosen])
             owner = np.repeat(np.arange(TEXTS_PER_STEP), [len(features[text]) for text in chosen])
@@ -133,8 +133,12 @@ def _train_epoch(labelled: DataFrame, start: np.ndarray, seed: tuple[int, int])
             weights -= np.bincount(used, (steps * shares[chosen])[owner], len(weights))
         return pa.table({"part": part["part"][:1], "texts": [len(part)], "weights": [weights.tobytes()]})
 
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if fitted := sorted(tuple(part.values()) for batch in batches for part in batch.to_pylist()):
+            _, sizes, weights = zip(*fitted)
+            mean = np.average(list(map(np.frombuffer, weights)), 0, sizes)
+            yield pa.record_batch({"weights": [mean.astype(np.float32).tobytes()]})
+
     parts = labelled.groupBy("part").applyInArrow(descend, "part long, texts long, weights binary")
-    fitted = sorted(parts.collect())
-    if not fitted:
-        return start
-    return np.average([np.frombuffer(part.weights) for part in fitted], 0, [part.texts for part in fitted])
+    mean = parts.repartition(1).mapInArrow(average, "weights binary").collect()
+    return np.frombuffer(mean[0].weights, np.float32) if mean else start

@@ -66,6 +66,11 @@ def test_whole_numbers_get_the_narrowest_type_that_holds_them(spark, tmp_path):
     assert list(loaded.first()) == limits
 
 
+def test_the_last_record_of_a_long_file_can_still_widen_a_type(spark, tmp_path):
+    loaded = load_parts(spark, tmp_path, "a,b,c,d\n" + "1,1,1.5,\n" * 5000 + "3000000000,0.5,x,7\n")
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "string", "int"]
+
+
 def test_a_csv_file_without_multiline_fields_is_split_among_tasks(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_text("id,note\n" + "".join(f'{i},"a ""b"", c"\n' for i in range(5000)))

@@ -7,9 +7,10 @@ the pairs grow with the number of lines, however many copies there are.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -39,7 +40,7 @@ def remove_aligned_blocks(
     Lines are compared by length and 64-bit hash, without their outer white space. A block is a run of
     lines that follow each other in both documents and hold `min_block_chars` together, so a short line
     that recurs by chance stays. Blank lines neither break a block nor start one; those inside go with it.
-    An alignment keeps order: of two blocks that swapped places, one stays.
+    What an alignment leaves is aligned again, so blocks that were moved or pasted twice go as well.
 
     A line that occurs up to `rare_count` times in the corpus pairs its document with its first holder.
     A stretch of commoner lines does so through its rarest line and through any line that is a block by
@@ -152,19 +153,54 @@ class _Lines:
             places.setdefault(line, []).append(place)
         return places
 
+    @cached_property
+    def neighbours(self) -> Counter[tuple[int, int]]:
+        """How often each line directly follows each other one."""
+        return Counter(pairwise(self.hashes))
+
     def blocks_shared_with(self, earlier: _Lines, min_chars: int) -> Iterator[tuple[int, int, int]]:
         """The first and last line of each aligned block, and its first line in `earlier`.
 
-        Of `earlier`, the diff needs only the common lines and their neighbours, so its length costs nothing.
+        An alignment keeps order, so it passes over blocks that were moved or repeated. Each stretch that it
+        leaves is then aligned on its own, and equal stretches only once.
+        """
+        align, regions = cache(earlier.runs_aligned_with), [(0, len(self.hashes))]
+        while regions:
+            start, end = region = regions.pop()
+            edges = [start]
+            for offset, length, there in align(tuple(self.hashes[start:end])):
+                first, after = start + offset, start + offset + length
+                if sum(self.chars[first:after]) >= min_chars:
+                    yield self.numbers[first], self.numbers[after - 1], earlier.numbers[there]
+                    edges += [first, after]
+            for gap in map(range, edges[::2], [*edges[1::2], end]):
+                stretches = self._stretches(gap, earlier)
+                regions += [(a, b) for a, b in stretches if (a, b) != region and sum(self.chars[a:b]) >= min_chars]
+
+    def runs_aligned_with(self, later: tuple[int, ...]) -> list[tuple[int, int, int]]:
+        """Each unbroken run of the patience diff: its start in `later`, its length, and its start here.
+
+        Of this document, the diff needs only the common lines and their neighbours, so its length costs nothing.
         """
-        common = (place for line in set(self.hashes) for place in earlier.places.get(line, ()))
-        seen = sorted({near for place in common for near in (place - 1, place, place + 1)} - {-1, len(earlier.hashes)})
-        matches = [(i, seen[j]) for i, j in patience_diff(self.hashes, [earlier.hashes[place] for place in seen])]
-        for _, run in groupby(enumerate(matches), key=lambda item: [place - item[0] for place in item[1]]):
-            block = [match for _, match in run]
-            (first, earlier_first), (last, _) = block[0], block[-1]
-            if sum(self.chars[first : last + 1]) >= min_chars:
-                yield self.numbers[first], self.numbers[last], earlier.numbers[earlier_first]
+        common = (place for line in set(later) for place in self.places.get(line, ()))
+        seen = sorted({near for place in common for near in (place - 1, place, place + 1)} - {-1, len(self.hashes)})
+        matches = [(i, seen[j]) for i, j in patience_diff(later, [self.hashes[place] for place in seen])]
+        in_step = groupby(enumerate(matches), key=lambda item: [place - item[0] for place in item[1]])
+        runs = ([match for _, match in run] for _, run in in_step)
+        return [(run[0][0], len(run), run[0][1]) for run in runs]
+
+    def _stretches(self, gap: range, earlier: _Lines) -> list[list[int]]:
+        """The start and end of each run of lines in `gap` that `earlier` has, as often, with the same neighbours."""
+        stretches, used = [], Counter()
+        for place in (place for place in gap if self.hashes[place] in earlier.places):
+            step = self.hashes[place - 1], self.hashes[place]
+            if stretches and stretches[-1][1] == place and used[step] < earlier.neighbours[step]:
+                stretches[-1][1] += 1
+                used[step] += 1
+            else:
+                stretches.append([place, place + 1])
+                used.clear()
+        return stretches
 
 
 def _without_blocks(text: Column, blocks: Column, text_name: str) -> Column:

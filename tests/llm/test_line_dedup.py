@@ -1,3 +1,4 @@
+import random
 from itertools import combinations, pairwise
 
 import pytest
@@ -41,7 +42,9 @@ CASES = {
     "short line inside a block": (lines(10, 2, "Yes.", 3, 11), lines(10, 11)),
     "short line alone": (lines(12, "Yes.", 13), lines(12, "Yes.", 13)),
     "edited copy": (lines(1, 14, "Yes.", 3, 15, 5), lines(14, 15)),
-    "swapped blocks": (lines(5, 16, 2, "Yes.", 3), lines(5, 16)),
+    "swapped blocks": (lines(5, 16, 2, "Yes.", 3), lines(16)),
+    "reversed copy": (lines(5, 4, 3, "Yes.", 2, 1), "Yes."),
+    "block pasted twice": (lines(2, "Yes.", 21, 2, "Yes.", 2, "Yes."), lines(21)),
     "two sources": (lines(12, 17, 4), lines(17)),
     "blank lines and padding": (lines("", f"  {sentence(3)}\r", "", 4, "", 18), lines("", "", 18)),
     "repeats within one document": (lines(19, 19), lines(19, 19)),
@@ -78,6 +81,18 @@ def test_a_group_too_large_for_any_line_to_be_rare_is_still_cleaned(spark):
     ]
 
 
+def test_long_lines_go_in_any_order_exactly_if_an_earlier_document_has_them(spark):
+    chance, long_lines = random.Random(0), [sentence(n, 20) for n in range(6000)]
+    texts = [chance.choices(long_lines[: 5 * n + 5], k=12) for n in range(60)]
+    texts += [long_lines, long_lines[::-1], long_lines[-1:] * 6000]
+    seen, expected = set(), []
+    for text in texts:
+        expected.append(lines(*(line for line in text if line not in seen)))
+        seen.update(text)
+    result = remove_aligned_blocks(documents(spark, (lines(*text) for text in texts)))
+    assert tuples(result.select("doc_id", "text")) == list(enumerate(expected))
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, lines(1)), (1, lines(1)), (1, lines(1)), (1, lines(1, 2)), (2, lines(2, 3)), (2, lines(2, 3))]
     docs = with_clashing_columns(table(spark, DOCS, *rows), "doc", "version", "_doc", "_result", "blocks")

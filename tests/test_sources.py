@@ -131,6 +131,20 @@ def test_no_record_is_lost_or_misread(spark, tmp_path, parts):
     assert tuples(loaded) == [(1, "two\nlines"), (2, "x"), (3, "y"), (4, "z")]
 
 
+def test_only_the_first_record_is_the_header_even_after_empty_blocks(spark, tmp_path, small_blocks):
+    loaded = load_parts(spark, tmp_path, "\n" * 20_000 + "id,note\n" * 3001, "id,note\n" * 2)
+    assert tuples(loaded) == [("id", "note")] * 3001
+
+
+def test_finding_the_header_skips_most_of_a_large_file(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id\n" + "".join(f"{i}\n" for i in range(300_000)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        headers = csv_records.read_records(spark, str(tmp_path)).where("is_header")
+        assert [(row.line, row.text) for row in headers.collect()] == [(1, "id")]
+    scan = headers._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+
+
 def test_parts_may_lack_columns_and_be_compressed(spark, tmp_path):
     (tmp_path / "u.csv.gz").write_bytes(gzip.compress(b"on,at,x\ntrue,2024-02-29,1.5E3\nFALSE\n"))
     loaded = load_parts(spark, tmp_path, "x\n7\n", "x,never\n")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -22,6 +23,8 @@ from loanloom.sources.files import escape_glob
 
 CRLF = "\r\n"
 RECORDS_PER_BATCH = 256
+# A record that claims to be longer is reported as damaged, so no task sets that much memory aside for it.
+LARGEST_RECORD = 1 << 30
 
 # The digits of base 32 as Spark's `conv` writes them, and as RFC 4648 does.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -145,8 +148,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The `path` and bytes of each `record` in the plain or gzipped archives under `path`.
 
     A task holds one file as stored, and inflates it record by record. Spark refuses files over 2 GB, twice
-    the usual size. Where a file is damaged, its last row is the start of the damage, which
-    `derive_records` reports.
+    the usual size. The start of each damaged part is a row, which `derive_records` reports. Reading goes on
+    with the next record, unless it is the compression that is broken.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,18 +168,30 @@ def _records(content: pa.Buffer) -> Iterator[bytes]:
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     lines: list[bytes] = []
+    in_damage = False
     try:
         for line in stream:
-            if line.strip():
-                lines.append(line)
-            elif lines:
+            if line.startswith(b"WARC/"):
+                if lines:
+                    yield b"".join(lines)
+                lines, in_damage = [line], False
+            elif lines and line in (b"\n", b"\r\n"):
                 head = b"".join([*lines, line])
-                length = by_name(split_message(head)[1]).get("content-length", "")
-                if not length.isdecimal():
-                    break
-                yield head + stream.read(int(length)) + b"\r\n\r\n"
-                lines = []
+                block = _read_block(stream, head)
+                lines, in_damage = [], block is None
+                yield head if in_damage else head + block + b"\r\n\r\n"
+            elif lines or (line.strip() and not in_damage):
+                lines.append(line)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         lines.append(b"")
     if lines:
         yield b"".join(lines)
+
+
+def _read_block(stream: io.BufferedIOBase, head: bytes) -> bytes | None:
+    """The block that `head` announces, or nothing if its length is unusable or the file ends too soon."""
+    length = by_name(split_message(head)[1]).get("content-length", "")
+    if not head.startswith(b"WARC/") or not re.fullmatch(r"\d{1,20}", length) or int(length) > LARGEST_RECORD:
+        return None
+    block = stream.read(int(length))
+    return block if len(block) == int(length) else None

@@ -112,9 +112,7 @@ def _read_page(payload: bytes, http: dict[str, str]) -> dict:
     if not is_html and not content_type.lower().startswith("text/plain"):
         return {}
     if coding in ("gzip", "x-gzip", "deflate"):
-        payload = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(payload, LARGEST_BODY + 1)
-        if len(payload) > LARGEST_BODY:
-            raise ValueError("body is too large to inflate")
+        payload = _inflated(payload, coding)
     elif coding not in ("", "identity"):
         raise ValueError(f"unknown content encoding {coding}")
     page = _decoded(payload, content_type)
@@ -132,6 +130,19 @@ def _read_page(payload: bytes, http: dict[str, str]) -> dict:
     }
 
 
+def _inflated(payload: bytes, coding: str) -> bytes:
+    """Some servers send "deflate" without the zlib wrapper that it calls for, and browsers accept that."""
+    try:
+        body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(payload, LARGEST_BODY + 1)
+    except zlib.error:
+        if coding != "deflate":
+            raise
+        body = zlib.decompressobj(-zlib.MAX_WBITS).decompress(payload, LARGEST_BODY + 1)
+    if len(body) > LARGEST_BODY:
+        raise ValueError("body is too large to inflate")
+    return body
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
     """By the charset of the header, or else of the page's first kilobyte as browsers do, or else as UTF-8."""
     declared = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 import uuid
+import zlib
 
 import pytest
 
@@ -81,6 +82,12 @@ def test_payloads_are_decoded_as_their_headers_say(body, http, text):
     assert found.get("text") == text and "problem" not in found
 
 
+@pytest.mark.parametrize("wbits", [zlib.MAX_WBITS, -zlib.MAX_WBITS], ids=["wrapped", "bare"])
+def test_both_forms_of_deflate_are_read(wbits):
+    found = describe_response(response(zlib.compress(b"<p>text", wbits=wbits), "Content-Encoding: deflate"))
+    assert found["text"] == "text"
+
+
 def test_odd_records_and_clashing_columns(spark):
     long = b"<p>word</p>" * 300_000
     sources = [
@@ -128,3 +135,25 @@ def test_damage_in_an_archive_of_gzip_members_is_reported(spark, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(response()) * 2 + gzip.compress(response())[:60])
     derived = warc.derive_records(warc.read_archives(spark, str(tmp_path)))
     assert tuples(derived.groupBy("warc_type").count()) == [(None, 1), ("conversion", 2), ("metadata", 2)]
+
+
+DAMAGE = {
+    "absurd length": b"WARC/1.1\r\nContent-Length: 99999999999999\r\n\r\nbody\r\n\r\n",
+    "no length": b"WARC/1.1\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\nContent-Length: 90\r\n\r\nbody\r\n\r\n",
+    "headers cut short": b"WARC/1.1\r\nWARC-Type: resp\n",
+    "stray text": b"junk\n \nContent-Length: 90\n\nmore\n\n",
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_reading_goes_on_after_a_damaged_record(spark, tmp_path, damage):
+    content = response() + DAMAGE[damage] + response()
+    (tmp_path / "plain.warc").write_bytes(content)
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(content))
+    derived = warc.derive_records(warc.read_archives(spark, str(tmp_path)))
+    assert tuples(derived.groupBy("warc_type").count()) == [(None, 2), ("conversion", 4), ("metadata", 4)]
+
+
+def test_a_block_that_lacks_its_last_byte_is_reported(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(response()[:-5])
+    assert values(warc.derive_records(warc.read_archives(spark, str(tmp_path))), "problem") == ["record is cut short"]

@@ -31,7 +31,6 @@ _BLOCK = ["first_line", "last_line", "earlier_id", "earlier_line"]
 def remove_aligned_blocks(
     docs: DataFrame,
     min_block_chars: int = 50,
-    rare_count: int = 32,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -42,9 +41,7 @@ def remove_aligned_blocks(
     that recurs by chance stays. Blank lines neither break a block nor start one; those inside go with it.
     What an alignment leaves is aligned again, so blocks that were moved or pasted twice go as well.
 
-    A line that occurs up to `rare_count` times in the corpus pairs its document with its first holder.
-    A stretch of commoner lines does so through its rarest line and through any line that is a block by
-    itself, so very large groups of copies are caught too.
+    Every line of a shared stretch pairs its document with its first holder, however common it is.
 
     Adds `blocks` (first and last line, from 0, and where the earlier document has them), `removed_lines`
     and `removed_chars`, in place of any columns of those names.
@@ -57,7 +54,7 @@ def remove_aligned_blocks(
     hashed = docs.select(doc.alias("doc"), F.xxhash64(text).alias("version"), _hashed_lines(text).alias("lines"))
     with working_tables(docs.sparkSession) as keep:
         sequences = materialize(hashed.dropna(subset="doc").dropDuplicates(_DOCUMENT), "line-hashes")
-        pairs = materialize(_overlapping_pairs(sequences, min_block_chars, rare_count), "overlaps")
+        pairs = materialize(_overlapping_pairs(sequences, min_block_chars), "overlaps")
         blocks = _aligned_blocks(sequences, pairs, min_block_chars)
         gathered = F.sort_array(F.collect_set(F.struct(*_BLOCK))).alias("blocks")
         found = keep(blocks.groupBy(*_DOCUMENT).agg(gathered), "aligned-blocks")
@@ -78,7 +75,7 @@ def _hashed_lines(text: Column) -> Column:
     return F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
 
 
-def _overlapping_pairs(sequences: DataFrame, min_block_chars: int, rare_count: int) -> DataFrame:
+def _overlapping_pairs(sequences: DataFrame, min_block_chars: int) -> DataFrame:
     """Each document with each `earlier_id` that it is to be aligned with."""
     lines = sequences.select(*_DOCUMENT, F.posexplode("lines")).select(*_DOCUMENT, "pos", "col.hash", "col.chars")
     holders = lines.groupBy(*_LINE).agg(
@@ -87,17 +84,11 @@ def _overlapping_pairs(sequences: DataFrame, min_block_chars: int, rare_count: i
     shared = materialize(holders.where("earlier_id < last_id").drop("last_id"), "shared-lines")
     seen_before = salted_join(lines, shared, _LINE, ["doc"], counts=shared).where("earlier_id < doc")
 
-    def consecutive(*within: str) -> Column:
-        return F.col("pos") - F.row_number().over(Window.partitionBy(*_DOCUMENT, *within).orderBy("pos"))
-
-    by_rarity = Window.partitionBy(*_DOCUMENT, "is_rare", "stretch").orderBy("count", F.desc("chars"), "pos")
+    run = F.col("pos") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("pos"))
     return (
-        seen_before.withColumns({"run": consecutive(), "is_rare": F.col("count") <= rare_count})
+        seen_before.withColumn("run", run)
         .withColumn("run_chars", F.sum("chars").over(Window.partitionBy(*_DOCUMENT, "run")))
         .where(F.col("run_chars") >= min_block_chars)
-        .withColumn("stretch", consecutive("is_rare"))
-        .withColumn("is_rarest", F.row_number().over(by_rarity) == 1)
-        .where(F.col("is_rare") | F.col("is_rarest") | (F.col("chars") >= min_block_chars))
         .select(*_DOCUMENT, "earlier_id")
         .distinct()
     )

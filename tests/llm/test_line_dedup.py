@@ -81,6 +81,17 @@ def test_a_group_too_large_for_any_line_to_be_rare_is_still_cleaned(spark):
     ]
 
 
+def short_lines(topic: str) -> list[str]:
+    return [f"Line {n} of the {topic} short passage" for n in range(12)]
+
+
+@pytest.mark.parametrize("copies", [31, 32, 1000])
+def test_adjacent_passages_from_different_documents_go_from_any_number_of_copies(spark, copies):
+    one, other = lines(*short_lines("first")), lines(*short_lines("other"))
+    result = remove_aligned_blocks(documents(spark, [one, other, *[lines(one, other)] * copies]))
+    assert tuples(result.select("doc_id", "text")) == list(enumerate([one, other, *[""] * copies]))
+
+
 def test_long_lines_go_in_any_order_exactly_if_an_earlier_document_has_them(spark):
     chance, long_lines = random.Random(0), [sentence(n, 20) for n in range(6000)]
     texts = [chance.choices(long_lines[: 5 * n + 5], k=12) for n in range(60)]

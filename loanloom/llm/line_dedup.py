@@ -1,20 +1,22 @@
 """Delete from each document the blocks of lines that it shares with an earlier one.
 
-Shared line hashes tell which documents overlap. Each such pair is aligned by patience diff, and the
-aligned blocks go from the later document. A line points only to the first document that holds it, so
-the pairs grow with the number of lines, however many copies there are.
+The shortest runs of lines that make a block tell which documents overlap. Each such pair is aligned by
+patience diff, and the common blocks go from the later document. A line gives at most two runs, and a run
+points to the first document that holds it, so the pairs grow with the number of lines, however many
+copies there are.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, islice, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import column
@@ -24,8 +26,9 @@ from loanloom.operators.skew import SALT, hot_keys, salted_join, salted_sides
 from loanloom.runtime import materialize
 
 _DOCUMENT = ["doc", "version"]
-_LINE = ["hash", "chars"]
+_RUN = ["hash", "chars"]
 _BLOCK = ["first_line", "last_line", "earlier_id", "earlier_line"]
+_RUNS_PER_BATCH = 10_000
 
 
 def remove_aligned_blocks(
@@ -41,10 +44,12 @@ def remove_aligned_blocks(
     that recurs by chance stays. Blank lines neither break a block nor start one; those inside go with it.
     What an alignment leaves is aligned again, so blocks that were moved or pasted twice go as well.
 
-    Every line of a shared stretch pairs its document with its first holder, however common it is.
+    A document is aligned with the first holder of the shortest block that starts at each of its lines, and
+    of the shortest that ends there. These cover every longer block, so a line goes exactly if it lies in a
+    block that any earlier document has, however common its lines are.
 
     Adds `blocks` (first and last line, from 0, and where the earlier document has them), `removed_lines`
-    and `removed_chars`, in place of any columns of those names.
+    and `removed_chars`, in place of any columns of those names. Blocks may overlap; a line counts once.
 
     Null and empty texts stay as they are, and a full copy becomes empty. Long texts are aligned whole.
     A row without an id neither loses nor supplies blocks. Rows with one id, repeated or not, are each
@@ -77,21 +82,32 @@ def _hashed_lines(text: Column) -> Column:
 
 def _overlapping_pairs(sequences: DataFrame, min_block_chars: int) -> DataFrame:
     """Each document with each `earlier_id` that it is to be aligned with."""
-    lines = sequences.select(*_DOCUMENT, F.posexplode("lines")).select(*_DOCUMENT, "pos", "col.hash", "col.chars")
-    holders = lines.groupBy(*_LINE).agg(
+    runs = materialize(_hashed_runs(sequences, min_block_chars), "run-hashes")
+    holders = runs.groupBy(*_RUN).agg(
         F.min("doc").alias("earlier_id"), F.max("doc").alias("last_id"), F.count("*").alias("count")
     )
-    shared = materialize(holders.where("earlier_id < last_id").drop("last_id"), "shared-lines")
-    seen_before = salted_join(lines, shared, _LINE, ["doc"], counts=shared).where("earlier_id < doc")
-
-    run = F.col("pos") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("pos"))
-    return (
-        seen_before.withColumn("run", run)
-        .withColumn("run_chars", F.sum("chars").over(Window.partitionBy(*_DOCUMENT, "run")))
-        .where(F.col("run_chars") >= min_block_chars)
-        .select(*_DOCUMENT, "earlier_id")
-        .distinct()
-    )
+    shared = materialize(holders.where("earlier_id < last_id").drop("last_id"), "shared-runs")
+    seen_before = salted_join(runs, shared, _RUN, ["doc"], counts=shared).where("earlier_id < doc")
+    return seen_before.select(*_DOCUMENT, "earlier_id").distinct()
+
+
+def _hashed_runs(sequences: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document with the hash and length of each of its different shortest runs."""
+    schema = pa.schema({"doc": pa.int64(), "version": pa.int64(), "hashes": pa.list_(pa.int64()), "chars": pa.int64()})
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = zip(*(batch[name].to_pylist() for name in _DOCUMENT))
+            rows = (
+                (doc, version, run, sum(lines.chars[start : start + len(run)]))
+                for (doc, version), lines in zip(keys, _Lines.of(batch["lines"], min_block_chars))
+                for run, start in lines.run_starts.items()
+            )
+            while some := list(islice(rows, _RUNS_PER_BATCH)):
+                yield pa.record_batch(list(zip(*some)), schema)
+
+    listed = sequences.mapInArrow(runs, "doc long, version long, hashes array<long>, chars long")
+    return listed.select(*_DOCUMENT, F.xxhash64("hashes").alias("hash"), "chars")
 
 
 def _aligned_blocks(sequences: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
@@ -102,14 +118,14 @@ def _aligned_blocks(sequences: DataFrame, pairs: DataFrame, min_block_chars: int
         current, originals = None, []
         for batch in batches:
             rows, keys = [], zip(*(batch[name].to_pylist() for name in ("earlier_id", SALT, *_DOCUMENT)))
-            for (earlier_id, salt, doc, version), lines in zip(keys, _Lines.of(batch["lines"])):
+            for (earlier_id, salt, doc, version), lines in zip(keys, _Lines.of(batch["lines"], min_block_chars)):
                 if (earlier_id, salt) != current:
                     current, originals = (earlier_id, salt), []
                 if doc is None:
                     originals.append(lines)
                     continue
                 for original in originals:
-                    blocks = lines.blocks_shared_with(original, min_block_chars)
+                    blocks = lines.blocks_shared_with(original)
                     rows += [(doc, version, first, last, earlier_id, there) for first, last, there in blocks]
             if rows:
                 yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*rows)], names)
@@ -125,17 +141,18 @@ def _aligned_blocks(sequences: DataFrame, pairs: DataFrame, min_block_chars: int
 
 @dataclass
 class _Lines:
-    """The lines of one document that are not blank."""
+    """The lines of one document that are not blank, and how many characters make a block."""
 
     numbers: list[int]
     hashes: list[int]
     chars: list[int]
+    min_chars: int
 
     @classmethod
-    def of(cls, documents: pa.ListArray) -> Iterator[_Lines]:
+    def of(cls, documents: pa.ListArray, min_chars: int) -> Iterator[_Lines]:
         fields = [field.to_numpy() for field in documents.values.flatten()]
         for start, end in pairwise(documents.offsets.to_pylist()):
-            yield cls(*(field[start:end].tolist() for field in fields))
+            yield cls(*(field[start:end].tolist() for field in fields), min_chars)
 
     @cached_property
     def places(self) -> dict[int, list[int]]:
@@ -149,8 +166,27 @@ class _Lines:
         """How often each line directly follows each other one."""
         return Counter(pairwise(self.hashes))
 
-    def blocks_shared_with(self, earlier: _Lines, min_chars: int) -> Iterator[tuple[int, int, int]]:
-        """The first and last line of each aligned block, and its first line in `earlier`.
+    @cached_property
+    def shortest_runs(self) -> list[tuple[int, int]]:
+        """The start and end of the shortest run of `min_chars` that starts at each line, and that ends there."""
+        edges, count = list(accumulate(self.chars, initial=0)), len(self.chars)
+        forwards = {(a, bisect_left(edges, edges[a] + self.min_chars, a + 1)) for a in range(count)}
+        backwards = {(bisect_right(edges, edges[b] - self.min_chars, 0, b) - 1, b) for b in range(1, count + 1)}
+        return sorted((a, b) for a, b in forwards | backwards if a >= 0 and b <= count)
+
+    @cached_property
+    def run_starts(self) -> dict[tuple[int, ...], int]:
+        """Where each of the shortest runs first starts, by the hashes of its lines."""
+        return {tuple(self.hashes[start:end]): start for start, end in reversed(self.shortest_runs)}
+
+    def blocks_shared_with(self, earlier: _Lines) -> Iterator[tuple[int, int, int]]:
+        """The first and last line of each common block, and its first line in `earlier`."""
+        aligned = list(self._aligned(earlier))
+        for first, after, there in [*aligned, *self._passed_over(earlier, aligned)]:
+            yield self.numbers[first], self.numbers[after - 1], earlier.numbers[there]
+
+    def _aligned(self, earlier: _Lines) -> Iterator[tuple[int, int, int]]:
+        """The start and end of each aligned block, and its start in `earlier`.
 
         An alignment keeps order, so it passes over blocks that were moved or repeated. Each stretch that it
         leaves is then aligned on its own, and equal stretches only once.
@@ -161,12 +197,32 @@ class _Lines:
             edges = [start]
             for offset, length, there in align(tuple(self.hashes[start:end])):
                 first, after = start + offset, start + offset + length
-                if sum(self.chars[first:after]) >= min_chars:
-                    yield self.numbers[first], self.numbers[after - 1], earlier.numbers[there]
+                if sum(self.chars[first:after]) >= self.min_chars:
+                    yield first, after, there
                     edges += [first, after]
             for gap in map(range, edges[::2], [*edges[1::2], end]):
-                stretches = self._stretches(gap, earlier)
-                regions += [(a, b) for a, b in stretches if (a, b) != region and sum(self.chars[a:b]) >= min_chars]
+                stretches = [(a, b) for a, b in self._stretches(gap, earlier) if (a, b) != region]
+                regions += [(a, b) for a, b in stretches if sum(self.chars[a:b]) >= self.min_chars]
+
+    def _passed_over(self, earlier: _Lines, aligned: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+        """Likewise, blocks for the lines that share a block with `earlier` but lie in none of those `aligned`.
+
+        An alignment matches a line with one place only. Where lines repeat, that may be the wrong place, or
+        the line may belong to two blocks.
+        """
+        left = {place for place, line in enumerate(self.hashes) if line in earlier.places}
+        left.difference_update(*(range(first, after) for first, after, _ in aligned))
+        if not left:
+            return
+        for first, after in self.shortest_runs:
+            there = earlier.run_starts.get(tuple(self.hashes[first:after]))
+            if there is None or left.isdisjoint(range(first, after)):
+                continue
+            following = there + after - first
+            while after in left and earlier.hashes[following : following + 1] == [self.hashes[after]]:
+                after, following = after + 1, following + 1
+            left.difference_update(range(first, after))
+            yield first, after, there
 
     def runs_aligned_with(self, later: tuple[int, ...]) -> list[tuple[int, int, int]]:
         """Each unbroken run of the patience diff: its start in `later`, its length, and its start here.

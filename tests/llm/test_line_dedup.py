@@ -92,6 +92,38 @@ def test_adjacent_passages_from_different_documents_go_from_any_number_of_copies
     assert tuples(result.select("doc_id", "text")) == list(enumerate([one, other, *[""] * copies]))
 
 
+def test_copies_go_although_their_short_lines_were_first_seen_apart(spark):
+    passage = short_lines("copied")
+    scattered, whole = lines(*(lines(line, n) for n, line in enumerate(passage))), lines(*passage)
+    result = remove_aligned_blocks(documents(spark, [scattered, *[whole] * 5]))
+    assert tuples(result.select("doc_id", "text")) == list(enumerate([scattered, whole, "", "", "", ""]))
+
+
+def test_blocks_that_overlap_here_and_lie_apart_in_the_earlier_document_both_go(spark):
+    texts = [lines("Yes.", 1, 2, 1, "No."), lines("Yes.", 1, "No.")]
+    row = by_id(remove_aligned_blocks(documents(spark, texts)))[1]
+    assert (row.text, row.removed_lines) == ("", 3)
+    assert [tuple(block) for block in row.blocks] == [(0, 1, 0, 0), (1, 2, 0, 3)]
+
+
+@pytest.mark.parametrize("min_chars", [20, 50, 120])
+def test_short_lines_go_exactly_as_by_brute_force(spark, min_chars):
+    chance = random.Random(min_chars)
+    stock = [letter * length for letter, length in zip("abcdefgh", (1, 4, 9, 16, 25, 25, 49, 50))]
+    texts = [chance.choices(stock, k=chance.randint(1, 25)) for _ in range(200)]
+    found, seen = by_id(remove_aligned_blocks(documents(spark, (lines(*text) for text in texts)), min_chars)), set()
+    for doc_id, text in enumerate(texts):
+        runs = {(a, b): lines(*text[a:b]) for a, b in combinations(range(len(text) + 1), 2)}
+        shared = [range(a, b) for (a, b), run in runs.items() if run in seen and len("".join(text[a:b])) >= min_chars]
+        removed = set().union(*shared)
+        assert found[doc_id].text == lines(*(line for n, line in enumerate(text) if n not in removed))
+        assert found[doc_id].removed_lines == len(removed)
+        for first, last, earlier_id, there in found[doc_id].blocks:
+            assert earlier_id < doc_id
+            assert text[first : last + 1] == texts[earlier_id][there : there + last + 1 - first]
+        seen.update(runs.values())
+
+
 def test_long_lines_go_in_any_order_exactly_if_an_earlier_document_has_them(spark):
     chance, long_lines = random.Random(0), [sentence(n, 20) for n in range(6000)]
     texts = [chance.choices(long_lines[: 5 * n + 5], k=12) for n in range(60)]

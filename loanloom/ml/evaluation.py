@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.numeric import ratio, total
 from loanloom.names import LABEL, PROBABILITY
 from loanloom.operators.frames import small_frame, stack, to_ddl
+from loanloom.runtime import materialize
 
 PREDICTED = "predicted_target"
 
@@ -150,9 +151,8 @@ def mark_best(comparison: DataFrame, flag: str) -> DataFrame:
 def compare_models(scored_by_model: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model with its confusion matrix and five metrics, and its `place` in the mapping."""
     key = "model_name"
-    scored = stack(
-        {name: rows.select(LABEL, PREDICTED, PROBABILITY) for name, rows in scored_by_model.items()}, key
-    )
+    scores = {name: rows.select(LABEL, PREDICTED, PROBABILITY) for name, rows in scored_by_model.items()}
+    scored = materialize(stack(scores, key), "scores")
     metrics = classification_metrics(scored, [key])
     areas = roc_auc(scored, [key]).select(key, AUC)
     return for_each_of(list(scored_by_model), metrics.join(areas, key, "left"), key)

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.ml import evaluation
 from loanloom.ml.drift import population_stability
@@ -59,3 +60,12 @@ def test_a_cutoff_table_worked_by_hand(spark):
     assert rows[50] == rows[99] == pytest.approx((2, 0, 1, 1, 25, 100, 50, 200 / 3))
     assert rows[100] == (2, 0, 2, 0, 0, 0, 0, 0)
     assert tuples(evaluation.cutoff_table(scored.limit(0))) == [(cutoff, *[0] * 8) for cutoff in range(101)]
+
+
+def test_a_comparison_scores_each_row_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    probability = F.udf(lambda row: calls.add(1) or row / 100, "double").asNondeterministic()
+    rows = spark.range(0, 100, 1, 1).withColumn("default_probability", probability("id"))
+    scored = rows.selectExpr("*", "int(id >= 80) AS target", "int(default_probability > 0.895) AS predicted_target")
+    [compared] = evaluation.compare_models({"only": scored}).collect()
+    assert (compared.roc_auc_percent, compared.false_negatives, calls.value) == (100, 10, 100)

@@ -29,7 +29,7 @@ FOREST = "Random Forest"
 
 def fit_on_all_rows(inputs: FeatureInputs) -> Scorer:
     """The class-balanced logistic model for scoring new applications, with nobody held out."""
-    spark = inputs.fact.sparkSession
+    spark, inputs = inputs.fact.sparkSession, inputs.stored()
     encoding, rows, split = run_concurrently(
         spark,
         lambda: Encoding.fit_sides(inputs.sides()),

@@ -17,7 +17,7 @@ from loanloom.names import COPIES, CUSTOMER, LABEL, RISK_FLAGS, SEGMENTS
 from loanloom.operators import risk
 from loanloom.operators.history import HISTORY_MEASURES, NO_HOT_CUSTOMERS
 from loanloom.operators.skew import HotKeys
-from loanloom.runtime import materialize
+from loanloom.runtime import materialize, run_concurrently
 
 CUSTOMER_ATTRIBUTES = (
     "code_gender",
@@ -117,6 +117,16 @@ class FeatureInputs:
     customers: DataFrame
     hot: HotKeys
 
+    def stored(self) -> FeatureInputs:
+        """What the feature table takes from both inputs, computed once for a caller that reads them often."""
+        own = [name for name in (*FEATURES, LABEL) if name not in CUSTOMER_ATTRIBUTES]
+        fact, customers = run_concurrently(
+            self.fact.sparkSession,
+            lambda: materialize(self.fact.select(CUSTOMER, *own), "fact"),
+            lambda: materialize(self.customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES), "customers"),
+        )
+        return FeatureInputs(fact, customers, self.hot)
+
     def rows(self, *others: str) -> DataFrame:
         """The feature table, with any other named columns of the fact."""
         return join_customers(self.fact, self.customers, self.hot).select(CUSTOMER, *FEATURES, LABEL, *others)

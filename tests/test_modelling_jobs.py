@@ -5,10 +5,12 @@ from functools import cache
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.ml.encoding import Encoding
 from loanloom.ml.experiment import Experiment
 from loanloom.ml.registry import ModelRegistry
+from loanloom.operators.star import FeatureInputs
 from loanloom.plans import model_inputs, modelling
 from loanloom.plans.portfolio import Portfolio
 from tests.support import assert_same_rows, pairwise_auc, tuples, values
@@ -183,6 +185,14 @@ def test_named_coefficients_are_where_the_objective_is_flat(spark, small_dir, wa
     assert standardized_age == pytest.approx(coefficients["num__age_years"], abs=1e-3)
 
 
+def test_a_fit_on_all_rows_computes_each_input_once(spark, small_dir):
+    inputs, computed = Portfolio(spark, small_dir).feature_inputs(), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda customer: computed.add(1) or customer, "long").asNondeterministic()
+    sides = (side.withColumn("sk_id_curr", counted("sk_id_curr")) for side in (inputs.fact, inputs.customers))
+    modelling.fit_on_all_rows(FeatureInputs(*sides, inputs.hot))
+    assert computed.value == inputs.fact.count() + inputs.customers.count()
+
+
 def test_coefficients_replace_the_model_in_use_only_when_asked(spark, small_dir, warehouse, monkeypatch):
     scorer = modelling.fit_on_all_rows(Portfolio(spark, small_dir).feature_inputs())
     monkeypatch.setattr(Portfolio, "feature_inputs", lambda _: None)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from loanloom.ml.encoding import VECTOR
 from loanloom.ml.split import FOLD
 from loanloom.names import COPIES, LABEL
+from loanloom.runtime import materialize, scratch_scope
 
 # A fit ends when the next step promises to lower its objective by less than this share.
 TOLERANCE = 1e-7
@@ -41,6 +43,9 @@ REMEMBERED_STEPS = 8
 # No task adds up the sums of more tasks than this.
 FAN_IN = 64
 
+# The most rows that are summed at a time, so that their matrix stays in the processor's cache for all problems.
+MATRIX_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -59,17 +64,35 @@ def solve(rows: DataFrame, usage: np.ndarray, problems: Sequence[Problem], max_i
     """
     block = np.append(np.argsort(-usage, kind="stable")[:BLOCK_FEATURES], len(usage))
     descents = [_Descent(problem, block) for problem in problems]
+    with scratch_scope(rows.sparkSession):
+        sparse = materialize(_packed(rows), "packed")
+        tasks = sparse.rdd.getNumPartitions()
+        for _ in range(max_iterations):
+            active = [descent for descent in descents if not descent.finished]
+            if not active:
+                break
+            for descent, sums in zip(active, _add_up(_task_sums(sparse, block, active), tasks)):
+                descent.advance(sums)
+    return [descent.trial if descent.finished else descent.best for descent in descents]
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """The rows with their vectors' indices and values as bytes, which a pass copies rather than decodes."""
+
+    def as_bytes(lists: pa.ListArray) -> pa.Array:
+        numbers = lists.flatten().to_numpy()
+        offsets = (lists.offsets.to_numpy() - lists.offsets[0].as_py()) * numbers.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*map(as_bytes, batch.columns[:2]), *batch.columns[2:]], batch.schema.names)
+
     vector = F.unwrap_udt(VECTOR)
     indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
-    sparse = rows.select(indices.alias("indices"), vector["values"].alias("values"), LABEL, FOLD, COPIES)
-    tasks = sparse.rdd.getNumPartitions()
-    for _ in range(max_iterations):
-        active = [descent for descent in descents if not descent.finished]
-        if not active:
-            break
-        for descent, sums in zip(active, _add_up(_task_sums(sparse, block, active), tasks)):
-            descent.advance(sums)
-    return [descent.trial if descent.finished else descent.best for descent in descents]
+    others = F.col(LABEL).cast("int"), F.col(FOLD).cast("int"), F.col(COPIES).cast("double")
+    sparse = rows.select(indices.alias("indices"), vector["values"].alias("values"), *others)
+    return sparse.mapInArrow(pack, f"indices binary, values binary, {LABEL} int, {FOLD} int, {COPIES} double")
 
 
 class _Descent:
@@ -128,35 +151,45 @@ def _task_sums(sparse: DataFrame, block: np.ndarray, descents: Sequence[_Descent
     place_in_block = np.full(size, -1)
     place_in_block[block] = np.arange(len(block))
 
-    def sum_batch(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        feature, value = (lists.flatten().to_numpy() for lists in batch.columns[:2])
-        y, folds, copies = (values.to_numpy() for values in batch.columns[2:])
-        row, place = np.repeat(np.arange(len(y)), batch[0].value_lengths()), place_in_block[feature]
-        dense, inside = np.zeros((len(y), len(block))), place >= 0
-        dense[row[inside], place[inside]], dense[:, -1] = value[inside], 1.0
-        row, feature, value = row[~inside], feature[~inside], value[~inside]
-        upper = np.triu_indices(len(block))
-        for vectors, class_weights, left_out, damping in settings:
+    def add_rows(batch: pa.RecordBatch, fold: int, totals: Sequence[Sequence[np.ndarray]]) -> None:
+        feature_bytes, value_bytes = (cells.to_numpy(zero_copy_only=False) for cells in batch.columns[:2])
+        feature, value = np.frombuffer(b"".join(feature_bytes), np.int32), np.frombuffer(b"".join(value_bytes))
+        y, copies = batch[LABEL].to_numpy(), batch[COPIES].to_numpy()
+        row = np.repeat(np.arange(len(y)), pc.binary_length(batch[0]).to_numpy() // feature.itemsize)
+        place = place_in_block.take(feature)
+        # Features outside the block land in the last column, which then becomes the intercept's.
+        dense, outside = np.zeros((len(y), len(block))), np.flatnonzero(place < 0)
+        dense[row, place], dense[:, -1] = value, 1.0
+        row, feature, value = row[outside], feature[outside], value[outside]
+        scaled = np.empty_like(dense)
+        for (vectors, class_weights, left_out, damping), (loss, diagonal, by_feature, square) in zip(settings, totals):
+            if fold == left_out:
+                continue
             by_row = vectors[:, block] @ dense.T + [np.bincount(row, value * v[feature], len(y)) for v in vectors]
-            log_odds, used = by_row[0], folds != left_out
-            weight, softplus = class_weights[y] * copies * used, np.logaddexp(0.0, log_odds)
+            log_odds = by_row[0]
+            weight, softplus = class_weights[y] * copies, np.logaddexp(0.0, log_odds)
             p = np.exp(log_odds - softplus)
             curvature = weight * np.maximum(p * (1 - p), damping * np.abs(p - y))
             pulls = np.vstack([weight * (p - y), curvature * by_row[1:]])
-            by_feature = np.array([np.bincount(feature, value * pull[row], size) for pull in pulls], float)
-            by_feature[:, block] = pulls @ dense
-            diagonal = np.bincount(feature, value**2 * curvature[row], size)
-            scaled = dense[used] * np.sqrt(curvature[used])[:, None]
-            loss = weight @ (softplus - y * log_odds)
-            yield np.concatenate([[loss], diagonal, by_feature.ravel(), (scaled.T @ scaled)[upper]])
+            by_feature += [np.bincount(feature, value * pull[row], size) for pull in pulls]
+            by_feature[:, block] += pulls @ dense
+            diagonal += np.bincount(feature, value**2 * curvature[row], size)
+            np.multiply(dense, np.sqrt(curvature)[:, None], out=scaled)
+            square += scaled.T @ scaled
+            loss += weight @ (softplus - y * log_odds)
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        width = len(block)
+        totals = [list(map(np.zeros, (1, size, vectors.shape, (width, width)))) for vectors, *_ in settings]
         for batch in batches:
-            for problem, own in enumerate(sum_batch(batch)):
-                sums[problem] = sums.get(problem, 0) + own
-        if sums:
-            yield pa.record_batch({"problem": pa.array(sums, pa.int32()), "sums": list(sums.values())})
+            folds = batch[FOLD].fill_null(-1).to_numpy()
+            for fold in np.unique(folds):
+                of_fold = batch.filter(folds == fold)
+                for first in range(0, len(of_fold), MATRIX_ROWS):
+                    add_rows(of_fold.slice(first, MATRIX_ROWS), fold, totals)
+        upper = np.triu_indices(width)
+        sums = [np.concatenate([*map(np.ravel, parts), square[upper]]) for *parts, square in totals]
+        yield pa.record_batch({"problem": pa.array(range(len(sums)), pa.int32()), "sums": sums})
 
     return sparse.mapInArrow(sum_rows, "problem int, sums array<double>")
 

@@ -11,7 +11,7 @@ from loanloom.ml.training import TrainingRows
 from loanloom.ml.trees import TreeLimits, fit_forest, fit_tree
 from loanloom.runtime import materialize, settings
 from loanloom.sources.files import Location
-from tests.support import pairwise_auc, table
+from tests.support import pairwise_auc, scratch_files, table
 
 _random = np.random.default_rng(7)
 X = _random.integers(-8, 9, (600, 4)) / 4
@@ -110,6 +110,17 @@ def test_sparse_fits_of_any_width_share_a_few_passes(spark, monkeypatch, width):
         assert np.linalg.norm(slope(x, labels, fit.c, fit.class_weight, point)) < 0.05
 
 
+def test_passes_read_packed_rows_and_fit_the_same_in_matrices_of_any_size(spark, training, monkeypatch):
+    read, task_sums = set(), newton._task_sums
+    monkeypatch.setattr(newton, "_task_sums", lambda *given: read.update(given[0].dtypes[:2]) or task_sums(*given))
+    monkeypatch.setattr(newton, "MATRIX_ROWS", 7)
+    before = scratch_files(spark)
+    [model] = fit_together(training, [LogisticFit(1.0, "balanced", 1)]).values()
+    assert read == {("indices", "binary"), ("values", "binary")} and scratch_files(spark) == before
+    best = descend(X[FOLD != 1], Y[FOLD != 1], 1.0, "balanced")
+    assert [*model.coefficients, model.intercept] == pytest.approx(best, abs=1e-3)
+
+
 def test_a_row_with_copies_counts_as_that_many_rows(rows):
     merged = fit_logistic(TrainingRows.of(rows.selectExpr("*", "1 + id % 2 AS copies")))
     repeated = fit_logistic(TrainingRows.of(rows.union(rows.where("id % 2 = 1"))))

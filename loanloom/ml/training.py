@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,10 +86,27 @@ class TrainingRows:
     def weighted(self, class_weight: str, without_fold: int | None = None) -> DataFrame:
         """The rows with their weight in `class_weight`, laid out the same however they were stored."""
         repaid, defaulted = self.class_weights(class_weight, without_fold)
-        rows = self.rows if without_fold is None else self.rows.where(F.col(FOLD) != without_fold)
-        partitions = max(FEWEST_PARTITIONS, math.ceil(sum(self.class_sizes(without_fold)) / ROWS_PER_PARTITION))
-        ordered = rows.repartition(partitions, ROW_HASH).sortWithinPartitions(ROW_HASH)
-        return ordered.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, defaulted).otherwise(repaid) * F.col(COPIES))
+        dealt = self._dealt(self._partitions(without_fold))
+        rows = dealt if without_fold is None else dealt.where(F.col(FOLD) != without_fold)
+        return rows.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, defaulted).otherwise(repaid) * F.col(COPIES))
+
+    @contextmanager
+    def dealt_once(self, folds: Iterable[int]) -> Iterator[None]:
+        """Within this block, the `weighted` rows without any of these folds come from a shared shuffle."""
+        layouts = [self._dealt(partitions).persist() for partitions in set(map(self._partitions, folds))]
+        try:
+            for layout in layouts:
+                layout.count()
+            yield
+        finally:
+            for layout in layouts:
+                layout.unpersist()
 
     def in_fold(self, fold: int) -> DataFrame:
         return self.rows.where(F.col(FOLD) == fold)
+
+    def _partitions(self, without_fold: int | None) -> int:
+        return max(FEWEST_PARTITIONS, math.ceil(sum(self.class_sizes(without_fold)) / ROWS_PER_PARTITION))
+
+    def _dealt(self, partitions: int) -> DataFrame:
+        return self.rows.repartition(partitions, ROW_HASH).sortWithinPartitions(ROW_HASH)

@@ -86,12 +86,14 @@ def tune_tree(
         rows = deepest.with_probabilities(training.in_fold(fold), cuts, PROBABILITY)
         return _per_candidate(rows, first=class_weights.index(class_weight) * len(cuts))
 
-    spark = training.rows.sparkSession
-    scored = map_concurrently(spark, score_fold, product(class_weights, _usable_folds(training, folds)))
-    areas = _mean_areas(scored.values(), len(candidates), folds)
-    *limits, class_weight = candidates[areas.index(max(areas))]
+    spark, usable = training.rows.sparkSession, _usable_folds(training, folds)
+    with training.dealt_once(usable):
+        scored = map_concurrently(spark, score_fold, product(class_weights, usable))
+        areas = _mean_areas(scored.values(), len(candidates), folds)
+        *limits, class_weight = candidates[areas.index(max(areas))]
+        best = fit_tree(training, TreeLimits(*limits), class_weight, max_bins=max_bins)
     results = _results(spark, candidates, areas, "max_depth int, min_split_rows int, class_weight string")
-    return Search(results, fit_tree(training, TreeLimits(*limits), class_weight, max_bins=max_bins))
+    return Search(results, best)
 
 
 def _usable_folds(training: TrainingRows, folds: int) -> list[int]:

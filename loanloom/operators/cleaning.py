@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.columns import column, present, text_columns
 from loanloom.functions.validity import NO_DATE, AmountRules, tidy
+from loanloom.operators.skew import is_crowded
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
+def dedup_rows(df: DataFrame, together: str | None = None) -> DataFrame:
     """Keep one of each set of rows that are equal in every column.
 
     Rows are spread by all their values, so a busy customer burdens no single task, and copies
-    collapse before the shuffle.
+    collapse before the shuffle. With `together`, that holds only for the crowded values of that column.
+    The rows of any other value end in one partition, so a later roll-up sends a single subtotal for them.
     """
-    return df.distinct()
+    if together is None:
+        return df.distinct()
+    crowded = is_crowded(df, together)
+    return df.where(~crowded).repartition(together).distinct().union(df.where(crowded).distinct())
 
 
 def cast_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -22,6 +22,10 @@ SMALLEST_SLICE = 256
 MOST_UNSPLIT_ROWS = 32
 SLICES_PER_TASK = 32
 
+# A key with about this many rows is too crowded for one task. They are estimated from this share of all rows.
+CROWDED_ROWS = 20_000
+COUNTED_SHARE = 0.001
+
 SALT, _SALTS = "_salt", "_salts"
 
 
@@ -91,6 +95,16 @@ def salted_sides(
     return sliced.drop(_SALTS), copied.drop(_SALTS)
 
 
+def is_crowded(rows: DataFrame, key: str) -> Column:
+    """Whether a row's `key` is too common for one task. An estimate, so it may decide only where rows go."""
+    counts = rows.select(key).sample(COUNTED_SHARE, seed=0).groupBy(key).count()
+    large = counts.where(F.col("count") > CROWDED_ROWS * COUNTED_SHARE).orderBy(F.desc("count"), key)
+    crowded = [value for value, _ in large.take(HOT_KEYS)]
+    if not crowded:
+        return F.lit(False)
+    return column(key).isNull() | column(key).isin([value for value in crowded if value is not None])
+
+
 def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that fill more than one slice, and how many each fills. These few rows are computed at once."""
     slice_rows = counts.agg(F.greatest(F.sum("count") / HOT_KEYS, F.lit(SMALLEST_SLICE))).scalar()

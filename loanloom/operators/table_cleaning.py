@@ -12,9 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.columns import column, offset_columns
+from loanloom.functions.columns import column, offset_columns, present
 from loanloom.functions.numeric import as_number
-from loanloom.names import KEYS
+from loanloom.names import CREDIT, CUSTOMER, KEYS
 from loanloom.operators import cleaning
 from loanloom.operators.frames import conform, pad
 from loanloom.operators.imputation import (
@@ -25,6 +25,9 @@ from loanloom.operators.imputation import (
 )
 from loanloom.specs import TableSpec
 
+# A smaller table ends in so few partitions that grouping its rows saves its roll-ups next to nothing.
+FEWEST_GROUPED_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class CleanedTable:
@@ -77,12 +80,14 @@ def clean_table(
 
     The optimizer cannot prune columns across the statistics passes, so a caller that needs only
     some source `columns` names them. Rows are still compared on all columns; keys are always kept.
+    In a large table a customer's rows, or else a credit's, are stored together for the roll-ups that follow.
     """
-    distinct = cleaning.dedup_rows(raw)
-    if columns is not None:
-        distinct = distinct.drop(*set(raw.columns).difference(columns, KEYS))
-    if set(distinct.columns).issubset(KEYS):
-        return CleanedTable(spec, distinct, Imputation({}, {}, ()))
+    unused = set() if columns is None else set(raw.columns).difference(columns, KEYS)
+    if unused.union(KEYS).issuperset(raw.columns):
+        return CleanedTable(spec, cleaning.dedup_rows(raw).drop(*unused), Imputation({}, {}, ()))
+    owners = present(raw, (CUSTOMER, CREDIT))
+    together = owners[0] if owners and raw.count() >= FEWEST_GROUPED_ROWS else None
+    distinct = cleaning.dedup_rows(raw, together).drop(*unused)
     distinct, counted = store_counting_nulls(distinct, f"distinct-{spec.name}")
     return CleanedTable(spec, distinct, learn_imputation(distinct, for_later_rows=for_later_rows, counted=counted))
 

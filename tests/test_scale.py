@@ -13,9 +13,11 @@ from loanloom.operators import csv_extracts, frames, history, imputation, marts,
 from loanloom.operators.cleaning import dedup_rows
 from loanloom.operators.frames import narrowed_to
 from loanloom.operators.skew import salted_join
+from loanloom.operators.table_cleaning import clean_table
 from loanloom.plans import checks, gold, incremental, model_inputs, profiles, silver
 from loanloom.plans.portfolio import Portfolio
 from loanloom.runtime import materialize, run_concurrently, scratch_scope, settings, shared_folder
+from loanloom.specs import SPECS
 from tests.support import AS_IF_LARGE, assert_same_rows, duck, rows_per_task, scratch_files, table, tuples
 from tests.test_jobs_against_sql import STATEMENTS
 
@@ -79,6 +81,19 @@ def test_removing_repeats_spreads_a_hot_customer_evenly(spark):
     assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
 
 
+@pytest.mark.parametrize("crowded", ["0", "NULL"])
+def test_cleaning_stores_each_customer_together_but_spreads_a_crowded_one(spark, crowded):
+    customer = f"CASE WHEN id % 2 = 0 THEN {crowded} WHEN id % 2000 > 1 THEN id % 2000 END AS sk_id_curr"
+    amount = "array(0D, -0D, double('NaN'), NULL, double(id % 150000))[least(int(id % 25), 4)] AS amt_payment"
+    rows = spark.range(0, 1_000_000, 1, 6).selectExpr(customer, amount)
+    with settings(spark, AS_IF_LARGE):
+        stored = clean_table(rows, SPECS["installments_payments"]).distinct
+    files = dict(stored.groupBy("sk_id_curr").agg(F.count_distinct("_metadata.file_name")).collect())
+    assert files.pop(0 if crowded == "0" else None) == 8
+    assert {count for customer, count in files.items() if customer} == {1}
+    assert stored.count() == rows.distinct().count() and rows.subtract(stored).isEmpty()
+
+
 def test_a_hot_customer_is_split_in_the_profile_join(spark, plan_of):
     measures = materialize(spark.range(30_000).selectExpr("id AS sk_id_curr", "id AS measure"), "history")
     with settings(spark, SPLIT_SMALL_PARTITIONS):

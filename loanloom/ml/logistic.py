@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from loanloom.ml import newton
 from loanloom.ml.encoding import VECTOR
 from loanloom.ml.scoring import RiskModel
+from loanloom.ml.split import FOLD
 from loanloom.ml.training import BALANCED, TrainingRows
 from loanloom.names import PROBABILITY
 from loanloom.sources.files import Location
@@ -61,6 +64,27 @@ class LogisticModel(RiskModel):
         return cls(**(folder / "logistic.json").read_json())
 
 
+def with_fold_probabilities(encoded: DataFrame, models: Mapping[int, Sequence[LogisticModel]], into: str) -> DataFrame:
+    """The rows of the folds that have `models`, with an array of the probability under each model of their fold."""
+    folds = sorted(models)
+    candidates = list(zip(*(models[fold] for fold in folds), strict=True))
+    coefficients = np.array([[model.coefficients for model in by_fold] for by_fold in candidates])
+    intercepts = np.array([[model.intercept for model in models[fold]] for fold in folds])
+
+    def score(fold: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+        place = np.searchsorted(folds, fold.to_numpy())
+        row = np.repeat(np.arange(len(values)), values.value_lengths())
+        cell, value = place[row] * coefficients.shape[-1] + indices.flatten().to_numpy(), values.flatten().to_numpy()
+        sums = [np.bincount(row, value * by_fold.take(cell), len(values)) for by_fold in coefficients]
+        with np.errstate(over="ignore"):
+            probabilities = 1 / (1 + np.exp(-np.column_stack(sums) - intercepts[place]))
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(sums), probabilities.ravel())
+
+    # Otherwise the optimizer repeats the scoring in every filter that it derives from the result.
+    scored_once = F.arrow_udf(score, "array<double>").asNondeterministic()
+    return encoded.where(F.col(FOLD).isin(folds)).withColumn(into, scored_once(FOLD, *newton.vector_entries()))
+
+
 def fit_logistic(
     training: TrainingRows,
     c: float = 1.0,

@@ -20,10 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.ml.encoding import VECTOR
+from loanloom.ml.products import add_squares, times_shared
 from loanloom.ml.split import FOLD
 from loanloom.names import COPIES, LABEL
 from loanloom.runtime import materialize, scratch_scope
@@ -76,6 +77,13 @@ def solve(rows: DataFrame, usage: np.ndarray, problems: Sequence[Problem], max_i
     return [descent.trial if descent.finished else descent.best for descent in descents]
 
 
+def vector_entries() -> tuple[Column, Column]:
+    """The `indices` and `values` of each row's vector, be it sparse or dense."""
+    vector = F.unwrap_udt(VECTOR)
+    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    return indices.alias("indices"), vector["values"].alias("values")
+
+
 def _packed(rows: DataFrame) -> DataFrame:
     """The rows with their vectors' indices and values as bytes, which a pass copies rather than decodes."""
 
@@ -88,10 +96,8 @@ def _packed(rows: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.record_batch([*map(as_bytes, batch.columns[:2]), *batch.columns[2:]], batch.schema.names)
 
-    vector = F.unwrap_udt(VECTOR)
-    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
     others = F.col(LABEL).cast("int"), F.col(FOLD).cast("int"), F.col(COPIES).cast("double")
-    sparse = rows.select(indices.alias("indices"), vector["values"].alias("values"), *others)
+    sparse = rows.select(*vector_entries(), *others)
     return sparse.mapInArrow(pack, f"indices binary, values binary, {LABEL} int, {FOLD} int, {COPIES} double")
 
 
@@ -151,7 +157,7 @@ def _task_sums(sparse: DataFrame, block: np.ndarray, descents: Sequence[_Descent
     place_in_block = np.full(size, -1)
     place_in_block[block] = np.arange(len(block))
 
-    def add_rows(batch: pa.RecordBatch, fold: int, totals: Sequence[Sequence[np.ndarray]]) -> None:
+    def add_rows(batch: pa.RecordBatch, fold: int, totals: Sequence[list[np.ndarray]], squares: np.ndarray) -> None:
         feature_bytes, value_bytes = (cells.to_numpy(zero_copy_only=False) for cells in batch.columns[:2])
         feature, value = np.frombuffer(b"".join(feature_bytes), np.int32), np.frombuffer(b"".join(value_bytes))
         y, copies = batch[LABEL].to_numpy(), batch[COPIES].to_numpy()
@@ -161,34 +167,40 @@ def _task_sums(sparse: DataFrame, block: np.ndarray, descents: Sequence[_Descent
         dense, outside = np.zeros((len(y), len(block))), np.flatnonzero(place < 0)
         dense[row, place], dense[:, -1] = value, 1.0
         row, feature, value = row[outside], feature[outside], value[outside]
-        scaled = np.empty_like(dense)
-        for (vectors, class_weights, left_out, damping), (loss, diagonal, by_feature, square) in zip(settings, totals):
-            if fold == left_out:
-                continue
-            by_row = vectors[:, block] @ dense.T + [np.bincount(row, value * v[feature], len(y)) for v in vectors]
+        fitted = [number for number, (*_, left_out, _) in enumerate(settings) if fold != left_out]
+        if not fitted:
+            return
+        in_blocks = times_shared([settings[number][0][:, block] for number in fitted], dense.T)
+        curvatures, all_pulls = [], []
+        for number, in_block in zip(fitted, in_blocks):
+            (vectors, class_weights, _, damping), (loss, diagonal, by_feature) = settings[number], totals[number]
+            by_row = in_block + [np.bincount(row, value * v[feature], len(y)) for v in vectors]
             log_odds = by_row[0]
             weight, softplus = class_weights[y] * copies, np.logaddexp(0.0, log_odds)
             p = np.exp(log_odds - softplus)
             curvature = weight * np.maximum(p * (1 - p), damping * np.abs(p - y))
             pulls = np.vstack([weight * (p - y), curvature * by_row[1:]])
             by_feature += [np.bincount(feature, value * pull[row], size) for pull in pulls]
-            by_feature[:, block] += pulls @ dense
             diagonal += np.bincount(feature, value**2 * curvature[row], size)
-            np.multiply(dense, np.sqrt(curvature)[:, None], out=scaled)
-            square += scaled.T @ scaled
             loss += weight @ (softplus - y * log_odds)
+            curvatures.append(curvature)
+            all_pulls.append(pulls)
+        for number, in_block in zip(fitted, times_shared(all_pulls, dense)):
+            totals[number][-1][:, block] += in_block
+        add_squares(squares, fitted, dense, np.array(curvatures))
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = len(block)
-        totals = [list(map(np.zeros, (1, size, vectors.shape, (width, width)))) for vectors, *_ in settings]
+        totals = [list(map(np.zeros, (1, size, vectors.shape))) for vectors, *_ in settings]
+        squares = np.zeros((len(settings), width, width))
         for batch in batches:
             folds = batch[FOLD].fill_null(-1).to_numpy()
             for fold in np.unique(folds):
                 of_fold = batch.filter(folds == fold)
                 for first in range(0, len(of_fold), MATRIX_ROWS):
-                    add_rows(of_fold.slice(first, MATRIX_ROWS), fold, totals)
+                    add_rows(of_fold.slice(first, MATRIX_ROWS), fold, totals, squares)
         upper = np.triu_indices(width)
-        sums = [np.concatenate([*map(np.ravel, parts), square[upper]]) for *parts, square in totals]
+        sums = [np.concatenate([*map(np.ravel, parts), square.T[upper]]) for parts, square in zip(totals, squares)]
         yield pa.record_batch({"problem": pa.array(range(len(sums)), pa.int32()), "sums": sums})
 
     return sparse.mapInArrow(sum_rows, "problem int, sums array<double>")

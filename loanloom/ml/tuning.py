@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.ml.evaluation import AUC, roc_auc
-from loanloom.ml.logistic import LogisticFit, fit_logistic, fit_together
+from loanloom.ml.logistic import LogisticFit, fit_logistic, fit_together, with_fold_probabilities
 from loanloom.ml.scoring import RiskModel
 from loanloom.ml.split import FOLD, FOLDS
 from loanloom.ml.training import BALANCED, UNWEIGHTED, TrainingRows
@@ -49,16 +49,10 @@ def tune_logistic(
     candidates = list(product(c_values, class_weights))
     usable = _usable_folds(training, folds)
     models = fit_together(training, [LogisticFit(*pair, fold) for pair in candidates for fold in usable])
-
-    def score_fold(fold: int) -> DataFrame:
-        rows = training.in_fold(fold)
-        names = [f"_candidate_{place}" for place in range(len(candidates))]
-        for name, candidate in zip(names, candidates):
-            rows = models[LogisticFit(*candidate, fold)].with_probability(rows, name)
-        return _per_candidate(rows.withColumn(PROBABILITY, F.array(*names)))
-
+    by_fold = {fold: [models[LogisticFit(*pair, fold)] for pair in candidates] for fold in usable}
+    scored = [_per_candidate(with_fold_probabilities(training.rows, by_fold, PROBABILITY))] if usable else []
     spark = training.rows.sparkSession
-    areas = _mean_areas(map_concurrently(spark, score_fold, usable).values(), len(candidates), folds)
+    areas = _mean_areas(scored, len(candidates), folds)
     winner = candidates[areas.index(max(areas))]
     near = models[LogisticFit(*winner, usable[0])] if usable else None
     results = _results(spark, candidates, areas, "c_value double, class_weight string")

@@ -44,14 +44,14 @@ def store_model(experiment: Experiment, warehouse: Warehouse) -> DataFrame:
     selection, baselines = run_concurrently(
         warehouse.spark, experiment.select, lambda: experiment.baselines(with_forest=False)
     )
-    baselines[FOREST] = selection.forest
     log.info("Selected model: %s", selection.name)
     importance = scoring.feature_importance(selection.model, experiment.encoding)
+    forest_metrics = selection.comparison.where(selection.comparison.model_name == FOREST)
     row_counts, _, baseline_comparison = run_concurrently(
         warehouse.spark,
         lambda: save_model_outputs(warehouse, experiment.predictions(selection.model), importance),
         lambda: ModelRegistry(warehouse).save(experiment.scorer(selection.model)),
-        lambda: experiment.compare(baselines).drop("is_selected"),
+        lambda: experiment.compare(baselines).unionByName(forest_metrics).drop("is_selected"),
     )
     predictions = warehouse.model.read_table(PREDICTIONS)
     audit.record(

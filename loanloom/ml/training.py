@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.stat import Summarizer
@@ -50,7 +51,6 @@ class TrainingRows:
 
     rows: DataFrame
     sizes: Mapping[tuple[int, int], int]
-    usage: np.ndarray
 
     @classmethod
     def of(cls, encoded: DataFrame) -> TrainingRows:
@@ -58,13 +58,18 @@ class TrainingRows:
         defaults = {FOLD: F.lit(0), COPIES: F.lit(1), ROW_HASH: F.xxhash64(VECTOR, LABEL)}
         lacking = {name: default for name, default in defaults.items() if name not in encoded.columns}
         rows = encoded.where(F.isnotnull(LABEL)).withColumns(lacking).select(VECTOR, LABEL, *defaults)
-        counted = rows.groupBy(FOLD, LABEL).agg(F.sum(COPIES), Summarizer.numNonZeros(F.col(VECTOR))).collect()
-        sizes = {(fold, label): size for fold, label, size, _ in counted}
-        training = cls(rows, sizes, sum(usage.toArray() for *_, usage in counted))
+        counted = rows.groupBy(FOLD, LABEL).agg(F.sum(COPIES)).collect()
+        training = cls(rows, {(fold, label): size for fold, label, size in counted})
         if not all(training.class_sizes()):
             raise ValueError("Training needs both defaulted and repaid applications")
         return training
 
+    @cached_property
+    def usage(self) -> np.ndarray:
+        """In how many rows each feature is not zero. This reads every vector, and trees never ask for it."""
+        counted = self.rows.groupBy(FOLD, LABEL).agg(Summarizer.numNonZeros(F.col(VECTOR))).collect()
+        return sum(usage.toArray() for *_, usage in counted)
+
     @property
     def width(self) -> int:
         """The number of encoded features."""

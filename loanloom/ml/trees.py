@@ -33,6 +33,10 @@ from loanloom.sources.files import Location
 # How many thresholds are tried for each numeric feature: in a lone tree, in a search and in a forest alike.
 THRESHOLDS = 32
 
+# A checkpoint holds every row's node in every tree. By default MLlib writes one after ten passes over the rows,
+# just when a forest of ten levels is finished. Only a forest that takes many more passes gains from one.
+PASSES_PER_CHECKPOINT = 20
+
 _SHARE = "_default_share"
 _LEAF = "_leaf"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": _SHARE}
@@ -174,6 +178,7 @@ def fit_forest(
         maxBins=max_bins,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
+        checkpointInterval=PASSES_PER_CHECKPOINT,
         seed=SEED,
     )
     return ForestModel(estimator.fit(training.weighted(BALANCED)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,9 +37,19 @@ def has_outer_space(text: Column) -> Column:
 
 
 def has_repeated_space(text: Column) -> Column:
-    return text.rlike(r"\s\s")
+    return _has_odd_space(text) & text.rlike(r"\s\s")
 
 
 def tidy(text: Column) -> Column:
     """Runs of ASCII white space as one space, with none at either end. Case is kept."""
     return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
+def tidy_where_needed(text: Column) -> Column:
+    """`tidy`, with its pattern kept for values that it may change. Those include bytes that are not UTF-8."""
+    return F.when(_has_odd_space(text) | ~F.is_valid_utf8(text), tidy(text)).otherwise(F.trim(text))
+
+
+def _has_odd_space(text: Column) -> Column:
+    """Whether there is white space other than lone spaces. Searching bytes spares most values a pattern match."""
+    return reduce(or_, map(text.contains, ("  ", *"\t\n\v\f\r")))

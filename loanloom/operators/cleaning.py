@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import column, present, text_columns
-from loanloom.functions.validity import NO_DATE, AmountRules, tidy
+from loanloom.functions.validity import NO_DATE, AmountRules, tidy, tidy_where_needed
 from loanloom.operators.skew import is_crowded
 
 # Spark sizes tasks by compressed bytes, but a task that removes repeats holds its rows uncompressed in hash
 # tables. Millions of narrow rows would outgrow its memory, so these tasks are sized by rows instead.
 ROWS_PER_TASK = 500_000
 
+# Searching more text columns for odd white space generates a method that is too long for the JVM to compile.
+MOST_SEARCHED_COLUMNS = 3
+
 
 def dedup_rows(df: DataFrame, together: str | None = None, rows: int | None = None) -> DataFrame:
     """Keep one of each set of rows that are equal in every column.
@@ -40,7 +43,8 @@ def cast_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def normalize_whitespace(df: DataFrame) -> DataFrame:
     """Tidy the white space of every text column."""
-    return _rewrite(df, text_columns(df), tidy)
+    texts = text_columns(df)
+    return _rewrite(df, texts, tidy_where_needed if len(texts) <= MOST_SEARCHED_COLUMNS else tidy)
 
 
 def null_sentinels(df: DataFrame, columns: Iterable[str], value: int = NO_DATE) -> DataFrame:

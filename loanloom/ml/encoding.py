@@ -18,7 +18,7 @@ from loanloom.operators.frames import small_frame, text_cells
 from loanloom.operators.order_statistics import medians
 from loanloom.operators.ranking import rank_within
 from loanloom.operators.skew import salted_join
-from loanloom.runtime import materialize, run_concurrently
+from loanloom.runtime import materialize, materialize_numbers, run_concurrently
 from loanloom.sources.files import Location
 
 VECTOR = "features"
@@ -66,9 +66,11 @@ def learn_numbers(df: DataFrame, columns: Sequence[str], weight: str | None = No
     if not columns:
         return []
     middle = medians(df, columns, weight)
-    gaps = ", ".join(f"nanvl(double({quoted(name)}), NULL) - {sql_double(middle.get(name))}" for name in columns)
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    centres = ", ".join(sql_double(middle.get(name)) for name in columns)
     measured = (
-        df.selectExpr(f"posexplode(array({gaps})) AS (place, gap)", f"{weight or 1} AS times")
+        df.selectExpr(f"posexplode(array({values})) AS (place, value)", f"{weight or 1} AS times")
+        .withColumn("gap", F.expr(f"nanvl(value, NULL) - array({centres})[place]"))
         .groupBy("place")
         .agg(
             F.expr("sum(if(gap IS NULL, times, 0))"),
@@ -145,8 +147,8 @@ class Encoding:
     @classmethod
     def fit_sides(cls, sides: Sequence[DataFrame]) -> Encoding:
         """Learn from a table that is given as `sides`: each has some of its features, and `copies` of each row."""
-        stored = run_concurrently(sides[0].sparkSession, *(partial(materialize, side, "side") for side in sides))
-        return cls._fit(stored, COPIES)
+        writes = (partial(materialize_numbers, side, "side") for side in sides)
+        return cls._fit(run_concurrently(sides[0].sparkSession, *writes), COPIES)
 
     @classmethod
     def _fit(cls, sides: Sequence[DataFrame], weight: str | None) -> Encoding:

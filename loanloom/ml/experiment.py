@@ -20,7 +20,7 @@ from loanloom.ml.trees import fit_forest, fit_tree
 from loanloom.ml.tuning import Search, tune_logistic, tune_tree
 from loanloom.names import COPIES, CUSTOMER, LABEL, SEGMENTS
 from loanloom.operators.star import FeatureInputs
-from loanloom.runtime import map_concurrently, materialize, run_concurrently, spread
+from loanloom.runtime import map_concurrently, materialize, materialize_numbers, run_concurrently, spread
 
 TUNED_LOGISTIC = "Tuned Logistic Regression"
 TUNED_TREE = "Tuned Decision Tree"
@@ -33,7 +33,7 @@ def fit_on_all_rows(inputs: FeatureInputs) -> Scorer:
     encoding, rows, split = run_concurrently(
         spark,
         lambda: Encoding.fit_sides(inputs.sides()),
-        lambda: materialize(inputs.merged_rows(), "features"),
+        lambda: materialize_numbers(inputs.merged_rows(), "features"),
         lambda: stratified_split(inputs.fact, test_share=0.0),
     )
     return Scorer(encoding, fit_logistic(TrainingRows.of(_encoded(rows, encoding, LABEL, COPIES))), split)
@@ -43,7 +43,7 @@ def _encoded(rows: DataFrame, encoding: Encoding, *kept: str) -> DataFrame:
     """Store each row's vector and hash. Sums vary in their last bits with row order, so those are not hashed."""
     stable = (column(name).cast("float") if kind == "double" else column(name) for name, kind in rows.dtypes)
     hashed = spread(rows.withColumn(ROW_HASH, F.xxhash64(*stable)), ROW_HASH)
-    return materialize(encoding.transform(hashed).select(*kept, ROW_HASH, VECTOR), "encoded")
+    return materialize_numbers(encoding.transform(hashed).select(*kept, ROW_HASH, VECTOR), "encoded")
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class Experiment:
 
     @classmethod
     def _of_divided(cls, features: DataFrame, split: DataFrame) -> Experiment:
-        rows = materialize(features, "divided")
+        rows = materialize_numbers(features, "divided")
         is_training = F.isnotnull(FOLD)
         encoding = Encoding.fit(rows.where(is_training), exclude=(CUSTOMER, LABEL, FOLD))
         encoded = _encoded(rows, encoding, CUSTOMER, LABEL, FOLD, *SEGMENTS.values())

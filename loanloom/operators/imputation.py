@@ -6,7 +6,7 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import column, numeric_columns, present, quoted, text_columns
@@ -14,7 +14,7 @@ from loanloom.functions.validity import SPARSE_PERCENT, is_sparse
 from loanloom.names import KEYS
 from loanloom.operators.frames import small_frame, text_cells
 from loanloom.operators.order_statistics import lower_medians
-from loanloom.runtime import materialize, run_concurrently
+from loanloom.runtime import materialize_numbers, run_concurrently
 
 FillValues = Mapping[str, float | str]
 NullCounts = tuple[int, dict[str, int]]
@@ -68,13 +68,13 @@ def count_nulls(df: DataFrame) -> NullCounts:
     return rows, {name: rows - count for name, count in zip(df.columns, filled)}
 
 
-def store_counting_nulls(df: DataFrame, purpose: str) -> tuple[DataFrame, NullCounts]:
-    """Materialize `df`, and get its `count_nulls` from that write, which saves a pass over the table."""
-    seen = Observation()
-    nulls = [F.expr(f"count_if({quoted(name)} IS NULL) AS nulls_{n}") for n, name in enumerate(df.columns)]
-    stored = materialize(df.observe(seen, F.expr("count(*) AS rows"), *nulls), purpose)
-    counts = seen.get
-    return stored, (counts["rows"], {name: counts[f"nulls_{n}"] for n, name in enumerate(df.columns)})
+def store_counting_nulls(df: DataFrame, purpose: str, skipped: Collection[str] = ()) -> tuple[DataFrame, NullCounts]:
+    """Materialize `df`, and get the `count_nulls` of all its columns but the `skipped` ones.
+
+    A scan of the stored columns costs less than observing each row as it is written.
+    """
+    stored = materialize_numbers(df, purpose)
+    return stored, count_nulls(stored.drop(*skipped))
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -89,7 +89,7 @@ def clean_table(
     rows = raw.count() if owners else None
     together = owners[0] if owners and rows >= FEWEST_GROUPED_ROWS else None
     distinct = cleaning.dedup_rows(raw, together, rows).drop(*unused)
-    distinct, counted = store_counting_nulls(distinct, f"distinct-{spec.name}")
+    distinct, counted = store_counting_nulls(distinct, f"distinct-{spec.name}", KEYS)
     return CleanedTable(spec, distinct, learn_imputation(distinct, for_later_rows=for_later_rows, counted=counted))
 
 

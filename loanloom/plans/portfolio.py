@@ -16,7 +16,7 @@ from loanloom.operators.history import SUMMARIES
 from loanloom.operators.skew import HotKeys
 from loanloom.operators.star import FeatureInputs
 from loanloom.operators.table_cleaning import CleanedTable, clean_table, standardize_source
-from loanloom.runtime import map_concurrently, materialize, run_concurrently
+from loanloom.runtime import map_concurrently, materialize_numbers, run_concurrently
 from loanloom.sources.files import Location, current_files, escape_glob
 from loanloom.specs import SPECS
 
@@ -60,7 +60,7 @@ class Portfolio:
 
     def history(self, summaries: Iterable[str] = SUMMARIES) -> DataFrame:
         """The measures of the named summaries, computed once into one row per customer."""
-        return materialize(history.customer_history(self.summaries(summaries)), "history")
+        return materialize_numbers(history.customer_history(self.summaries(summaries)), "history")
 
     def applications_and_history(
         self, columns: Iterable[str] | None = None, summaries: Iterable[str] = SUMMARIES

@@ -15,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.functions.columns import text_columns
 from loanloom.sources.files import Location, TemporaryFolder, escape_glob
 
 Item = TypeVar("Item")
@@ -22,6 +23,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_DICTIONARY = "parquet.enable.dictionary"
+_PLAIN_NUMBERS = {_DICTIONARY: "false", "compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _innermost_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -74,17 +78,25 @@ def lasting_scratch_path(spark: SparkSession, purpose: str) -> str:
     return Context().run(scratch_path, spark, purpose)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `df` once into a scratch table, and read that from here on.
 
     This cuts the lineage and survives the loss of executors, as a checkpoint does. Being Parquet,
     it also lets each later pass read only the columns it needs, and tells the planner its size.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
+def materialize_numbers(df: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` for a large table of ids and amounts. Only its text columns get a dictionary.
+
+    Compressing whole pages of numbers is quicker than looking each one up, and leaves smaller files.
+    """
+    return materialize(df, purpose, _PLAIN_NUMBERS | {f"{_DICTIONARY}#{name}": "true" for name in text_columns(df)})
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Free the scratch tables that a block makes as soon as it ends.

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from loanloom.functions.columns import present
 from loanloom.names import COPIES, CUSTOMER, LABEL, RISK_FLAGS, SEGMENTS
 from loanloom.operators import risk
+from loanloom.operators.frames import split_by
 from loanloom.operators.history import HISTORY_MEASURES, NO_HOT_CUSTOMERS
 from loanloom.operators.skew import HotKeys
-from loanloom.runtime import materialize, run_concurrently
+from loanloom.runtime import materialize, materialize_numbers, run_concurrently
 
 CUSTOMER_ATTRIBUTES = (
     "code_gender",
@@ -122,7 +123,7 @@ class FeatureInputs:
         own = [name for name in (*FEATURES, LABEL) if name not in CUSTOMER_ATTRIBUTES]
         fact, customers = run_concurrently(
             self.fact.sparkSession,
-            lambda: materialize(self.fact.select(CUSTOMER, *own), "fact"),
+            lambda: materialize_numbers(self.fact.select(CUSTOMER, *own), "fact"),
             lambda: materialize(self.customers.select(CUSTOMER, *CUSTOMER_ATTRIBUTES), "customers"),
         )
         return FeatureInputs(fact, customers, self.hot)
@@ -137,10 +138,15 @@ class FeatureInputs:
         return [side.select(*present(side, FEATURES), COPIES) for side in sides]
 
     def merged_rows(self) -> DataFrame:
-        """The feature table, where equal rows are one with their `copies`. They are merged before the join."""
+        """The feature table, where equal rows are one with their `copies`. They are merged before the join.
+
+        Only rows that share their id can be equal, so the others are neither hashed nor shuffled for that.
+        """
 
         def merged(side: DataFrame, columns: Sequence[str], copies: str) -> DataFrame:
-            return side.groupBy(CUSTOMER, *columns).agg(F.count("*").alias(copies))
+            several, single = split_by(side.select(CUSTOMER, *columns), _repeated_ids(side).drop(COPIES))
+            counted = several.groupBy(CUSTOMER, *columns).agg(F.count("*").alias(copies))
+            return counted.unionByName(single.withColumn(copies, F.lit(1)))
 
         own = [name for name in (*FEATURES, LABEL) if name not in CUSTOMER_ATTRIBUTES]
         sides = merged(self.fact, own, COPIES), merged(self.customers, CUSTOMER_ATTRIBUTES, "times")
@@ -164,6 +170,9 @@ def customer_side(fact: DataFrame, customers: DataFrame, hot: HotKeys = NO_HOT_C
 
 def _with_copies(side: DataFrame, other: DataFrame, hot: HotKeys) -> DataFrame:
     """Only repeated ids are stored. They are usually few enough for the planner to broadcast."""
-    partners = other.groupBy(CUSTOMER).agg(F.count("*").alias(COPIES))
-    repeated = materialize(partners.where(F.col(COPIES) > 1), "repeated-ids")
-    return hot.join(side, repeated, "left").fillna(1, [COPIES])
+    return hot.join(side, _repeated_ids(other), "left").fillna(1, [COPIES])
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy(CUSTOMER).agg(F.count("*").alias(COPIES))
+    return materialize(counts.where(F.col(COPIES) > 1), "repeated-ids")
